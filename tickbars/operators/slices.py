@@ -1,0 +1,43 @@
+"""Cut ordered rows into consecutive parts of similar size."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_slices(ticks: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """Add ``slice``, which cuts a day's ticks per ``keys`` into stretches of similar size.
+
+    Slices are numbered upwards in time from 0, and end on a whole second once they hold
+    ``rows_per_slice`` ticks. A quiet day is a single slice, and adds no rows to the join.
+    """
+    timed = ticks.withColumn("_second", F.expr("moment div 1000"))
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_second"))
+    later_slices = (
+        timed.groupBy(*keys, "_second")
+        .count()
+        .withColumn("_earlier", so_far - F.col("count"))
+        .selectExpr(*keys, "_second", f"_earlier div {rows_per_slice} AS slice")
+        .where("slice > 0")
+    )
+    return timed.join(later_slices, [*keys, "_second"], "left").fillna(0, ["slice"]).drop("_second")
+
+
+def quantile_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
+    """The last integer ``value`` of each part but the final one; none without rows."""
+    shares = [part / n_parts for part in range(1, n_parts)]
+    return (rows.agg(F.percentile_approx(value, shares, 1000)).first()[0] or []) if shares else []
+
+
+def part_number(value: Column, cuts: Sequence[int]) -> Column:
+    """The part, from 0, to which the cuts assign a value. Equal values share a part."""
+    return reduce(add, ((value > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def split_in_order(rows: DataFrame, value: Column, n_parts: int) -> list[DataFrame]:
+    """All rows, divided into parts of rising ``value``."""
+    number = part_number(value, quantile_cuts(rows, value, n_parts))
+    return [rows.where(number == part) for part in range(n_parts)]
