@@ -2,8 +2,8 @@
 
 A *partial candle* keeps its first and last tick whole, as ``first_tick`` and ``last_tick``,
 beside ``high``, ``low`` and totals such as ``n_ticks``. Partial candles of the same bar merge
-exactly, in any grouping and order. That is what lets deliveries be added one at a time, and
-wide bars be made from narrow ones instead of from the ticks again.
+exactly, in any grouping and order, so deliveries can be added one at a time. Finished candles
+have ``open`` and ``close`` instead, and roll up to wider bars without their ticks.
 """
 
 import math
@@ -19,7 +19,14 @@ from tickbars.operators.ticks import TICK_ORDER
 FIVE_MINUTES_MS = 5 * moments.MINUTE_MS
 OHLC = ("open", "high", "low", "close")
 
-_MERGED_BY = {"first_tick": "min", "last_tick": "max", "high": "max", "low": "min"}
+_MERGES = {
+    "first_tick": "min(first_tick)",
+    "last_tick": "max(last_tick)",
+    "open": "min_by(open, moment)",
+    "high": "max(high)",
+    "low": "min(low)",
+    "close": "max_by(close, moment)",
+}
 
 
 def summarize_ticks(ticks: DataFrame, keys: Sequence[str | Column], **extra: Column) -> DataFrame:
@@ -44,16 +51,14 @@ def partial_candles(
 
 def merge_candles(parts: DataFrame, keys: Sequence[str] = ("symbol", "moment")) -> DataFrame:
     """Merge partial candles with equal keys. Every further column is a total and is added up."""
-    values = [name for name in parts.columns if name not in keys]
-    merged = (f"{_MERGED_BY.get(name, 'sum')}({name}) AS {name}" for name in values)
-    return parts.groupBy(*keys).agg(*map(F.expr, merged))
+    return parts.groupBy(*keys).agg(*_merged(parts.drop(*keys).columns))
 
 
-def roll_up(parts: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
-    """Merge partial candles into the bars of each ``width_ms`` that hold their starts."""
-    widened = parts.withColumn("width_ms", each_of(_checked(widths_ms), "BIGINT"))
-    widened = widened.withColumn("moment", moments.bar_start("width_ms"))
-    return merge_candles(widened, ("symbol", "width_ms", "moment"))
+def roll_up(narrow: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
+    """Merge finished candles into the bars of each ``width_ms`` that hold their starts."""
+    widened = narrow.withColumn("width_ms", each_of(_checked(widths_ms), "BIGINT"))
+    bars = widened.groupBy("symbol", "width_ms", moments.bar_start("width_ms").alias("moment"))
+    return bars.agg(*_merged(narrow.drop("symbol", "moment").columns))
 
 
 def with_open_close(parts: DataFrame) -> DataFrame:
@@ -68,10 +73,11 @@ def candles(ticks: DataFrame, widths_ms: Sequence[int], **totals: Column) -> Dat
     widths cost work per bar rather than per tick.
     """
     base_ms = math.gcd(*_checked(widths_ms))
-    parts = partial_candles(ticks, base_ms, **totals)
+    base = with_open_close(partial_candles(ticks, base_ms, **totals))
+    base = base.drop("first_tick", "last_tick")
     if set(widths_ms) == {base_ms}:
-        return with_open_close(parts.withColumn("width_ms", F.expr(f"{base_ms}L")))
-    return with_open_close(roll_up(parts, widths_ms))
+        return base.withColumn("width_ms", F.lit(base_ms).cast("bigint"))
+    return roll_up(base, widths_ms)
 
 
 def close_bars(ticks: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
@@ -96,6 +102,10 @@ def width_in_seconds() -> Column:
     return F.expr(f"int(width_ms div {moments.SECOND_MS}) AS width")
 
 
+def _merged(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(_MERGES.get(name, f"sum({name})")).alias(name) for name in columns]
+
+
 def _checked(widths_ms: Sequence[int]) -> Sequence[int]:
     if not widths_ms or min(widths_ms) <= 0:
         raise ValueError(f"Give at least one bar width, all positive, not {list(widths_ms)}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.operators.series import bar_series, with_previous
-from tickbars.operators.tiles import PAIR, Tile, count_blocks, reduce_tiles
+from tickbars.operators.tiles import PAIR, Columns, Tile, count_blocks, pack, reduce_tiles
 from tickbars.sources.scratch import materialize
 
 SYMBOLS_PER_BLOCK = 128
@@ -33,7 +33,7 @@ def grid_covariances(bars: DataFrame) -> DataFrame:
     months = returns.unionByName(roll_call).withColumn("month", moments.month_of())
     n_blocks = count_blocks(returns, SYMBOLS_PER_BLOCK)
     products = (
-        reduce_tiles(months, ["month"], n_blocks, _tile_products, "products double")
+        reduce_tiles(pack(months, ["month"]), ["month"], n_blocks, _tile_products, "products double")
         .groupBy(*PAIR)
         .agg(F.sum("products").alias("products"))
         .unionByName(own.selectExpr("symbol AS sec1", "symbol AS sec2", "squares AS products"))
@@ -52,7 +52,7 @@ def grid_covariances(bars: DataFrame) -> DataFrame:
     )
 
 
-def _tile_products(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
+def _tile_products(tile: Tile) -> Iterator[Columns]:
     bars, place = np.unique(tile.column("moment"), return_inverse=True)
     returns = np.zeros((tile.n_symbols, len(bars)))
     returns[tile.symbol, place] = tile.column("r")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.sources.scratch import materialize, materialize_measured
+from tickbars.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,15 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every step joins each component to a neighbouring one, so their number at least halves.
     """
-    labels = materialize(_both_ways(edges).selectExpr("a AS node", "a AS component").distinct())
-    between, n_edges = _counted(edges.select("a", "b").where("a != b"))
-    while n_edges:
-        choices = _both_ways(between).groupBy("a").agg(F.min("b").alias("b"))
-        roots = _roots(choices)
+    labels = _both_ways(edges).selectExpr("a AS node", "a AS component").distinct()
+    between = edges.select("a", "b").where("a != b")
+    while not between.isEmpty():
+        roots = _roots(materialize(_both_ways(between).groupBy("a").agg(F.min("b").alias("b"))))
         moved = labels.join(roots.withColumnRenamed("node", "component"), "component", "left")
-        labels = moved.selectExpr("node", "coalesce(root, component) AS component")
-        between, n_edges = _counted(_contract(between, roots).distinct())
-    labels = materialize(labels)
+        labels = materialize(moved.selectExpr("node", "coalesce(root, component) AS component"))
+        between = materialize(_contract(between, roots).distinct())
     names = labels.groupBy("component").agg(F.min("node").alias("least"))
     return labels.join(names, "component").selectExpr("node", "least AS component")
 
@@ -33,64 +31,17 @@ def spanning_forest(edges: DataFrame, order: Sequence[str | Column]) -> DataFram
     joined components are contracted. The order must have no ties.
     """
     edge = F.struct(F.struct(*order).alias("rank"), F.struct("*").alias("row"))
-    between, n_edges = _counted(edges.select("a", "b", edge.alias("edge")).where("a != b"))
+    between = materialize(edges.select("a", "b", edge.alias("edge")).where("a != b"))
     forest = between.select("edge").limit(0)
-    while n_edges:
+    while not between.isEmpty():
         earliest = _both_ways(between).groupBy("a").agg(F.expr("min(struct(edge, b)) AS choice"))
         choices = materialize(earliest.select("a", "choice.*"))
         forest = forest.union(choices.select("edge"))
         remaining = _contract(between, _roots(choices))
-        between, n_edges = _counted(remaining.groupBy("a", "b").agg(F.min("edge").alias("edge")))
+        between = materialize(remaining.groupBy("a", "b").agg(F.min("edge").alias("edge")))
     return forest.select("edge.row.*").distinct()
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    steps_per_pass: int = 6,
-) -> DataFrame:
-    """``node, score`` by weighted PageRank over the edges ``source, target, weight``.
-
-    Restarts, and the score of nodes that point nowhere, are spread evenly. Both hand every node
-    the same amount, so the scores are proportional to the solution of ``x = even + damping * Px``
-    for any ``even``. It is re-estimated after each pass, which ends once the scores have changed
-    by less than ``tolerance`` in total.
-    """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        edges.join(totals, "source").selectExpr(
-            "source AS node", "target", f"{damping} * weight / total AS share"
-        )
-    )
-    nodes, n_nodes = _counted(nodes.select("node"))
-    scores = nodes.withColumn("score", F.try_divide(F.lit(1.0), F.lit(n_nodes)))
-    if not n_nodes:
-        return scores
-
-    even = (1 - damping) / n_nodes
-    while True:
-        restarts = nodes.withColumn("score", F.lit(even))
-        stepped = scores
-        for _ in range(steps_per_pass):
-            flows = shares.join(stepped, "node").selectExpr("target node", "score * share score")
-            stepped = flows.union(restarts).groupBy("node").agg(F.expr("sum(score) AS score"))
-        compared = stepped.join(scores.selectExpr("node", "score AS before"), "node")
-        scores, measured = materialize_measured(
-            compared, total=F.sum("score"), change=F.expr("sum(abs(score - before))")
-        )
-        scores = scores.select("node", (F.col("score") / measured["total"]).alias("score"))
-        even /= measured["total"]
-        if not measured["change"] > tolerance:
-            return scores
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, n=F.count("*"))
-    return stored, measured["n"]
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     others = [name for name in edges.columns if name not in ("a", "b")]
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", *others)
@@ -109,10 +60,8 @@ def _roots(choices: DataFrame) -> DataFrame:
     while True:
         onward = pointers.selectExpr("node AS root", "root AS beyond", "is_final")
         skipped = pointers.drop("is_final").join(onward, "root")
-        pointers, measured = materialize_measured(
-            skipped.selectExpr("node", "beyond AS root", "is_final"), done=F.bool_and("is_final")
-        )
-        if measured["done"]:
+        pointers = materialize(skipped.selectExpr("node", "beyond AS root", "is_final"))
+        if pointers.where("NOT is_final").isEmpty():
             return pointers.drop("is_final")
 
 

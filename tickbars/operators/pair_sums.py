@@ -23,18 +23,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.operators.matching import SLOTS_PER_DAY, Matches, match_tile, series_totals, slotted
 from tickbars.operators.pairs import ALIGNMENT
-from tickbars.operators.tiles import Tile, count_blocks, reduce_tiles
+from tickbars.operators.tiles import Columns, Tile, count_blocks, pack, reduce_tiles
 from tickbars.sources.scratch import materialize
 
 # A tile holds about 2 * SYMBOLS_PER_BLOCK * BARS_PER_SPAN closes at most, whatever is traded.
 SYMBOLS_PER_BLOCK = 24
 BARS_PER_SPAN = 86_400
 
-# Days lie this many slots apart, so that no shift reaches from one into the next.
-_SLOTS_PER_DAY = 1 << 33
-_CELLS_PER_BATCH = 1 << 17
-
 _TOTALS = ("n_returns", "sum1", "sum2", "squares1", "squares2", "products")
 _DOUBLES = ("first1", "first2", "last1", "last2", "pivot1", "pivot2", *_TOTALS[1:])
 _SCHEMA = "shift int, n_returns bigint, " + ", ".join(f"{name} double" for name in _DOUBLES)
@@ -63,29 +60,15 @@ def span_sums(
     first ``by`` column to its own list.
     """
     days_per_span = f"greatest(1, width_ms * {BARS_PER_SPAN} div {moments.DAY_MS})"
-    placed = bars.withColumns(
-        {
-            "_day": F.unix_date(moments.date_of()),
-            "_ms": moments.time_ms(),
-            "is_anchor": F.lit(True) if anchors is None else anchors,
-        }
-    ).selectExpr(
-        *by,
-        "width_ms",
-        f"_day div {days_per_span} AS span",
-        f"_day * {_SLOTS_PER_DAY} + _ms div width_ms AS slot",
-        "symbol",
-        "close",
-        "is_anchor",
-    )
-    placed = materialize(placed)
+    span = F.expr(f"floor(slot / {SLOTS_PER_DAY}) div {days_per_span}")
+    keys = [*by, "width_ms", "span"]
+    packed = materialize(pack(slotted(bars, anchors, by).withColumn("span", span), keys))
 
-    def reduce(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
-        own = shifts[tile.rows[by[0]][0].as_py()] if isinstance(shifts, Mapping) else shifts
-        return _tile_sums(tile, np.array(sorted(set(own)), dtype=np.int32))
+    def reduce(tile: Tile) -> Iterator[Columns]:
+        own = shifts[tile.key(by[0]).as_py()] if isinstance(shifts, Mapping) else shifts
+        return map(_sums_of, match_tile(tile, own))
 
-    n_blocks = count_blocks(placed, SYMBOLS_PER_BLOCK)
-    return reduce_tiles(placed, [*by, "width_ms", "span"], n_blocks, reduce, _SCHEMA)
+    return reduce_tiles(packed, keys, count_blocks(packed, SYMBOLS_PER_BLOCK), reduce, _SCHEMA)
 
 
 def merge_sums(sums: DataFrame, keys: Sequence[str], order: str = "span") -> DataFrame:
@@ -167,63 +150,20 @@ def _additive(sums: DataFrame, in_time: WindowSpec) -> DataFrame:
     return based.selectExpr(*(f"{rebased.get(name, name)} AS {name}" for name in sums.columns))
 
 
-def _tile_sums(tile: Tile, shifts: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-    """Match each symbol's bars with its partners' at all shifts, a few partners at a time."""
-    slots, place = np.unique(tile.column("slot"), return_inverse=True)
-    # The extra, empty column stands for every slot in which no symbol of the tile has a bar.
-    closes = np.full((tile.n_symbols, len(slots) + 1), np.nan)
-    closes[tile.symbol, place] = tile.column("close")
-    anchored = np.zeros(closes.shape, dtype=bool)
-    anchored[tile.symbol, place] = tile.column("is_anchor")
-
-    wanted = slots - shifts[:, None]
-    earlier = np.searchsorted(slots, wanted)
-    earlier[slots.take(earlier, mode="clip") != wanted] = len(slots)
-
-    for sec1, owned in enumerate(tile.owned_pairs()):
-        partners, own = np.flatnonzero(owned), np.flatnonzero(anchored[sec1])
-        if not (len(partners) and len(own) and len(shifts)):
-            continue
-        lookup, own_closes = earlier[:, own], closes[sec1, own]
-        step = max(1, _CELLS_PER_BATCH // lookup.size)
-        for batch in np.split(partners, range(step, len(partners), step)):
-            theirs = closes[batch].take(lookup, axis=1)
-            matched = ~np.isnan(theirs)
-            sizes = np.count_nonzero(matched, axis=2)
-            partner, shift = np.nonzero(sizes)
-            if len(partner):
-                at = np.flatnonzero(matched)
-                legs = own_closes.take(at % len(own)), theirs.take(at)
-                keys = {"sec1": np.full(len(partner), sec1), "sec2": batch[partner]}
-                yield keys | {"shift": shifts[shift]} | _series_sums(*legs, sizes[partner, shift])
-
-
-def _series_sums(p1: np.ndarray, p2: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-    """Pair sums of several series of matched closes, laid end to end with the given sizes."""
-    ends = np.cumsum(sizes) - 1
-    starts = ends - sizes + 1
-    begins_return = (p1 != 0) & (p2 != 0)
-    begins_return[ends] = False
-    at = np.flatnonzero(begins_return)
-    firsts = np.searchsorted(at, starts)
-    n_returns = np.diff(firsts, append=len(at))
-    filled = n_returns > 0
-
-    def per_series(values: np.ndarray) -> np.ndarray:
-        spread = np.zeros(len(sizes))
-        spread[filled] = values
-        return spread
-
-    def totals(values: np.ndarray) -> np.ndarray:
-        return per_series(np.add.reduceat(values, firsts[filled]))
-
-    sums, offsets = {"n_returns": n_returns}, []
-    for leg, closes in (("1", p1), ("2", p2)):
-        previous = closes.take(at)
-        returns = (closes[1:].take(at) - previous) / previous
-        pivots = per_series(returns[firsts[filled]])
+def _sums_of(matches: Matches) -> Columns:
+    *legs, n_returns = matches.returns()
+    starts, ends = matches.starts, matches.ends
+    sums, offsets = matches.keys | {"n_returns": n_returns}, []
+    for leg, closes, returns in zip("12", (matches.p1, matches.p2), legs, strict=True):
+        pivots = np.zeros(len(n_returns))
+        pivots[n_returns > 0] = returns[(np.cumsum(n_returns) - n_returns)[n_returns > 0]]
         offset = returns - np.repeat(pivots, n_returns)
-        sums |= {f"first{leg}": closes[starts], f"last{leg}": closes[ends], f"pivot{leg}": pivots}
-        sums |= {f"sum{leg}": totals(offset), f"squares{leg}": totals(offset * offset)}
+        sums |= {
+            f"first{leg}": closes[starts],
+            f"last{leg}": closes[ends],
+            f"pivot{leg}": pivots,
+            f"sum{leg}": series_totals(offset, n_returns),
+            f"squares{leg}": series_totals(offset * offset, n_returns),
+        }
         offsets.append(offset)
-    return sums | {"products": totals(offsets[0] * offsets[1])}
+    return sums | {"products": series_totals(offsets[0] * offsets[1], n_returns)}

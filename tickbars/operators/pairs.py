@@ -12,6 +12,7 @@ from tickbars.functions import moments
 from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import simple_return
 from tickbars.operators.series import bar_series, with_previous
+from tickbars.session import shuffle_tasks
 from tickbars.sources.scratch import materialize
 
 ALIGNMENT = ("sec1", "sec2", "width_ms", "shift")
@@ -57,8 +58,8 @@ def align_pairs(
         first, second = first.where(anchors), second.where(anchors)
     # The join multiplies rows, so it is spread by key even when the bars are few.
     keys = ["moment", "width_ms", *within]
-    n_tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matches = first.repartition(n_tasks, *keys).join(second, keys).where("sec1 < sec2")
+    first = first.repartition(shuffle_tasks(bars.sparkSession), *keys)
+    matches = first.join(second, keys).where("sec1 < sec2")
     return matches.select(*ALIGNMENT, "moment", "p1", "p2")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.slices import with_slices
+from tickbars.operators.series import with_slices
 from tickbars.operators.ticks import TICK_ORDER
 from tickbars.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def cut_range_bars(
     Prices must be positive. Repeated ticks count once.
     """
     deals = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("day", moments.day_of())
-    deals = materialize(with_slices(deals, _DAY, ticks_per_slice))
+    deals = with_slices(materialize(deals), _DAY, TICK_ORDER, ticks_per_slice)
 
     busy_days = deals.where("slice > 0").select(*_DAY).distinct()
     entering = (

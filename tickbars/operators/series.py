@@ -1,7 +1,7 @@
 """Ordered computations on series that are too long for one task.
 
 A window partitioned by symbol sends a symbol's whole history through one task. The operators
-here give the same answers, but cut each series into *segments* (ten seconds of ticks, a month
+here give the same answers, but cut each series into *segments* (a stretch of ticks, a month
 of candles) that are processed in parallel. Only a few rows per segment meet in one place.
 """
 
@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickbars.functions import moments
-from tickbars.operators.ticks import TICK_ORDER
+from tickbars.session import shuffle_tasks
 
-TICK_SEGMENT_MS = 10 * moments.SECOND_MS
+SEGMENTS_PER_TASK = 8
+MAX_SEGMENTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -30,9 +32,26 @@ class Series:
     segment: Column
 
 
-def tick_series(*keys: str, order: Sequence[str] = TICK_ORDER) -> Series:
-    """Series of ticks, in segments of a few seconds."""
-    return Series(keys, order, moments.bar_start(TICK_SEGMENT_MS))
+def balanced_series(like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    """Series whose segments are cut where the rows of ``like`` are dense, by one narrow scan.
+
+    The cuts are a uniform choice among the distinct values of the order, so neither a busy symbol
+    nor a busy moment fills a segment. Their number follows the number of shuffle tasks.
+    """
+    n_cuts = min(SEGMENTS_PER_TASK * shuffle_tasks(like.sparkSession), MAX_SEGMENTS)
+    lots = like.select(*order).withColumn("_lot", F.xxhash64(*order))
+    drawn = lots.groupBy(F.pmod("_lot", F.lit(n_cuts))).agg(
+        F.struct(*(F.min_by(name, "_lot").alias(name) for name in order)).alias("cut")
+    )
+    listed = drawn.select(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]
+    cuts = F.from_json(F.lit(listed), ArrayType(drawn.schema["cut"].dataType))
+
+    def halve(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(cuts, passed + step - 1) <= F.struct(*order)
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
+    return Series(keys, order, F.aggregate(steps, F.lit(0), halve))
 
 
 def bar_series(*keys: str) -> Series:
@@ -106,6 +125,25 @@ def with_running(
     return running.where("_real").drop("_segment", "_value", "_real")
 
 
+def with_row_number(rows: DataFrame, series: Series, name: str) -> DataFrame:
+    """Number the rows of each series 1, 2, ..."""
+    return with_running(rows, series, name, F.sum, F.lit(1).cast("bigint"))
+
+
+def with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int
+) -> DataFrame:
+    """Add ``slice``, numbering each series' stretches of ``rows_per_slice`` rows from 0.
+
+    This bounds what a Python task holds in memory. Nothing is sorted if every series is short.
+    The rows are read several times, so they should be materialized.
+    """
+    if rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").isEmpty():
+        return rows.withColumn("slice", F.lit(0).cast("bigint"))
+    numbered = with_row_number(rows, balanced_series(rows, keys, order), "slice")
+    return materialize(numbered.withColumn("slice", F.expr(f"(slice - 1) div {rows_per_slice}")))
+
+
 def as_of_join(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, segment_length: int
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.tiles import PAIR, Tile, reduce_tiles
+from tickbars.operators.tiles import PAIR, Columns, Tile, reduce_tiles
 from tickbars.sources.scratch import materialize
 
 MIN_BITS = 4
@@ -36,7 +36,7 @@ def similar_pairs(
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = _matrix(batch["vector"])
+            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             shape = (matrix.shape[1], n_bands * n_bits)
             sides = matrix @ np.random.default_rng(seed).standard_normal(shape) > 0
             codes = sides.reshape(len(matrix), n_bands, n_bits) @ (1 << np.arange(n_bits))
@@ -45,12 +45,12 @@ def similar_pairs(
 
     schema = "symbol string, vector array<double>, buckets array<bigint>"
     hashed = materialize(vectors.select("symbol", "vector").mapInArrow(hash_batches, schema))
-    members = hashed.selectExpr("symbol", "vector", "explode(buckets) AS bucket")
+    members = hashed.selectExpr("symbol", "arrays_zip(vector) AS rows", "explode(buckets) AS bucket")
     sizes = members.groupBy("bucket").count().where(f"count > {series_per_block}")
     n_blocks = F.coalesce(F.ceil(F.col("count") / series_per_block), F.lit(1))
 
-    def matches(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
-        matrix = _matrix(tile.rows["vector"].combine_chunks())[np.argsort(tile.symbol)]
+    def matches(tile: Tile) -> Iterator[Columns]:
+        matrix = tile.column("vector").reshape(tile.n_symbols, -1)
         cosines = matrix @ matrix.T
         sec1, sec2 = np.nonzero((cosines >= threshold) & tile.owned_pairs())
         yield {"sec1": sec1, "sec2": sec2, "cosine": cosines[sec1, sec2]}
@@ -58,7 +58,3 @@ def similar_pairs(
     sized = members.join(sizes, "bucket", "left")
     found = reduce_tiles(sized, ["bucket"], n_blocks, matches, "cosine double")
     return found.groupBy(*PAIR).agg(F.expr("least(max(cosine), 1) AS cosine"))
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -1,14 +1,13 @@
 """Pairwise statistics in bounded blocks of symbols.
 
 Joining bars to bars makes a row for every pair and every bar that it shares, all of which must
-then be shuffled. Where only a statistic per pair is wanted, symbols are instead hashed into
-blocks, and each pair of blocks (a *tile*) becomes one task that reduces its pairs on the spot.
-Every pair of symbols belongs to exactly one tile, and only the input rows are shuffled.
+then be shuffled. Instead, symbols are hashed into blocks, and each pair of blocks (a *tile*)
+becomes one piece of work that reduces its pairs on the spot. Every pair of symbols belongs to
+exactly one tile, and only the input is shuffled, packed as one array per symbol.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,81 +16,101 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickbars.session import shuffle_tasks
+
 PAIR = ("sec1", "sec2")
 
+Columns = dict[str, np.ndarray]
+
+_ROWS_PER_BATCH = 65_536
+
 
-@dataclass(frozen=True)
 class Tile:
-    """The rows of one or two blocks, with their symbols numbered in bytewise order."""
-
-    rows: pa.Table
-    names: pa.Array
-    symbol: np.ndarray
-    block: np.ndarray
-    is_diagonal: bool
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "Tile":
-        encoded = rows["symbol"].combine_chunks().dictionary_encode()
-        names, rank = np.unique(encoded.dictionary.to_numpy(False), return_inverse=True)
-        symbol = rank[encoded.indices.to_numpy()]
-        block = np.empty(len(names), dtype=np.int64)
-        block[symbol] = rows["_block"].to_numpy()
-        is_diagonal = rows["_low"][0] == rows["_high"][0]
-        return cls(rows, pa.array(names, pa.string()), symbol, block, is_diagonal)
-
-    @property
-    def n_symbols(self) -> int:
-        return len(self.names)
+    """The packed rows of one or two blocks, with the symbols numbered in bytewise order.
+
+    ``symbol`` holds the number of each row's symbol, rising.
+    """
+
+    def __init__(self, packed: pa.Table):
+        self._packed = packed.sort_by("symbol")
+        rows = self._packed["rows"].combine_chunks()
+        self._rows = rows.flatten()
+        self.names = self._packed["symbol"].combine_chunks()
+        self.n_symbols = len(packed)
+        self.symbol = np.repeat(np.arange(self.n_symbols), rows.value_lengths())
+
+    def key(self, name: str) -> pa.Scalar:
+        """The value of a column that the whole tile shares."""
+        return self._packed[name][0]
 
     def column(self, name: str) -> np.ndarray:
-        return self.rows[name].to_numpy()
+        return self._rows.field(name).to_numpy(zero_copy_only=False)
 
     def owned_pairs(self) -> np.ndarray:
         """A matrix that is true where ``row < column`` is a pair of this tile."""
-        return np.triu((self.block[:, None] != self.block) | self.is_diagonal, k=1)
+        block = self._packed["_block"].to_numpy()
+        return np.triu((block[:, None] != block) | (self.key("_low") == self.key("_high")), k=1)
+
+
+def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Gather the other columns into ``rows``, per ``by`` and symbol and in no particular order.
+
+    ``by`` must bound the number of a symbol's rows, as a span of time does for bars.
+    """
+    keys = [*by, "symbol"]
+    return rows.groupBy(keys).agg(F.collect_list(F.struct(*rows.drop(*keys).columns)).alias("rows"))
 
 
 def count_blocks(rows: DataFrame, symbols_per_block: int) -> int:
     """How many blocks the symbols of the rows need. Scans the symbol column."""
-    n_symbols = rows.agg(F.approx_count_distinct("symbol")).first()[0]
-    return max(1, math.ceil(n_symbols / symbols_per_block))
+    return max(1, math.ceil(rows.select("symbol").distinct().count() / symbols_per_block))
 
 
 def reduce_tiles(
-    rows: DataFrame,
+    packed: DataFrame,
     by: Sequence[str],
     n_blocks: int | Column,
-    reduce: Callable[[Tile], Iterable[dict[str, np.ndarray]]],
+    reduce: Callable[[Tile], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Run ``reduce`` on every tile of every ``by`` group.
+    """Run ``reduce`` on every tile of every ``by`` group of packed rows.
 
     It yields batches of columns: the symbol numbers ``sec1`` and ``sec2``, and the values that
     ``schema`` declares. The result has the ``by`` columns, the symbols' names and those values.
     """
     fields = StructType.fromDDL(f"sec1 string, sec2 string, {schema}").fields
-    result = StructType([rows.schema[name] for name in by] + fields).toNullable()
+    result = StructType([packed.schema[name] for name in by] + fields).toNullable()
     arrow_schema = to_arrow_schema(result)
 
-    def reduce_tile(table: pa.Table) -> pa.Table:
-        tile = Tile.of(table)
-        batches = list(reduce(tile))
-        if not batches:
-            return arrow_schema.empty_table()
-        columns = {name: np.concatenate([b[name] for b in batches]) for name in batches[0]}
-        columns |= {name: pa.repeat(table[name][0], len(columns["sec1"])) for name in by}
-        columns |= {name: tile.names.take(columns[name]) for name in PAIR}
-        return pa.table(columns, schema=arrow_schema)
+    def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = Tile(pa.Table.from_batches(batches))
+        for columns in _in_large_batches(reduce(tile)):
+            keys = {name: pa.repeat(tile.key(name), len(columns["sec1"])) for name in by}
+            names = {name: tile.names.take(columns[name]) for name in PAIR}
+            yield pa.record_batch(columns | keys | names, schema=arrow_schema)
 
     n_blocks = F.lit(n_blocks).cast("int")
     tiled = (
-        rows.withColumn("_block", F.pmod(F.hash("symbol"), n_blocks))
+        packed.withColumn("_block", F.pmod(F.xxhash64("symbol"), n_blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
-        .drop("_other")
     )
     # A tile is small but laborious; a fixed count stops Spark from merging tasks by their size.
     keys = [*by, "_low", "_high"]
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(reduce_tile, result)
+    spread = tiled.repartition(shuffle_tasks(packed.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(reduce_tile, result)
+
+
+def _in_large_batches(batches: Iterable[Columns]) -> Iterator[Columns]:
+    def joined(parts: list[Columns]) -> Columns:
+        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch["sec1"])
+        if n_rows >= _ROWS_PER_BATCH:
+            yield joined(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield joined(waiting)

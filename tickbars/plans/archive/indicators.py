@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.operators.archive import current_candles, current_closes
-from tickbars.operators.series import bar_series, with_neighbours, with_previous, with_running
+from tickbars.operators.series import bar_series, with_neighbours, with_previous, with_row_number
 from tickbars.operators.smoothing import Average, with_exponential_averages
 from tickbars.operators.volatility import within_day
 from tickbars.sources.scratch import materialize
@@ -61,7 +61,7 @@ def recursive_indicators(
     """Exponential averages ``ema_<span>`` of the closes, and Wilder's relative strength ``rsi``."""
     series = bar_series("symbol")
     lagged = materialize(with_previous(closes, series, previous="close"))
-    numbered = with_running(lagged, series, "position", F.sum, F.lit(1).cast("bigint"))
+    numbered = with_row_number(lagged, series, "position")
     emas = {f"ema_{span}": Average("close", 2 / (span + 1)) for span in spans}
     moves = {
         "gain": Average("greatest(close - previous, 0)", 1 / rsi_length, start=2),

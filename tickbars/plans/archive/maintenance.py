@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import is_finite
 from tickbars.operators.archive import current_candles, has_real_moment, newest_versions
-from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, roll_up, with_open_close
+from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, roll_up
 from tickbars.sources.scratch import materialize, scratch_folder
 from tickbars.sources.store import Store
 from tickbars.sources.tables import load
@@ -62,14 +62,7 @@ def compare_reruns(archive: DataFrame) -> DataFrame:
 
 def roll_up_candles(candles: DataFrame, widths_ms: Sequence[int] = ROLLUP_WIDTHS_MS) -> DataFrame:
     """Wider candles from finished ones, each of which belongs to the bar that holds its start."""
-    parts = candles.selectExpr(
-        *("symbol", "moment", "high", "low"),
-        "struct(moment, open AS price) AS first_tick",
-        "struct(moment, close AS price) AS last_tick",
-        "1L AS n_candles",
-    )
-    wide = with_open_close(roll_up(parts, widths_ms))
-    return wide.select("symbol", "width_ms", "moment", *OHLC, "n_candles")
+    return roll_up(candles.selectExpr("symbol", "moment", *OHLC, "1L AS n_candles"), widths_ms)
 
 
 def candle_archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:

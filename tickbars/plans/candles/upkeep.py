@@ -12,7 +12,7 @@ from tickbars.operators.bars import (
     with_open_close,
 )
 from tickbars.operators.corrections import corrected_ticks, latest_notices
-from tickbars.operators.slices import split_in_order
+from tickbars.operators.deliveries import split_in_order
 from tickbars.operators.ticks import valid_ticks
 from tickbars.sources.deal_files import line_ticks
 from tickbars.sources.scratch import materialize, scratch_folder

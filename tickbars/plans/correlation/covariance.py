@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.covariance import grid_covariances
-from tickbars.operators.series import Series, with_previous
-from tickbars.operators.slices import with_slices
+from tickbars.operators.series import Series, with_previous, with_slices
 from tickbars.operators.ticks import positive_ticks
-from tickbars.operators.tiles import PAIR, Tile, count_blocks, reduce_tiles
+from tickbars.operators.tiles import PAIR, Columns, Tile, count_blocks, pack, reduce_tiles
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
@@ -35,7 +34,7 @@ def overlap_covariances(
     sector_day = ["sector", "trade_date"]
     prices = close_bars(ticks, [1]).join(instruments.select("symbol", "sector").dropna(), "symbol")
     prices = materialize(prices.withColumn("trade_date", moments.date_of()))
-    sliced = with_slices(prices, sector_day, prices_per_slice)
+    sliced = with_slices(prices, sector_day, ["moment", "symbol"], prices_per_slice)
     series = Series(["symbol", "trade_date"], ["moment"], F.col("slice"))
     intervals = with_previous(sliced, series, start="moment", open="close", first_slice="slice")
     intervals = materialize(intervals.dropna(subset="start"))
@@ -45,9 +44,9 @@ def overlap_covariances(
         *("symbol", "start", "moment", "open", "close", "first_slice"),
         "explode(sequence(first_slice, slice)) AS slice",
     )
-    n_blocks = count_blocks(instruments, SYMBOLS_PER_BLOCK)
+    by, n_blocks = [*sector_day, "slice"], count_blocks(instruments, SYMBOLS_PER_BLOCK)
     pairs = (
-        reduce_tiles(touching, [*sector_day, "slice"], n_blocks, _tile_overlaps, "products double")
+        reduce_tiles(pack(touching, by), by, n_blocks, _tile_overlaps, "products double")
         .groupBy(*PAIR, "trade_date")
         .agg(F.sum("products").alias("covariance"))
     )
@@ -72,11 +71,11 @@ def overlap_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_covariances(ticks, load(spark, data_dir, "instruments"))
 
 
-def _tile_overlaps(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
-    order = np.lexsort((tile.column("start"), tile.symbol))
-    symbol = tile.symbol[order]
+def _tile_overlaps(tile: Tile) -> Iterator[Columns]:
+    symbol = tile.symbol
+    order = np.lexsort((tile.column("start"), symbol))
     start, end, opens, closes = (tile.column(c)[order] for c in ("start", "moment", "open", "close"))
-    began_earlier = (tile.column("first_slice") < tile.column("slice"))[order]
+    began_earlier = tile.column("first_slice")[order] < tile.key("slice").as_py()
     returns = np.log(closes / opens)
     bounds = np.searchsorted(symbol, np.arange(tile.n_symbols + 1))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.pair_sums import running_sums, span_sums, with_correlation
-from tickbars.operators.slices import quantile_cuts
+from tickbars.operators.deliveries import quantile_cuts
 from tickbars.operators.ticks import LONG_SESSION, feed_between, positive_ticks, valid_ticks
 from tickbars.operators.tiles import PAIR
 from tickbars.sources.scratch import materialize, scratch_folder

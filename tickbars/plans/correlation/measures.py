@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
@@ -11,7 +11,7 @@ from tickbars.functions.statistics import pearson
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars, seconds_to_ms, width_in_seconds
 from tickbars.operators.ordering import with_position
 from tickbars.operators.pair_sums import correlate_pairs
-from tickbars.operators.pairs import align_pairs, pair_returns
+from tickbars.operators.rank_correlation import rank_correlations
 from tickbars.operators.series import Series, with_neighbours
 from tickbars.operators.ticks import MAIN_SESSION, positive_ticks
 from tickbars.operators.tiles import PAIR
@@ -52,28 +52,6 @@ def summarize_by_width(bars: DataFrame, instruments: DataFrame, min_returns: int
     )
 
 
-def rank_correlations(bars: DataFrame) -> DataFrame:
-    """Each pair's Spearman correlation beside its Pearson correlation; ties share a mean rank.
-
-    A pair's ranking holds at most one row per bar, so the clock bounds it, not the volume.
-    """
-    ranks = {}
-    for leg in "12":
-        rising = Window.partitionBy(*PAIR).orderBy(f"r{leg}")
-        ranks[f"rank{leg}"] = (F.rank().over(rising) + F.count("*").over(rising)) / 2
-    return (
-        pair_returns(align_pairs(bars))
-        .withColumns(ranks)
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("count(*) AS n_returns"),
-            pearson("r1", "r2").alias("corr"),
-            pearson("rank1", "rank2").alias("rank_corr"),
-        )
-        .dropna(subset="corr")
-    )
-
-
 def autocorrelations(bars: DataFrame, lags: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
     """The correlation of each symbol's returns with those ``shift`` places earlier, per width."""
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
-from tickbars.operators.graphs import connected_components, page_rank, spanning_forest
+from tickbars.operators.graphs import connected_components, spanning_forest
+from tickbars.operators.page_rank import page_rank
 from tickbars.operators.pair_sums import correlate_pairs
 from tickbars.operators.ticks import positive_ticks
 from tickbars.operators.tiles import PAIR

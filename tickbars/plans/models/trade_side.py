@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.series import tick_series, with_neighbours, with_running
+from tickbars.operators.series import balanced_series, with_neighbours, with_running
 from tickbars.operators.ticks import TICK_ORDER, valid_ticks
 from tickbars.sources.scratch import materialize, scratch_folder
 from tickbars.sources.tables import load
@@ -37,7 +37,7 @@ def deal_contexts(ticks: DataFrame) -> DataFrame:
     """
     label = "nullif(max(int(direction <=> 'B')) - max(int(direction <=> 'S')), 0) AS label"
     deals = ticks.groupBy("symbol", *TICK_ORDER).agg(F.expr(label))
-    series = tick_series("symbol")
+    series = balanced_series(ticks, ["symbol"], TICK_ORDER)
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
         deal = F.struct("ms", "price")

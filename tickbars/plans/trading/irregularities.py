@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.columns import evaluated_once
-from tickbars.operators.series import Series, as_of_join, tick_series, with_neighbours, with_running
+from tickbars.operators.series import (
+    Series,
+    as_of_join,
+    balanced_series,
+    with_neighbours,
+    with_running,
+)
 from tickbars.operators.ticks import TICK_ORDER, in_sessions, timed_ticks, valid_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
@@ -24,9 +30,10 @@ def price_spikes(
         return rows.withColumn("around", F.array(*prices))
 
     deals = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("day", moments.day_of())
+    series = balanced_series(ticks, ["symbol", "day"], TICK_ORDER)
     median = "(get(near, int((size(near) - 1) div 2)) + get(near, int(size(near) div 2))) / 2"
     return (
-        with_neighbours(deals, tick_series("symbol", "day"), look_around, reach, reach)
+        with_neighbours(deals, series, look_around, reach, reach)
         .select("*", evaluated_once(near=F.sort_array(F.array_compact("around"))))
         .where(f"size(near) >= {min_neighbours}")
         .selectExpr("symbol", *TICK_ORDER, f"{median} AS local_median")

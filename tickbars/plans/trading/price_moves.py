@@ -39,8 +39,8 @@ def flow_impact(
 def markouts(ticks: DataFrame, horizons_s: Sequence[int] = (1, 10, 300)) -> DataFrame:
     """The takers' volume-weighted gain, in basis points, some seconds after their deals.
 
-    The later price is the symbol's last that day at or before the horizon. Trades that share a
-    moment and a price, and prices that share a moment, are merged before they are looked up.
+    The later price is the symbol's last that day at or before the horizon. Trades and prices
+    are both reduced to milliseconds before the lookup, so the clock bounds its segments.
     """
     clock = {"day": moments.day_of(), "ms": moments.time_ms()}
     prices = close_bars(ticks, [1]).withColumns(clock).select("symbol", *clock, "close")
@@ -48,19 +48,20 @@ def markouts(ticks: DataFrame, horizons_s: Sequence[int] = (1, 10, 300)) -> Data
                          WHEN volume < 100 THEN 'medium' ELSE 'large' END AS size_class"""
     trades = (
         ticks.where("volume > 0 AND direction IN ('B', 'S')")
-        .groupBy("symbol", "moment", "price", F.expr(size_class))
+        .groupBy("symbol", "moment", F.expr(size_class))
         .agg(
             F.expr("count(*) AS n_trades"),
             F.expr("sum(volume) AS volume"),
             F.sum(signed_volume()).alias("flow"),
+            F.sum(signed_volume() / F.col("price")).alias("flow_per_price"),
         )
         .withColumns(clock)
         .withColumn("horizon", each_of(horizons_s, "INT"))
         .withColumn("ms", F.expr(f"ms + horizon * {moments.SECOND_MS}"))
     )
-    gain = f"sum(flow * ({BASIS_POINTS} * (close - price) / price)) / sum(volume) AS mean_markout"
+    gain = f"{BASIS_POINTS} * sum(close * flow_per_price - flow) / sum(volume) AS mean_markout"
     return (
-        as_of_join(trades, prices, ["symbol", "day"], "ms", moments.MINUTE_MS)
+        as_of_join(trades, prices, ["symbol", "day"], "ms", 10 * moments.MINUTE_MS)
         .groupBy("symbol", "size_class", "horizon")
         .agg(F.expr("sum(n_trades) AS n_trades"), F.expr(gain))
     )

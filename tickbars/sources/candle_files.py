@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators.bars import OHLC
+from tickbars.session import shuffle_tasks
 
 # Java's formatter rounds the shortest decimal form half away from zero: 0.15 is written 0.2.
 CANDLE_LINE = "%s,%017d,%.1f,%.1f,%.1f,%.1f"
@@ -37,7 +38,7 @@ def write_candles(
     """
     keys = [*by, "_order"]
     ordered = candles.select(*by, "moment", *OHLC, F.expr(order).alias("_order"))
-    lines = ordered.repartitionByRange(*keys).select(
+    lines = ordered.repartitionByRange(shuffle_tasks(candles.sparkSession), *keys).select(
         *(folder_name(name).alias(name) for name in by),
         "_order",
         F.format_string(CANDLE_LINE, "symbol", "moment", *OHLC).alias("line"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.columns import evaluated_once
 from tickbars.functions.numbers import is_finite, parse_decimal, parse_integer
-from tickbars.operators.series import Series, with_running
+from tickbars.operators.series import Series, with_row_number
 from tickbars.operators.ticks import spells_moment
 
 FIELDS = ("symbol", "trade_system", "moment", "deal_id", "price", "volume", "open_pos", "direction")
@@ -79,7 +79,5 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, line_text`` of text files. A large file is still read in parallel."""
     by_file = Series(["file_name"], ["place"], F.col("place.block"))
-    numbered = with_running(
-        read_placed_lines(spark, path), by_file, "line_no", F.sum, F.lit(1).cast("bigint")
-    )
+    numbered = with_row_number(read_placed_lines(spark, path), by_file, "line_no")
     return numbered.select("file_name", "line_no", "line_text")

@@ -8,7 +8,7 @@ from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import is_finite, simple_return
 from tickbars.operators.bars import FIVE_MINUTES_MS, merge_candles, partial_candles
 from tickbars.operators.ordering import top_per_group
-from tickbars.operators.series import TICK_SEGMENT_MS, Series, with_running
+from tickbars.operators.series import balanced_series, with_running
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, timed_ticks, valid_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.store import Change, Store, dates_in
@@ -109,8 +109,7 @@ class JumpAlerts(StreamJob):
             .select("symbol", "moment", "deal_id", "first.*")
         )
         tick = F.struct(*TICK_ORDER)
-        segment = F.expr(f"at_us div {TICK_SEGMENT_MS * 1000}")
-        by_arrival = Series(["symbol"], ["at_us", *TICK_ORDER], segment)
+        by_arrival = balanced_series(first_copies, ["symbol"], ["at_us", *TICK_ORDER])
         alerts = (
             with_running(first_copies, by_arrival, "before", F.max, tick, include_own=False)
             .where(tick > F.col("before"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.slices import part_number, quantile_cuts
+from tickbars.operators.deliveries import part_number, quantile_cuts
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.store import Store
@@ -58,9 +58,13 @@ class Replay:
 
 
 def play(job: StreamJob, stream: DataFrame, *sources: Replay) -> DataFrame:
-    """Resume the job from its checkpoint after every delivery, end it, and return its result."""
-    while any([source.deliver() for source in sources]):
-        job.catch_up(stream)
+    """Run the job while the deliveries arrive one by one, end it, and return its result."""
+    query = job.start(stream)
+    try:
+        while any([source.deliver() for source in sources]):
+            query.processAllAvailable()
+    finally:
+        query.stop()
     job.finish()
     return job.result()
 
