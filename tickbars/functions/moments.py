@@ -66,7 +66,7 @@ def timestamp_of(moment: str = "moment") -> Column:
 
 def timestamp_us(timestamp: str) -> Column:
     """Wall-clock microseconds since 1970 of a timestamp without a zone."""
-    return F.expr(f"bigint(CAST(({timestamp}) - {_EPOCH} AS DECIMAL(20, 6)) * 1000000)")
+    return F.expr(f"(({timestamp}) - {_EPOCH}) div INTERVAL '0.000001' SECOND")
 
 
 def day_number(date: str) -> Column:

@@ -9,7 +9,7 @@ have ``open`` and ``close`` instead, and roll up to wider bars without their tic
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
@@ -46,7 +46,8 @@ def partial_candles(
     ticks: DataFrame, width_ms: int | str, by: Sequence[str] = ("symbol",), **extra: Column
 ) -> DataFrame:
     """One partial candle per ``by`` and non-empty bar, with the bar's start as ``moment``."""
-    return summarize_ticks(ticks, [*by, moments.bar_start(width_ms).alias("moment")], **extra)
+    # Ticks come roughly in time order, so the bar is the cheapest key to sort by first.
+    return summarize_ticks(ticks, [moments.bar_start(width_ms).alias("moment"), *by], **extra)
 
 
 def merge_candles(parts: DataFrame, keys: Sequence[str] = ("symbol", "moment")) -> DataFrame:
@@ -81,8 +82,36 @@ def candles(ticks: DataFrame, widths_ms: Sequence[int], **totals: Column) -> Dat
 
 
 def close_bars(ticks: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
-    """The last price of every non-empty bar: ``symbol, width_ms, moment, close``."""
-    return candles(ticks, widths_ms).select("symbol", "width_ms", "moment", "close")
+    """The last price of every non-empty bar: ``symbol, trade_date, width_ms, moment, close``.
+
+    The ticks are aggregated once, at the greatest common divisor of the widths. Such a bar also
+    closes a wider one if the symbol's next bar lies beyond that.
+    """
+    base_ms = math.gcd(*_checked(widths_ms))
+    dated = candles(ticks, [base_ms]).withColumn("trade_date", moments.date_of())
+    base = dated.select("symbol", "trade_date", "width_ms", "moment", "close")
+    if set(widths_ms) == {base_ms}:
+        return base
+    return (
+        base.withColumn("ms", moments.time_ms())
+        .withColumn("next_ms", F.lead("ms").over(within_day("symbol")))
+        .withColumn("width_ms", each_of(widths_ms, "BIGINT"))
+        .where("next_ms IS NULL OR next_ms div width_ms > ms div width_ms")
+        .withColumn("moment", moments.at_time("ms - ms % width_ms"))
+        .select(*base.columns)
+    )
+
+
+def within_day(*keys: str) -> WindowSpec:
+    """A series of bars within one ``trade_date``, whose length the clock bounds."""
+    return Window.partitionBy(*keys, "trade_date").orderBy("moment")
+
+
+def with_previous_close(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add as ``previous`` the close of the preceding bar that day, and ``trade_date`` if absent."""
+    if "trade_date" not in bars.columns:
+        bars = bars.withColumn("trade_date", moments.date_of())
+    return bars.withColumn("previous", F.lag("close").over(within_day(*keys)))
 
 
 def pooled_candles(ticks: DataFrame, width_ms: int) -> DataFrame:

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.operators.series import bar_series, with_previous
-from tickbars.operators.tiles import PAIR, Columns, Tile, count_blocks, pack, reduce_tiles
-from tickbars.sources.scratch import materialize
+from tickbars.operators.tiles import PAIR, Columns, Tile, materialize_in_blocks, pack, reduce_tiles
 
 SYMBOLS_PER_BLOCK = 128
 
 
-def grid_covariances(bars: DataFrame) -> DataFrame:
+def grid_covariances(bars: DataFrame, symbols_per_block: int = SYMBOLS_PER_BLOCK) -> DataFrame:
     """``sec1, sec2, n_bars, covariance, corr`` for all ``sec1 <= sec2``, from bars of one width.
 
     The grid is every bar that any symbol has, and a symbol's return is 0 where it has no bar or
@@ -24,16 +23,16 @@ def grid_covariances(bars: DataFrame) -> DataFrame:
     """
     lagged = with_previous(bars, bar_series("symbol"), previous="close")
     r = F.coalesce(simple_return("close", "previous"), F.lit(0.0))
-    returns = materialize(lagged.select("symbol", "moment", r.alias("r")))
+    returns = lagged.select("symbol", "moment", r.alias("r"))
+    returns, n_blocks = materialize_in_blocks(returns, symbols_per_block)
     n_bars = returns.select("moment").distinct().count()
     own = returns.groupBy("symbol").agg(F.expr("sum(r) AS total"), F.expr("sum(r * r) AS squares"))
 
     # A bar of zeros that every symbol has gives a row even to pairs that never trade together.
     roll_call = own.selectExpr("symbol", "0L AS moment", "0D AS r")
-    months = returns.unionByName(roll_call).withColumn("month", moments.month_of())
-    n_blocks = count_blocks(returns, SYMBOLS_PER_BLOCK)
+    months = pack(returns.unionByName(roll_call).withColumn("month", moments.month_of()), ["month"])
     products = (
-        reduce_tiles(pack(months, ["month"]), ["month"], n_blocks, _tile_products, "products double")
+        reduce_tiles(months, ["month"], n_blocks, _tile_products, "products double")
         .groupBy(*PAIR)
         .agg(F.sum("products").alias("products"))
         .unionByName(own.selectExpr("symbol AS sec1", "symbol AS sec2", "squares AS products"))

@@ -19,7 +19,6 @@ def part_number(value: Column, cuts: Sequence[int]) -> Column:
     return reduce(add, ((value > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def split_in_order(rows: DataFrame, value: Column, n_parts: int) -> list[DataFrame]:
-    """All rows, divided into parts of rising ``value``."""
-    number = part_number(value, quantile_cuts(rows, value, n_parts))
-    return [rows.where(number == part) for part in range(n_parts)]
+def file_delivery(n_parts: int) -> Column:
+    """The part, from 0, in which each line's ``file_name`` is delivered whole."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(n_parts))

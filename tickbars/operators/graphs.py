@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import materialize, materialize_counted, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,12 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step joins each component to a neighbouring one, so their number at least halves.
     """
     labels = _both_ways(edges).selectExpr("a AS node", "a AS component").distinct()
-    between = edges.select("a", "b").where("a != b")
-    while not between.isEmpty():
+    between, n_between = materialize_counted(edges.select("a", "b").where("a != b"))
+    while n_between:
         roots = _roots(materialize(_both_ways(between).groupBy("a").agg(F.min("b").alias("b"))))
         moved = labels.join(roots.withColumnRenamed("node", "component"), "component", "left")
         labels = materialize(moved.selectExpr("node", "coalesce(root, component) AS component"))
-        between = materialize(_contract(between, roots).distinct())
+        between, n_between = materialize_counted(_contract(between, roots).distinct())
     names = labels.groupBy("component").agg(F.min("node").alias("least"))
     return labels.join(names, "component").selectExpr("node", "least AS component")
 
@@ -31,14 +31,15 @@ def spanning_forest(edges: DataFrame, order: Sequence[str | Column]) -> DataFram
     joined components are contracted. The order must have no ties.
     """
     edge = F.struct(F.struct(*order).alias("rank"), F.struct("*").alias("row"))
-    between = materialize(edges.select("a", "b", edge.alias("edge")).where("a != b"))
+    ranked = edges.select("a", "b", edge.alias("edge")).where("a != b")
+    between, n_between = materialize_counted(ranked)
     forest = between.select("edge").limit(0)
-    while not between.isEmpty():
+    while n_between:
         earliest = _both_ways(between).groupBy("a").agg(F.expr("min(struct(edge, b)) AS choice"))
         choices = materialize(earliest.select("a", "choice.*"))
         forest = forest.union(choices.select("edge"))
-        remaining = _contract(between, _roots(choices))
-        between = materialize(remaining.groupBy("a", "b").agg(F.min("edge").alias("edge")))
+        remaining = _contract(between, _roots(choices)).groupBy("a", "b")
+        between, n_between = materialize_counted(remaining.agg(F.min("edge").alias("edge")))
     return forest.select("edge.row.*").distinct()
 
 
@@ -60,8 +61,9 @@ def _roots(choices: DataFrame) -> DataFrame:
     while True:
         onward = pointers.selectExpr("node AS root", "root AS beyond", "is_final")
         skipped = pointers.drop("is_final").join(onward, "root")
-        pointers = materialize(skipped.selectExpr("node", "beyond AS root", "is_final"))
-        if pointers.where("NOT is_final").isEmpty():
+        skipped = skipped.selectExpr("node", "beyond AS root", "is_final")
+        pointers, n_moving = materialize_with(skipped, F.expr("count_if(NOT is_final)"))
+        if not n_moving:
             return pointers.drop("is_final")
 
 

@@ -1,105 +1,196 @@
-"""The bars that the pairs of a tile share, found without joining bars to bars."""
+"""The bars that pairs of symbols share, found tile by tile instead of by joining bars to bars.
 
-from collections.abc import Iterator, Sequence
+``sec1``'s bar, which must be an *anchor*, matches ``sec2``'s bar ``shift`` widths earlier on the
+same day. The matches of one pair and shift, in time order, form a *series*.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions import moments
-from tickbars.operators.tiles import Columns, Tile
+from tickbars.functions.moments import DAY_MS, time_ms
+from tickbars.operators.tiles import (
+    Columns,
+    Tile,
+    in_large_batches,
+    materialize_in_blocks,
+    pack,
+    reduce_tiles,
+)
+
+# A tile holds about 2 * SYMBOLS_PER_BLOCK * BARS_PER_SPAN closes at most, whatever is traded.
+SYMBOLS_PER_BLOCK = 32
+BARS_PER_SPAN = 86_400
 
-# Days lie this many slots apart, so that no shift reaches from one into the next.
-SLOTS_PER_DAY = 1 << 33
+_LOOKUPS_PER_BATCH = 1 << 17
 
-_CELLS_PER_BATCH = 1 << 17
+# Signed shifts, or a list of them for each value of the first ``by`` column.
+Shifts = Sequence[int] | Mapping[str, Sequence[int]]
 
 
 @dataclass(frozen=True)
 class Matches:
-    """The matched closes of several series, each in time order, laid end to end.
+    """Several series of a tile, laid end to end.
 
-    ``keys`` holds every series' ``sec1``, ``sec2`` and ``shift``, and ``sizes`` its length.
+    ``sec1``, ``sec2``, ``shift`` and ``sizes`` have an entry per series. ``row1`` and ``row2``
+    have one per match: the places of its two bars in the tile.
     """
 
-    keys: Columns
+    tile: Tile
+    sec1: np.ndarray
+    sec2: np.ndarray
+    shift: np.ndarray
     sizes: np.ndarray
-    p1: np.ndarray
-    p2: np.ndarray
+    row1: np.ndarray
+    row2: np.ndarray
 
     @property
-    def ends(self) -> np.ndarray:
-        return np.cumsum(self.sizes) - 1
+    def keys(self) -> Columns:
+        return {"sec1": self.sec1, "sec2": self.sec2, "shift": self.shift}
 
     @property
     def starts(self) -> np.ndarray:
         return np.cumsum(self.sizes) - self.sizes
 
-    def returns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Both legs' returns, and their number per series. None starts from a zero close."""
-        begins_return = (self.p1 != 0) & (self.p2 != 0)
+    @property
+    def ends(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - 1
+
+    def closes(self, at: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """Both legs' closes at the given matches."""
+        close = self.tile.column("close")
+        return close.take(self.row1[at]), close.take(self.row2[at])
+
+    def returns(self) -> "Returns":
+        """The returns from each match to the next in its series, except from a close of zero."""
+        p1, p2 = self.closes()
+        begins_return = (p1 != 0) & (p2 != 0)
         begins_return[self.ends] = False
-        at = np.flatnonzero(begins_return)
-        r1, r2 = (np.diff(closes).take(at) / closes.take(at) for closes in (self.p1, self.p2))
-        return r1, r2, np.searchsorted(at, self.ends) - np.searchsorted(at, self.starts)
+        since = np.flatnonzero(begins_return)
+        r1, r2 = (np.diff(closes).take(since) / closes.take(since) for closes in (p1, p2))
+        return Returns(r1, r2, since, np.diff(np.searchsorted(since, self.ends), prepend=0))
 
 
-def slotted(bars: DataFrame, anchors: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Close bars as ``by, width_ms, symbol, slot, close, is_anchor``, ready to be packed.
+@dataclass(frozen=True)
+class Returns:
+    """Both legs' returns, the match ``since`` which each runs, and their number per series."""
+
+    r1: np.ndarray
+    r2: np.ndarray
+    since: np.ndarray
+    sizes: np.ndarray
+
 
-    ``slot`` numbers the bars of one width. Only an anchor can be the first leg of a match.
+class SpannedBars:
+    """Close bars, stored in *spans* of whole days within which tiles match them.
+
+    ``anchors`` restricts the bars of the first leg. ``by`` names columns that separate the bars
+    into independent sets, and ``carry`` those that the tiles need besides the close.
     """
-    columns = {
-        "_day": F.unix_date(moments.date_of()),
-        "_ms": moments.time_ms(),
-        "is_anchor": F.lit(True) if anchors is None else anchors,
-    }
-    slot = f"_day * {SLOTS_PER_DAY} + _ms div width_ms AS slot"
-    return bars.withColumns(columns).selectExpr(*by, "width_ms", "symbol", slot, "close", "is_anchor")
+
+    def __init__(
+        self,
+        bars: DataFrame,
+        anchors: Column | None = None,
+        by: Sequence[str] = (),
+        carry: Sequence[str] = (),
+    ):
+        days_per_span = f"greatest(1, least(width_ms, {DAY_MS}) * {BARS_PER_SPAN} div {DAY_MS})"
+        span = F.expr(f"unix_date(trade_date) div {days_per_span}")
+        days = pack_days(bars, anchors, by, carry).withColumn("span", span)
+        self._days, self._n_blocks = materialize_in_blocks(days, SYMBOLS_PER_BLOCK)
+        self._keys = [*by, "width_ms", "span"]
+
+    def reduce(
+        self, shifts: Shifts, reduce: Callable[[Matches], Columns], schema: str
+    ) -> DataFrame:
+        """``by, width_ms, span, sec1, sec2, shift`` and what ``reduce`` makes of the matches."""
+        first_key = self._keys[0]
+
+        def reduce_tile(tile: Tile) -> Iterator[Columns]:
+            own = shifts[tile.key(first_key).as_py()] if isinstance(shifts, Mapping) else shifts
+            return map(reduce, match_tile(tile, own))
+
+        schema = f"shift int, {schema}"
+        return reduce_tiles(self._days, self._keys, self._n_blocks, reduce_tile, schema)
+
+
+def pack_days(
+    bars: DataFrame,
+    anchors: Column | None = None,
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Pack close bars per ``by``, width, day and symbol. ``slot`` numbers a day's bars."""
+    keys = list(dict.fromkeys([*by, "width_ms", "trade_date"]))
+    is_anchor = F.lit(True) if anchors is None else anchors
+    slotted = bars.withColumns({"_ms": time_ms(), "is_anchor": is_anchor}).selectExpr(
+        *keys, "symbol", "int(_ms div width_ms) AS slot", "close", "is_anchor", *carry
+    )
+    return pack(slotted, keys)
 
 
 def match_tile(tile: Tile, shifts: Sequence[int]) -> Iterator[Matches]:
-    """Match each symbol's bars with its partners' at all shifts, a few partners at a time."""
-    shifts = np.unique(np.array(shifts, dtype=np.int32))
-    slots, place = np.unique(tile.column("slot"), return_inverse=True)
-    # The extra, empty column stands for every slot in which no symbol of the tile has a bar.
-    closes = np.full((tile.n_symbols, len(slots) + 1), np.nan)
-    closes[tile.symbol, place] = tile.column("close")
-    traded = ~np.isnan(closes)
-    anchored = np.zeros_like(traded)
-    anchored[tile.symbol, place] = tile.column("is_anchor")
-
-    wanted = slots - shifts[:, None]
-    earlier = np.searchsorted(slots, wanted)
-    earlier[slots.take(earlier, mode="clip") != wanted] = len(slots)
-
-    for sec1, owned in enumerate(tile.owned_pairs()):
-        partners, own = np.flatnonzero(owned), np.flatnonzero(anchored[sec1])
-        if not (len(partners) and len(own) and len(shifts)):
-            continue
-        lookup = earlier[:, own]
-        step = max(1, _CELLS_PER_BATCH // lookup.size)
-        for batch in np.split(partners, range(step, len(partners), step)):
-            # Cells are indexed by partner, shift and the first leg's bar.
-            cells = batch[:, None, None] * closes.shape[1] + lookup
-            at = np.flatnonzero(traded.take(cells))
-            sizes = np.diff(np.searchsorted(at, np.arange(0, cells.size + 1, len(own))))
-            if len(series := np.flatnonzero(sizes)):
-                partner, shift = np.divmod(series, len(shifts))
-                keys = {
-                    "sec1": np.full(len(series), sec1),
-                    "sec2": batch[partner],
-                    "shift": shifts[shift],
+    """All series of a tile of packed days, several at a time."""
+    for batch in in_large_batches(_looked_up(tile, shifts), counting="row1"):
+        yield Matches(tile, **batch)
+
+
+def _looked_up(tile: Tile, shifts: Sequence[int]) -> Iterator[Columns]:
+    """Look each pair's thinner symbol up in a timetable of the busier one's bars."""
+    bars_per_day = -(-DAY_MS // tile.key("width_ms").as_py())
+    shifts = np.array(sorted({s for s in shifts if abs(s) < bars_per_day}), dtype=np.int32)
+    # The days are laid end to end, with margins across which no shift reaches.
+    margin = int(np.abs(shifts).max(initial=0))
+    time = margin + tile.rank("trade_date") * (bars_per_day + margin) + tile.column("slot")
+    timetable = np.full(time.max() + margin + 1, -1)
+
+    n_bars = np.bincount(tile.symbol)
+    seconds = np.split(np.arange(len(time)), np.cumsum(n_bars)[:-1])
+    is_anchor = tile.column("is_anchor")
+    firsts = [rows[is_anchor[rows]] for rows in seconds]
+    owned, first_is_busier = tile.owned_pairs(), n_bars[:, None] > n_bars
+    ways = (
+        ("1", "2", firsts, seconds, shifts, owned & first_is_busier),
+        ("2", "1", seconds, firsts, -shifts, (owned & ~first_is_busier).T),
+    )
+
+    for busy, thin, busy_rows, thin_rows, offsets, pairs in ways:
+        for symbol in np.flatnonzero(pairs.any(axis=1)):
+            own, partners = busy_rows[symbol], np.flatnonzero(pairs[symbol])
+            probes = [thin_rows[partner] for partner in partners]
+            timetable[time[own]] = own
+            for offset, partner, sizes, asked, found in _probe(timetable, time, probes, offsets):
+                yield {
+                    f"sec{busy}": np.full(len(sizes), symbol),
+                    f"sec{thin}": partners[partner],
+                    f"row{busy}": found,
+                    f"row{thin}": asked,
+                    "shift": shifts[offset],
+                    "sizes": sizes,
                 }
-                bar = at - np.repeat(series * len(own), sizes[series])
-                yield Matches(
-                    keys, sizes[series], closes[sec1, own].take(bar), closes.take(cells.take(at))
-                )
+            timetable[time[own]] = -1
 
 
-def series_totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The sums of consecutive runs of values with the given sizes, which may be zero."""
-    totals, filled = np.zeros(len(sizes)), sizes > 0
-    totals[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
-    return totals
+def _probe(
+    timetable: np.ndarray, time: np.ndarray, probes: list[np.ndarray], offsets: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Look up several lists of rows at their time plus each offset.
+
+    Yields the offset's index, the list's index and the number of hits for every combination that
+    has any, followed by the rows that asked and the rows that they found.
+    """
+    rows, lengths = np.concatenate(probes), [len(probe) for probe in probes]
+    times = time.take(rows)
+    step = max(1, _LOOKUPS_PER_BATCH // max(1, len(rows)))
+    for first in range(0, len(offsets), step):
+        found = timetable.take(times + offsets[first : first + step, None])
+        hits = np.flatnonzero(found >= 0)
+        bounds = np.searchsorted(hits, np.cumsum([0, *lengths * len(found)]))
+        sizes = bounds[1:] - bounds[:-1]
+        offset, probe = np.divmod(np.flatnonzero(sizes), len(probes))
+        asked = rows.take(hits if len(found) == 1 else hits % max(1, len(rows)))
+        yield first + offset, probe, sizes[sizes > 0], asked, found.take(hits)

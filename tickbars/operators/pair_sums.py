@@ -16,27 +16,19 @@ returns are all equal. Merged pair sums have the same columns, so they also serv
 state of the incremental and streaming jobs.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.functions import moments
-from tickbars.operators.matching import SLOTS_PER_DAY, Matches, match_tile, series_totals, slotted
+from tickbars.operators.matching import Matches, Shifts, SpannedBars
 from tickbars.operators.pairs import ALIGNMENT
-from tickbars.operators.tiles import Columns, Tile, count_blocks, pack, reduce_tiles
-from tickbars.sources.scratch import materialize
-
-# A tile holds about 2 * SYMBOLS_PER_BLOCK * BARS_PER_SPAN closes at most, whatever is traded.
-SYMBOLS_PER_BLOCK = 24
-BARS_PER_SPAN = 86_400
+from tickbars.operators.tiles import Columns
 
 _TOTALS = ("n_returns", "sum1", "sum2", "squares1", "squares2", "products")
 _DOUBLES = ("first1", "first2", "last1", "last2", "pivot1", "pivot2", *_TOTALS[1:])
-_SCHEMA = "shift int, n_returns bigint, " + ", ".join(f"{name} double" for name in _DOUBLES)
-
-Shifts = Sequence[int] | Mapping[str, Sequence[int]]
+_SCHEMA = "n_returns bigint, " + ", ".join(f"{name} double" for name in _DOUBLES)
 
 
 def correlate_pairs(
@@ -59,16 +51,7 @@ def span_sums(
     widths earlier on the same day. ``shifts`` lists the signed shifts, or maps each value of the
     first ``by`` column to its own list.
     """
-    days_per_span = f"greatest(1, width_ms * {BARS_PER_SPAN} div {moments.DAY_MS})"
-    span = F.expr(f"floor(slot / {SLOTS_PER_DAY}) div {days_per_span}")
-    keys = [*by, "width_ms", "span"]
-    packed = materialize(pack(slotted(bars, anchors, by).withColumn("span", span), keys))
-
-    def reduce(tile: Tile) -> Iterator[Columns]:
-        own = shifts[tile.key(by[0]).as_py()] if isinstance(shifts, Mapping) else shifts
-        return map(_sums_of, match_tile(tile, own))
-
-    return reduce_tiles(packed, keys, count_blocks(packed, SYMBOLS_PER_BLOCK), reduce, _SCHEMA)
+    return SpannedBars(bars, anchors, by).reduce(shifts, _sums_of, _SCHEMA)
 
 
 def merge_sums(sums: DataFrame, keys: Sequence[str], order: str = "span") -> DataFrame:
@@ -151,19 +134,26 @@ def _additive(sums: DataFrame, in_time: WindowSpec) -> DataFrame:
 
 
 def _sums_of(matches: Matches) -> Columns:
-    *legs, n_returns = matches.returns()
-    starts, ends = matches.starts, matches.ends
-    sums, offsets = matches.keys | {"n_returns": n_returns}, []
-    for leg, closes, returns in zip("12", (matches.p1, matches.p2), legs, strict=True):
-        pivots = np.zeros(len(n_returns))
-        pivots[n_returns > 0] = returns[(np.cumsum(n_returns) - n_returns)[n_returns > 0]]
-        offset = returns - np.repeat(pivots, n_returns)
-        sums |= {
-            f"first{leg}": closes[starts],
-            f"last{leg}": closes[ends],
-            f"pivot{leg}": pivots,
-            f"sum{leg}": series_totals(offset, n_returns),
-            f"squares{leg}": series_totals(offset * offset, n_returns),
-        }
+    returns = matches.returns()
+    has_returns = returns.sizes > 0
+    first_returns = (np.cumsum(returns.sizes) - returns.sizes)[has_returns]
+
+    def per_series(values: np.ndarray) -> np.ndarray:
+        spread = np.zeros(len(has_returns))
+        spread[has_returns] = values
+        return spread
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return per_series(np.add.reduceat(values, first_returns))
+
+    sums = matches.keys | {"n_returns": returns.sizes}
+    sums["first1"], sums["first2"] = matches.closes(matches.starts)
+    sums["last1"], sums["last2"] = matches.closes(matches.ends)
+    offsets = []
+    for leg, values in zip("12", (returns.r1, returns.r2), strict=True):
+        pivots = per_series(values[first_returns])
+        offset = values - np.repeat(pivots, returns.sizes)
+        sums[f"pivot{leg}"] = pivots
+        sums[f"sum{leg}"], sums[f"squares{leg}"] = total(offset), total(offset * offset)
         offsets.append(offset)
-    return sums | {"products": series_totals(offsets[0] * offsets[1], n_returns)}
+    return sums | {"products": total(offsets[0] * offsets[1])}

@@ -6,17 +6,22 @@ ever forming these rows.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import simple_return
-from tickbars.operators.series import bar_series, with_previous
+from tickbars.operators.matching import Matches, SpannedBars
+from tickbars.operators.tiles import Columns
 from tickbars.session import shuffle_tasks
 from tickbars.sources.scratch import materialize
 
 ALIGNMENT = ("sec1", "sec2", "width_ms", "shift")
 
+_MATCH_SCHEMA = "moment bigint, p1 double, p2 double"
+
 
 def both_signs(shifts: Iterable[int]) -> list[int]:
     """Each shift forwards and backwards, once."""
@@ -51,7 +56,7 @@ def align_pairs(
     sector, on which both symbols must agree. The join is keyed by bar, in which a symbol has one
     row however much it trades.
     """
-    bars = materialize(bars)
+    bars = materialize(bars.select("symbol", "width_ms", "moment", "close", *within))
     first = bars.withColumnsRenamed({"symbol": "sec1", "close": "p1"})
     second = shift_bars(bars, shifts).withColumnsRenamed({"symbol": "sec2", "close": "p2"})
     if anchors is not None:
@@ -63,13 +68,40 @@ def align_pairs(
     return matches.select(*ALIGNMENT, "moment", "p1", "p2")
 
 
-def pair_returns(aligned: DataFrame) -> DataFrame:
-    """Add both legs' returns ``r1`` and ``r2`` since the pair's preceding match.
+def pair_returns(
+    bars: DataFrame, shifts: Sequence[int] = (0,), anchors: Column | None = None
+) -> DataFrame:
+    """The rows of :func:`align_pairs`, with returns ``r1`` and ``r2`` since the preceding match.
 
     Returns span gaps and nights. A series' first match has none, and neither has a match after
-    a close of zero in either leg; those rows are dropped.
+    a close of zero in either leg; those rows are left out. The rows come straight out of the
+    tiles and are never shuffled, except the one per series that opens a span.
     """
-    lagged = with_previous(aligned, bar_series(*ALIGNMENT), _before1="p1", _before2="p2")
-    returns = {"r1": simple_return("p1", "_before1"), "r2": simple_return("p2", "_before2")}
-    usable = lagged.where("_before1 != 0 AND _before2 != 0")
-    return usable.withColumns(returns).drop("_before1", "_before2")
+    spans = SpannedBars(bars, anchors, carry=["moment"])
+    inner = spans.reduce(shifts, _inner_returns, f"{_MATCH_SCHEMA}, r1 double, r2 double")
+    edges = spans.reduce(shifts, _edges, f"{_MATCH_SCHEMA}, last1 double, last2 double")
+
+    in_time = Window.partitionBy(*ALIGNMENT).orderBy("span")
+    opening = (
+        edges.withColumns({f"before{leg}": F.lag(f"last{leg}").over(in_time) for leg in "12"})
+        .where("before1 != 0 AND before2 != 0")
+        .withColumns({f"r{leg}": simple_return(f"p{leg}", f"before{leg}") for leg in "12"})
+    )
+    columns = (*ALIGNMENT, "moment", "p1", "p2", "r1", "r2")
+    return inner.select(*columns).union(opening.select(*columns))
+
+
+def _inner_returns(matches: Matches) -> Columns:
+    returns = matches.returns()
+    keys = {name: np.repeat(values, returns.sizes) for name, values in matches.keys.items()}
+    return keys | _described(matches, returns.since + 1) | {"r1": returns.r1, "r2": returns.r2}
+
+
+def _edges(matches: Matches) -> Columns:
+    last1, last2 = matches.closes(matches.ends)
+    return matches.keys | _described(matches, matches.starts) | {"last1": last1, "last2": last2}
+
+
+def _described(matches: Matches, at: np.ndarray) -> Columns:
+    p1, p2 = matches.closes(at)
+    return {"moment": matches.tile.column("moment").take(matches.row1[at]), "p1": p1, "p2": p2}

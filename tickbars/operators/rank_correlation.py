@@ -4,38 +4,42 @@ Ranks cannot be merged from pieces of history, so here a tile covers all of it.
 history grows, which keeps the number of closes in a tile bounded.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickbars.operators.matching import match_tile, slotted
-from tickbars.operators.tiles import Columns, Tile, count_blocks, pack, reduce_tiles
+from tickbars.operators.matching import match_tile, pack_days
+from tickbars.operators.tiles import Columns, Tile, reduce_tiles
 from tickbars.sources.scratch import materialize
 
 CLOSES_PER_BLOCK = 2_000_000
 MAX_SYMBOLS_PER_BLOCK = 16
 
 
-def rank_correlations(bars: DataFrame) -> DataFrame:
-    """``sec1, sec2, n_returns, corr, rank_corr`` for the pairs whose returns vary in both legs.
+def rank_correlations(bars: DataFrame, closes_per_block: int = CLOSES_PER_BLOCK) -> DataFrame:
+    """``n_returns, corr, rank_corr`` per width and pair whose returns vary in both legs.
 
-    The bars are of one width. Equal returns share the mean of their ranks.
+    Equal returns share the mean of their ranks.
     """
-    bars = materialize(slotted(bars).drop("width_ms"))
-    n_slots = max(1, bars.select("slot").distinct().count())
-    per_block = max(1, min(MAX_SYMBOLS_PER_BLOCK, CLOSES_PER_BLOCK // n_slots))
+    days = materialize(pack_days(bars))
+    histories = days.groupBy("symbol").agg(F.sum(F.size("rows")).alias("n_bars"))
+    n_symbols, longest = histories.agg(F.count("*"), F.max("n_bars")).first()
+    per_block = max(1, min(MAX_SYMBOLS_PER_BLOCK, closes_per_block // (longest or 1)))
+    n_blocks = max(1, math.ceil(n_symbols / per_block))
     schema = "n_returns bigint, corr double, rank_corr double"
-    return reduce_tiles(pack(bars, []), [], count_blocks(bars, per_block), _tile_ranks, schema)
+    return reduce_tiles(days, ["width_ms"], n_blocks, _tile_ranks, schema)
 
 
 def _tile_ranks(tile: Tile) -> Iterator[Columns]:
     for matches in match_tile(tile, [0]):
-        r1, r2, n_returns = matches.returns()
-        cuts = np.cumsum(n_returns)[:-1]
-        legs = zip(np.split(r1, cuts), np.split(r2, cuts), strict=True)
+        returns = matches.returns()
+        cuts = np.cumsum(returns.sizes)[:-1]
+        legs = zip(np.split(returns.r1, cuts), np.split(returns.r2, cuts), strict=True)
         corr, rank_corr = np.array([_both_correlations(x, y) for x, y in legs]).T
-        columns = matches.keys | {"n_returns": n_returns, "corr": corr, "rank_corr": rank_corr}
+        columns = matches.keys | {"n_returns": returns.sizes, "corr": corr, "rank_corr": rank_corr}
         yield {name: values[~np.isnan(rank_corr)] for name, values in columns.items()}
 
 

@@ -5,8 +5,10 @@ here give the same answers, but cut each series into *segments* (a stretch of ti
 of candles) that are processed in parallel. Only a few rows per segment meet in one place.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,34 +27,23 @@ class Series:
     """How rows form series: one per ``keys``, sorted by ``order``.
 
     ``segment`` must never fall along that order. It decides how the work is spread, not what
-    the result is.
+    the result is. By default it is the column that :func:`with_even_segments` adds.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column
+    segment: Column | str = "segment"
 
+    def segmented(self, rows: DataFrame) -> DataFrame:
+        segment = F.col(self.segment) if isinstance(self.segment, str) else self.segment
+        return rows.withColumn("_segment", segment)
 
-def balanced_series(like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    """Series whose segments are cut where the rows of ``like`` are dense, by one narrow scan.
 
-    The cuts are a uniform choice among the distinct values of the order, so neither a busy symbol
-    nor a busy moment fills a segment. Their number follows the number of shuffle tasks.
-    """
-    n_cuts = min(SEGMENTS_PER_TASK * shuffle_tasks(like.sparkSession), MAX_SEGMENTS)
-    lots = like.select(*order).withColumn("_lot", F.xxhash64(*order))
-    drawn = lots.groupBy(F.pmod("_lot", F.lit(n_cuts))).agg(
-        F.struct(*(F.min_by(name, "_lot").alias(name) for name in order)).alias("cut")
-    )
-    listed = drawn.select(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]
-    cuts = F.from_json(F.lit(listed), ArrayType(drawn.schema["cut"].dataType))
-
-    def halve(passed: Column, step: Column) -> Column:
-        is_beyond = F.get(cuts, passed + step - 1) <= F.struct(*order)
-        return F.when(is_beyond, passed + step).otherwise(passed)
+class Running(NamedTuple):
+    """The running ``F.sum``, ``F.min`` or ``F.max`` of a value."""
 
-    steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-    return Series(keys, order, F.aggregate(steps, F.lit(0), halve))
+    aggregate: Callable[[str], Column]
+    value: Column
 
 
 def bar_series(*keys: str) -> Series:
@@ -60,6 +51,33 @@ def bar_series(*keys: str) -> Series:
     return Series(keys, ("moment",), moments.month_of())
 
 
+def with_even_segments(
+    rows: DataFrame, order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Add a ``segment`` that rises with the ``order`` and is short where rows are dense.
+
+    The cuts are a uniform choice among the distinct values of the order, so neither a busy symbol
+    nor a busy moment fills a segment. They take one narrow scan of the rows, or of ``like`` if a
+    similar table is cheaper to read. Their number follows the number of shuffle tasks.
+    """
+    n_cuts = min(SEGMENTS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SEGMENTS) - 1
+    lots = (rows if like is None else like).select(*order, F.xxhash64(*order).alias("_lot"))
+    drawn = lots.groupBy(F.pmod("_lot", F.lit(n_cuts))).agg(
+        *(F.min_by(name, "_lot").alias(name) for name in order)
+    )
+    drawn = drawn.select(*order)
+    cuts = [cut.asDict() for cut in sorted(drawn.collect())]
+
+    # A binary search with one projection per level, which keeps it inside generated code.
+    rows = rows.withColumn("segment", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
+        cut = F.get(F.from_json(F.lit(level), ArrayType(drawn.schema)), "segment")
+        is_beyond = F.when(cut <= F.struct(*order), 1).otherwise(0)
+        rows = rows.withColumn("segment", 2 * F.col("segment") + is_beyond)
+    return rows
+
+
 def with_neighbours(
     rows: DataFrame,
     series: Series,
@@ -75,19 +93,20 @@ def with_neighbours(
     """
     reach = before + after
     local = Window.partitionBy(*series.keys, "_segment").orderBy(*series.order)
-    place = F.row_number().over(local)
 
     def within(head: int, tail: int) -> Column:
-        near_head = place <= head
+        near_head = F.col("_place") <= head
         return near_head | F.lead(F.lit(1), tail).over(local).isNull() if tail else near_head
 
-    marked = rows.withColumn("_segment", series.segment).withColumns(
-        {"_at_seam": within(before, after), "_near_seam": within(reach, reach)}
+    marked = (
+        series.segmented(rows)
+        .withColumn("_place", F.row_number().over(local))
+        .withColumns({"_at_seam": within(before, after), "_near_seam": within(reach, reach)})
     )
     across = Window.partitionBy(*series.keys).orderBy(*series.order)
     middles = compute(marked, local).where("NOT _at_seam")
     seams = compute(marked.where("_near_seam"), across).where("_at_seam")
-    return middles.unionByName(seams).drop("_segment", "_at_seam", "_near_seam")
+    return middles.unionByName(seams).drop("_segment", "_place", "_at_seam", "_near_seam")
 
 
 def with_previous(rows: DataFrame, series: Series, **sources: str) -> DataFrame:
@@ -100,35 +119,36 @@ def with_previous(rows: DataFrame, series: Series, **sources: str) -> DataFrame:
 
 
 def with_running(
-    rows: DataFrame,
-    series: Series,
-    name: str,
-    aggregate: Callable[[str], Column],
-    value: Column,
-    include_own: bool = True,
+    rows: DataFrame, series: Series, include_own: bool = True, **columns: Running
 ) -> DataFrame:
-    """Add the running ``F.sum``, ``F.min`` or ``F.max`` of a value along each series.
+    """Add running aggregates along each series.
 
-    Every segment is reduced to one value before any shuffle. What the earlier segments amount
-    to is then placed ahead of a segment's rows as a seed for its own window. The rows are read
+    Every segment is reduced to one row before any shuffle. What the earlier segments amount to
+    is then placed ahead of a segment's rows as a seed for its own window. The rows are read
     twice, so materialize them first if they are costly to compute.
     """
-    valued = rows.withColumns({"_segment": series.segment, "_value": value, "_real": F.lit(True)})
-    totals = valued.groupBy(*series.keys, "_segment").agg(aggregate("_value").alias("_value"))
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: running.aggregate(name).over(window) for name, running in columns.items()}
+
+    values = {name: running.value for name, running in columns.items()}
+    valued = series.segmented(rows).withColumns({**values, "_real": F.lit(True)})
+    totals = valued.groupBy("_segment", *series.keys).agg(
+        *(running.aggregate(name).alias(name) for name, running in columns.items())
+    )
     earlier = Window.partitionBy(*series.keys).orderBy("_segment")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    seeds = totals.withColumns({"_value": aggregate("_value").over(earlier), "_real": F.lit(False)})
+    seeds = totals.withColumns({**over(earlier), "_real": F.lit(False)})
 
-    so_far = Window.partitionBy(*series.keys, "_segment").orderBy("_real", *series.order)
+    so_far = Window.partitionBy("_segment", *series.keys).orderBy("_real", *series.order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     seeded = valued.unionByName(seeds, allowMissingColumns=True)
-    running = seeded.withColumn(name, aggregate("_value").over(so_far))
-    return running.where("_real").drop("_segment", "_value", "_real")
+    return seeded.withColumns(over(so_far)).where("_real").drop("_segment", "_real")
 
 
 def with_row_number(rows: DataFrame, series: Series, name: str) -> DataFrame:
     """Number the rows of each series 1, 2, ..."""
-    return with_running(rows, series, name, F.sum, F.lit(1).cast("bigint"))
+    return with_running(rows, series, **{name: Running(F.sum, F.lit(1).cast("bigint"))})
 
 
 def with_slices(
@@ -141,22 +161,27 @@ def with_slices(
     """
     if rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").isEmpty():
         return rows.withColumn("slice", F.lit(0).cast("bigint"))
-    numbered = with_row_number(rows, balanced_series(rows, keys, order), "slice")
-    return materialize(numbered.withColumn("slice", F.expr(f"(slice - 1) div {rows_per_slice}")))
-
-
-def as_of_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, segment_length: int
+    numbered = with_row_number(with_even_segments(rows, order), Series(keys, order), "slice")
+    sliced = numbered.withColumn("slice", F.expr(f"(slice - 1) div {rows_per_slice}"))
+    return materialize(sliced.drop("segment"))
+
+
+def as_of(
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    segment_length: int,
+    **columns: Running,
 ) -> DataFrame:
-    """Give each probe the columns of the latest fact at or before its time, or nulls.
+    """Give each probe aggregates of the facts with its keys, at or before its ``time``.
 
-    ``time`` is an integer column of both sides, and facts are unique per keys and time. The
-    sides are merged in time order rather than joined, so the work is linear in their sizes.
+    ``time`` is an integer column of both sides. They are merged in time order rather than
+    joined, so the work is linear in their sizes however many facts a probe covers.
     """
-    values = [name for name in facts.columns if name not in (*keys, time)]
-    tagged = facts.select(*keys, time, F.struct(time, *values).alias("_fact"))
-    merged = probes.unionByName(tagged, allowMissingColumns=True)
-    merged = merged.withColumn("_is_probe", F.isnull("_fact"))
+    merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        facts.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+    )
     series = Series(keys, (time, "_is_probe"), F.expr(f"{time} div {segment_length}"))
-    found = with_running(merged, series, "_latest", F.max, F.col("_fact")).where("_is_probe")
-    return found.select(*probes.columns, *(f"_latest.{name}" for name in values))
+    found = with_running(merged, series, **columns).where("_is_probe")
+    return found.select(*probes.columns, *columns)

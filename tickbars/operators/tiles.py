@@ -3,7 +3,7 @@
 Joining bars to bars makes a row for every pair and every bar that it shares, all of which must
 then be shuffled. Instead, symbols are hashed into blocks, and each pair of blocks (a *tile*)
 becomes one piece of work that reduces its pairs on the spot. Every pair of symbols belongs to
-exactly one tile, and only the input is shuffled, packed as one array per symbol.
+exactly one tile, and only the input is shuffled, packed into arrays.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbars.session import shuffle_tasks
+from tickbars.sources.scratch import materialize_with
 
 PAIR = ("sec1", "sec2")
 
@@ -26,18 +27,22 @@ _ROWS_PER_BATCH = 65_536
 
 
 class Tile:
-    """The packed rows of one or two blocks, with the symbols numbered in bytewise order.
+    """The unpacked rows of one or two blocks, sorted by symbol and then as they were packed.
 
-    ``symbol`` holds the number of each row's symbol, rising.
+    Symbols are numbered in bytewise order: ``names`` lists them, and ``symbol`` holds the number
+    of each row's.
     """
 
     def __init__(self, packed: pa.Table):
-        self._packed = packed.sort_by("symbol")
-        rows = self._packed["rows"].combine_chunks()
-        self._rows = rows.flatten()
-        self.names = self._packed["symbol"].combine_chunks()
-        self.n_symbols = len(packed)
-        self.symbol = np.repeat(np.arange(self.n_symbols), rows.value_lengths())
+        order = ["symbol", *(name for name in packed.column_names if name != "rows")]
+        self._packed = packed.sort_by([(name, "ascending") for name in order]).combine_chunks()
+        arrays = self._packed["rows"].chunk(0)
+        self._rows, self._lengths = arrays.flatten(), arrays.value_lengths().to_numpy()
+        symbols = self._packed["symbol"].chunk(0).dictionary_encode()
+        self._numbers = symbols.indices.to_numpy()
+        self.names = symbols.dictionary
+        self.n_symbols = len(self.names)
+        self.symbol = np.repeat(self._numbers, self._lengths)
 
     def key(self, name: str) -> pa.Scalar:
         """The value of a column that the whole tile shares."""
@@ -46,24 +51,32 @@ class Tile:
     def column(self, name: str) -> np.ndarray:
         return self._rows.field(name).to_numpy(zero_copy_only=False)
 
+    def rank(self, name: str) -> np.ndarray:
+        """For each row, the dense rank from 0 of a column by which it was packed."""
+        _, ranks = np.unique(self._packed[name].to_numpy(), return_inverse=True)
+        return np.repeat(ranks, self._lengths)
+
     def owned_pairs(self) -> np.ndarray:
-        """A matrix that is true where ``row < column`` is a pair of this tile."""
-        block = self._packed["_block"].to_numpy()
+        """A matrix that is true where the symbols ``row < column`` are a pair of this tile."""
+        block = np.empty(self.n_symbols, dtype=np.int64)
+        block[self._numbers] = self._packed["_block"].to_numpy()
         return np.triu((block[:, None] != block) | (self.key("_low") == self.key("_high")), k=1)
 
 
 def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Gather the other columns into ``rows``, per ``by`` and symbol and in no particular order.
+    """Gather the other columns into the sorted array ``rows``, per ``by`` and symbol.
 
-    ``by`` must bound the number of a symbol's rows, as a span of time does for bars.
+    ``by`` must bound the number of a symbol's rows, as a day does for bars.
     """
     keys = [*by, "symbol"]
-    return rows.groupBy(keys).agg(F.collect_list(F.struct(*rows.drop(*keys).columns)).alias("rows"))
+    values = F.struct(*rows.drop(*keys).columns)
+    return rows.groupBy(keys).agg(F.sort_array(F.collect_list(values)).alias("rows"))
 
 
-def count_blocks(rows: DataFrame, symbols_per_block: int) -> int:
-    """How many blocks the symbols of the rows need. Scans the symbol column."""
-    return max(1, math.ceil(rows.select("symbol").distinct().count() / symbols_per_block))
+def materialize_in_blocks(rows: DataFrame, symbols_per_block: int) -> tuple[DataFrame, int]:
+    """Materialize the rows, and tell how many blocks their symbols need."""
+    stored, n_symbols = materialize_with(rows, F.approx_count_distinct("symbol"))
+    return stored, max(1, math.ceil(n_symbols / symbols_per_block))
 
 
 def reduce_tiles(
@@ -84,7 +97,7 @@ def reduce_tiles(
 
     def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = Tile(pa.Table.from_batches(batches))
-        for columns in _in_large_batches(reduce(tile)):
+        for columns in in_large_batches(reduce(tile), counting="sec1"):
             keys = {name: pa.repeat(tile.key(name), len(columns["sec1"])) for name in by}
             names = {name: tile.names.take(columns[name]) for name in PAIR}
             yield pa.record_batch(columns | keys | names, schema=arrow_schema)
@@ -101,14 +114,18 @@ def reduce_tiles(
     return spread.groupBy(*keys).applyInArrow(reduce_tile, result)
 
 
-def _in_large_batches(batches: Iterable[Columns]) -> Iterator[Columns]:
+def in_large_batches(batches: Iterable[Columns], counting: str) -> Iterator[Columns]:
+    """Join small batches until the column ``counting`` is long enough to be worth a NumPy call."""
+
     def joined(parts: list[Columns]) -> Columns:
+        if len(parts) == 1:
+            return parts[0]
         return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
     waiting, n_rows = [], 0
     for batch in batches:
         waiting.append(batch)
-        n_rows += len(batch["sec1"])
+        n_rows += len(batch[counting])
         if n_rows >= _ROWS_PER_BATCH:
             yield joined(waiting)
             waiting, n_rows = [], 0

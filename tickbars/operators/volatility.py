@@ -2,21 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions import moments
-
-
-def within_day(*keys: str) -> WindowSpec:
-    """A series of bars within one ``trade_date``, whose length the clock bounds."""
-    return Window.partitionBy(*keys, "trade_date").orderBy("moment")
-
-
-def with_previous_close(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Add ``trade_date``, and as ``previous`` the close of the preceding bar that day."""
-    dated = bars.withColumn("trade_date", moments.date_of())
-    return dated.withColumn("previous", F.lag("close").over(within_day(*keys)))
+from tickbars.operators.bars import with_previous_close, within_day
 
 
 def daily_volatility(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.operators.archive import current_candles, current_closes
+from tickbars.operators.bars import within_day
 from tickbars.operators.series import bar_series, with_neighbours, with_previous, with_row_number
 from tickbars.operators.smoothing import Average, with_exponential_averages
-from tickbars.operators.volatility import within_day
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 

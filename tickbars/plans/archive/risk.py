@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.functions.numbers import simple_return
 from tickbars.functions.statistics import pearson, slope
 from tickbars.operators.archive import current_closes, daily_returns
-from tickbars.operators.series import bar_series, with_previous, with_running
+from tickbars.operators.series import Running, bar_series, with_previous, with_running
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
@@ -20,7 +20,7 @@ def worst_drawdowns(closes: DataFrame) -> DataFrame:
     """
     closes = materialize(closes)
     earliest_highest = F.expr("struct(close AS price, -moment AS earliness)")
-    peaked = with_running(closes, bar_series("symbol"), "peak", F.max, earliest_highest)
+    peaked = with_running(closes, bar_series("symbol"), peak=Running(F.max, earliest_highest))
     fall = "struct((peak.price - close) / peak.price AS depth, -moment AS earliness, peak)"
     worst = materialize(
         peaked.groupBy("symbol")

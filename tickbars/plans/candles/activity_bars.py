@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.bars import OHLC, summarize_ticks, with_open_close
 from tickbars.operators.range_bars import cut_range_bars
-from tickbars.operators.series import balanced_series, with_running
+from tickbars.operators.series import Running, Series, with_even_segments, with_running
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, valid_ticks
 from tickbars.sources.tables import load
 
@@ -17,9 +17,11 @@ def cut_volume_bars(ticks: DataFrame, lots_per_bar: int = 500) -> DataFrame:
     so a large one skips numbers. Repeated ticks count once.
     """
     order = (*TICK_ORDER, "volume")
-    deals = ticks.where("volume > 0").select("symbol", *order).distinct()
-    series = balanced_series(ticks, ["symbol"], order)
-    totalled = with_running(deals, series, "so_far", F.sum, F.col("volume"))
+    ticks = ticks.where("volume > 0")
+    deals = ticks.select("symbol", *order).distinct()
+    deals = with_even_segments(deals, order, like=ticks)
+    so_far = Running(F.sum, F.col("volume"))
+    totalled = with_running(deals, Series(["symbol"], order), so_far=so_far)
     bar_no = F.expr(f"(so_far - volume) div {lots_per_bar} AS bar_no")
     parts = summarize_ticks(totalled, ["symbol", bar_no], volume=F.sum("volume"))
     bounds = ("first_tick.moment AS first_moment", "last_tick.moment AS last_moment")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
-from tickbars.operators.series import bar_series, with_previous, with_running
+from tickbars.operators.series import Running, bar_series, with_previous, with_running
 from tickbars.operators.ticks import positive_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
@@ -29,7 +29,7 @@ def sector_index(bars: DataFrame, instruments: DataFrame, base: float = 100.0) -
     sizes = steps.groupBy("sector").agg(F.sum("n_joined").alias("n_members"))
     level = f"{base} * exp(total / n_members) AS index_level"
     return (
-        with_running(steps, bar_series("sector"), "total", F.sum, F.col("step"))
+        with_running(steps, bar_series("sector"), total=Running(F.sum, F.col("step")))
         .join(sizes, "sector")
         .selectExpr("sector", "moment", "n_traded", level)
     )

@@ -12,14 +12,15 @@ from tickbars.operators.bars import (
     with_open_close,
 )
 from tickbars.operators.corrections import corrected_ticks, latest_notices
-from tickbars.operators.deliveries import split_in_order
+from tickbars.operators.deliveries import file_delivery
 from tickbars.operators.ticks import valid_ticks
 from tickbars.sources.deal_files import line_ticks
 from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Change, Store, dates_in
+from tickbars.sources.store import Change, Store, materialize_dated
 from tickbars.sources.tables import load
 
 CANDLES = "candles"
+FILE_DELIVERIES = 2
 
 _KEY = ["symbol", "moment", "trade_date"]
 
@@ -30,8 +31,7 @@ def merge_ticks(change: Change, ticks: DataFrame, width_ms: int = FIVE_MINUTES_M
     if not change.has(CANDLES):
         change.append(CANDLES, arrived, by="trade_date")
         return
-    arrived = materialize(arrived)
-    dates = dates_in(arrived)
+    arrived, dates = materialize_dated(arrived)
     merged = merge_candles(change.plus_stored(CANDLES, arrived, dates), _KEY)
     change.replace(CANDLES, merged, by="trade_date", dates=dates)
 
@@ -67,8 +67,8 @@ def restate_candles(
         keys = touched.withColumnRenamed("bar", "moment")
         stored = change.read(CANDLES).join(keys, ["symbol", "moment"], "left_semi")
         compared = _packed(stored, "old").join(_packed(rebuilt, "new"), _KEY, "left")
-        differing = materialize(compared.where("NOT old <=> new"))
-        if dates := dates_in(differing):
+        differing, dates = materialize_dated(compared.where("NOT old <=> new"))
+        if dates:
             untouched = change.read(CANDLES, dates).join(differing, _KEY, "left_anti")
             updated = differing.where("new IS NOT NULL").select(*_KEY, "new.*")
             change.replace(CANDLES, untouched.unionByName(updated), by="trade_date", dates=dates)
@@ -87,9 +87,10 @@ def candles_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute candle table after the stored ticks and two deliveries of deal files."""
     store = Store(spark, scratch_folder(spark))
     merge_delivery(store, "stored ticks", valid_ticks(load(spark, data_dir, "ticks")))
-    deliveries = split_in_order(load(spark, data_dir, "tick_lines"), F.crc32("file_name"), 2)
-    for number, lines in enumerate(deliveries, start=1):
-        merge_delivery(store, f"deal files {number}", line_ticks(lines))
+    lines = load(spark, data_dir, "tick_lines")
+    for number in range(FILE_DELIVERIES):
+        delivered = lines.where(file_delivery(FILE_DELIVERIES) == number)
+        merge_delivery(store, f"deal files {number}", line_ticks(delivered))
     return with_open_close(store.read(CANDLES)).selectExpr(
         "symbol",
         "moment",

@@ -6,12 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions import moments
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.covariance import grid_covariances
 from tickbars.operators.series import Series, with_previous, with_slices
 from tickbars.operators.ticks import positive_ticks
-from tickbars.operators.tiles import PAIR, Columns, Tile, count_blocks, pack, reduce_tiles
+from tickbars.operators.tiles import PAIR, Columns, Tile, materialize_in_blocks, pack, reduce_tiles
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
@@ -33,18 +32,17 @@ def overlap_covariances(
     """
     sector_day = ["sector", "trade_date"]
     prices = close_bars(ticks, [1]).join(instruments.select("symbol", "sector").dropna(), "symbol")
-    prices = materialize(prices.withColumn("trade_date", moments.date_of()))
-    sliced = with_slices(prices, sector_day, ["moment", "symbol"], prices_per_slice)
+    sliced = with_slices(materialize(prices), sector_day, ["moment", "symbol"], prices_per_slice)
     series = Series(["symbol", "trade_date"], ["moment"], F.col("slice"))
     intervals = with_previous(sliced, series, start="moment", open="close", first_slice="slice")
-    intervals = materialize(intervals.dropna(subset="start"))
+    intervals, n_blocks = materialize_in_blocks(intervals.dropna(subset="start"), SYMBOLS_PER_BLOCK)
 
     touching = intervals.selectExpr(
         *sector_day,
         *("symbol", "start", "moment", "open", "close", "first_slice"),
         "explode(sequence(first_slice, slice)) AS slice",
     )
-    by, n_blocks = [*sector_day, "slice"], count_blocks(instruments, SYMBOLS_PER_BLOCK)
+    by = [*sector_day, "slice"]
     pairs = (
         reduce_tiles(pack(touching, by), by, n_blocks, _tile_overlaps, "products double")
         .groupBy(*PAIR, "trade_date")
@@ -73,9 +71,8 @@ def overlap_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tile_overlaps(tile: Tile) -> Iterator[Columns]:
     symbol = tile.symbol
-    order = np.lexsort((tile.column("start"), symbol))
-    start, end, opens, closes = (tile.column(c)[order] for c in ("start", "moment", "open", "close"))
-    began_earlier = tile.column("first_slice")[order] < tile.key("slice").as_py()
+    start, end, opens, closes = map(tile.column, ("start", "moment", "open", "close"))
+    began_earlier = tile.column("first_slice") < tile.key("slice").as_py()
     returns = np.log(closes / opens)
     bounds = np.searchsorted(symbol, np.arange(tile.n_symbols + 1))
 

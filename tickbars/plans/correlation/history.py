@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
-from tickbars.operators.pair_sums import running_sums, span_sums, with_correlation
 from tickbars.operators.deliveries import quantile_cuts
+from tickbars.operators.pair_sums import running_sums, span_sums, with_correlation
 from tickbars.operators.ticks import LONG_SESSION, feed_between, positive_ticks, valid_ticks
 from tickbars.operators.tiles import PAIR
 from tickbars.sources.scratch import materialize, scratch_folder
@@ -82,7 +82,7 @@ def daily_correlation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_sums(bars: DataFrame) -> DataFrame:
     """Pair sums per day. Spans consist of whole days, so a day has exactly one."""
-    return span_sums(bars.withColumn("trade_date", moments.date_of()), by=["trade_date"])
+    return span_sums(bars, by=["trade_date"])
 
 
 def _pair_days() -> WindowSpec:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.operators.bars import close_bars, seconds_to_ms, width_in_seconds
 from tickbars.operators.ordering import with_position
 from tickbars.operators.pair_sums import correlate_pairs
-from tickbars.operators.pairs import align_pairs, both_signs, pair_returns
+from tickbars.operators.pairs import both_signs, pair_returns
 from tickbars.operators.ticks import LONG_SESSION, MAIN_SESSION, Scope, valid_ticks
 from tickbars.sources.deal_files import read_ticks
 from tickbars.sources.exports import export_deal_files
@@ -101,7 +101,7 @@ def write_pair_returns(
 ) -> DataFrame:
     """Write every pair's matched closes and returns as a Parquet table, and return that table."""
     bars = close_bars(ticks.where(scope.dates() & scope.symbol_starts()), [width_ms])
-    returns = pair_returns(align_pairs(bars, both_signs(shifts), scope.hours())).drop("width_ms")
+    returns = pair_returns(bars, both_signs(shifts), scope.hours()).drop("width_ms")
     returns.write.parquet(path)
     return ticks.sparkSession.read.schema(returns.schema).parquet(path)
 

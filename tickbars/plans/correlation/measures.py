@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.functions.statistics import pearson
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars, seconds_to_ms, width_in_seconds
@@ -60,7 +59,7 @@ def autocorrelations(bars: DataFrame, lags: Sequence[int] = (1, 2, 3, 4, 5)) ->
         rows = rows.withColumn("r", simple_return("close", "previous"))
         return rows.withColumns({f"r_{lag}": F.lag("r", lag).over(window) for lag in lags})
 
-    series = Series(["symbol", "width_ms"], ["moment"], moments.day_of())
+    series = Series(["symbol", "width_ms"], ["moment"], "trade_date")
     by_lag = ", ".join(f"struct({lag} AS shift, r_{lag} AS earlier)" for lag in lags)
     return (
         with_neighbours(bars, series, with_earlier_returns, before=max(lags) + 1)
@@ -82,7 +81,7 @@ def correlation_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-minute rank correlation per pair, which misprints and jumps cannot dominate."""
     ticks = positive_ticks(load(spark, data_dir, "ticks"))
-    return rank_correlations(close_bars(ticks, [FIVE_MINUTES_MS]))
+    return rank_correlations(close_bars(ticks, [FIVE_MINUTES_MS])).drop("width_ms")
 
 
 def return_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

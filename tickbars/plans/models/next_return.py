@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.bars import close_bars
+from tickbars.operators.bars import close_bars, with_previous_close, within_day
 from tickbars.operators.ticks import positive_ticks
-from tickbars.operators.volatility import with_previous_close, within_day
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 

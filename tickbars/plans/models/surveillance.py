@@ -5,10 +5,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.bars import FIVE_MINUTES_MS, candles
+from tickbars.operators.bars import FIVE_MINUTES_MS, candles, with_previous_close, within_day
 from tickbars.operators.linear import linear_combination, second_moments
 from tickbars.operators.ticks import positive_ticks, signed_volume, without_resends
-from tickbars.operators.volatility import with_previous_close, within_day
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 

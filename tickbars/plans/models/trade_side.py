@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.series import balanced_series, with_neighbours, with_running
+from tickbars.operators.series import (
+    Running,
+    Series,
+    with_even_segments,
+    with_neighbours,
+    with_running,
+)
 from tickbars.operators.ticks import TICK_ORDER, valid_ticks
 from tickbars.sources.scratch import materialize, scratch_folder
 from tickbars.sources.tables import load
@@ -37,7 +43,8 @@ def deal_contexts(ticks: DataFrame) -> DataFrame:
     """
     label = "nullif(max(int(direction <=> 'B')) - max(int(direction <=> 'S')), 0) AS label"
     deals = ticks.groupBy("symbol", *TICK_ORDER).agg(F.expr(label))
-    series = balanced_series(ticks, ["symbol"], TICK_ORDER)
+    deals = with_even_segments(deals, TICK_ORDER, like=ticks)
+    series = Series(["symbol"], TICK_ORDER)
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
         deal = F.struct("ms", "price")
@@ -58,10 +65,10 @@ def deal_contexts(ticks: DataFrame) -> DataFrame:
     )
     change = F.when(F.col("step") != 0, F.struct(*TICK_ORDER, "step"))
     return (
-        with_running(steps, series, "latest", F.max, change)
+        with_running(steps, series, latest=Running(F.max, change))
         .selectExpr("*", "coalesce(latest.step, 1) AS rule", "step != 0 AS has_moved")
         .selectExpr("*", "next_step * rule AS next_move")
-        .select(*deals.columns, "rule", *CONTEXT)
+        .select("symbol", *TICK_ORDER, "label", "rule", *CONTEXT)
     )
 
 

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.columns import evaluated_once
-from tickbars.operators.series import (
-    Series,
-    as_of_join,
-    balanced_series,
-    with_neighbours,
-    with_running,
-)
+from tickbars.operators.series import Running, Series, as_of, with_even_segments, with_neighbours
 from tickbars.operators.ticks import TICK_ORDER, in_sessions, timed_ticks, valid_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
@@ -24,18 +18,23 @@ def price_spikes(
 
     The neighbours are up to ``reach`` ticks on either side. Repeated ticks count once.
     """
+    steps = {f"_price{at}": step for at, step in enumerate(range(-reach, reach + 1)) if step}
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        prices = (F.lag("price", step).over(window) for step in range(-reach, reach + 1) if step)
-        return rows.withColumn("around", F.array(*prices))
+        return rows.withColumns({name: F.lag("price", n).over(window) for name, n in steps.items()})
 
     deals = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("day", moments.day_of())
-    series = balanced_series(ticks, ["symbol", "day"], TICK_ORDER)
-    median = "(get(near, int((size(near) - 1) div 2)) + get(near, int(size(near) div 2))) / 2"
+    deals = with_even_segments(deals, TICK_ORDER, like=ticks)
+    # A falling sort puts the missing neighbours last.
+    neighbours = evaluated_once(
+        near=F.sort_array(F.array(*steps), asc=False),
+        n_near=sum(F.isnotnull(name).cast("int") for name in steps),
+    )
+    median = "(get(near, int((n_near - 1) div 2)) + get(near, int(n_near div 2))) / 2"
     return (
-        with_neighbours(deals, series, look_around, reach, reach)
-        .select("*", evaluated_once(near=F.sort_array(F.array_compact("around"))))
-        .where(f"size(near) >= {min_neighbours}")
+        with_neighbours(deals, Series(["symbol", "day"], TICK_ORDER), look_around, reach, reach)
+        .select("symbol", *TICK_ORDER, neighbours)
+        .where(f"n_near >= {min_neighbours}")
         .selectExpr("symbol", *TICK_ORDER, f"{median} AS local_median")
         .where(f"local_median > 0 AND abs(price - local_median) > {tolerance}D * local_median")
     )
@@ -69,10 +68,17 @@ def silences(ticks: DataFrame, sessions: DataFrame, longer_than_minutes: int = 1
     )
     # The ticks within a stretch are those before its end, less those up to its start.
     ends = "inline(array(struct(from_ms AS ms, -1 AS sign), struct(to_ms - 1 AS ms, 1 AS sign)))"
-    return (
-        as_of_join(gaps.selectExpr("*", ends), _ticks_so_far(ticks), ["day"], "ms", moments.MINUTE_MS)
-        .groupBy("session_id", "symbol", "from_ms", "to_ms")
-        .agg(F.expr("coalesce(sum(sign * n_so_far), 0) AS other_ticks"))
+    clock = {"day": moments.day_of(), "ms": moments.time_ms()}
+    counted = as_of(
+        probes=materialize(gaps).selectExpr("*", ends),
+        facts=ticks.groupBy("moment").count().withColumns(clock),
+        keys=["day"],
+        time="ms",
+        segment_length=10 * moments.MINUTE_MS,
+        n_so_far=Running(F.sum, F.col("count")),
+    )
+    return counted.groupBy("session_id", "symbol", "from_ms", "to_ms").agg(
+        F.expr("coalesce(sum(sign * n_so_far), 0) AS other_ticks")
     )
 
 
@@ -87,14 +93,5 @@ def trading_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return silences(ticks, load(spark, data_dir, "trading_sessions"))
 
 
-def _ticks_so_far(ticks: DataFrame) -> DataFrame:
-    """``day, ms, n_so_far``: the whole market's running count of the day's ticks."""
-    counts = ticks.groupBy("moment").count()
-    counts = counts.withColumns({"day": moments.day_of(), "ms": moments.time_ms()})
-    by_minute = Series(["day"], ["ms"], moments.bar_start(moments.MINUTE_MS))
-    running = with_running(counts, by_minute, "n_so_far", F.sum, F.col("count"))
-    return materialize(running.select("day", "ms", "n_so_far"))
-
-
 def _ms(hhmm: str) -> Column:
     return F.expr(f"{hhmm} div 100 * {moments.HOUR_MS} + {hhmm} % 100 * {moments.MINUTE_MS}")

@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.functions.columns import each_of
 from tickbars.functions.statistics import pearson, slope
-from tickbars.operators.bars import candles, close_bars, seconds_to_ms, width_in_seconds
-from tickbars.operators.series import as_of_join
+from tickbars.operators.bars import (
+    candles,
+    close_bars,
+    seconds_to_ms,
+    summarize_ticks,
+    width_in_seconds,
+    with_previous_close,
+)
 from tickbars.operators.ticks import positive_ticks, signed_volume
-from tickbars.operators.volatility import daily_volatility, with_previous_close
+from tickbars.operators.volatility import daily_volatility
 from tickbars.sources.tables import load
 
 BASIS_POINTS = 10_000
@@ -36,34 +41,46 @@ def flow_impact(
     )
 
 
-def markouts(ticks: DataFrame, horizons_s: Sequence[int] = (1, 10, 300)) -> DataFrame:
+def markouts(
+    ticks: DataFrame,
+    horizons_s: Sequence[int] = (1, 10, 300),
+    segment_ms: int = 30 * moments.MINUTE_MS,
+) -> DataFrame:
     """The takers' volume-weighted gain, in basis points, some seconds after their deals.
 
-    The later price is the symbol's last that day at or before the horizon. Trades and prices
-    are both reduced to milliseconds before the lookup, so the clock bounds its segments.
+    The later price is the symbol's last that day at or before the horizon. The ticks are first
+    reduced to milliseconds, so the clock bounds a segment of a day. Each segment also borrows
+    the rows that lie within the longest horizon after its end.
     """
-    clock = {"day": moments.day_of(), "ms": moments.time_ms()}
-    prices = close_bars(ticks, [1]).withColumns(clock).select("symbol", *clock, "close")
-    size_class = """CASE WHEN volume < 10 THEN 'small'
-                         WHEN volume < 100 THEN 'medium' ELSE 'large' END AS size_class"""
-    trades = (
-        ticks.where("volume > 0 AND direction IN ('B', 'S')")
-        .groupBy("symbol", "moment", F.expr(size_class))
-        .agg(
-            F.expr("count(*) AS n_trades"),
-            F.expr("sum(volume) AS volume"),
-            F.sum(signed_volume()).alias("flow"),
-            F.sum(signed_volume() / F.col("price")).alias("flow_per_price"),
-        )
-        .withColumns(clock)
-        .withColumn("horizon", each_of(horizons_s, "INT"))
-        .withColumn("ms", F.expr(f"ms + horizon * {moments.SECOND_MS}"))
-    )
-    gain = f"{BASIS_POINTS} * sum(close * flow_per_price - flow) / sum(volume) AS mean_markout"
+    size_class = """CASE WHEN volume > 0 AND direction IN ('B', 'S') THEN
+                        CASE WHEN volume < 10 THEN 'small'
+                             WHEN volume < 100 THEN 'medium' ELSE 'large' END
+                    END AS size_class"""
+    instants = summarize_ticks(
+        ticks,
+        ["moment", "symbol", F.expr(size_class)],
+        volume=F.sum(F.abs(signed_volume())),
+        flow=F.sum(signed_volume()),
+        flow_per_price=F.sum(signed_volume() / F.col("price")),
+    ).withColumns({"day": moments.day_of(), "ms": moments.time_ms()})
+
+    horizons_ms = dict(zip(horizons_s, seconds_to_ms(horizons_s), strict=True))
+    own = f"ms div {segment_ms}"
+    earliest = f"greatest(0, ms - {max(horizons_ms.values())}) div {segment_ms}"
+    in_time = Window.partitionBy("symbol", "day", "segment").orderBy("ms")
+    later = {
+        f"after_{s}": F.max("last_tick").over(in_time.rangeBetween(Window.unboundedPreceding, ms))
+        for s, ms in horizons_ms.items()
+    }
+    by_horizon = ", ".join(f"struct({s} AS horizon, after_{s}.price AS later)" for s in horizons_ms)
+    gain = f"{BASIS_POINTS} * sum(later * flow_per_price - flow) / sum(volume) AS mean_markout"
     return (
-        as_of_join(trades, prices, ["symbol", "day"], "ms", 10 * moments.MINUTE_MS)
+        instants.selectExpr("*", f"explode(sequence({earliest}, {own})) AS segment")
+        .withColumns(later)
+        .where(f"segment = {own} AND size_class IS NOT NULL")
+        .selectExpr("*", f"inline(array({by_horizon}))")
         .groupBy("symbol", "size_class", "horizon")
-        .agg(F.expr("sum(n_trades) AS n_trades"), F.expr(gain))
+        .agg(F.expr("sum(n_ticks) AS n_trades"), F.expr(gain))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import is_finite, magnitude_bucket
 from tickbars.operators.bars import FIVE_MINUTES_MS
-from tickbars.operators.series import Series, with_running
+from tickbars.operators.series import Running, Series, with_running
 from tickbars.operators.ticks import MAIN_SESSION, timed_ticks
 from tickbars.sources.tables import load
 
@@ -61,7 +61,7 @@ def volume_profiles(ticks: DataFrame) -> DataFrame:
         for name, percent in BAND_PERCENTS.items()
     )
     return (
-        with_running(levels, upwards, "below", F.sum, F.col("lots"))
+        with_running(levels, upwards, below=Running(F.sum, F.col("lots")))
         .join(totals, day)
         .groupBy(*day)
         .agg(

@@ -82,8 +82,9 @@ from tickbars.plans.trading.price_moves import (
 from tickbars.plans.trading.volume import intraday_volume_curve, volume_at_price
 from tickbars.streaming.bursts import stream_trade_bursts
 from tickbars.streaming.candles import stream_candles_with_cutoff, stream_file_candles
+from tickbars.streaming.corrections import stream_correction_match
 from tickbars.streaming.correlation import stream_pair_correlation
-from tickbars.streaming.feed import stream_correction_match, stream_tick_dedup
+from tickbars.streaming.feed import stream_tick_dedup
 from tickbars.streaming.prices import (
     stream_last_prices,
     stream_price_jump_alerts,

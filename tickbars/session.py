@@ -1,4 +1,7 @@
-"""The Spark session, and the one setting by which the library sizes its work."""
+"""The Spark session and its settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,3 +14,14 @@ def get_session(app_name: str = "tickbars") -> SparkSession:
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the cluster wants a shuffle spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting for the duration of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

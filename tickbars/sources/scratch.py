@@ -1,8 +1,10 @@
 """Working storage in the cluster's shared folder, which outlives the loss of any executor."""
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.sources.files import Files
 
@@ -26,11 +28,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize the rows, and take one small aggregate of them on the way."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the rows, and count them on the way."""
+    return materialize_with(rows, F.count("*"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickbars-"))
     return context.getCheckpointDir()

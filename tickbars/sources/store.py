@@ -20,9 +20,11 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.sources.files import Files
+from tickbars.sources.scratch import materialize_with
 
 
 class Snapshot:
@@ -42,8 +44,7 @@ class Snapshot:
 
     def dates(self, table: str) -> list[date]:
         """The dates for which a table laid out by date holds rows."""
-        folders = self._manifest["tables"][table]["folders"] if self.has(table) else []
-        return sorted({_folder_date(folder) for folder in folders})
+        return sorted({_folder_date(folder) for folder in self._folders(table)})
 
     def read(self, table: str, dates: Collection[date] | None = None) -> DataFrame:
         """A table's rows, optionally only those of some dates."""
@@ -64,13 +65,21 @@ class Snapshot:
             return rows
         return rows.unionByName(self.read(table, dates).select(*rows.columns))
 
+    def _folders(self, table: str) -> list[str]:
+        return self._manifest["tables"][table]["folders"] if self.has(table) else []
+
 
 class Change(Snapshot):
     """The next version of a store while it is being written. Reads see earlier writes."""
 
-    def append(self, table: str, rows: DataFrame, by: str | None = None) -> None:
-        """Add rows to a table; ``by`` names the date column by which it is laid out."""
-        self.replace(table, rows, by, dates=())
+    def append(
+        self, table: str, rows: DataFrame, by: str | None = None, rebalance: bool = True
+    ) -> None:
+        """Add rows to a table; ``by`` names the date column by which it is laid out.
+
+        Rows that come grouped by date already need no ``rebalance``, which saves a shuffle.
+        """
+        self._put(table, rows, self._folders(table) + self._write(table, rows, by, rebalance))
 
     def replace(
         self,
@@ -80,24 +89,22 @@ class Change(Snapshot):
         dates: Collection[date] | None = None,
     ) -> None:
         """Put the rows in place of a whole table, or in place of the given dates only."""
-        kept = self._manifest["tables"][table]["folders"] if self.has(table) else []
-        if dates is None:
-            kept = []
-        elif dates:
-            kept = [folder for folder in kept if _folder_date(folder) not in dates]
-        self._manifest["tables"][table] = {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": kept + self._write(table, rows, by),
-        }
-
-    def _write(self, table: str, rows: DataFrame, by: str | None) -> list[str]:
+        before = [] if dates is None else self._folders(table)
+        kept = [folder for folder in before if _folder_date(folder) not in dates]
+        self._put(table, rows, kept + self._write(table, rows, by, rebalance=True))
+
+    def _put(self, table: str, rows: DataFrame, folders: list[str]) -> None:
+        schema = rows.schema.toNullable().jsonValue()
+        self._manifest["tables"][table] = {"schema": schema, "folders": folders}
+
+    def _write(self, table: str, rows: DataFrame, by: str | None, rebalance: bool) -> list[str]:
         commit = f"commit=v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
         target = f"{self._store.path}/{table}/{commit}"
         if by is None:
             rows.write.parquet(target)
             return [commit]
         # Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks.
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(target)
+        (rows.hint("rebalance", by) if rebalance else rows).write.partitionBy(by).parquet(target)
         names = self._store.files.names(target)
         return [f"{commit}/{name}" for name in names if name.startswith(f"{by}=")]
 
@@ -109,6 +116,9 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = Files(spark, path)
+        published = self.files.names(f"{self.path}/_manifests")
+        versions = (int(name.removesuffix(".json")) for name in published if name.endswith(".json"))
+        self._version = max(versions, default=0)
 
     def snapshot(self) -> Snapshot:
         """The current version. It stays readable, unchanged, after later commits."""
@@ -125,15 +135,23 @@ class Store:
         after = {**copy.deepcopy(before), "version": before["version"] + 1}
         yield Change(self, after)
         if (after["tables"], after["marks"]) != (before["tables"], before["marks"]):
-            path = f"{self.path}/_manifests/{after['version']:012d}.json"
-            self.files.publish_text(path, json.dumps(after))
+            self.files.publish_text(self._manifest_path(after["version"]), json.dumps(after))
 
     def _latest_manifest(self) -> dict[str, Any]:
-        folder = f"{self.path}/_manifests"
-        published = [name for name in self.files.names(folder) if name.endswith(".json")]
-        if not published:
+        while self.files.exists(self._manifest_path(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(self.files.read_text(f"{folder}/{published[-1]}"))
+        return json.loads(self.files.read_text(self._manifest_path(self._version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:012d}.json"
+
+
+def materialize_dated(rows: DataFrame, column: str = "trade_date") -> tuple[DataFrame, set[date]]:
+    """Materialize the rows, and note on the way which dates they have."""
+    stored, dates = materialize_with(rows, F.collect_set(F.col(column).cast("string")))
+    return stored, set(map(date.fromisoformat, dates))
 
 
 def dates_in(rows: DataFrame, column: str = "trade_date") -> set[date]:

@@ -1,8 +1,8 @@
-"""Structured Streaming jobs over the live feed.
+"""Structured Streaming jobs over the live feed. They are of two kinds.
 
-Each job reduces a micro-batch to mergeable summaries and folds them into tables in a
-:class:`~tickbars.sources.store.Store`. Watermarks would drop late ticks by an estimate that
-depends on the batching, and keyed state would send a busy symbol through one task. Here lateness
-is decided by each tick's own arrival time, and all work is ordinary, pre-aggregated DataFrame
-code, so neither batch sizes nor restarts can change a result.
+Where a job has a cut-off for late ticks, it is a watermarked aggregation whose state Spark keeps
+and evicts. Where no tick is ever too late, such state would grow for ever. Those jobs reduce each
+batch to mergeable summaries and fold them into their output table, which is then all the state
+there is. Either way a busy symbol is aggregated before it is shuffled, and neither batch sizes
+nor restarts can change a result.
 """

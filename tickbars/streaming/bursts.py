@@ -1,96 +1,70 @@
 """Bursts of rapid trading in the live feed."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickbars.functions import moments
-from tickbars.operators.ticks import delay_us, valid_ticks
-from tickbars.sources.scratch import materialize
-from tickbars.sources.store import Change, Store
+from tickbars.operators.ticks import checked_feed, delay_us
+from tickbars.session import configured
+from tickbars.streaming.clock import arrival_time, moment_time
 from tickbars.streaming.replay import replay_ticks
-from tickbars.streaming.runner import StreamJob, advance_clock, clock_us
+from tickbars.streaming.runner import StreamJob
 
 BURSTS = "bursts"
-OPEN_RUNS = "open_runs"
 
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+
+@dataclass
 class TradeBursts(StreamJob):
     """Appends each run of ticks at most ``gap_ms`` apart once no tick can extend it any more.
 
-    Needs arrival order. Only ticks received within ``max_delay_ms`` of their moment count, so
-    the feed's clock tells when a run is over. Runs are joined within each hour first, and only
-    those that may continue beyond it, or into a run still open, meet per symbol.
+    Needs arrival order. Only ticks received within ``max_delay_ms`` of their moment count. One of
+    them lies at most twice that far behind any earlier one, so the watermark never drops a tick.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        gap_ms: int = 2_000,
-        min_ticks: int = 5,
-        max_delay_ms: int = moments.MINUTE_MS,
-    ):
-        super().__init__(store)
-        self.gap_ms, self.min_ticks, self.max_delay_ms = gap_ms, min_ticks, max_delay_ms
+    gap_ms: int = 2_000
+    min_ticks: int = 5
+    max_delay_ms: int = moments.MINUTE_MS
 
-    def process(self, batch: DataFrame, change: Change) -> None:
-        gap, hour = self.gap_ms, moments.HOUR_MS
-        ticks = valid_ticks(batch).where(F.abs(delay_us()) <= self.max_delay_ms * 1000)
-        spans = ticks.withColumn("ms", moments.epoch_ms()).selectExpr(
-            *("symbol", f"ms div {hour} AS hour", f"floor(ms / {gap}) AS cell"),
-            *("ms AS first_ms", "ms AS last_ms", "1L AS n_ticks", "price AS high", "price AS low"),
-        )
-        # Ticks in one cell, which is as long as the gap, always belong to the same run.
-        cells = _merge(spans, ["symbol", "hour", "cell"])
-        runs = self._join_runs(cells, ["symbol", "hour"])
+    waits_for_clock = True
 
-        open_until_ms = clock_us(change) // 1000 + self.max_delay_ms
-        may_continue = F.expr(
-            f"""(first_ms - {gap}) div {hour} != (last_ms + {gap}) div {hour}
-            OR first_ms - {gap} <= {open_until_ms}"""
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        is_prompt = F.abs(delay_us()) <= self.max_delay_ms * 1000
+        rows = checked_feed(stream).withColumn("counts", F.when(F.isnull("problem"), is_prompt))
+        # The other rows are emptied rather than dropped, so that they still move the watermark.
+        timed = rows.select(
+            F.when(F.col("counts"), moment_time()).otherwise(arrival_time()).alias("time"),
+            *(F.expr(f"IF(counts, {name}, NULL) {name}") for name in ("symbol", "moment", "price")),
         )
-        loose_ends = change.plus_stored(OPEN_RUNS, runs.where(may_continue).drop("hour"))
-        whole = runs.where(~may_continue).drop("hour")
-        advance_clock(change, batch)
-        self._release(materialize(whole.unionByName(self._join_runs(loose_ends, ["symbol"]))), change)
+        bursts = (
+            timed.withWatermark("time", f"{2 * self.max_delay_ms + 1} milliseconds")
+            .groupBy("symbol", F.session_window("time", f"{self.gap_ms} milliseconds"))
+            .agg(
+                F.min("moment").alias("first_moment"),
+                F.max("moment").alias("last_moment"),
+                F.count("moment").alias("n_ticks"),
+                F.max("price").alias("high"),
+                F.min("price").alias("low"),
+            )
+            .where(F.col("n_ticks") >= max(1, self.min_ticks))
+            .drop("session_window")
+        )
+        return {BURSTS: self.append_to(BURSTS, bursts)}
 
-    def flush(self, change: Change) -> None:
-        self._release(change.read(OPEN_RUNS), change)
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        # Each task joins its own ticks into runs first, so a busy symbol is shuffled as few rows.
+        with configured(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
+            return super().start(stream, **trigger)
 
     def result(self) -> DataFrame:
-        return self.store.read(BURSTS)
-
-    def _join_runs(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-        in_time = Window.partitionBy(*keys).orderBy("first_ms")
-        reached = F.max("last_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("starts_run", F.col("first_ms") - reached > self.gap_ms)
-        numbered = marked.withColumn("run", F.count_if("starts_run").over(in_time))
-        return _merge(numbered, [*keys, "run"]).drop("run")
-
-    def _release(self, runs: DataFrame, change: Change) -> None:
-        earliest_to_come_ms = clock_us(change) // 1000 - self.max_delay_ms
-        is_over = F.col("last_ms") + self.gap_ms < earliest_to_come_ms
-        bursts = runs.where(is_over & (F.col("n_ticks") >= self.min_ticks)).select(
-            "symbol",
-            moments.moment_from_epoch_ms("first_ms").alias("first_moment"),
-            moments.moment_from_epoch_ms("last_ms").alias("last_moment"),
-            *("n_ticks", "high", "low"),
-        )
-        change.append(BURSTS, bursts)
-        change.replace(OPEN_RUNS, runs.where(~is_over))
+        return self.appended(BURSTS)
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of five or more ticks, at most two seconds apart, found in the live feed."""
     return replay_ticks(spark, data_dir, TradeBursts)
-
-
-def _merge(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return spans.groupBy(*keys).agg(
-        F.expr("min(first_ms) AS first_ms"),
-        F.expr("max(last_ms) AS last_ms"),
-        F.expr("sum(n_ticks) AS n_ticks"),
-        F.expr("max(high) AS high"),
-        F.expr("min(low) AS low"),
-    )

@@ -1,107 +1,90 @@
 """Live candles: either kept open to every late tick, or published once and for good."""
 
-from abc import abstractmethod
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickbars.functions import moments
-from tickbars.operators.bars import (
-    FIVE_MINUTES_MS,
-    OHLC,
-    merge_candles,
-    partial_candles,
-    with_open_close,
-)
+from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, partial_candles, with_open_close
+from tickbars.operators.deliveries import file_delivery
 from tickbars.operators.ticks import MAIN_SESSION, Scope, valid_ticks
 from tickbars.plans.candles.upkeep import CANDLES, merge_ticks
 from tickbars.sources.deal_files import parse_lines
-from tickbars.sources.scratch import materialize, scratch_folder
+from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.store import Change, Store
 from tickbars.sources.tables import load
-from tickbars.streaming.replay import Replay, play, replay_ticks
-from tickbars.streaming.runner import StreamJob, advance_clock, clock_us
+from tickbars.streaming.clock import arrival_time, moment_time
+from tickbars.streaming.replay import DELIVERIES, Replay, play, replay_ticks
+from tickbars.streaming.runner import FoldingJob, StreamJob
 
 QUARANTINE = "quarantine"
-OPEN_BARS = "open_bars"
 LATE_TICKS = "late_ticks"
 
 
-class FileCandles(StreamJob):
+@dataclass
+class FileCandles(FoldingJob):
     """Upserts candles from a text stream of deal lines; lines that are no ticks are quarantined."""
 
-    def __init__(self, store: Store, width_ms: int = FIVE_MINUTES_MS, scope: Scope = MAIN_SESSION):
-        super().__init__(store)
-        self.width_ms = width_ms
-        self.in_scope = scope.dates() & scope.hours() & scope.whole_symbols()
+    width_ms: int = FIVE_MINUTES_MS
+    scope: Scope = MAIN_SESSION
 
-    def process(self, batch: DataFrame, change: Change) -> None:
+    def fold(self, batch: DataFrame, change: Change) -> None:
         lines = parse_lines(batch.withColumnRenamed("value", "line_text"))
         rejected = lines.where("verdict != 'ok'").selectExpr("line_text", "verdict AS reason")
         change.append(QUARANTINE, rejected)
-        merge_ticks(change, lines.where("verdict = 'ok'").where(self.in_scope), self.width_ms)
+        in_scope = self.scope.dates() & self.scope.hours() & self.scope.whole_symbols()
+        merge_ticks(change, lines.where("verdict = 'ok'").where(in_scope), self.width_ms)
 
     def result(self) -> DataFrame:
-        return _published(self.store)
+        return _finished(self.store.read(CANDLES))
 
 
-class CutoffJob(StreamJob):
-    """Builds bars from a feed in arrival order, and hands each on once its deadline has passed.
+@dataclass
+class FinalCandles(StreamJob):
+    """Appends each candle once, ``grace_ms`` after its end, and never revises it.
 
-    A bar's deadline is ``grace_ms`` after its end. A tick received at or after it is late, and
-    goes to a side table. Only the bars that are still open are kept as state.
+    Needs arrival order. Ticks that are received too late go to a side table.
     """
 
-    def __init__(self, store: Store, width_ms: int, grace_ms: int = moments.MINUTE_MS):
-        super().__init__(store)
-        self.width_ms, self.grace_ms = width_ms, grace_ms
+    width_ms: int = moments.MINUTE_MS
+    grace_ms: int = moments.MINUTE_MS
 
-    @abstractmethod
-    def publish(self, bars: DataFrame, change: Change) -> None:
-        """Take over finished partial candles. They are all later than those of earlier calls."""
+    waits_for_clock = True
 
-    def process(self, batch: DataFrame, change: Change) -> None:
-        ticks = valid_ticks(batch).withColumn("bar", moments.bar_start(self.width_ms))
-        # Counting from the clock also keeps a row that is out of order from reopening a bar.
-        arrived_us = F.greatest(moments.timestamp_us("received_at"), F.lit(clock_us(change)))
-        on_time = arrived_us < self._deadline_us("bar")
-        change.append(LATE_TICKS, ticks.where(~on_time).drop("bar"))
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        candles = _finished(final_bars(stream, self.width_ms, self.grace_ms))
+        ticks = _with_deadline(stream, self.width_ms, self.grace_ms)
+        late = ticks.where(arrival_time() >= F.col("deadline")).drop("deadline")
+        return {
+            CANDLES: self.append_to(CANDLES, candles),
+            LATE_TICKS: self.append_to(LATE_TICKS, late),
+        }
 
-        parts = change.plus_stored(OPEN_BARS, partial_candles(ticks.where(on_time), self.width_ms))
-        advance_clock(change, batch)
-        self._release(materialize(merge_candles(parts)), change)
-
-    def flush(self, change: Change) -> None:
-        self._release(change.read(OPEN_BARS), change)
-
-    def _release(self, bars: DataFrame, change: Change) -> None:
-        is_final = self._deadline_us("moment") <= clock_us(change)
-        self.publish(bars.where(is_final), change)
-        change.replace(OPEN_BARS, bars.where(~is_final))
-
-    def _deadline_us(self, bar: str) -> Column:
-        return (moments.epoch_ms(bar) + (self.width_ms + self.grace_ms)) * 1000
-
-
-class FinalCandles(CutoffJob):
-    """Appends each candle once, after its deadline, and never revises it."""
+    def result(self) -> DataFrame:
+        return self.appended(CANDLES)
 
-    def __init__(
-        self, store: Store, width_ms: int = moments.MINUTE_MS, grace_ms: int = moments.MINUTE_MS
-    ):
-        super().__init__(store, width_ms, grace_ms)
 
-    def publish(self, bars: DataFrame, change: Change) -> None:
-        change.append(CANDLES, bars)
+def final_bars(feed: DataFrame, width_ms: int, grace_ms: int) -> DataFrame:
+    """A stream of the partial candles of on-time ticks, each emitted when its deadline has passed.
 
-    def result(self) -> DataFrame:
-        return _published(self.store)
+    A tick is on time if it is received before its bar's deadline, ``grace_ms`` after the end.
+    Spark follows the lesser of two watermarks, and the second one here is the feed's clock. A
+    tick dated in the future therefore cannot close any bar early.
+    """
+    ticks = _with_deadline(feed, width_ms, grace_ms)
+    on_time = ticks.where(arrival_time() < F.col("deadline")).withWatermark("deadline", "0 seconds")
+    clock = feed.select(arrival_time().alias("deadline")).withWatermark("deadline", "0 seconds")
+    # The clock lends its watermark but no rows: every row has a time of arrival.
+    both = on_time.unionByName(clock.where("deadline IS NULL"), allowMissingColumns=True)
+    return partial_candles(both, width_ms, by=("symbol", "deadline")).drop("deadline")
 
 
 def stream_file_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute candle table once all deal files have arrived in a watched folder."""
     lines = load(spark, data_dir, "tick_lines").withColumnRenamed("line_text", "value")
-    files = Replay(lines, F.crc32("file_name"), "text", columns=["value"])
+    files = Replay(lines, file_delivery(DELIVERIES), "text", columns=["value"])
     return play(FileCandles(Store(spark, scratch_folder(spark))), files.stream, files)
 
 
@@ -110,5 +93,10 @@ def stream_candles_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_ticks(spark, data_dir, FinalCandles)
 
 
-def _published(store: Store) -> DataFrame:
-    return with_open_close(store.read(CANDLES)).select("symbol", "moment", *OHLC, "n_ticks")
+def _with_deadline(feed: DataFrame, width_ms: int, grace_ms: int) -> DataFrame:
+    ticks = valid_ticks(feed).withColumn("bar", moments.bar_start(width_ms))
+    return ticks.withColumn("deadline", moment_time("bar", plus_ms=width_ms + grace_ms)).drop("bar")
+
+
+def _finished(parts: DataFrame) -> DataFrame:
+    return with_open_close(parts).select("symbol", "moment", *OHLC, "n_ticks")

@@ -1,33 +1,52 @@
 """Pair correlations that follow the live feed."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickbars.functions import moments
 from tickbars.operators.bars import with_open_close
 from tickbars.operators.pair_sums import merge_sums, span_sums, with_correlation
 from tickbars.operators.ticks import LONG_SESSION
 from tickbars.operators.tiles import PAIR
-from tickbars.sources.store import Change, Store
-from tickbars.streaming.candles import CutoffJob
+from tickbars.sources.scratch import materialize_counted
+from tickbars.sources.store import Change
+from tickbars.streaming.candles import final_bars
 from tickbars.streaming.replay import replay_ticks
+from tickbars.streaming.runner import FoldingJob
 
 CORRELATIONS = "pair_correlations"
 
+# The saved sums precede all new ones, even those of the span in which they end.
+_SAVED_SPAN = -(1 << 62)
+
+
+@dataclass
+class PairCorrelations(FoldingJob):
+    """Folds finished bars into each pair's running sums, so no earlier tick is read again.
+
+    Needs arrival order. A bar is finished ``grace_ms`` after its end; later ticks are ignored.
+    """
+
+    width_ms: int = 30_000
+    grace_ms: int = moments.MINUTE_MS
 
-class PairCorrelations(CutoffJob):
-    """Folds finished bars into each pair's running sums, so no earlier tick is read again."""
+    waits_for_clock = True
 
-    def __init__(self, store: Store, width_ms: int = 30_000, grace_ms: int = moments.MINUTE_MS):
-        super().__init__(store, width_ms, grace_ms)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        bars = with_open_close(final_bars(stream, self.width_ms, self.grace_ms))
+        return super().writers(bars.select("symbol", "moment", "close"))
 
-    def publish(self, bars: DataFrame, change: Change) -> None:
-        closes = with_open_close(bars.where(LONG_SESSION.hours()))
-        sums = span_sums(closes.selectExpr("*", f"{self.width_ms}L AS width_ms"))
-        sums = sums.drop("width_ms", "shift")
+    def fold(self, batch: DataFrame, change: Change) -> None:
+        bars, n_bars = materialize_counted(batch.where(LONG_SESSION.hours()))
+        if not n_bars and change.has(CORRELATIONS):
+            return
+        labels = {"trade_date": moments.date_of(), "width_ms": F.lit(self.width_ms).cast("bigint")}
+        sums = span_sums(bars.withColumns(labels)).drop("width_ms", "shift")
         if change.has(CORRELATIONS):
-            # The saved sums precede all new ones, even those of the span in which they end.
-            saved = change.read(CORRELATIONS).withColumn("span", F.lit(-(1 << 62)))
+            saved = change.read(CORRELATIONS).withColumn("span", F.lit(_SAVED_SPAN))
             sums = sums.unionByName(saved.select(*sums.columns))
         change.replace(CORRELATIONS, with_correlation(merge_sums(sums, PAIR)))
 

@@ -1,36 +1,25 @@
-"""Cleaning of the live feed, and matching of correction notices to it."""
-
-from datetime import timedelta
+"""Turn the live feed into a clean tick table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.series import Series, as_of_join, with_running
 from tickbars.operators.ticks import checked_feed, valid_ticks
-from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Change, Store, dates_in
-from tickbars.sources.tables import load
-from tickbars.streaming.replay import Replay, play, replay_ticks
-from tickbars.streaming.runner import StreamJob, advance_clock, clock_us
+from tickbars.sources.store import Change, materialize_dated
+from tickbars.streaming.replay import replay_ticks
+from tickbars.streaming.runner import FoldingJob
 
 TICKS = "ticks"
 QUARANTINE = "quarantine"
-ARRIVALS = "deal_arrivals"
-PENDING = "pending_notices"
-MATCHES = "matched_notices"
-
-_HOUR_US = moments.HOUR_MS * 1000
 
 
-class UniqueTicks(StreamJob):
+class UniqueTicks(FoldingJob):
     """Appends each distinct tick once, however far apart its copies arrive.
 
     Copies share their deal date, so a batch is checked only against the dates that it touches,
     and the table itself is all the state there is.
     """
 
-    def process(self, batch: DataFrame, change: Change) -> None:
+    def fold(self, batch: DataFrame, change: Change) -> None:
         invalid = checked_feed(batch).where("problem IS NOT NULL").drop("moment")
         change.append(QUARANTINE, invalid.withColumnRenamed("problem", "reason"))
 
@@ -38,102 +27,14 @@ class UniqueTicks(StreamJob):
         ts, trade_date = moments.timestamp_of().alias("ts"), moments.date_of().alias("trade_date")
         ticks = distinct.select("deal_id", "symbol", ts, "price", trade_date)
         if change.has(TICKS):
-            ticks = materialize(ticks)
-            ticks = ticks.join(change.read(TICKS, dates_in(ticks)), ticks.columns, "left_anti")
+            ticks, dates = materialize_dated(ticks)
+            ticks = ticks.join(change.read(TICKS, dates), ticks.columns, "left_anti")
         change.append(TICKS, ticks, by="trade_date")
 
     def result(self) -> DataFrame:
         return self.store.read(TICKS)
 
 
-class CorrectionMatches(StreamJob):
-    """Matches notices to the ticks of their deal that arrived around the time of issue.
-
-    Reads :func:`both_streams`. A notice waits until the feed's clock has passed the end of its
-    period, and is then written once, matched or not. Notices may run ahead of the feed or lag it.
-    """
-
-    def __init__(self, store: Store, hours_before: int = 24, hours_after: int = 1):
-        super().__init__(store)
-        self.hours_before, self.hours_after = hours_before, hours_after
-
-    def process(self, batch: DataFrame, change: Change) -> None:
-        arrivals = valid_ticks(batch).select(
-            *("deal_id", "moment", "price", "symbol"),
-            moments.timestamp_us("received_at").alias("at_us"),
-            F.col("received_at").cast("date").alias("received_date"),
-        )
-        change.append(ARRIVALS, arrivals, by="received_date")
-        advance_clock(change, batch)
-
-        notices = batch.where("correction_id IS NOT NULL")
-        notices = notices.select("correction_id", "deal_id", "kind", "issued_at")
-        if change.has(MATCHES):
-            notices = notices.join(change.read(MATCHES), "correction_id", "left_anti")
-        self._settle(materialize(change.plus_stored(PENDING, notices).distinct()), change)
-
-    def flush(self, change: Change) -> None:
-        self._settle(change.read(PENDING), change)
-
-    def result(self) -> DataFrame:
-        return self.store.read(MATCHES)
-
-    def _settle(self, notices: DataFrame, change: Change) -> None:
-        issued_us = moments.timestamp_us("issued_at")
-        period = {
-            "from_us": issued_us - self.hours_before * _HOUR_US,
-            "to_us": issued_us + self.hours_after * _HOUR_US,
-        }
-        is_due = period["to_us"] < clock_us(change)
-        due = notices.where(is_due).withColumns(period)
-
-        issue_dates = dates_in(due.selectExpr("date(issued_at) AS issued_on"), "issued_on")
-        reach = timedelta(hours=max(self.hours_before, self.hours_after), days=1)
-        near = [d for d in change.dates(ARRIVALS) if any(abs(d - i) < reach for i in issue_dates)]
-        change.append(MATCHES, _match(due, change.read(ARRIVALS, near)))
-        change.replace(PENDING, notices.where(~is_due))
-
-
-def both_streams(feed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One stream of ticks and notices, in which each has nulls for the other's columns."""
-    return feed.unionByName(corrections.drop("reason"), allowMissingColumns=True)
-
-
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, append-only tick table that the live feed leaves, without resent rows."""
     return replay_ticks(spark, data_dir, UniqueTicks)
-
-
-def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every correction notice with the deal that the feed had shown for it, if any."""
-    feed = Replay(load(spark, data_dir, "ticks"), moments.timestamp_us("received_at"))
-    notices = Replay(load(spark, data_dir, "tick_corrections"), moments.timestamp_us("issued_at"))
-    job = CorrectionMatches(Store(spark, scratch_folder(spark)))
-    return play(job, both_streams(feed.stream, notices.stream), feed, notices)
-
-
-def _match(notices: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Count the arrivals in each notice's period, and find the last, by looking up both its ends.
-
-    A join would pair every notice of a deal with every copy of it; this stays linear.
-    """
-    instants = materialize(
-        arrivals.join(notices, "deal_id", "left_semi")
-        .groupBy("deal_id", "at_us")
-        .agg(F.expr("count(*) AS n"), F.expr("max(struct(moment, price, symbol)) AS tick"))
-    )
-    by_hour = Series(["deal_id"], ["at_us"], F.expr(f"at_us div {_HOUR_US}"))
-    counted = with_running(instants, by_hour, "n_so_far", F.sum, F.col("n")).drop("n")
-    ends = """inline(array(struct(from_us - 1 AS at_us, -1 AS sign),
-                           struct(to_us AS at_us, 1 AS sign)))"""
-    notice = ("correction_id", "deal_id", "kind")
-    return (
-        as_of_join(notices.selectExpr(*notice, ends), counted, ["deal_id"], "at_us", _HOUR_US)
-        .groupBy(*notice)
-        .agg(
-            F.expr("coalesce(sum(sign * n_so_far), 0) AS n_matches"),
-            F.expr("max_by(tick, sign) AS tick"),
-        )
-        .withColumn("tick", F.expr("IF(n_matches > 0, tick, NULL)"))
-        .select(*notice, "n_matches", "tick.symbol", "tick.moment", "tick.price")
-    )

@@ -1,5 +1,7 @@
 """Live prices: the board, a sliding weighted price, and alerts on jumps."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,27 +10,29 @@ from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import is_finite, simple_return
 from tickbars.operators.bars import FIVE_MINUTES_MS, merge_candles, partial_candles
 from tickbars.operators.ordering import top_per_group
-from tickbars.operators.series import balanced_series, with_running
+from tickbars.operators.series import Running, Series, with_even_segments, with_running
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, timed_ticks, valid_ticks
-from tickbars.sources.scratch import materialize
-from tickbars.sources.store import Change, Store, dates_in
+from tickbars.sources.store import Change, materialize_dated
 from tickbars.streaming.replay import replay_ticks
-from tickbars.streaming.runner import BEFORE_START_US, StreamJob
+from tickbars.streaming.runner import FoldingJob
 
 BOARD = "price_board"
 PERIODS = "vwap_periods"
 ALERTS = "jump_alerts"
 LAST_FRESH = "last_fresh_ticks"
 
+# A remembered tick counts as having arrived before any tick of the next batch.
+_LONG_AGO_US = -(1 << 62)
+
 
-class PriceBoard(StreamJob):
+class PriceBoard(FoldingJob):
     """One row per symbol: its last deal by deal time, that day's range, and the previous close.
 
     A row also carries the partial candles of the symbol's two latest days, which is all that any
     late tick can still affect.
     """
 
-    def process(self, batch: DataFrame, change: Change) -> None:
+    def fold(self, batch: DataFrame, change: Change) -> None:
         days = partial_candles(valid_ticks(batch), moments.DAY_MS)
         if change.has(BOARD):
             saved = change.read(BOARD).selectExpr("symbol", "inline(days)")
@@ -54,32 +58,31 @@ class PriceBoard(StreamJob):
         return self.store.read(BOARD).drop("days")
 
 
-class SlidingVwap(StreamJob):
+@dataclass
+class SlidingVwap(FoldingJob):
     """Upserts the volume-weighted price of overlapping periods of ``n_steps`` steps each.
 
     Ticks are added up per step before they are handed to their periods. The step must divide a
     day. A late tick updates its periods whenever it comes.
     """
 
-    def __init__(self, store: Store, step_ms: int = FIVE_MINUTES_MS, n_steps: int = 3):
-        super().__init__(store)
-        self.step_ms, self.n_steps = step_ms, n_steps
+    step_ms: int = FIVE_MINUTES_MS
+    n_steps: int = 3
 
-    def process(self, batch: DataFrame, change: Change) -> None:
+    def fold(self, batch: DataFrame, change: Change) -> None:
         ticks = timed_ticks(batch.where("price > 0 AND volume > 0").where(is_finite("price")))
         steps = ticks.groupBy("symbol", moments.bar_start(self.step_ms).alias("moment")).agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("sum(volume) AS volume"),
             F.expr("sum(price * volume) AS value"),
         )
-        arrived = materialize(
+        arrived, dates = materialize_dated(
             steps.withColumn("back", each_of(range(self.n_steps), "BIGINT"))
             .withColumn("start", moments.epoch_ms() - F.col("back") * self.step_ms)
             .withColumn("moment", moments.moment_from_epoch_ms("start"))
             .withColumn("trade_date", moments.date_of())
             .drop("back", "start")
         )
-        dates = dates_in(arrived)
         periods = change.plus_stored(PERIODS, arrived, dates)
         merged = merge_candles(periods, ["symbol", "moment", "trade_date"])
         change.replace(PERIODS, merged, by="trade_date", dates=dates)
@@ -89,37 +92,32 @@ class SlidingVwap(StreamJob):
         return periods.selectExpr("symbol", "moment", "n_ticks", "volume", "value / volume AS vwap")
 
 
-class JumpAlerts(StreamJob):
+@dataclass
+class JumpAlerts(FoldingJob):
     """Alerts when a fresh tick moves the price by more than ``threshold``; needs arrival order.
 
     A tick is fresh if it is later, by moment and deal number, than all that arrived before it.
     The preceding fresh tick is therefore a running maximum, which is found in parallel.
     """
 
-    def __init__(self, store: Store, threshold: float = 0.01):
-        super().__init__(store)
-        self.threshold = threshold
+    threshold: float = 0.01
 
-    def process(self, batch: DataFrame, change: Change) -> None:
+    def fold(self, batch: DataFrame, change: Change) -> None:
         ticks = positive_ticks(batch).withColumn("at_us", moments.timestamp_us("received_at"))
         ticks = change.plus_stored(LAST_FRESH, ticks.select("symbol", "at_us", *TICK_ORDER))
-        first_copies = materialize(
-            ticks.groupBy("deal_id", "symbol", "moment")
-            .agg(F.expr("min(struct(at_us, price)) AS first"))
-            .select("symbol", "moment", "deal_id", "first.*")
-        )
-        tick = F.struct(*TICK_ORDER)
-        by_arrival = balanced_series(first_copies, ["symbol"], ["at_us", *TICK_ORDER])
+        order, tick = ["at_us", *TICK_ORDER], F.struct(*TICK_ORDER)
+        arrivals = with_even_segments(ticks.distinct(), order, like=ticks)
+        by_arrival = Series(["symbol"], order)
         alerts = (
-            with_running(first_copies, by_arrival, "before", F.max, tick, include_own=False)
-            .where(tick > F.col("before"))
+            with_running(arrivals, by_arrival, include_own=False, before=Running(F.max, tick))
+            .where("(moment, deal_id) > (before.moment, before.deal_id)")
             .selectExpr("symbol", *TICK_ORDER, "before.price AS previous_price")
             .withColumn("move", simple_return("price", "previous_price"))
             .where(F.abs("move") > self.threshold)
         )
         change.append(ALERTS, alerts)
-        latest = first_copies.groupBy("symbol").agg(F.max(tick).alias("tick"))
-        state = latest.select("symbol", F.lit(BEFORE_START_US).alias("at_us"), "tick.*")
+        latest = ticks.groupBy("symbol").agg(F.max(tick).alias("tick"))
+        state = latest.select("symbol", F.lit(_LONG_AGO_US).alias("at_us"), "tick.*")
         change.replace(LAST_FRESH, state)
 
     def result(self) -> DataFrame:

@@ -11,13 +11,14 @@ from tickbars.sources.files import Files
 from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.store import Store
 from tickbars.sources.tables import load
+from tickbars.streaming.clock import with_end_of_feed
 from tickbars.streaming.runner import StreamJob
 
 DELIVERIES = 3
 
 
 class Replay:
-    """A landing folder into which a table's rows arrive in deliveries of rising ``order``.
+    """A landing folder into which a table's rows arrive, in deliveries of rising ``number``.
 
     A delivery consists of as many files as tasks wrote it. ``stream`` watches the folder.
     """
@@ -25,17 +26,15 @@ class Replay:
     def __init__(
         self,
         rows: DataFrame,
-        order: Column,
+        number: Column,
         file_format: str = "parquet",
         columns: Sequence[str] = ("*",),
-        n_deliveries: int = DELIVERIES,
     ):
         spark = rows.sparkSession
         folder = scratch_folder(spark)
         self._files = Files(spark, folder)
         self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
 
-        number = part_number(order, quantile_cuts(rows, order, n_deliveries))
         numbered = rows.select(*columns, F.lpad(number, 6, "0").alias("delivery"))
         rows = rows.select(*columns)
         numbered.write.save(self._waiting, file_format, partitionBy="delivery")
@@ -57,15 +56,17 @@ class Replay:
         return [name for name in self._files.names(self._waiting) if name.startswith("delivery=")]
 
 
+def replay_feed(feed: DataFrame, ends: bool, n_deliveries: int = DELIVERIES) -> Replay:
+    """A stored feed in arrival order. If it ``ends``, its last delivery says so."""
+    arrival = moments.timestamp_us("received_at")
+    number = part_number(arrival, quantile_cuts(feed, arrival, n_deliveries))
+    return Replay(with_end_of_feed(feed) if ends else feed, number)
+
+
 def play(job: StreamJob, stream: DataFrame, *sources: Replay) -> DataFrame:
-    """Run the job while the deliveries arrive one by one, end it, and return its result."""
-    query = job.start(stream)
-    try:
-        while any([source.deliver() for source in sources]):
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    job.finish()
+    """Let the job catch up after each delivery, as if run on a schedule, and return its result."""
+    while any([source.deliver() for source in sources]):
+        job.catch_up(stream)
     return job.result()
 
 
@@ -73,5 +74,6 @@ def replay_ticks(
     spark: SparkSession, data_dir: str, make_job: Callable[[Store], StreamJob]
 ) -> DataFrame:
     """The result of a new job once the stored feed has been played to it in arrival order."""
-    feed = Replay(load(spark, data_dir, "ticks"), moments.timestamp_us("received_at"))
-    return play(make_job(Store(spark, scratch_folder(spark))), feed.stream, feed)
+    job = make_job(Store(spark, scratch_folder(spark)))
+    feed = replay_feed(load(spark, data_dir, "ticks"), ends=job.waits_for_clock)
+    return play(job, feed.stream, feed)

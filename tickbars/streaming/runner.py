@@ -1,72 +1,78 @@
-"""Run a streaming job so that every batch takes effect exactly once."""
+"""Start, stop and resume streaming jobs so that every batch takes effect exactly once."""
 
 from abc import ABC, abstractmethod
-from typing import Any
+from dataclasses import dataclass
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickbars.functions import moments
-from tickbars.sources.store import Change, Snapshot, Store
-
-# The feed's clock, in microseconds, before the first row and after the input has ended.
-BEFORE_START_US = -(1 << 62)
-AFTER_END_US = 1 << 62
+from tickbars.sources.store import Change, Store
 
 
+@dataclass
 class StreamJob(ABC):
-    """A job whose output, state and batch number are committed to its store together.
+    """One or more streaming queries that keep their tables and checkpoints in one folder."""
 
-    Spark replays a batch that it had not recorded as done. If the store has that batch already
-    it is skipped; otherwise nothing of the earlier attempt is visible.
-    """
+    store: Store
 
-    def __init__(self, store: Store):
-        self.store = store
+    # True for a job that holds rows back until the feed's clock has passed some deadline.
+    waits_for_clock: ClassVar[bool] = False
 
     @abstractmethod
-    def process(self, batch: DataFrame, change: Change) -> None:
-        """Fold one batch into the tables."""
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's queries by name, ready to start."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def flush(self, change: Change) -> None:
-        """Publish whatever was waiting for later input. Most jobs hold nothing back."""
-
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume, with a trigger such as ``processingTime="10 seconds"``."""
-        writer = stream.writeStream.foreachBatch(self.apply_batch)
-        writer = writer.option("checkpointLocation", f"{self.store.path}/_checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        queries = []
+        for name, writer in self.writers(stream).items():
+            writer = writer.option("checkpointLocation", f"{self.store.path}/_checkpoints/{name}")
+            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        return queries
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process everything that has arrived since the last run, then stop."""
+        queries = self.start(stream, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self.store.commit() as change:
-            if batch_id > change.marks.get("batch", -1):
-                self.process(batch, change)
-                change.marks["batch"] = batch_id
+    def append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
+        """A query that appends a stream to one of the job's Parquet folders."""
+        return rows.writeStream.format("parquet").option("path", f"{self.store.path}/{table}")
 
-    def finish(self) -> None:
-        """Declare that the input has ended."""
-        with self.store.commit() as change:
-            if "batch" in change.marks and clock_us(change) < AFTER_END_US:
-                change.marks["clock_us"] = AFTER_END_US
-                self.flush(change)
+    def appended(self, table: str) -> DataFrame:
+        """The rows that :meth:`append_to` has committed."""
+        return self.store.spark.read.parquet(f"{self.store.path}/{table}")
 
 
-def clock_us(state: Snapshot) -> int:
-    """The latest arrival time seen. A feed in arrival order brings nothing earlier."""
-    return state.marks.get("clock_us", BEFORE_START_US)
+class FoldingJob(StreamJob):
+    """A job that folds each batch into its tables, and commits them with the batch's number.
 
+    Spark repeats a batch that it had not recorded as done. If the store has that batch already
+    it is skipped; otherwise nothing of the earlier attempt is visible.
+    """
+
+    @abstractmethod
+    def fold(self, batch: DataFrame, change: Change) -> None:
+        """Bring the tables up to date with one batch."""
 
-def advance_clock(change: Change, batch: DataFrame) -> None:
-    """Move the clock on to the latest ``received_at`` in the batch."""
-    latest = batch.agg(F.max("received_at").alias("at")).select(moments.timestamp_us("at"))
-    if (arrived_us := latest.first()[0]) is not None:
-        change.marks["clock_us"] = max(clock_us(change), arrived_us)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"fold": stream.writeStream.foreachBatch(self._fold_once)}
+
+    def _fold_once(self, batch: DataFrame, batch_id: int) -> None:
+        with self.store.commit() as change:
+            if batch_id > change.marks.get("batch", -1):
+                self.fold(batch, change)
+                change.marks["batch"] = batch_id
+            else:
+                # Any aggregation upstream saves its own state only if the batch is read.
+                batch.write.format("noop").mode("append").save()
