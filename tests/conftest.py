@@ -10,12 +10,13 @@ from tickbars.sources.store import Store
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -59,3 +60,17 @@ def stop_next_commit(monkeypatch):
         monkeypatch.setattr(Files, "publish_text", stop)
 
     return arm
+
+
+@pytest.fixture
+def written_frames(spark, monkeypatch) -> list:
+    """Every DataFrame that is written during the test, so that its plan can be inspected."""
+    frames, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recording_writer(frame):
+        frames.append(frame)
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return frames

@@ -1,15 +1,19 @@
 """Running SQL statements of the queries, and comparing tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickbars.sources.tables import SCHEMAS
-from tickbars.specs import spec
+from tickbars.specs import expand
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -17,11 +21,28 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for table in SCHEMAS:
             if (path := Path(data_dir, f"{table}.parquet")).exists():
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
-        return pa.table(connection.sql(sql))
+        return pa.table(connection.sql(expand(sql)))
 
 
-def spec_frame(data_dir: str, name: str) -> pd.DataFrame:
-    return run_sql(data_dir, spec(name)).to_pandas()
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    return run_sql(data_dir, sql).to_pandas()
+
+
+def frame_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table, sent through Arrow so that reading it needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
+def ticks_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return frame_of(spark, rows, "symbol string, moment bigint, deal_id bigint, price double")
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -33,6 +54,11 @@ def data_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The lines of all data files under a folder, in the order of their paths."""
+    return "".join(path.read_bytes().decode() for path in data_files(folder)).split("\n")[:-1]
+
+
 def assert_same_table(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | pd.DataFrame, atol: float = 1e-9
 ) -> None:

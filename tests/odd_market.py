@@ -107,7 +107,8 @@ def _ticks(rng: random.Random) -> list[tuple]:
             deal = (symbol, _moment(time), len(rows) + rng.randrange(4))
             add(*deal, price, time + timedelta(seconds=delay_s))
             if rng.random() < 0.03:
-                add(*deal, price + rng.choice([0, 0.013]), time + timedelta(hours=rng.choice([0, 9])))
+                resent_at = time + timedelta(hours=rng.choice([0, 9]))
+                add(*deal, price + rng.choice([0, 0.013]), resent_at)
 
     noon = datetime(2019, 12, 2, 12)
     for symbol in UNLISTED + NOT_FOR_FILES:

@@ -12,10 +12,12 @@ from tickbars.operators.bars import FIVE_MINUTES_MS
 from tickbars.operators.ticks import LONG_SESSION, MAIN_SESSION, Scope
 from tickbars.plans.candles.jobs import run_candle_job
 from tickbars.plans.correlation import jobs as correlation
+from tickbars.plans.feed.ingest import run_audit, run_ingest
 from tickbars.plans.feed.preview import preview_parquet
 from tickbars.plans.text.words import run_word_count
 from tickbars.session import get_session
 from tickbars.sources.files import require_absent
+from tickbars.streaming.candles import watch_deal_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,6 +75,19 @@ def _parser() -> argparse.ArgumentParser:
     ranking = command("rank", correlation.run_ranking_job, "rank pairs by correlation", *paths)
     _add_report_options(ranking, LONG_SESSION, correlation.RANKING_WIDTHS_S)
 
+    paths = ("input_path", "store_path")
+    ingest = command("ingest", run_ingest, "load new deal files into a tick table", *paths)
+    for reader in (candles, lagged, ranking, ingest):
+        reader.add_argument("--strict", action="store_true", help="fail on a malformed line")
+
+    audit = command("audit", run_audit, "print what is wrong with deal files", "input_path")
+    audit.set_defaults(show=True)
+
+    watch = command("watch", watch_deal_files, "keep a candle table up to date", *paths)
+    _add_tick_options(watch, MAIN_SESSION, "whole symbols")
+    watch.add_argument("--width-ms", type=int, default=FIVE_MINUTES_MS)
+    watch.add_argument("--every", dest="every_s", type=int, metavar="SECONDS", help="keep running")
+
     command("words", run_word_count, "count the words of text files", "input_path", "output_path")
 
     preview = command("preview", preview_parquet, "print the first rows of a Parquet table", "path")
@@ -95,7 +110,6 @@ def _add_tick_options(parser: argparse.ArgumentParser, hours: Scope, matched: st
     parser.add_argument("--date-to", type=int, metavar="YYYYMMDD", help="excluded")
     parser.add_argument("--time-from", type=int, metavar="HHMM", default=hours.time_from)
     parser.add_argument("--time-to", type=int, metavar="HHMM", default=hours.time_to)
-    parser.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
 
 def _add_report_options(

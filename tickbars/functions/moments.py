@@ -54,6 +54,11 @@ def time_ms(moment: str = "moment") -> Column:
     return F.expr(_time_ms(moment))
 
 
+def hhmm_ms(hhmm: str) -> Column:
+    """A time of day given as ``hhmm``, in milliseconds since midnight."""
+    return F.expr(f"({hhmm}) div 100 * {HOUR_MS} + ({hhmm}) % 100 * {MINUTE_MS}")
+
+
 def epoch_ms(moment: str = "moment") -> Column:
     """Wall-clock milliseconds since 1970, for distances that may span midnight."""
     return F.expr(_epoch_ms(moment))

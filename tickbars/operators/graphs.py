@@ -9,7 +9,7 @@ from tickbars.sources.scratch import materialize, materialize_counted, materiali
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every end of the edges ``a, b``; a component's name is its least node.
+    """``node, component`` for every end of the edges ``a, b``, named by its least node.
 
     Every step joins each component to a neighbouring one, so their number at least halves.
     """

@@ -91,7 +91,8 @@ def _expected_counts(series: DataFrame, model: TwoStateModel) -> np.ndarray:
         for batch in batches:
             values, present = _padded(batch["values"], n_features)
             states, switches = _forward_backward(values, present, model)
-            powers = np.stack([~np.isnan(values), np.nan_to_num(values), np.nan_to_num(values) ** 2])
+            known = np.nan_to_num(values)
+            powers = np.stack([~np.isnan(values), known, known**2])
             counts = np.append(switches, np.einsum("stk,pstf->pkf", states, powers))
             yield pa.record_batch({"slot": np.arange(len(counts)), "total": counts})
 

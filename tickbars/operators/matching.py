@@ -83,6 +83,23 @@ class Returns:
     since: np.ndarray
     sizes: np.ndarray
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Per series, the sum of a value that each return has."""
+        return self._per_series(np.add.reduceat(values, self._starts))
+
+    def firsts(self, values: np.ndarray) -> np.ndarray:
+        """Per series, the value of its first return; 0 if it has none."""
+        return self._per_series(values[self._starts])
+
+    @property
+    def _starts(self) -> np.ndarray:
+        return (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
+
+    def _per_series(self, values: np.ndarray) -> np.ndarray:
+        spread = np.zeros(len(self.sizes))
+        spread[self.sizes > 0] = values
+        return spread
+
 
 class SpannedBars:
     """Close bars, stored in *spans* of whole days within which tiles match them.
@@ -104,6 +121,10 @@ class SpannedBars:
         self._days, self._n_blocks = materialize_in_blocks(days, SYMBOLS_PER_BLOCK)
         self._keys = [*by, "width_ms", "span"]
 
+    def count_bars(self) -> DataFrame:
+        """``symbol, width_ms, n_bars`` over all spans."""
+        return self._days.groupBy("symbol", "width_ms").agg(F.expr("sum(size(rows)) AS n_bars"))
+
     def reduce(
         self, shifts: Shifts, reduce: Callable[[Matches], Columns], schema: str
     ) -> DataFrame:

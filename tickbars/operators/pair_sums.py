@@ -135,25 +135,11 @@ def _additive(sums: DataFrame, in_time: WindowSpec) -> DataFrame:
 
 def _sums_of(matches: Matches) -> Columns:
     returns = matches.returns()
-    has_returns = returns.sizes > 0
-    first_returns = (np.cumsum(returns.sizes) - returns.sizes)[has_returns]
-
-    def per_series(values: np.ndarray) -> np.ndarray:
-        spread = np.zeros(len(has_returns))
-        spread[has_returns] = values
-        return spread
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return per_series(np.add.reduceat(values, first_returns))
-
     sums = matches.keys | {"n_returns": returns.sizes}
     sums["first1"], sums["first2"] = matches.closes(matches.starts)
     sums["last1"], sums["last2"] = matches.closes(matches.ends)
-    offsets = []
-    for leg, values in zip("12", (returns.r1, returns.r2), strict=True):
-        pivots = per_series(values[first_returns])
-        offset = values - np.repeat(pivots, returns.sizes)
-        sums[f"pivot{leg}"] = pivots
-        sums[f"sum{leg}"], sums[f"squares{leg}"] = total(offset), total(offset * offset)
-        offsets.append(offset)
-    return sums | {"products": total(offsets[0] * offsets[1])}
+    sums["pivot1"], sums["pivot2"] = returns.firsts(returns.r1), returns.firsts(returns.r2)
+    x = returns.r1 - np.repeat(sums["pivot1"], returns.sizes)
+    y = returns.r2 - np.repeat(sums["pivot2"], returns.sizes)
+    terms = {"sum1": x, "sum2": y, "squares1": x * x, "squares2": y * y, "products": x * y}
+    return sums | {name: returns.totals(values) for name, values in terms.items()}

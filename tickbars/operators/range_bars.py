@@ -73,8 +73,8 @@ def cut_range_bars(
             open double, high double, low double, close double, n_ticks bigint, complete boolean""",
         )
     )
-    bars = fragments.groupBy("symbol", moments.date_of("first_moment").alias("trade_date"), "bar_no")
-    return bars.agg(
+    trade_date = moments.date_of("first_moment").alias("trade_date")
+    return fragments.groupBy("symbol", trade_date, "bar_no").agg(
         F.expr("min(first_moment) AS first_moment"),
         F.expr("max(last_moment) AS last_moment"),
         F.expr("min_by(open, slice) AS open"),

@@ -69,13 +69,13 @@ def with_even_segments(
     cuts = [cut.asDict() for cut in sorted(drawn.collect())]
 
     # A binary search with one projection per level, which keeps it inside generated code.
-    rows = rows.withColumn("segment", F.lit(0))
+    rows = rows.withColumns({"_key": F.struct(*order), "segment": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         level = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
         cut = F.get(F.from_json(F.lit(level), ArrayType(drawn.schema)), "segment")
-        is_beyond = F.when(cut <= F.struct(*order), 1).otherwise(0)
+        is_beyond = F.when(cut <= F.col("_key"), 1).otherwise(0)
         rows = rows.withColumn("segment", 2 * F.col("segment") + is_beyond)
-    return rows
+    return rows.drop("_key")
 
 
 def with_neighbours(

@@ -45,7 +45,7 @@ def similar_pairs(
 
     schema = "symbol string, vector array<double>, buckets array<bigint>"
     hashed = materialize(vectors.select("symbol", "vector").mapInArrow(hash_batches, schema))
-    members = hashed.selectExpr("symbol", "arrays_zip(vector) AS rows", "explode(buckets) AS bucket")
+    members = hashed.selectExpr("symbol", "arrays_zip(vector) AS rows", "explode(buckets) bucket")
     sizes = members.groupBy("bucket").count().where(f"count > {series_per_block}")
     n_blocks = F.coalesce(F.ceil(F.col("count") / series_per_block), F.lit(1))
 

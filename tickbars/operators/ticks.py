@@ -89,6 +89,34 @@ def positive_ticks(feed: DataFrame) -> DataFrame:
     return valid_ticks(feed.where("price > 0"))
 
 
+def as_ticks(
+    rows: DataFrame,
+    symbol: str = "symbol",
+    ts: str = "ts",
+    deal_id: str = "deal_id",
+    price: str = "price",
+) -> DataFrame:
+    """Read any table with a timestamp as valid ticks, such as one that the ingest job wrote.
+
+    The arguments name its columns. Times are cut to milliseconds; one with a zone is read on the
+    session's wall clock.
+    """
+    typed = rows.select(
+        F.col(symbol).cast("string").alias("symbol"),
+        F.col(ts).try_cast("timestamp_ntz").alias("ts"),
+        F.col(deal_id).try_cast("bigint").alias("deal_id"),
+        F.col(price).try_cast("double").alias("price"),
+    )
+    return (
+        typed.dropna()
+        .where(is_finite("price") & F.year("ts").between(1, 9999))
+        .withColumn("us", moments.timestamp_us("ts"))
+        .withColumn("ms", F.expr("(us - pmod(us, 1000)) div 1000"))
+        .withColumn("moment", moments.moment_from_epoch_ms("ms"))
+        .select("symbol", *TICK_ORDER)
+    )
+
+
 def feed_between(feed: DataFrame, date_from: int | None, date_to: int | None) -> DataFrame:
     """The feed rows dated in ``[date_from, date_to)``.
 
@@ -114,6 +142,11 @@ def signed_volume() -> Column:
     )
 
 
+def last_open_positions() -> Column:
+    """The aggregate that finds a group's last known ``open_pos``."""
+    return F.expr("max(IF(open_pos IS NULL, NULL, struct(moment, deal_id, open_pos))).open_pos")
+
+
 def without_resends(ticks: DataFrame) -> DataFrame:
     """Count rows that differ only in their time of arrival once."""
     return ticks.drop("received_at").distinct()

@@ -73,6 +73,25 @@ def recursive_indicators(
     return smoothed.selectExpr("symbol", "moment", *emas, rsi)
 
 
+def heikin_ashi(candles: DataFrame) -> DataFrame:
+    """Averaged candles, which show a trend with less noise.
+
+    Each closes at the mean of the four real prices, and opens half way between the averaged open
+    and close before it. That makes the opens an exponential average of the preceding closes.
+    """
+    series = bar_series("symbol")
+    averaged = candles.selectExpr("*", "(open + high + low + close) / 4 AS mean")
+    lagged = materialize(with_previous(averaged, series, mean_before="mean"))
+    opens = {"opening": Average("coalesce(mean_before, (open + close) / 2)", rate=0.5)}
+    numbered = with_row_number(lagged, series, "position")
+    return with_exponential_averages(numbered, ["symbol"], "position", opens).selectExpr(
+        *("symbol", "moment", "opening AS open"),
+        "greatest(high, opening, mean) AS high",
+        "least(low, opening, mean) AS low",
+        "mean AS close",
+    )
+
+
 def pattern_outcomes(candles: DataFrame, horizon: int = 3) -> DataFrame:
     """Per symbol and shape in :data:`PATTERNS`, the return ``horizon`` candles on, that day."""
     that_day = within_day("symbol")
@@ -109,6 +128,11 @@ def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return recursive_indicators(current_closes(load(spark, data_dir, "candle_archive")))
 
 
+def heikin_ashi_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored series redrawn as Heikin-Ashi candles, which smooth out noise to show trends."""
+    return heikin_ashi(current_candles(load(spark, data_dir, "candle_archive")))
+
+
 def candle_pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the classic candle shapes occur, and what prices did afterwards."""
     return pattern_outcomes(current_candles(load(spark, data_dir, "candle_archive")))

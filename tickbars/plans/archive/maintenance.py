@@ -9,8 +9,8 @@ from tickbars.functions import moments
 from tickbars.functions.numbers import is_finite
 from tickbars.operators.archive import current_candles, has_real_moment, newest_versions
 from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, roll_up
-from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Store
+from tickbars.sources.scratch import materialize
+from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
 
 CANDLES = "candles"
@@ -67,7 +67,7 @@ def roll_up_candles(candles: DataFrame, widths_ms: Sequence[int] = ROLLUP_WIDTHS
 
 def candle_archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive validated and compacted to one sound, current row per symbol and bar."""
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     compact_archive(store, load(spark, data_dir, "candle_archive"))
     return store.read(CANDLES).drop("trade_date")
 

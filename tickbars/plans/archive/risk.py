@@ -55,12 +55,12 @@ def return_tails(
     lagged = with_previous(closes, bar_series("symbol"), previous="close").dropna()
     returns = materialize(lagged.select("symbol", simple_return("close", "previous").alias("r")))
     quantiles = F.percentile_approx("r", [percent / 100 for percent in percents], accuracy)
-    tails = (f"struct({p} AS tail_percent, q[{i}] AS value_at_risk)" for i, p in enumerate(percents))
     thresholds = (
         returns.groupBy("symbol")
-        .agg(F.expr("count(*) AS n_returns"), quantiles.alias("q"))
+        .agg(F.expr("count(*) AS n_returns"), quantiles.alias("value_at_risk"))
         .where(f"n_returns >= {min_returns}")
-        .selectExpr("symbol", "n_returns", f"inline(array({', '.join(tails)}))")
+        .withColumn("tail_percent", F.lit(list(percents)))
+        .selectExpr("symbol", "n_returns", "inline(arrays_zip(tail_percent, value_at_risk))")
     )
     return (
         returns.join(thresholds, "symbol")

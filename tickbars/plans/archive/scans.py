@@ -13,7 +13,8 @@ from tickbars.sources.tables import load
 
 def top_movers(returns: DataFrame, count: int = 10) -> DataFrame:
     """Each day's biggest gainers (``up``) and losers (``down``); ties go by symbol."""
-    moved = returns.where("day_return != 0").selectExpr("*", "IF(day_return > 0, 'up', 'down') side")
+    side = F.expr("IF(day_return > 0, 'up', 'down')")
+    moved = returns.where("day_return != 0").withColumn("side", side)
     order = [F.abs("day_return").desc(), "symbol"]
     return top_per_group(moved, ["trade_date", "side"], order, count).select(
         "trade_date", "side", "position", "symbol", "close", "day_return"

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.operators.bars import OHLC, summarize_ticks, with_open_close
-from tickbars.operators.ticks import feed_between, positive_ticks, without_resends
-from tickbars.sources.scratch import scratch_folder
-from tickbars.sources.store import Store
+from tickbars.operators.ticks import (
+    feed_between,
+    last_open_positions,
+    positive_ticks,
+    without_resends,
+)
+from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
 
 SUMMARY = "daily_summary"
@@ -28,7 +32,7 @@ def summarize_days(
         ["symbol", moments.day_of()],
         volume=F.expr("sum(IF(volume > 0, volume, 0))"),
         value=F.expr("sum(IF(volume > 0, price * volume, 0))"),
-        position=F.expr("max(IF(open_pos IS NULL, NULL, struct(moment, deal_id, open_pos)))"),
+        open_pos=last_open_positions(),
     )
     days = with_open_close(days).withColumn("trade_date", moments.date_of("last_tick.moment"))
     previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
@@ -46,7 +50,7 @@ def summarize_days(
             simple_return("open", "previous").alias("overnight_gap"),
             "volume",
             F.expr("value * lot_size AS turnover"),
-            "position.open_pos",
+            "open_pos",
         )
     )
 
@@ -100,7 +104,7 @@ def chain_contracts(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published end-of-day table: prices, return, gap, volume, turnover, open positions."""
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     publish_summary(store, load(spark, data_dir, "ticks"), load(spark, data_dir, "instruments"))
     return store.read(SUMMARY)
 

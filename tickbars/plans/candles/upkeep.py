@@ -15,8 +15,8 @@ from tickbars.operators.corrections import corrected_ticks, latest_notices
 from tickbars.operators.deliveries import file_delivery
 from tickbars.operators.ticks import valid_ticks
 from tickbars.sources.deal_files import line_ticks
-from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Change, Store, materialize_dated
+from tickbars.sources.scratch import materialize
+from tickbars.sources.store import Change, Store, materialize_dated, scratch_store
 from tickbars.sources.tables import load
 
 CANDLES = "candles"
@@ -61,7 +61,8 @@ def restate_candles(
         barred.join(notices, "deal_id", "left_semi").select("symbol", "bar").distinct()
     )
     their_ticks = barred.join(touched, ["symbol", "bar"], "left_semi")
-    rebuilt = _dated_candles(corrected_ticks(their_ticks.join(notices, "deal_id", "left")), width_ms)
+    corrected = corrected_ticks(their_ticks.join(notices, "deal_id", "left"))
+    rebuilt = _dated_candles(corrected, width_ms)
 
     with store.commit() as change:
         keys = touched.withColumnRenamed("bar", "moment")
@@ -85,7 +86,7 @@ def restate_candles(
 
 def candles_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute candle table after the stored ticks and two deliveries of deal files."""
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     merge_delivery(store, "stored ticks", valid_ticks(load(spark, data_dir, "ticks")))
     lines = load(spark, data_dir, "tick_lines")
     for number in range(FILE_DELIVERIES):
@@ -105,7 +106,7 @@ def candles_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candles_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published five-minute candles that cancellations and amendments change or delete."""
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     ticks = valid_ticks(load(spark, data_dir, "ticks"))
     merge_delivery(store, "stored ticks", ticks)
     return restate_candles(store, ticks, load(spark, data_dir, "tick_corrections"))

@@ -9,8 +9,8 @@ from tickbars.operators.deliveries import quantile_cuts
 from tickbars.operators.pair_sums import running_sums, span_sums, with_correlation
 from tickbars.operators.ticks import LONG_SESSION, feed_between, positive_ticks, valid_ticks
 from tickbars.operators.tiles import PAIR
-from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Store
+from tickbars.sources.scratch import materialize
+from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
 
 HISTORY = "correlation_history"
@@ -67,7 +67,7 @@ def daily_correlations(bars: DataFrame, jump: float = 0.5, min_returns: int = 10
 
 def correlation_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's cumulative correlation by day, built in two increments from saved state."""
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     feed = load(spark, data_dir, "ticks")
     for until_day in (*quantile_cuts(valid_ticks(feed), moments.day_of(), 2), None):
         extend_history(store, feed, until_day)

@@ -123,6 +123,11 @@ def correlation_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ranking_job(spark, deal_files, *_outputs(spark), scope=STANDARD_RANKING_SCOPE)
 
 
+def signed_lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lagged correlations of the whole stored feed, with each shift's sign and sample size."""
+    return lagged_correlations(valid_ticks(load(spark, data_dir, "ticks")))
+
+
 def pair_returns_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ten-second closes and returns of every pair, at shifts -1, 0 and 1."""
     ticks = valid_ticks(load(spark, data_dir, "ticks"))

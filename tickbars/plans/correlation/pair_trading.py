@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import simple_return
+from tickbars.functions.numbers import BASIS_POINTS, simple_return
 from tickbars.functions.statistics import pearson, slope, varies
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.ordering import top_per_group
 from tickbars.operators.pair_sums import correlate_pairs
 from tickbars.operators.pairs import align_pairs
-from tickbars.operators.series import bar_series, with_neighbours, with_previous
+from tickbars.operators.series import (
+    Running,
+    bar_series,
+    with_neighbours,
+    with_previous,
+    with_running,
+)
 from tickbars.operators.ticks import positive_ticks
 from tickbars.operators.tiles import PAIR
+from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
 
@@ -77,6 +84,32 @@ def spread_signals(aligned: DataFrame, look_back: int = 20, limit: float = 2.0)
     return with_neighbours(ratios, bar_series(*PAIR), score, look_back).selectExpr("*", signal)
 
 
+def backtest_signals(signals: DataFrame, exit_within: float = 0.5) -> DataFrame:
+    """What each pair would have gained, before costs, by betting on its ratio's return.
+
+    A ``high`` signal sells the ratio and a ``low`` one buys it, at that bar's closes. The position
+    is closed once the z-score is back within ``exit_within`` of zero, or undefined.
+    """
+    series = bar_series(*PAIR)
+    target = f"""CASE WHEN signal = 'high' THEN -1 WHEN signal = 'low' THEN 1
+                      WHEN z_score IS NULL OR abs(z_score) < {exit_within} THEN 0 END AS target"""
+    decided = materialize(signals.selectExpr(*PAIR, "moment", "ratio", target))
+    decision = Running(F.max, F.expr("IF(target IS NULL, NULL, struct(moment, target))"))
+    stepped = with_previous(decided, series, previous="ratio")
+    return (
+        with_running(stepped, series, include_own=False, decision=decision)
+        .withColumn("held", F.expr("coalesce(decision.target, 0)"))
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("count_if(target != 0 AND target != held) AS n_trades"),
+            F.expr("count_if(held != 0) AS n_bars_held"),
+            F.expr(f"{BASIS_POINTS} * sum(held * ln(ratio / previous)) AS gain_bp"),
+        )
+        .where("n_trades > 0")
+        .selectExpr("*", "gain_bp / n_trades AS gain_bp_per_trade")
+    )
+
+
 def mean_reversion(aligned: DataFrame, min_bars: int = 10) -> DataFrame:
     """Fit each pair's log prices to each other, and measure how fast the residual decays.
 
@@ -104,8 +137,8 @@ def mean_reversion(aligned: DataFrame, min_bars: int = 10) -> DataFrame:
             "y_before - intercept - hedge_ratio * x_before AS before",
         )
     )
-    reversion = """IF(sqrt(avg(now * now)) < 1e-7, NULL,
-                      try_divide(sum((now - before) * before), sum(before * before))) AS reversion"""
+    decay = "try_divide(sum((now - before) * before), sum(before * before))"
+    reversion = f"IF(sqrt(avg(now * now)) < 1e-7, NULL, {decay}) AS reversion"
     half_life = """IF(reversion > -1 AND reversion < 0,
                       try_divide(-ln(2), log1p(reversion)), NULL) AS half_life"""
     return residuals.groupBy(*PAIR, *fit).agg(F.expr(reversion)).selectExpr("*", half_life)
@@ -126,6 +159,11 @@ def calendar_spread_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_signals(related_pairs(*_bars_and_instruments(spark, data_dir), "underlying"))
 
 
+def spread_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades and gains that following each pair's calendar spread signals would have made."""
+    return backtest_signals(calendar_spread_signals(spark, data_dir))
+
+
 def pair_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hedge ratios of the pairs within a sector, and how fast their spread returns to its mean."""
     return mean_reversion(related_pairs(*_bars_and_instruments(spark, data_dir), "sector"))

@@ -30,7 +30,7 @@ _SCHEMA = (
 def run_correlation_settings(
     ticks: DataFrame, settings: DataFrame, output_path: str
 ) -> RunsOutcome:
-    """Write each run's signed lagged correlations as Parquet to ``<output_path>/run_name=<run>``."""
+    """Write each run's signed correlations as Parquet to ``<output_path>/run_name=<run>``."""
     spark = ticks.sparkSession
     passes, refused = accept_runs(settings, DEFAULTS, output_path, _objection)
     written = spark.createDataFrame([], _SCHEMA).limit(0)

@@ -14,8 +14,8 @@ from tickbars.operators.corrections import KINDS, NOTICE_TYPE, corrected_ticks,
 from tickbars.operators.ticks import valid_ticks
 from tickbars.sources.deal_files import line_ticks, read_placed_lines
 from tickbars.sources.exports import export_deal_files
-from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Change, Store, dates_in
+from tickbars.sources.scratch import materialize
+from tickbars.sources.store import Change, Store, dates_in, scratch_store
 from tickbars.sources.tables import load
 
 DEALS = "deals"
@@ -100,7 +100,7 @@ def tick_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_feed(spark: SparkSession, data_dir: str) -> Store:
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     store_deals(store, valid_ticks(load(spark, data_dir, "ticks")))
     return store
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.sources.deal_files import TOLERATED, parse_lines
-from tickbars.sources.scratch import scratch_folder
-from tickbars.sources.store import Store
+from tickbars.sources.deal_files import TOLERATED, parse_lines, read_numbered_lines
+from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
 
 TICKS = "ticks"
@@ -49,9 +48,24 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     return verdicts.withColumn("file_passes", passes)
 
 
+def run_ingest(
+    spark: SparkSession, input_path: str, store_path: str, strict: bool = False
+) -> DataFrame:
+    """Load the new files of a folder into the store at ``store_path``; return its tick table."""
+    store = Store(spark, store_path)
+    ingest_lines(store, read_numbered_lines(spark, input_path), strict)
+    return store.read(TICKS)
+
+
+def run_audit(spark: SparkSession, input_path: str) -> DataFrame:
+    """The audit of a folder of deal files, those that would fail a strict load first."""
+    audit = audit_lines(read_numbered_lines(spark, input_path))
+    return audit.orderBy("file_passes", "file_name", "first_line_no")
+
+
 def tick_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tick table loaded from the landed deal files, with bad lines set aside."""
-    store = Store(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     ingest_lines(store, load(spark, data_dir, "tick_lines"))
     return store.read(TICKS).drop("trade_date")
 

@@ -1,6 +1,4 @@
-"""Health of the feed: daily fault counts, arrival delays and deal counts."""
-
-from collections.abc import Sequence
+"""Health of the feed: daily counts of faults and of deals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,24 +62,6 @@ def daily_quality(feed: DataFrame, instruments: DataFrame, sessions: DataFrame)
     )
 
 
-def delay_quantiles(
-    ticks: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of the arrival delay in milliseconds per symbol, and for all (a null symbol).
-
-    Each is an observed delay whose rank is off by at most ``n_ticks / accuracy``.
-    """
-    shares = [permille / 1000 for permille in permilles]
-    delays = ticks.withColumn("us", delay_us()).selectExpr(
-        "symbol", "(us - pmod(us, 1000)) div 1000 AS delay"
-    )
-    summaries = delays.rollup("symbol").agg(
-        F.expr("count(*) AS n_ticks"), F.percentile_approx("delay", shares, accuracy).alias("q")
-    )
-    rows = (f"struct({p} AS permille, n_ticks, q[{i}] AS delay_ms)" for i, p in enumerate(permilles))
-    return summaries.selectExpr("symbol", f"inline(array({', '.join(rows)}))")
-
-
 def sketch_deals(ticks: DataFrame) -> DataFrame:
     """Per symbol and day, the row count and a HyperLogLog sketch of the deal numbers."""
     return (
@@ -108,11 +88,6 @@ def tick_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quality(*(load(spark, data_dir, table) for table in tables))
 
 
-def feed_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late ticks arrive, to choose how long live candles should wait."""
-    return delay_quantiles(timed_ticks(load(spark, data_dir, "ticks")))
-
-
 def distinct_deals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct deals per symbol, per day and in total, from small stored daily sketches."""
     path = f"{scratch_folder(spark)}/deal_sketches"

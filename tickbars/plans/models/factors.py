@@ -1,6 +1,7 @@
 """Principal components of the listed contracts' returns."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,13 @@ from tickbars.sources.tables import load
 # Up to this many symbols the correlation matrix, of at most 8 MB, is decomposed directly.
 MAX_DENSE_SYMBOLS = 1_000
 
-_SCHEMA = "factor int, symbol string, loading double, eigenvalue double, explained_share double"
+_SCHEMA = pa.schema(
+    {
+        "factor": pa.int32(),
+        "symbol": pa.string(),
+        **dict.fromkeys(("loading", "eigenvalue", "explained_share"), pa.float64()),
+    }
+)
 
 
 def common_factors(
@@ -41,8 +48,9 @@ def common_factors(
     for factor, value in enumerate(values[:n_factors].tolist()):
         vector = vectors[:, factor]
         loadings = (vector * np.sign(vector[np.abs(vector).argmax()])).tolist()
-        rows += [(factor + 1, *pair, value, value / size) for pair in zip(symbols, loadings)]
-    return spark.createDataFrame(rows, _SCHEMA)
+        shared = {"factor": factor + 1, "eigenvalue": value, "explained_share": value / size}
+        rows += [{"symbol": s, "loading": x, **shared} for s, x in zip(symbols, loadings)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.numbers import BASIS_POINTS
 from tickbars.operators.bars import close_bars, with_previous_close, within_day
 from tickbars.operators.ticks import positive_ticks
 from tickbars.sources.scratch import materialize
@@ -22,7 +23,8 @@ def lagged_moves(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     moves = (
         with_previous_close(members)
         .withColumn("ms", moments.time_ms())
-        .selectExpr("*", "ms div width_ms AS slot", "10000 * ln(close / previous) AS move")
+        .withColumn("slot", F.expr("ms div width_ms"))
+        .withColumn("move", F.expr(f"{BASIS_POINTS} * ln(close / previous)"))
         .withColumn("before", F.lag(F.struct("slot", "move")).over(within_day("symbol")))
         .dropna(subset="move")
         .selectExpr(

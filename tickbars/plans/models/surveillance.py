@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.numbers import BASIS_POINTS
 from tickbars.operators.bars import FIVE_MINUTES_MS, candles, with_previous_close, within_day
 from tickbars.operators.linear import linear_combination, second_moments
 from tickbars.operators.ticks import positive_ticks, signed_volume, without_resends
@@ -46,7 +47,7 @@ def describe_bars(
         .join(instruments.select("symbol", "sector"), "symbol", "left")
         .selectExpr(
             *("symbol", "moment", "sector", "bars_elapsed", "volume", "flow"),
-            "10000 * ln(close / coalesce(previous, open)) AS move_bp",
+            f"{BASIS_POINTS} * ln(close / coalesce(previous, open)) AS move_bp",
         )
     )
     sectors = bars.groupBy("sector", "moment").agg(
@@ -66,7 +67,9 @@ def score_bars(bars: DataFrame, alert_above: float = 6.0) -> DataFrame:
     order flow, or one that the sector does not share, counts for more than the same move with it.
     """
     signals = bars.selectExpr("*", *(f"{of} AS _{name}" for name, of in SIGNALS.items()))
-    norms = signals.groupBy("symbol").agg(*(_norm(f"_{name}").alias(f"{name}_norm") for name in SIGNALS))
+    norms = signals.groupBy("symbol").agg(
+        *(_norm(f"_{name}").alias(f"{name}_norm") for name in SIGNALS)
+    )
     z_scores = (
         f"coalesce(try_divide(_{name} - {name}_norm.centre, {name}_norm.spread), 0) AS {name}_z"
         for name in SIGNALS
@@ -91,7 +94,8 @@ def unusual_trading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _norm(value: str) -> Column:
     """A signal's median and spread. The deviation stands in where most values are the same."""
     deciles = f"percentile_approx({value}, array(0.1, 0.5, 0.9))"
-    spread = f"coalesce(nullif(({deciles}[2] - {deciles}[0]) / {_DECILE_SPAN}, 0), stddev_pop({value}))"
+    robust = f"({deciles}[2] - {deciles}[0]) / {_DECILE_SPAN}"
+    spread = f"coalesce(nullif({robust}, 0), stddev_pop({value}))"
     return F.expr(f"struct({deciles}[1] AS centre, {spread} AS spread)")
 
 

@@ -48,7 +48,8 @@ def deal_contexts(ticks: DataFrame) -> DataFrame:
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
         deal = F.struct("ms", "price")
-        return rows.withColumns({"last": F.lag(deal).over(window), "next": F.lead(deal).over(window)})
+        neighbours = {"last": F.lag(deal).over(window), "next": F.lead(deal).over(window)}
+        return rows.withColumns(neighbours)
 
     def pause(ms: str) -> str:
         return " + ".join(f"int(coalesce({ms} > {limit}, true))" for limit in PAUSE_LIMITS_MS)

@@ -54,7 +54,8 @@ def train_forecast(history: DataFrame, model_path: str) -> None:
 def forecast_volatility(history: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``forecast``, which rests on earlier days alone."""
     model = history.sparkSession.read.parquet(model_path).first()
-    log_forecast = model.intercept + linear_combination([model[name] for name in HORIZONS], HORIZONS)
+    weights = [model[name] for name in HORIZONS]
+    log_forecast = model.intercept + linear_combination(weights, HORIZONS)
     return history.withColumn("forecast", F.exp(log_forecast)).drop(*HORIZONS)
 
 

@@ -69,8 +69,8 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_batch(texts: pa.Array) -> pa.Table:
     for line_end in "\r\n":
         texts = pc.replace_substring(texts, line_end, " ")
-    counts = pc.split_pattern(texts, " ").flatten().value_counts()
-    words = pa.table({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
+    values, counts = pc.split_pattern(texts, " ").flatten().value_counts().flatten()
+    words = pa.table({"word": values.cast(pa.string()), "n": counts})
     return words.filter(pc.not_equal(words["word"], ""))
 
 

@@ -1,6 +1,6 @@
 """Misprinted prices, halts and outages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
@@ -54,8 +54,8 @@ def silences(ticks: DataFrame, sessions: DataFrame, longer_than_minutes: int = 1
     )
     in_session = Window.partitionBy("session_id", "symbol").orderBy("moment")
     marks = {
-        "quiet_since": F.coalesce(F.lag("last_ms").over(in_session), _ms("time_from")),
-        "ends_at": F.when(F.lead("moment").over(in_session).isNull(), _ms("time_to")),
+        "quiet_since": F.coalesce(F.lag("last_ms").over(in_session), moments.hhmm_ms("time_from")),
+        "ends_at": F.when(F.lead("moment").over(in_session).isNull(), moments.hhmm_ms("time_to")),
         "day": moments.day_of(),
     }
     stretches = """inline(array(struct(quiet_since AS from_ms, first_ms AS to_ms),
@@ -91,7 +91,3 @@ def trading_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halts and feed outages: over ten minutes of a session in which a symbol did not trade."""
     ticks = timed_ticks(load(spark, data_dir, "ticks"))
     return silences(ticks, load(spark, data_dir, "trading_sessions"))
-
-
-def _ms(hhmm: str) -> Column:
-    return F.expr(f"{hhmm} div 100 * {moments.HOUR_MS} + {hhmm} % 100 * {moments.MINUTE_MS}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.numbers import BASIS_POINTS
 from tickbars.functions.statistics import pearson, slope
 from tickbars.operators.bars import (
     candles,
@@ -19,8 +20,6 @@ from tickbars.operators.ticks import positive_ticks, signed_volume
 from tickbars.operators.volatility import daily_volatility
 from tickbars.sources.tables import load
 
-BASIS_POINTS = 10_000
-
 
 def flow_impact(
     ticks: DataFrame, width_ms: int = moments.MINUTE_MS, min_bars: int = 10
@@ -85,7 +84,7 @@ def markouts(
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volatility from returns of 10, 60 and 300 seconds, with a version that resists jumps."""
+    """Daily volatility from returns of 10, 60 and 300 seconds, also in a jump-proof version."""
     bars = close_bars(positive_ticks(load(spark, data_dir, "ticks")), seconds_to_ms([10, 60, 300]))
     days = daily_volatility(bars, ["symbol", "width_ms"]).where("n_returns > 0")
     measures = ("n_returns", "volatility", "bipower_volatility")

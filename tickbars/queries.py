@@ -4,6 +4,7 @@ from tickbars.plans.archive.indicators import (
     candle_bands,
     candle_pattern_outcomes,
     exponential_indicators,
+    heikin_ashi_candles,
 )
 from tickbars.plans.archive.maintenance import (
     candle_archive_compact,
@@ -12,6 +13,7 @@ from tickbars.plans.archive.maintenance import (
 )
 from tickbars.plans.archive.risk import market_beta, max_drawdown, return_tails_approx
 from tickbars.plans.archive.scans import correlated_pairs_approx, daily_top_movers
+from tickbars.plans.archive.volatility import range_volatility, return_variance_ratios
 from tickbars.plans.candles.activity_bars import range_bars, volume_bars
 from tickbars.plans.candles.daily import continuous_contracts, daily_market_summary
 from tickbars.plans.candles.jobs import candle_job, candle_job_pooled_days
@@ -26,6 +28,7 @@ from tickbars.plans.candles.time_bars import (
 )
 from tickbars.plans.candles.upkeep import candles_incremental_merge, candles_restated
 from tickbars.plans.correlation.covariance import covariance_matrix_filled, overlap_correlation
+from tickbars.plans.correlation.diagnostics import pair_bar_coverage, pair_semicorrelations
 from tickbars.plans.correlation.history import (
     correlation_incremental_update,
     daily_correlation_changes,
@@ -35,6 +38,7 @@ from tickbars.plans.correlation.jobs import (
     lagged_correlation_job,
     lagged_correlation_keep_undefined,
     pair_returns_table,
+    signed_lagged_correlation,
 )
 from tickbars.plans.correlation.lead_lag import (
     correlation_significance,
@@ -55,16 +59,14 @@ from tickbars.plans.correlation.pair_trading import (
     calendar_spread_signals,
     pair_mean_reversion,
     rolling_pair_correlation,
+    spread_signal_backtest,
     top_correlated_partners,
 )
 from tickbars.plans.correlation.runs import correlation_runs_from_settings
 from tickbars.plans.feed.deals import tick_corrections_merge, tick_store_upsert
 from tickbars.plans.feed.ingest import tick_file_audit, tick_file_ingest
-from tickbars.plans.feed.monitoring import (
-    distinct_deals_approx,
-    feed_delay_quantiles_approx,
-    tick_feed_quality,
-)
+from tickbars.plans.feed.lateness import candle_cutoff_tradeoff, feed_delay_quantiles_approx
+from tickbars.plans.feed.monitoring import distinct_deals_approx, tick_feed_quality
 from tickbars.plans.feed.preview import tick_table_preview
 from tickbars.plans.models.activity_shapes import activity_shape_clusters
 from tickbars.plans.models.factors import return_factors
@@ -73,7 +75,9 @@ from tickbars.plans.models.surveillance import unusual_trading_scores
 from tickbars.plans.models.trade_side import trade_side_classifier
 from tickbars.plans.models.volatility import volatility_forecast, volatility_regimes
 from tickbars.plans.text.words import frequent_words_approx, word_count_job
+from tickbars.plans.trading.futures import futures_curve, open_position_flows, settlement_prices
 from tickbars.plans.trading.irregularities import price_spike_ticks, trading_silences
+from tickbars.plans.trading.liquidity import daily_liquidity, sweep_orders
 from tickbars.plans.trading.price_moves import (
     order_flow_impact,
     realized_volatility,
@@ -90,12 +94,14 @@ from tickbars.streaming.prices import (
     stream_price_jump_alerts,
     stream_sliding_vwap,
 )
+from tickbars.streaming.trends import stream_trend_signals
 
 __all__ = [
     "activity_shape_clusters",
     "calendar_spread_signals",
     "candle_archive_compact",
     "candle_bands",
+    "candle_cutoff_tradeoff",
     "candle_job",
     "candle_job_pooled_days",
     "candle_pattern_outcomes",
@@ -118,12 +124,15 @@ __all__ = [
     "correlation_spanning_tree",
     "covariance_matrix_filled",
     "daily_correlation_changes",
+    "daily_liquidity",
     "daily_market_summary",
     "daily_top_movers",
     "distinct_deals_approx",
     "exponential_indicators",
     "feed_delay_quantiles_approx",
     "frequent_words_approx",
+    "futures_curve",
+    "heikin_ashi_candles",
     "intraday_volume_curve",
     "lagged_correlation_job",
     "lagged_correlation_keep_undefined",
@@ -133,21 +142,29 @@ __all__ = [
     "lead_lag_return_model",
     "market_beta",
     "max_drawdown",
+    "open_position_flows",
     "order_flow_impact",
     "overlap_correlation",
+    "pair_bar_coverage",
     "pair_mean_reversion",
     "pair_returns_table",
+    "pair_semicorrelations",
     "price_spike_ticks",
     "range_bars",
+    "range_volatility",
     "rank_correlation",
     "realized_volatility",
     "return_autocorrelation",
     "return_factors",
     "return_tails_approx",
+    "return_variance_ratios",
     "rolling_pair_correlation",
     "sector_index_bars",
     "session_candles",
+    "settlement_prices",
     "shifted_bar_grid",
+    "signed_lagged_correlation",
+    "spread_signal_backtest",
     "stream_candles_with_cutoff",
     "stream_correction_match",
     "stream_file_candles",
@@ -157,6 +174,8 @@ __all__ = [
     "stream_sliding_vwap",
     "stream_tick_dedup",
     "stream_trade_bursts",
+    "stream_trend_signals",
+    "sweep_orders",
     "tick_corrections_merge",
     "tick_feed_quality",
     "tick_file_audit",

@@ -43,9 +43,6 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         .when(~is_finite("price"), "bad_price")
         .otherwise("ok")
     )
-    if strict:
-        complaint = F.format_string("Bad deal line (%s): %s", verdict, "line_text")
-        verdict = F.when(verdict.isin(*TOLERATED), verdict).otherwise(F.raise_error(complaint))
     others = {
         "symbol": F.expr(text["symbol"]),
         "trade_system": F.expr(f"nullif({text['trade_system']}, '')"),
@@ -54,7 +51,8 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         "direction": F.expr(f"nullif({text['direction']}, '')"),
         "verdict": verdict,
     }
-    return split.select("*", required).withColumns(others).drop("_fields")
+    parsed = split.select("*", required).withColumns(others).drop("_fields")
+    return _failing_on_bad_lines(parsed) if strict else parsed
 
 
 def line_ticks(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -81,3 +79,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     by_file = Series(["file_name"], ["place"], F.col("place.block"))
     numbered = with_row_number(read_placed_lines(spark, path), by_file, "line_no")
     return numbered.select("file_name", "line_no", "line_text")
+
+
+def _failing_on_bad_lines(parsed: DataFrame) -> DataFrame:
+    verdict = F.col("verdict")
+    complaint = F.format_string("Bad deal line (%s): %s", verdict, "line_text")
+    checked = F.when(verdict.isin(*TOLERATED), verdict).otherwise(F.raise_error(complaint))
+    # The fields come out of the same step, so no filter on them can drop a line unchecked.
+    fields = evaluated_once(verdict=checked, **{name: F.col(name) for name in FIELDS})
+    return parsed.select(*parsed.drop("verdict", *FIELDS).columns, fields)

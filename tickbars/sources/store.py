@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.sources.files import Files
-from tickbars.sources.scratch import materialize_with
+from tickbars.sources.scratch import materialize_with, scratch_folder
 
 
 class Snapshot:
@@ -148,6 +148,11 @@ class Store:
         return f"{self.path}/_manifests/{version:012d}.json"
 
 
+def scratch_store(spark: SparkSession) -> Store:
+    """A new, empty store that lasts as long as the Spark application."""
+    return Store(spark, scratch_folder(spark))
+
+
 def materialize_dated(rows: DataFrame, column: str = "trade_date") -> tuple[DataFrame, set[date]]:
     """Materialize the rows, and note on the way which dates they have."""
     stored, dates = materialize_with(rows, F.collect_set(F.col(column).cast("string")))

@@ -16,5 +16,9 @@ def has_spec(name: str) -> bool:
 
 def spec(name: str) -> str:
     """The complete SQL text for a query."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{spec(found[1])})", text)
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each ``${name}`` by that statement, as a subquery."""
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{spec(found[1])})", sql)

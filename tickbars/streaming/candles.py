@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickbars.functions import moments
+from tickbars.functions.columns import evaluated_once
 from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, partial_candles, with_open_close
 from tickbars.operators.deliveries import file_delivery
-from tickbars.operators.ticks import MAIN_SESSION, Scope, valid_ticks
+from tickbars.operators.ticks import MAIN_SESSION, Scope, checked_feed
 from tickbars.plans.candles.upkeep import CANDLES, merge_ticks
 from tickbars.sources.deal_files import parse_lines
-from tickbars.sources.scratch import scratch_folder
-from tickbars.sources.store import Change, Store
+from tickbars.sources.store import Change, Store, scratch_store
 from tickbars.sources.tables import load
-from tickbars.streaming.clock import arrival_time, moment_time
+from tickbars.streaming.clock import END_OF_TIME, arrival_time, moment_time
 from tickbars.streaming.replay import DELIVERIES, Replay, play, replay_ticks
-from tickbars.streaming.runner import FoldingJob, StreamJob
+from tickbars.streaming.runner import CATCH_UP, FoldingJob, StreamJob
 
 QUARANTINE = "quarantine"
 LATE_TICKS = "late_ticks"
@@ -55,8 +55,8 @@ class FinalCandles(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         candles = _finished(final_bars(stream, self.width_ms, self.grace_ms))
-        ticks = _with_deadline(stream, self.width_ms, self.grace_ms)
-        late = ticks.where(arrival_time() >= F.col("deadline")).drop("deadline")
+        rows = _with_deadline(stream, self.width_ms, self.grace_ms)
+        late = rows.where(arrival_time() >= F.col("deadline")).drop("deadline")
         return {
             CANDLES: self.append_to(CANDLES, candles),
             LATE_TICKS: self.append_to(LATE_TICKS, late),
@@ -65,27 +65,57 @@ class FinalCandles(StreamJob):
     def result(self) -> DataFrame:
         return self.appended(CANDLES)
 
+    def published(self) -> DataFrame:
+        """The candles as a stream, for jobs further down the line."""
+        reader = self.store.spark.readStream.schema(self.result().schema)
+        return reader.parquet(f"{self.store.path}/{CANDLES}")
+
 
 def final_bars(feed: DataFrame, width_ms: int, grace_ms: int) -> DataFrame:
     """A stream of the partial candles of on-time ticks, each emitted when its deadline has passed.
 
     A tick is on time if it is received before its bar's deadline, ``grace_ms`` after the end.
-    Spark follows the lesser of two watermarks, and the second one here is the feed's clock. A
-    tick dated in the future therefore cannot close any bar early.
+    Spark follows the lesser of two watermarks, which here is always the feed's clock. A tick dated
+    in the future therefore cannot close any bar early.
     """
-    ticks = _with_deadline(feed, width_ms, grace_ms)
-    on_time = ticks.where(arrival_time() < F.col("deadline")).withWatermark("deadline", "0 seconds")
+    deadline, never = F.col("deadline"), arrival_time(END_OF_TIME)
+    # The other rows get a deadline that never comes, so this watermark cannot lag the clock.
+    awaited = F.when(arrival_time() < deadline, deadline).otherwise(never)
+    on_time = (
+        _with_deadline(feed, width_ms, grace_ms)
+        .withColumn("deadline", awaited)
+        .withWatermark("deadline", "0 seconds")
+        .where(deadline < never)
+    )
     clock = feed.select(arrival_time().alias("deadline")).withWatermark("deadline", "0 seconds")
     # The clock lends its watermark but no rows: every row has a time of arrival.
-    both = on_time.unionByName(clock.where("deadline IS NULL"), allowMissingColumns=True)
+    both = on_time.unionByName(clock.where(deadline.isNull()), allowMissingColumns=True)
     return partial_candles(both, width_ms, by=("symbol", "deadline")).drop("deadline")
 
 
+def watch_deal_files(
+    spark: SparkSession,
+    input_path: str,
+    store_path: str,
+    width_ms: int = FIVE_MINUTES_MS,
+    scope: Scope = MAIN_SESSION,
+    every_s: int | None = None,
+) -> DataFrame:
+    """Bring a store's candle table up to date with a landing folder, and return the table.
+
+    With ``every_s``, keep looking for new files at that interval until the job is stopped.
+    """
+    job = FileCandles(Store(spark, store_path), width_ms, scope)
+    lines = spark.readStream.text(input_path)
+    job.run(lines, **({"processingTime": f"{every_s} seconds"} if every_s else CATCH_UP))
+    return job.result()
+
+
 def stream_file_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute candle table once all deal files have arrived in a watched folder."""
     lines = load(spark, data_dir, "tick_lines").withColumnRenamed("line_text", "value")
     files = Replay(lines, file_delivery(DELIVERIES), "text", columns=["value"])
-    return play(FileCandles(Store(spark, scratch_folder(spark))), files.stream, files)
+    return play(FileCandles(scratch_store(spark)), files.stream, files)
 
 
 def stream_candles_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +124,10 @@ def stream_candles_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_deadline(feed: DataFrame, width_ms: int, grace_ms: int) -> DataFrame:
-    ticks = valid_ticks(feed).withColumn("bar", moments.bar_start(width_ms))
-    return ticks.withColumn("deadline", moment_time("bar", plus_ms=width_ms + grace_ms)).drop("bar")
+    """Every feed row, with the ``deadline`` of its bar if it is a valid tick."""
+    bar = F.when(F.isnull("problem"), moments.bar_start(width_ms))
+    rows = checked_feed(feed).select(*feed.columns, evaluated_once(bar=bar))
+    return rows.withColumn("deadline", moment_time("bar", plus_ms=width_ms + grace_ms)).drop("bar")
 
 
 def _finished(parts: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ def with_end_of_feed(feed: DataFrame) -> DataFrame:
     return feed.unionByName(heartbeat, allowMissingColumns=True)
 
 
-def arrival_time() -> Column:
-    """``received_at`` as a time for watermarks, which need an instant and begin in 1970.
+def arrival_time(timestamp: str = "received_at") -> Column:
+    """A time of arrival as watermarks need it: an instant, which must lie after 1970.
 
     The exchange's wall clock is read as UTC, so the session's time zone has no effect.
     """
-    return F.timestamp_micros(moments.timestamp_us("received_at"))
+    return F.timestamp_micros(moments.timestamp_us(timestamp))
 
 
 def moment_time(moment: str = "moment", plus_ms: int = 0) -> Column:

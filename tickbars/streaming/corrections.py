@@ -10,8 +10,8 @@ from tickbars.functions import moments
 from tickbars.operators.deliveries import part_number, quantile_cuts
 from tickbars.operators.series import Running, as_of
 from tickbars.operators.ticks import valid_ticks
-from tickbars.sources.scratch import materialize, scratch_folder
-from tickbars.sources.store import Change, Store, materialize_dated
+from tickbars.sources.scratch import materialize
+from tickbars.sources.store import Change, materialize_dated, scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.replay import DELIVERIES, Replay, play, replay_feed
 from tickbars.streaming.runner import FoldingJob
@@ -82,7 +82,7 @@ def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     issued = moments.timestamp_us("issued_at")
     number = part_number(issued, quantile_cuts(corrections, issued, DELIVERIES))
     notices = Replay(corrections, number)
-    job = CorrectionMatches(Store(spark, scratch_folder(spark)))
+    job = CorrectionMatches(scratch_store(spark))
     return play(job, both_streams(feed.stream, notices.stream), feed, notices)
 
 
@@ -117,7 +117,10 @@ def _match(notices: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
     return (
         looked_up.groupBy(*_NOTICE)
-        .agg(F.expr("coalesce(sum(sign * n_so_far), 0) AS n_matches"), F.max("latest").alias("tick"))
+        .agg(
+            F.expr("coalesce(sum(sign * n_so_far), 0) AS n_matches"),
+            F.expr("max(latest) AS tick"),
+        )
         .withColumn("tick", F.expr("IF(n_matches > 0, tick, NULL)"))
         .select(*_NOTICE, "n_matches", "tick.symbol", "tick.moment", "tick.price")
     )

@@ -21,9 +21,6 @@ PERIODS = "vwap_periods"
 ALERTS = "jump_alerts"
 LAST_FRESH = "last_fresh_ticks"
 
-# A remembered tick counts as having arrived before any tick of the next batch.
-_LONG_AGO_US = -(1 << 62)
-
 
 class PriceBoard(FoldingJob):
     """One row per symbol: its last deal by deal time, that day's range, and the previous close.
@@ -105,20 +102,21 @@ class JumpAlerts(FoldingJob):
     def fold(self, batch: DataFrame, change: Change) -> None:
         ticks = positive_ticks(batch).withColumn("at_us", moments.timestamp_us("received_at"))
         ticks = change.plus_stored(LAST_FRESH, ticks.select("symbol", "at_us", *TICK_ORDER))
-        order, tick = ["at_us", *TICK_ORDER], F.struct(*TICK_ORDER)
-        arrivals = with_even_segments(ticks.distinct(), order, like=ticks)
-        by_arrival = Series(["symbol"], order)
+        # The greatest of these is the latest deal, in the first of its copies to arrive.
+        freshness = F.expr("struct(moment, deal_id, -at_us AS earliness, -price AS lowness, price)")
+        by_arrival = Series(["symbol"], ["at_us", *TICK_ORDER])
+        arrivals = with_even_segments(ticks.distinct(), by_arrival.order, like=ticks)
         alerts = (
-            with_running(arrivals, by_arrival, include_own=False, before=Running(F.max, tick))
+            with_running(arrivals, by_arrival, include_own=False, before=Running(F.max, freshness))
             .where("(moment, deal_id) > (before.moment, before.deal_id)")
             .selectExpr("symbol", *TICK_ORDER, "before.price AS previous_price")
             .withColumn("move", simple_return("price", "previous_price"))
             .where(F.abs("move") > self.threshold)
         )
         change.append(ALERTS, alerts)
-        latest = ticks.groupBy("symbol").agg(F.max(tick).alias("tick"))
-        state = latest.select("symbol", F.lit(_LONG_AGO_US).alias("at_us"), "tick.*")
-        change.replace(LAST_FRESH, state)
+        latest = ticks.groupBy("symbol").agg(F.max(freshness).alias("tick"))
+        state = latest.selectExpr("symbol", "-tick.earliness AS at_us", "tick.*")
+        change.replace(LAST_FRESH, state.select(*ticks.columns))
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)

@@ -9,7 +9,7 @@ from tickbars.functions import moments
 from tickbars.operators.deliveries import part_number, quantile_cuts
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import scratch_folder
-from tickbars.sources.store import Store
+from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.clock import with_end_of_feed
 from tickbars.streaming.runner import StreamJob
@@ -74,6 +74,6 @@ def replay_ticks(
     spark: SparkSession, data_dir: str, make_job: Callable[[Store], StreamJob]
 ) -> DataFrame:
     """The result of a new job once the stored feed has been played to it in arrival order."""
-    job = make_job(Store(spark, scratch_folder(spark)))
+    job = make_job(scratch_store(spark))
     feed = replay_feed(load(spark, data_dir, "ticks"), ends=job.waits_for_clock)
     return play(job, feed.stream, feed)

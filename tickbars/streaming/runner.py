@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickbars.sources.store import Change, Store
 
+# The trigger that processes whatever has arrived and then stops.
+CATCH_UP = {"availableNow": True}
+
 
 @dataclass
 class StreamJob(ABC):
@@ -37,7 +40,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(stream, availableNow=True)
+        self.run(stream, **CATCH_UP)
+
+    def run(self, stream: DataFrame, **trigger: Any) -> None:
+        """Start or resume, and wait until the queries end."""
+        queries = self.start(stream, **trigger)
         try:
             for query in queries:
                 query.awaitTermination()
