@@ -101,8 +101,9 @@ def test_undefined_groups_can_be_kept_and_are_spelled_out(spark, paths, tmp_path
     assert undefined == [f"{pair} 1 {shift} None" for pair in pairs for shift in (0, 1, 1)]
 
 
-def test_the_ranking_puts_the_strongest_pair_first(spark, paths, tmp_path):
-    ranking = run_ranking_job(spark, *paths, widths_s=[1])
+@pytest.mark.parametrize("single_file", [True, False])
+def test_the_ranking_puts_the_strongest_pair_first(spark, paths, tmp_path, single_file):
+    ranking = run_ranking_job(spark, *paths, widths_s=[1], single_file=single_file)
     pairs = [("BBH1", "DDH1"), ("AAH1", "BBH1"), ("AAH1", "DDH1")]
     assert rows_of(ranking.drop("corr")) == [(n, *pair, 1000) for n, pair in enumerate(pairs, 1)]
     assert [tuple(line.split(" ")[:2]) for line in lines_in(tmp_path / "text")] == pairs

@@ -87,8 +87,9 @@ def test_pair_sums_equal_aggregates_of_a_join(bars, anchors, joined_returns, til
     assert_same_table(sums.select(*expected.columns), expected)
 
 
-def test_rank_correlation_with_small_blocks(odd_dir, odd_ticks):
-    ranked = rank_correlations(close_bars(odd_ticks, [FIVE_MINUTES_MS]), closes_per_block=1500)
+@pytest.mark.parametrize("closes_per_block", [1500, 10])
+def test_rank_correlation_of_long_histories(odd_dir, odd_ticks, closes_per_block):
+    ranked = rank_correlations(close_bars(odd_ticks, [FIVE_MINUTES_MS]), closes_per_block)
     assert_same_table(ranked.drop("width_ms"), run_sql(odd_dir, spec("rank_correlation")))
 
 

@@ -1,7 +1,7 @@
 """One two-state hidden Markov model, learned from many short series at once.
 
-Each series, such as a symbol's days, is packed into one row. In every step of Baum-Welch the
-tasks reduce their series to a handful of expected counts, which Spark adds up.
+Each series, such as a symbol's days in a year, is packed into one row. In every step of Baum-Welch
+the tasks reduce their series to a handful of expected counts, which Spark adds up.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,14 +29,14 @@ class TwoStateModel:
 
 def fit_two_states(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     order: str,
     features: Sequence[str],
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> TwoStateModel:
     """Learn the model from features centred on zero. A null feature counts as unobserved."""
-    series = materialize(_packed(rows, key, order, features).select("values"))
+    series = materialize(_packed(rows, keys, order, features).select("values"))
     n = len(features)
     model = TwoStateModel(
         np.array([[0.9, 0.1], [0.1, 0.9]]), np.outer([-0.5, 0.5], np.ones(n)), np.full(n, 0.25)
@@ -56,7 +56,7 @@ def fit_two_states(
 
 
 def with_state_probabilities(
-    rows: DataFrame, model: TwoStateModel, key: str, order: str, features: Sequence[str]
+    rows: DataFrame, model: TwoStateModel, keys: Sequence[str], order: str, features: Sequence[str]
 ) -> DataFrame:
     """Add ``p_high``, the probability of the high state given the row's whole series."""
     high = int(model.means.sum(axis=1).argmax())
@@ -69,17 +69,17 @@ def with_state_probabilities(
             p_high = pa.ListArray.from_arrays(offsets, states[present][:, high])
             yield pa.record_batch({"rows": batch["rows"], "p_high": p_high})
 
-    series = _packed(rows, key, order, features)
+    series = _packed(rows, keys, order, features)
     schema = StructType([series.schema["rows"]]).add("p_high", ArrayType(DoubleType()))
     decoded = series.mapInArrow(decode, schema).selectExpr("inline(arrays_zip(rows, p_high))")
     return decoded.select("rows.*", "p_high")
 
 
-def _packed(rows: DataFrame, key: str, order: str, features: Sequence[str]) -> DataFrame:
+def _packed(rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str]) -> DataFrame:
     """Per series, its ``rows`` in order and their features as one flat array of ``values``."""
     row = F.struct(order, *(name for name in rows.columns if name != order))
     listed = ", ".join(f"coalesce(r.{name}, double('nan'))" for name in features)
-    packed = rows.groupBy(key).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    packed = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("rows"))
     return packed.selectExpr("rows", f"flatten(transform(rows, r -> array({listed}))) AS values")
 
 

@@ -92,8 +92,11 @@ def _possible_endings(rows: pa.Table, share: float) -> pa.Table:
     The row with ``place`` -1 stands for a slice that is entered between two bars.
     """
     prices = _in_tick_order(rows)["price"].to_numpy()
-    widened = np.diff(np.maximum.accumulate(prices)) - np.diff(np.minimum.accumulate(prices))
-    places = [-1, 0, *(np.flatnonzero(widened) + 1).tolist()]
+    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+    widened = (np.diff(highs) > 0) | (np.diff(lows) < 0)
+    # A bar that outlasts the first tick opened near its price, so it cannot get much further.
+    within_reach = (highs - lows)[:-1] * (1 - share) <= 2 * share * prices[0]
+    places = [-1, 0, *(np.flatnonzero(widened & within_reach) + 1).tolist()]
 
     # Cuts that begin at different ticks soon fall into step; each stretch is followed only once.
     endings = {len(prices): _State()}

@@ -1,7 +1,7 @@
 """Spearman correlation of every pair's returns.
 
-Ranks cannot be merged from pieces of history, so here a tile covers all of it. Blocks shrink as
-history grows, which keeps the number of closes in a tile bounded.
+Ranks cannot be merged from pieces of history, so here a tile covers all of it, and blocks shrink
+as history grows. Once a single symbol's history would overfill a block, Spark ranks the returns.
 """
 
 import math
@@ -11,8 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions.numbers import BASIS_POINTS, magnitude_bucket
+from tickbars.functions.statistics import pearson
 from tickbars.operators.matching import match_tile, pack_days
-from tickbars.operators.tiles import Columns, Tile, reduce_tiles
+from tickbars.operators.pairs import pair_returns
+from tickbars.operators.series import Running, Series, with_running
+from tickbars.operators.tiles import PAIR, Columns, Tile, reduce_tiles
 from tickbars.sources.scratch import materialize
 
 CLOSES_PER_BLOCK = 2_000_000
@@ -27,12 +31,34 @@ def rank_correlations(bars: DataFrame, closes_per_block: int = CLOSES_PER_BLOCK)
     days = materialize(pack_days(bars))
     histories = days.groupBy("symbol").agg(F.sum(F.size("rows")).alias("n_bars"))
     n_symbols, longest = histories.agg(F.count("*"), F.max("n_bars")).first()
-    per_block = max(1, min(MAX_SYMBOLS_PER_BLOCK, closes_per_block // (longest or 1)))
+    per_block = min(MAX_SYMBOLS_PER_BLOCK, closes_per_block // (longest or 1))
+    if not per_block:
+        return _ranked_by_spark(bars)
     n_blocks = max(1, math.ceil(n_symbols / per_block))
     schema = "n_returns bigint, corr double, rank_corr double"
     return reduce_tiles(days, ["width_ms"], n_blocks, _tile_ranks, schema)
 
 
+def _ranked_by_spark(bars: DataFrame) -> DataFrame:
+    pair = ["width_ms", *PAIR]
+    returns = ranked = materialize(pair_returns(bars).select(*pair, "r1", "r2"))
+    for leg in ("r1", "r2"):
+        upwards = Series(pair, [leg], magnitude_bucket(f"{leg} * {BASIS_POINTS}", per_e_fold=10))
+        levels = returns.groupBy(*pair, leg).count()
+        counted = with_running(levels, upwards, up_to=Running(F.sum, F.col("count")))
+        ranks = counted.selectExpr(*pair, leg, f"up_to - (count - 1) / 2 AS {leg}_rank")
+        ranked = ranked.join(ranks, [*pair, leg])
+    return (
+        ranked.groupBy(*pair)
+        .agg(
+            F.count("*").alias("n_returns"),
+            pearson("r1", "r2").alias("corr"),
+            pearson("r1_rank", "r2_rank").alias("rank_corr"),
+        )
+        .dropna(subset="rank_corr")
+    )
+
+
 def _tile_ranks(tile: Tile) -> Iterator[Columns]:
     for matches in match_tile(tile, [0]):
         returns = matches.returns()

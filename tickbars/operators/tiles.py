@@ -108,10 +108,12 @@ def reduce_tiles(
         .withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
     )
-    # A tile is small but laborious; a fixed count stops Spark from merging tasks by their size.
-    keys = [*by, "_low", "_high"]
-    spread = tiled.repartition(shuffle_tasks(packed.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(reduce_tile, result)
+    # Tiles are small but laborious, so they are dealt to the tasks in turn rather than by size.
+    n_tasks = shuffle_tasks(packed.sparkSession)
+    turn = F.hash(*by) + F.expr("_high * (_high + 1L) div 2 + _low")
+    dealt = tiled.withColumn("_task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+    tiles = dealt.repartitionById(n_tasks, "_task").groupBy("_task", *by, "_low", "_high")
+    return tiles.applyInArrow(reduce_tile, result)
 
 
 def in_large_batches(batches: Iterable[Columns], counting: str) -> Iterator[Columns]:

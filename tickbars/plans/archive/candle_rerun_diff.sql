@@ -6,7 +6,8 @@ WITH compared AS (
 SELECT run_id, symbol, count(*) AS n_compared,
        count(*) FILTER (prices IS DISTINCT FROM replaced) AS n_changed,
        min(moment) FILTER (prices IS DISTINCT FROM replaced) AS first_changed_moment,
-       max(abs(prices[4] - replaced[4])) FILTER (isfinite(prices[4]) AND isfinite(replaced[4])) AS max_close_diff
+       max(abs(prices[4] - replaced[4]))
+           FILTER (isfinite(prices[4]) AND isfinite(replaced[4])) AS max_close_diff
 FROM compared
 WHERE replaced IS NOT NULL
 GROUP BY ALL

@@ -1,13 +1,18 @@
 """Scans across the whole market: the day's movers, and symbols that move alike."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators.archive import current_closes, daily_returns
 from tickbars.operators.ordering import top_per_group
 from tickbars.operators.similarity import similar_pairs
+from tickbars.operators.tiles import pack
 from tickbars.sources.scratch import materialize
-from tickbars.sources.store import dates_in
+from tickbars.sources.store import materialize_dated
 from tickbars.sources.tables import load
 
 
@@ -25,24 +30,25 @@ def standardized_series(returns: DataFrame, min_returns: int = 20) -> DataFrame:
     """``symbol, vector``: the daily returns on all dates, 0 where missing, centred and scaled.
 
     The vectors have length one, so the dot product of two is their Pearson correlation. Constant
-    series are left out.
+    series are left out. A series has one entry per day, however many candles there were.
     """
-    returns = materialize(returns.select("symbol", "trade_date", "day_return"))
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(dates_in(returns)))
-    filled = f"transform(CAST(array({dates}) AS ARRAY<DATE>), day -> coalesce(by_date[day], 0))"
-    return (
-        returns.groupBy("symbol")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(trade_date, day_return))) AS by_date"),
-            F.expr("sum(day_return) AS total"),
-        )
-        .where(f"size(by_date) >= {min_returns}")
-        .selectExpr("symbol", "total", f"explode(array({filled})) AS series")
-        .where("array_min(series) < array_max(series)")
-        .selectExpr("symbol", "transform(series, r -> r - total / size(series)) AS centred")
-        .selectExpr("*", "explode(array(aggregate(centred, 0D, (s, r) -> s + r * r))) AS squares")
-        .selectExpr("symbol", "transform(centred, r -> r / sqrt(squares)) AS vector")
-    )
+    returns, dates = materialize_dated(returns.select("symbol", "trade_date", "day_return"))
+    calendar = np.array(sorted(dates), dtype="datetime64[D]")
+
+    def standardize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            days, values = batch["rows"].flatten().flatten()
+            own_row = np.repeat(np.arange(len(batch)), batch["rows"].value_lengths())
+            series = np.zeros((len(batch), len(calendar)))
+            series[own_row, calendar.searchsorted(np.asarray(days))] = values
+            varies = np.ptp(series, axis=1) > 0
+            centred = series[varies] - series[varies].mean(axis=1, keepdims=True)
+            vectors = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+            listed = pa.array(list(vectors), pa.list_(pa.float64()))
+            yield pa.record_batch({"symbol": batch["symbol"].filter(varies), "vector": listed})
+
+    long_enough = pack(returns, by=[]).where(F.size("rows") >= min_returns)
+    return long_enough.mapInArrow(standardize, "symbol string, vector array<double>")
 
 
 def strongly_correlated(returns: DataFrame, min_corr: float = 0.85) -> DataFrame:

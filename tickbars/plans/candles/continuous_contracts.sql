@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY ALL
 ), leaders AS (
     SELECT * FROM days
-    QUALIFY row_number() OVER (PARTITION BY underlying, trade_date ORDER BY lots DESC, expiry_date, symbol) = 1
+    QUALIFY row_number() OVER (PARTITION BY underlying, trade_date
+                               ORDER BY lots DESC, expiry_date, symbol) = 1
 ), chained AS (
     SELECT *, coalesce(symbol != lag(symbol) OVER w, false) AS rolled,
            lag(trade_date) OVER w AS date_before, lag(close) OVER w AS close_before
@@ -15,6 +16,7 @@ WITH days AS (
 )
 SELECT c.underlying, c.trade_date, c.symbol, c.close, rolled,
        c.close * coalesce(product(if(rolled, d.close / close_before, 1)) OVER (
-           PARTITION BY c.underlying ORDER BY c.trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+           PARTITION BY c.underlying ORDER BY c.trade_date
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
        ), 1) AS adjusted_close
 FROM chained c LEFT JOIN days d ON d.symbol = c.symbol AND d.trade_date = date_before

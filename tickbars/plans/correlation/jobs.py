@@ -89,6 +89,8 @@ def run_ranking_job(
     # Differences beyond ten decimals are arithmetic noise and should not decide the order.
     order = [F.round(F.abs("corr"), 10).desc(), "sec1", "sec2", "width_ms"]
     written = write_report(report, order, text_path, parquet_path, single_file)
+    if single_file:
+        return written.selectExpr("_metadata.row_index + 1 AS position", *report.columns)
     return with_position(written, order).select("position", *report.columns)
 
 

@@ -11,9 +11,11 @@ fits AS (
     FROM matches JOIN fits USING (sec1, sec2)
 ), slopes AS (
     SELECT sec1, sec2, n_bars, hedge_ratio, intercept,
-           if(sqrt(avg(e * e)) < 1e-7, NULL, sum((e - e_before) * e_before) / sum(e_before * e_before)) AS reversion
+           if(sqrt(avg(e * e)) < 1e-7, NULL,
+              sum((e - e_before) * e_before) / sum(e_before * e_before)) AS reversion
     FROM residuals
     GROUP BY ALL
 )
-SELECT *, CASE WHEN reversion > -1 AND reversion < 0 THEN -ln(2) / ln(1 + reversion) END AS half_life
+SELECT *, CASE WHEN reversion > -1 AND reversion < 0
+               THEN -ln(2) / ln(1 + reversion) END AS half_life
 FROM slopes

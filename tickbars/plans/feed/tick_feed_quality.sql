@@ -16,7 +16,8 @@ WITH flagged AS (
 SELECT received_date, n_rows, n_rows - count(is_repeat) AS n_invalid,
        count(*) FILTER (is_repeat) AS n_repeats, count(*) FILTER (is_late) AS n_late,
        count(*) FILTER (is_unlisted) AS n_unlisted, count(*) FILTER (is_expired) AS n_expired,
-       count(*) FILTER (is_off_step) AS n_off_step, count(*) FILTER (is_off_session) AS n_off_session
+       count(*) FILTER (is_off_step) AS n_off_step,
+       count(*) FILTER (is_off_session) AS n_off_session
 FROM (SELECT received_at::DATE AS received_date, count(*) AS n_rows FROM ticks GROUP BY ALL)
 LEFT JOIN flagged USING (received_date)
 GROUP BY received_date, n_rows

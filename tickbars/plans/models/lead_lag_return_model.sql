@@ -1,6 +1,7 @@
 WITH moves AS (
     SELECT symbol, sector, trade_date, bar_ms,
-           10000 * ln(close / lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY moment)) AS step
+           10000 * ln(close / lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY moment))
+               AS step
     FROM ${minute_bars} JOIN instruments USING (symbol)
     WHERE sector IS NOT NULL
     QUALIFY step IS NOT NULL
@@ -9,10 +10,12 @@ WITH moves AS (
            coalesce(avg(e.step) FILTER (e.symbol = m.symbol), 0) AS u,
            coalesce(avg(e.step) FILTER (e.symbol != m.symbol), 0) AS v
     FROM moves m
-    LEFT JOIN moves e ON e.sector = m.sector AND e.trade_date = m.trade_date AND e.bar_ms = m.bar_ms - 60000
+    LEFT JOIN moves e ON e.sector = m.sector AND e.trade_date = m.trade_date
+      AND e.bar_ms = m.bar_ms - 60000
     GROUP BY m.symbol, m.trade_date, m.bar_ms, m.step
 ), fits AS (
-    SELECT symbol, count(*) AS n_train, sum(u * u) + 100 AS uu, sum(v * v) + 100 AS vv, sum(u * v) AS uv,
+    SELECT symbol, count(*) AS n_train, sum(u * u) + 100 AS uu, sum(v * v) + 100 AS vv,
+           sum(u * v) AS uv,
            (vv * sum(u * y) - uv * sum(v * y)) / (uu * vv - uv * uv) AS own_weight,
            (uu * sum(v * y) - uv * sum(u * y)) / (uu * vv - uv * uv) AS sector_weight
     FROM samples

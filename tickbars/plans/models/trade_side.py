@@ -8,17 +8,11 @@ frequencies, trained by one aggregation. Its inputs are prices and times only, n
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.series import (
-    Running,
-    Series,
-    with_even_segments,
-    with_neighbours,
-    with_running,
-)
+from tickbars.operators.series import with_even_segments
 from tickbars.operators.ticks import TICK_ORDER, valid_ticks
 from tickbars.sources.scratch import materialize, scratch_folder
 from tickbars.sources.tables import load
@@ -39,38 +33,35 @@ _log = logging.getLogger(__name__)
 def deal_contexts(ticks: DataFrame) -> DataFrame:
     """One row per deal, with its ``label`` and ``rule`` (1 buy, -1 sell) and its context.
 
-    The label is null unless the deal's rows name exactly one side.
+    The label is null unless the deal's rows name exactly one side. Contexts are worked out within
+    segments of a symbol's deals, and what is unknown at their ends is filled in afterwards.
     """
     label = "nullif(max(int(direction <=> 'B')) - max(int(direction <=> 'S')), 0) AS label"
     deals = ticks.groupBy("symbol", *TICK_ORDER).agg(F.expr(label))
-    deals = with_even_segments(deals, TICK_ORDER, like=ticks)
-    series = Series(["symbol"], TICK_ORDER)
-
-    def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        deal = F.struct("ms", "price")
-        neighbours = {"last": F.lag(deal).over(window), "next": F.lead(deal).over(window)}
-        return rows.withColumns(neighbours)
+    in_segment = Window.partitionBy("segment", "symbol").orderBy(*TICK_ORDER)
+    local = materialize(
+        with_even_segments(deals, TICK_ORDER, like=ticks)
+        .withColumn("ms", moments.epoch_ms())
+        .withColumns(_surroundings(in_segment))
+        .withColumn("rule", _latest(F.expr("nullif(step, 0)"), in_segment))
+    )
 
     def pause(ms: str) -> str:
         return " + ".join(f"int(coalesce({ms} > {limit}, true))" for limit in PAUSE_LIMITS_MS)
 
-    timed = deals.withColumn("ms", moments.epoch_ms())
-    steps = materialize(
-        with_neighbours(timed, series, look_around, before=1, after=1).selectExpr(
+    unknown = ("step", "next_step", "ms_before", "ms_after", "rule")
+    return (
+        local.join(materialize(_across_segments(local)), ["segment", "symbol"])
+        .withColumns({name: F.coalesce(name, f"across.{name}") for name in unknown})
+        .selectExpr(
             *deals.columns,
-            "int(coalesce(signum(price - last.price), 0)) AS step",
-            "int(coalesce(signum(next.price - price), 0)) AS next_step",
-            f"{pause('ms - last.ms')} AS pause_before",
-            f"{pause('next.ms - ms')} AS pause_after",
+            "rule",
+            "coalesce(step, 0) != 0 AS has_moved",
+            "coalesce(next_step, 0) * rule AS next_move",
+            f"{pause('ms_before')} AS pause_before",
+            f"{pause('ms_after')} AS pause_after",
         )
     )
-    change = F.when(F.col("step") != 0, F.struct(*TICK_ORDER, "step"))
-    return (
-        with_running(steps, series, latest=Running(F.max, change))
-        .selectExpr("*", "coalesce(latest.step, 1) AS rule", "step != 0 AS has_moved")
-        .selectExpr("*", "next_step * rule AS next_move")
-        .select("symbol", *TICK_ORDER, "label", "rule", *CONTEXT)
-    )
 
 
 def train_side_model(deals: DataFrame, model_path: str) -> None:
@@ -106,7 +97,7 @@ def run_side_classifier(ticks: DataFrame, test_from: int, output_path: str) -> D
 
     Saves the model to ``<output_path>/model`` and its accuracy to ``<output_path>/accuracy``.
     """
-    deals = materialize(deal_contexts(ticks))
+    deals = deal_contexts(ticks)
     train_side_model(deals.where(moments.in_dates(None, test_from)), f"{output_path}/model")
     scored = score_sides(deals.where(moments.in_dates(test_from, None)), f"{output_path}/model")
     side_accuracy(scored).write.json(f"{output_path}/accuracy")
@@ -118,3 +109,48 @@ def trade_side_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every deal of the later days, the probability that the buyer took the price."""
     ticks = valid_ticks(load(spark, data_dir, "ticks"))
     return run_side_classifier(ticks, TEST_FROM, scratch_folder(spark))
+
+
+def _surroundings(window: WindowSpec, first: str = "", last: str = "") -> dict[str, Column]:
+    """The price steps and pauses that lead to a row and on from it.
+
+    If a row stands for several deals, ``first`` and ``last`` prefix the columns of its two ends.
+    """
+
+    def before(name: str) -> Column:
+        return F.col(first + name) - F.lag(last + name).over(window)
+
+    def after(name: str) -> Column:
+        return F.lead(first + name).over(window) - F.col(last + name)
+
+    return {
+        "step": F.signum(before("price")).cast("int"),
+        "next_step": F.signum(after("price")).cast("int"),
+        "ms_before": before("ms"),
+        "ms_after": after("ms"),
+    }
+
+
+def _latest(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _across_segments(local: DataFrame) -> DataFrame:
+    """Per segment, the surroundings of its two ends and the rule in force at its first deal."""
+    ends = (
+        local.where("step IS NULL OR next_step IS NULL")
+        .groupBy("segment", "symbol")
+        .agg(
+            F.expr("max(struct(ms, price)) FILTER (WHERE step IS NULL) AS first"),
+            F.expr("max(struct(ms, price, rule)) FILTER (WHERE next_step IS NULL) AS last"),
+        )
+    )
+    in_time = Window.partitionBy("symbol").orderBy("segment")
+    across = _surroundings(in_time, "first.", "last.")
+    entering = F.coalesce(F.expr("nullif(step, 0)"), F.lag("last.rule").over(in_time))
+    return (
+        ends.withColumns(across)
+        .withColumn("entering", entering)
+        .withColumn("rule", F.coalesce(_latest(F.col("entering"), in_time), F.lit(1)))
+        .select("segment", "symbol", F.struct(*across, "rule").alias("across"))
+    )

@@ -72,9 +72,11 @@ def label_regimes(closes: DataFrame) -> DataFrame:
     excess = level - F.avg(level).over(Window.partitionBy("symbol"))
     days = materialize(daily_volatility(closes).withColumn("excess", excess))
     market = days.groupBy("trade_date").agg(F.expr("avg(excess) AS market_excess"))
-    described = days.join(market, "trade_date")
+    described = days.join(market, "trade_date").withColumn("year", F.year("trade_date"))
 
-    series = {"key": "symbol", "order": "trade_date", "features": ["excess", "market_excess"]}
+    # Each year is a series of its own, so that no history is too long for a task.
+    features = ["excess", "market_excess"]
+    series = {"keys": ["symbol", "year"], "order": "trade_date", "features": features}
     model = fit_two_states(described, **series)
     return with_state_probabilities(described, model, **series).selectExpr(
         *("symbol", "trade_date", "n_returns", "volatility"),

@@ -1,6 +1,8 @@
 WITH bars AS (
-    SELECT symbol, trade_date, ms // 60000 AS slot, last(price ORDER BY ts, deal_id, price) AS close,
-           sum(if(volume > 0, volume, 0) * CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 ELSE 0 END) AS flow
+    SELECT symbol, trade_date, ms // 60000 AS slot,
+           last(price ORDER BY ts, deal_id, price) AS close,
+           sum(if(volume > 0, volume, 0)
+               * CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 ELSE 0 END) AS flow
     FROM ${positive_ticks}
     GROUP BY ALL
 ), moves AS (

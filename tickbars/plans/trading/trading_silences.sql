@@ -8,7 +8,8 @@ WITH used AS (
     ) USING (trade_date)
     WHERE ms >= start_ms AND ms < end_ms
 ), gaps AS (
-    SELECT session_id, symbol, mark AS from_ms, lead(mark) OVER (PARTITION BY session_id, symbol ORDER BY mark) AS to_ms
+    SELECT session_id, symbol, mark AS from_ms,
+           lead(mark) OVER (PARTITION BY session_id, symbol ORDER BY mark) AS to_ms
     FROM (SELECT DISTINCT session_id, symbol, unnest([start_ms, ms, end_ms]) AS mark FROM used)
     QUALIFY to_ms - from_ms > 600000
 )

@@ -2,7 +2,8 @@
 WITH typed AS (
     SELECT file_name, line_no, line_text, f, f[1] AS symbol, nullif(f[2], '') AS trade_system,
            try_cast(f[3] AS BIGINT) AS moment,
-           if(regexp_full_match(f[3], '[0-9]{17}'), try_strptime(f[3], '%Y%m%d%H%M%S%g'), NULL) AS ts,
+           if(regexp_full_match(f[3], '[0-9]{17}'), try_strptime(f[3], '%Y%m%d%H%M%S%g'),
+              NULL) AS ts,
            if(regexp_full_match(f[4], '[+-]?[0-9]+'), try_cast(f[4] AS BIGINT), NULL) AS deal_id,
            if(regexp_full_match(f[5], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'),
               try_cast(f[5] AS DOUBLE), NULL) AS price,

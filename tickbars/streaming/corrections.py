@@ -22,6 +22,7 @@ MATCHES = "matched_notices"
 
 _NOTICE = ("correction_id", "deal_id", "kind")
 _HOUR_US = moments.HOUR_MS * 1000
+_SEGMENT_US = 100_000
 _BEFORE_START_US = -(1 << 62)
 
 
@@ -111,7 +112,7 @@ def _match(notices: DataFrame, arrivals: DataFrame) -> DataFrame:
         facts=materialize(instants),
         keys=["deal_id"],
         time="at_us",
-        segment_length=_HOUR_US,
+        segment_length=_SEGMENT_US,
         n_so_far=Running(F.sum, F.col("n")),
         latest=Running(F.max, F.col("tick")),
     )

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT symbol, trade_date, max({'moment': moment, 'deal_id': deal_id, 'price': price}) AS tick,
-           first(price ORDER BY ts, deal_id, price) AS day_open, max(price) AS day_high, min(price) AS day_low
+           first(price ORDER BY ts, deal_id, price) AS day_open, max(price) AS day_high,
+           min(price) AS day_low
     FROM ${valid_ticks}
     GROUP BY ALL
 )

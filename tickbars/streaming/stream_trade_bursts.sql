@@ -1,6 +1,7 @@
 WITH instants AS (
     SELECT symbol, moment, count(*) AS n, max(price) AS top, min(price) AS bottom,
-           coalesce(epoch_ms(ts) - lag(epoch_ms(ts)) OVER (PARTITION BY symbol ORDER BY ts) > 2000, true) AS starts
+           coalesce(epoch_ms(ts) - lag(epoch_ms(ts)) OVER (PARTITION BY symbol ORDER BY ts) > 2000,
+                    true) AS starts
     FROM ${valid_ticks}
     WHERE received_at BETWEEN ts - INTERVAL 60 SECOND AND ts + INTERVAL 60 SECOND
     GROUP BY symbol, moment, ts
