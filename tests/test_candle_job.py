@@ -5,13 +5,14 @@ from dataclasses import replace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.helpers import data_files, frame_of, lines_in, rows_of
 from tickbars.operators.bars import OHLC
 from tickbars.plans.candles.jobs import STANDARD_SCOPE, run_candle_job
 from tickbars.plans.candles.runs import run_candle_settings
 from tickbars.session import configured
-from tickbars.sources.candle_files import read_candles, write_candles, write_close_bars
+from tickbars.sources.candle_files import price_text, read_candles, write_candles, write_close_bars
 from tickbars.sources.deal_files import read_ticks
 from tickbars.sources.tables import SCHEMAS
 
@@ -106,6 +107,11 @@ def test_a_strict_run_fails_on_a_bad_line(run, deal_file):
         run(strict=True)
 
 
+def test_prices_are_written_as_the_formatter_would(spark):
+    prices = spark.range(-3000, 3000).selectExpr("explode(array(id / 200, exp(id / 30))) AS price")
+    assert prices.where(price_text("price") != F.format_string("%.1f", "price")).collect() == []
+
+
 def test_a_busy_symbol_is_spread_over_ordered_files(spark, tmp_path):
     candles = spark.range(4000).selectExpr(
         "IF(id % 10 = 0, '../odd name', 'HOT') AS symbol",

@@ -112,20 +112,30 @@ def test_a_forecast_uses_nothing_from_its_own_day_on(spark, odd_dir, tmp_path):
     assert_same_table(after, before)
 
 
-def test_regimes_recover_a_planted_stressed_period(spark):
+def test_regimes_recover_planted_stress_of_the_market_and_of_one_symbol(spark):
     rng, rows = random.Random(9), []
-    days = [date(2019, 9, 1) + timedelta(days=number) for number in range(40)]
-    stressed = set(days[15:25])
-    for symbol, usual in (("A", 0.001), ("B", 0.004), ("C", 0.02), ("PEGGED", 0)):
+    days = [date(2019, 9, 1) + timedelta(days=number) for number in range(50)]
+    usual = {"A": 0.001, "B": 0.004, "C": 0.02, "D": 0.002, "E": 0.003, "PEGGED": 0}
+    stressed = {(symbol, day) for symbol in usual for day in days[15:25]}
+    stressed |= {("B", day) for day in days[35:42]}
+    for symbol, spread in usual.items():
         close = 100.0
         for day in days:
-            for bar in range(24):
-                close *= math.exp(rng.gauss(0, usual * (3 if day in stressed else 1)))
+            for bar in range(96):
+                close *= math.exp(rng.gauss(0, spread * (3 if (symbol, day) in stressed else 1)))
                 rows.append((symbol, bar_moment(day, bar), close))
     rows.append(("ONCE", bar_moment(days[0], 0), 1.0))
     labels = volatility.label_regimes(frame_of(spark, rows, CLOSES)).collect()
-    assert len(labels) == 4 * len(days) + 1
-    assert all((row.regime == "stressed") == (row.trade_date in stressed) for row in labels)
+    assert len(labels) == len(usual) * len(days) + 1
+    assert {(row.symbol, row.trade_date) for row in labels if row.regime == "stressed"} == stressed
+
+
+def test_regimes_persist_and_stressed_days_are_more_volatile(spark, sample_dir):
+    rows = queries.volatility_regimes(spark, sample_dir).toArrow().to_pandas()
+    typical = rows.pivot_table("volatility", "symbol", "regime", aggfunc="median").dropna()
+    assert (typical.stressed >= typical.calm).mean() > 0.9
+    in_time = rows.sort_values(["symbol", "trade_date"]).regime
+    assert (in_time != in_time.shift()).mean() < 0.15
 
 
 def test_every_day_gets_a_regime(spark, odd_dir):

@@ -14,11 +14,11 @@ from tickbars.functions.statistics import pearson
 from tickbars.operators import matching
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.covariance import grid_covariances
+from tickbars.operators.overlap import overlap_covariances
 from tickbars.operators.pair_sums import correlate_pairs
 from tickbars.operators.pairs import ALIGNMENT, align_pairs, pair_returns
 from tickbars.operators.rank_correlation import rank_correlations
 from tickbars.operators.ticks import positive_ticks
-from tickbars.plans.correlation.covariance import overlap_covariances
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 from tickbars.specs import spec
@@ -100,7 +100,7 @@ def test_the_covariance_matrix_of_small_blocks_is_whole_and_semi_definite(odd_di
     assert np.linalg.eigvalsh(upper, UPLO="U").min() > -1e-12
 
 
-def test_overlap_correlation_with_days_cut_into_slices(spark, odd_dir, odd_ticks):
+def test_overlap_correlation_with_days_cut_into_segments(spark, odd_dir, odd_ticks):
     instruments = load(spark, odd_dir, "instruments")
-    sliced = overlap_covariances(odd_ticks, instruments, prices_per_slice=25)
-    assert_same_table(sliced, run_sql(odd_dir, spec("overlap_correlation")), atol=1e-14)
+    pairs = overlap_covariances(odd_ticks, instruments, min_segment=1)
+    assert_same_table(pairs, run_sql(odd_dir, spec("overlap_correlation")), atol=1e-14)

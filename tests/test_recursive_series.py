@@ -5,8 +5,9 @@ import math
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_table, sql_frame
+from tests.helpers import assert_same_table, plan_of, sql_frame
 from tickbars import queries
+from tickbars.operators import archive, series
 from tickbars.operators.range_bars import cut_range_bars
 from tickbars.operators.ticks import positive_ticks
 from tickbars.sources.tables import load
@@ -38,19 +39,28 @@ def test_range_bars(spark, odd_dir, looped_range_bars):
     assert_same_table(queries.range_bars(spark, odd_dir), looped_range_bars)
 
 
-@pytest.mark.parametrize("ticks_per_slice", [3, 40])
-def test_range_bars_of_days_cut_into_slices(spark, odd_dir, looped_range_bars, ticks_per_slice):
+def test_range_bars_of_days_cut_into_segments(spark, odd_dir, looped_range_bars, monkeypatch):
+    monkeypatch.setattr(series, "SEGMENTS_PER_TASK", 40)
     ticks = positive_ticks(load(spark, odd_dir, "ticks"))
-    assert_same_table(cut_range_bars(ticks, ticks_per_slice=ticks_per_slice), looped_range_bars)
+    assert_same_table(cut_range_bars(ticks, min_segment=1), looped_range_bars)
+
+
+@pytest.mark.parametrize("name", ["candle_bands", "exponential_indicators", "max_drawdown"])
+def test_spreading_a_dominant_symbol_changes_nothing(spark, odd_dir, monkeypatch, name):
+    whole = getattr(queries, name)(spark, odd_dir)
+    monkeypatch.setattr(archive, "SHORT_SERIES", 0)
+    spread = getattr(queries, name)(spark, odd_dir)
+    assert "_segment" in plan_of(spread) and "_segment" not in plan_of(whole)
+    assert_same_table(spread, whole)
 
 
 def test_exponential_indicators(spark, odd_dir):
     closes = sql_frame(odd_dir, "SELECT symbol, moment, close FROM ${current_closes} ORDER BY ALL")
     rows = []
-    for symbol, series in closes.groupby("symbol"):
-        fast = slow = previous = series.close.iloc[0]
+    for symbol, own in closes.groupby("symbol"):
+        fast = slow = previous = own.close.iloc[0]
         gain = loss = 0.0
-        for place, (moment, close) in enumerate(zip(series.moment, series.close), start=1):
+        for place, (moment, close) in enumerate(zip(own.moment, own.close), start=1):
             fast += 2 / 13 * (close - fast)
             slow += 2 / 27 * (close - slow)
             rate = 1 if place == 2 else 1 / 14

@@ -12,10 +12,10 @@ from tickbars.operators.series import (
     Running,
     Series,
     as_of,
-    with_even_segments,
+    even_cuts,
     with_neighbours,
     with_running,
-    with_slices,
+    with_segments,
 )
 from tickbars.session import configured
 
@@ -56,7 +56,7 @@ def test_neighbours_are_found_across_segments(rows, whole, segment_length, befor
 def test_running_aggregates_carry_across_segments(rows, whole, include_own):
     aggregates = {"total": F.sum, "peak": F.max}
     running = {name: Running(aggregate, F.col("value")) for name, aggregate in aggregates.items()}
-    segmented = with_even_segments(rows, ["time"])
+    segmented = with_segments(rows, even_cuts(rows, ["time"]))
     found = with_running(segmented, Series(["key"], ["time"]), include_own, **running)
     so_far = whole.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     expected = rows.withColumns({name: f("value").over(so_far) for name, f in aggregates.items()})
@@ -65,15 +65,16 @@ def test_running_aggregates_carry_across_segments(rows, whole, include_own):
 
 def test_segments_are_even_where_a_third_of_the_rows_share_a_moment(spark):
     ticks = spark.range(30_000).selectExpr("IF(id % 3 = 0, 777, id * id) AS moment", "id")
-    ordered = rows_of(with_even_segments(ticks, ["moment", "id"]))
+    ordered = rows_of(with_segments(ticks, even_cuts(ticks, ["moment", "id"])))
     segments = [segment for _, _, segment in ordered]
     assert segments == sorted(segments)
     assert max(map(segments.count, set(segments))) < 30_000 / 8
 
 
-def test_slices_have_a_bounded_size(rows, whole):
-    expected = rows.withColumn("slice", F.floor((F.row_number().over(whole) - 1) / 7))
-    assert_same_table(with_slices(rows, ["key"], ["time"], 7), expected)
+@pytest.mark.parametrize(("min_rows", "n_segments"), [(100, 4), (1000, 1)])
+def test_few_rows_get_few_segments(rows, min_rows, n_segments):
+    segmented = with_segments(rows, even_cuts(rows, ["time"], min_rows))
+    assert {row.segment for row in segmented.collect()} == set(range(n_segments))
 
 
 def test_a_probe_sees_the_facts_up_to_and_including_its_time(spark, rows, points):

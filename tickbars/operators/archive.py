@@ -6,6 +6,26 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.numbers import is_finite, simple_return
 from tickbars.operators.bars import OHLC
+from tickbars.operators.series import Series, bar_series
+from tickbars.session import shuffle_tasks
+
+# A symbol with no more rows than this is never worth spreading over tasks.
+SHORT_SERIES = 10_000
+
+
+def arrange_by_symbol(archive: DataFrame) -> tuple[DataFrame, Series]:
+    """Prepare the archive for work along each symbol's series, and say how to treat those.
+
+    If no symbol has over half a task's share of the rows, they are shuffled once, by symbol, and
+    all later steps keep that layout. Otherwise each step spreads a symbol over many tasks.
+    Telling which takes a scan of the symbol column.
+    """
+    counts = archive.groupBy("symbol").count()
+    n_rows, longest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_tasks = shuffle_tasks(archive.sparkSession)
+    if longest > max(SHORT_SERIES, n_rows / n_tasks / 2):
+        return archive, bar_series("symbol")
+    return archive.repartition(n_tasks, "symbol"), Series(["symbol"], ["moment"], segment=None)
 
 
 def has_real_moment() -> Column:

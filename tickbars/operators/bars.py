@@ -57,9 +57,14 @@ def merge_candles(parts: DataFrame, keys: Sequence[str] = ("symbol", "moment"))
 
 def roll_up(narrow: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
     """Merge finished candles into the bars of each ``width_ms`` that hold their starts."""
-    widened = narrow.withColumn("width_ms", each_of(_checked(widths_ms), "BIGINT"))
-    bars = widened.groupBy("symbol", "width_ms", moments.bar_start("width_ms").alias("moment"))
-    return bars.agg(*_merged(narrow.drop("symbol", "moment").columns))
+    return widen(narrow.withColumn("width_ms", each_of(_checked(widths_ms), "BIGINT")))
+
+
+def widen(narrow: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Merge finished candles, each into the bar of its own ``width_ms`` that holds its start."""
+    bars = narrow.groupBy(moments.bar_start("width_ms").alias("moment"), *by, "width_ms")
+    values = narrow.drop(*by, "width_ms", "moment").columns
+    return bars.agg(*_merged(values)).select(*by, "width_ms", "moment", *values)
 
 
 def with_open_close(parts: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Range bars, cut in parallel although each bar begins where the one before it ends.
 
-A busy symbol's day is split into slices. How a slice is cut depends on the unfinished bar that
-enters it, but that bar can only end on a tick that sets a new high or low for the slice. So:
+A busy day is split into segments. How a segment is cut depends on the unfinished bar that enters
+it, but that bar can only end on a tick that sets a new high or low for the segment. So:
 
-1. every slice works out, for each such *record* tick, how it would end if a bar ended there;
-2. the day follows these short tables from slice to slice, to find each slice's entering bar;
-3. every slice cuts its ticks, and the fragments of bars that span slices are merged.
-
-A day of a single slice needs only the last step.
+1. every segment works out, for each such *record* tick, how it would end if a bar ended there;
+2. each day follows these short tables from segment to segment, to find the entering bars;
+3. every segment cuts its ticks, and the fragments of bars that span segments are merged.
 """
 
 import math
@@ -20,15 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.series import with_slices
+from tickbars.operators.series import even_cuts, with_segments
 from tickbars.operators.ticks import TICK_ORDER
-from tickbars.sources.scratch import materialize
 
-TICKS_PER_SLICE = 500_000
+MIN_TICKS_PER_SEGMENT = 250_000
 
 _DAY = ["symbol", "day"]
-_SLICE = [*_DAY, "slice"]
-_SLICE_SCHEMA = "symbol string, day bigint, slice bigint"
+_SEGMENT = [*_DAY, "segment"]
+_SEGMENT_SCHEMA = "symbol string, day bigint, segment bigint"
 _STATE_SCHEMA = "n_done bigint, open double, high double, low double"
 
 
@@ -42,34 +39,33 @@ class _State(NamedTuple):
 
 
 def cut_range_bars(
-    ticks: DataFrame, share: float = 0.005, ticks_per_slice: int = TICKS_PER_SLICE
+    ticks: DataFrame, share: float = 0.005, min_segment: int = MIN_TICKS_PER_SEGMENT
 ) -> DataFrame:
     """Bars per symbol and day that end once ``high - low >= share * open``.
 
     Prices must be positive. Repeated ticks count once.
     """
     deals = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("day", moments.day_of())
-    deals = with_slices(materialize(deals), _DAY, TICK_ORDER, ticks_per_slice)
-
-    busy_days = deals.where("slice > 0").select(*_DAY).distinct()
+    cuts = even_cuts(ticks, TICK_ORDER, min_segment)
+    deals = with_segments(deals, cuts)
     entering = (
-        deals.join(busy_days, _DAY, "left_semi")
-        .groupBy(*_SLICE)
+        (deals if cuts else deals.limit(0))
+        .groupBy(*_SEGMENT)
         .applyInArrow(
             lambda rows: _possible_endings(rows, share),
-            f"{_SLICE_SCHEMA}, place bigint, price double, {_STATE_SCHEMA}",
+            f"{_SEGMENT_SCHEMA}, place bigint, price double, {_STATE_SCHEMA}",
         )
         .groupBy(*_DAY)
         .applyInArrow(
-            lambda rows: _entering_states(rows, share), f"{_SLICE_SCHEMA}, {_STATE_SCHEMA}"
+            lambda rows: _entering_states(rows, share), f"{_SEGMENT_SCHEMA}, {_STATE_SCHEMA}"
         )
     )
     fragments = (
-        deals.groupBy(*_SLICE)
-        .cogroup(entering.groupBy(*_SLICE))
+        deals.groupBy(*_SEGMENT)
+        .cogroup(entering.groupBy(*_SEGMENT))
         .applyInArrow(
             lambda rows, states: _fragments(rows, states, share),
-            f"""{_SLICE_SCHEMA}, bar_no bigint, first_moment bigint, last_moment bigint,
+            f"""{_SEGMENT_SCHEMA}, bar_no bigint, first_moment bigint, last_moment bigint,
             open double, high double, low double, close double, n_ticks bigint, complete boolean""",
         )
     )
@@ -77,19 +73,19 @@ def cut_range_bars(
     return fragments.groupBy("symbol", trade_date, "bar_no").agg(
         F.expr("min(first_moment) AS first_moment"),
         F.expr("max(last_moment) AS last_moment"),
-        F.expr("min_by(open, slice) AS open"),
+        F.expr("min_by(open, segment) AS open"),
         F.expr("max(high) AS high"),
         F.expr("min(low) AS low"),
-        F.expr("max_by(close, slice) AS close"),
+        F.expr("max_by(close, segment) AS close"),
         F.expr("sum(n_ticks) AS n_ticks"),
         F.expr("bool_or(complete) AS complete"),
     )
 
 
 def _possible_endings(rows: pa.Table, share: float) -> pa.Table:
-    """For each record tick of a slice, the state at the slice's end if a bar ended on it.
+    """For each record tick of a segment, the state at the segment's end if a bar ended on it.
 
-    The row with ``place`` -1 stands for a slice that is entered between two bars.
+    The row with ``place`` -1 stands for a segment that is entered between two bars.
     """
     prices = _in_tick_order(rows)["price"].to_numpy()
     highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
@@ -114,15 +110,15 @@ def _possible_endings(rows: pa.Table, share: float) -> pa.Table:
             endings[start] = known._replace(n_done=known.n_done + n_more)
 
     found = [{"place": at, "price": prices[at], **endings[at + 1]._asdict()} for at in places]
-    return _keyed(pa.Table.from_pylist(found), rows, _SLICE)
+    return _keyed(pa.Table.from_pylist(found), rows, _SEGMENT)
 
 
 def _entering_states(endings: pa.Table, share: float) -> pa.Table:
-    """The state in which each slice of a day is entered."""
+    """The state in which each segment of a day is entered."""
     entered, state, is_settled = [], _State(), True
-    for row in endings.sort_by([("slice", "ascending"), ("place", "ascending")]).to_pylist():
+    for row in endings.sort_by([("segment", "ascending"), ("place", "ascending")]).to_pylist():
         if row["place"] < 0:
-            entered.append({"slice": row["slice"], **state._asdict()})
+            entered.append({"segment": row["segment"], **state._asdict()})
             is_settled = math.isnan(state.open)
         elif is_settled:
             continue
@@ -137,7 +133,7 @@ def _entering_states(endings: pa.Table, share: float) -> pa.Table:
 
 
 def _fragments(rows: pa.Table, states: pa.Table, share: float) -> pa.Table:
-    """The parts of bars that lie within one slice."""
+    """The parts of bars that lie within one segment."""
     state = _State(**states.select(_State._fields).to_pylist()[0]) if len(states) else _State()
     rows = _in_tick_order(rows)
     prices, times = rows["price"].to_numpy(), rows["moment"].to_numpy()
@@ -156,7 +152,7 @@ def _fragments(rows: pa.Table, states: pa.Table, share: float) -> pa.Table:
         "n_ticks": stops - starts,
         "complete": number < len(completed),
     }
-    return _keyed(pa.table(columns), rows, _SLICE)
+    return _keyed(pa.table(columns), rows, _SEGMENT)
 
 
 def _bar_stops(prices: np.ndarray, start: int, state: _State, share: float) -> Iterator[int]:

@@ -10,13 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickbars.functions import moments
 from tickbars.session import shuffle_tasks
-from tickbars.sources.scratch import materialize
 
 SEGMENTS_PER_TASK = 8
 MAX_SEGMENTS = 200_000
@@ -27,12 +26,17 @@ class Series:
     """How rows form series: one per ``keys``, sorted by ``order``.
 
     ``segment`` must never fall along that order. It decides how the work is spread, not what
-    the result is. By default it is the column that :func:`with_even_segments` adds.
+    the result is. By default it is the column that :func:`with_segments` adds. None keeps
+    each series whole, which is cheaper where all are known to be short.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column | str = "segment"
+    segment: Column | str | None = "segment"
+
+    @property
+    def whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def segmented(self, rows: DataFrame) -> DataFrame:
         segment = F.col(self.segment) if isinstance(self.segment, str) else self.segment
@@ -51,28 +55,37 @@ def bar_series(*keys: str) -> Series:
     return Series(keys, ("moment",), moments.month_of())
 
 
-def with_even_segments(
-    rows: DataFrame, order: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Add a ``segment`` that rises with the ``order`` and is short where rows are dense.
+def even_cuts(rows: DataFrame, order: Sequence[str], min_rows: int = 1) -> list[Row]:
+    """Rising values of ``order`` that divide the rows into segments of similar size.
 
-    The cuts are a uniform choice among the distinct values of the order, so neither a busy symbol
-    nor a busy moment fills a segment. They take one narrow scan of the rows, or of ``like`` if a
-    similar table is cheaper to read. Their number follows the number of shuffle tasks.
+    They are a uniform choice among the distinct values, so neither a busy symbol nor a busy
+    moment fills a segment, and take one narrow scan. There are several segments per shuffle task,
+    unless that would leave them with under ``min_rows`` rows.
     """
-    n_cuts = min(SEGMENTS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SEGMENTS) - 1
-    lots = (rows if like is None else like).select(*order, F.xxhash64(*order).alias("_lot"))
-    drawn = lots.groupBy(F.pmod("_lot", F.lit(n_cuts))).agg(
-        *(F.min_by(name, "_lot").alias(name) for name in order)
+    n_draws = min(SEGMENTS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SEGMENTS) - 1
+    least_lot = F.struct(*(F.min_by(name, "_lot").alias(name) for name in order))
+    draws = sorted(
+        rows.withColumn("_lot", F.xxhash64(*order))
+        .groupBy(F.pmod("_lot", F.lit(n_draws)))
+        .agg(least_lot.alias("cut"), F.count("*").alias("n_rows"))
+        .select("cut", "n_rows")
+        .collect()
     )
-    drawn = drawn.select(*order)
-    cuts = [cut.asDict() for cut in sorted(drawn.collect())]
+    n_segments = min(len(draws) + 1, sum(draw.n_rows for draw in draws) // min_rows)
+    return [draws[len(draws) * number // n_segments].cut for number in range(1, n_segments)]
+
 
+def with_segments(rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Add ``segment``: how many of the cuts lie at or before each row."""
+    rows = rows.withColumn("segment", F.lit(0).cast("bigint"))
+    if not cuts:
+        return rows
+    rows = rows.withColumn("_key", F.struct(*cuts[0].asDict()))
+    listed = ArrayType(rows.schema["_key"].dataType)
     # A binary search with one projection per level, which keeps it inside generated code.
-    rows = rows.withColumns({"_key": F.struct(*order), "segment": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
-        level = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
-        cut = F.get(F.from_json(F.lit(level), ArrayType(drawn.schema)), "segment")
+        level = json.dumps([cut.asDict() for cut in cuts[(1 << bit) - 1 :: 2 << bit]])
+        cut = F.get(F.from_json(F.lit(level), listed), F.col("segment").cast("int"))
         is_beyond = F.when(cut <= F.col("_key"), 1).otherwise(0)
         rows = rows.withColumn("segment", 2 * F.col("segment") + is_beyond)
     return rows.drop("_key")
@@ -91,6 +104,8 @@ def with_neighbours(
     Rows in the middle of a segment find their neighbours within it. The others are computed in
     a second, small window over just the two ends of every segment.
     """
+    if series.segment is None:
+        return compute(rows, series.whole)
     reach = before + after
     local = Window.partitionBy(*series.keys, "_segment").orderBy(*series.order)
 
@@ -103,9 +118,8 @@ def with_neighbours(
         .withColumn("_place", F.row_number().over(local))
         .withColumns({"_at_seam": within(before, after), "_near_seam": within(reach, reach)})
     )
-    across = Window.partitionBy(*series.keys).orderBy(*series.order)
     middles = compute(marked, local).where("NOT _at_seam")
-    seams = compute(marked.where("_near_seam"), across).where("_at_seam")
+    seams = compute(marked.where("_near_seam"), series.whole).where("_at_seam")
     return middles.unionByName(seams).drop("_segment", "_place", "_at_seam", "_near_seam")
 
 
@@ -132,6 +146,10 @@ def with_running(
         return {name: running.aggregate(name).over(window) for name, running in columns.items()}
 
     values = {name: running.value for name, running in columns.items()}
+    frame = (Window.unboundedPreceding, 0 if include_own else -1)
+    if series.segment is None:
+        return rows.withColumns(values).withColumns(over(series.whole.rowsBetween(*frame)))
+
     valued = series.segmented(rows).withColumns({**values, "_real": F.lit(True)})
     totals = valued.groupBy("_segment", *series.keys).agg(
         *(running.aggregate(name).alias(name) for name, running in columns.items())
@@ -141,7 +159,7 @@ def with_running(
     seeds = totals.withColumns({**over(earlier), "_real": F.lit(False)})
 
     so_far = Window.partitionBy("_segment", *series.keys).orderBy("_real", *series.order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    so_far = so_far.rowsBetween(*frame)
     seeded = valued.unionByName(seeds, allowMissingColumns=True)
     return seeded.withColumns(over(so_far)).where("_real").drop("_segment", "_real")
 
@@ -151,21 +169,6 @@ def with_row_number(rows: DataFrame, series: Series, name: str) -> DataFrame:
     return with_running(rows, series, **{name: Running(F.sum, F.lit(1).cast("bigint"))})
 
 
-def with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int
-) -> DataFrame:
-    """Add ``slice``, numbering each series' stretches of ``rows_per_slice`` rows from 0.
-
-    This bounds what a Python task holds in memory. Nothing is sorted if every series is short.
-    The rows are read several times, so they should be materialized.
-    """
-    if rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").isEmpty():
-        return rows.withColumn("slice", F.lit(0).cast("bigint"))
-    numbered = with_row_number(with_even_segments(rows, order), Series(keys, order), "slice")
-    sliced = numbered.withColumn("slice", F.expr(f"(slice - 1) div {rows_per_slice}"))
-    return materialize(sliced.drop("segment"))
-
-
 def as_of(
     probes: DataFrame,
     facts: DataFrame,

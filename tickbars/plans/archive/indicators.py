@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
-from tickbars.operators.archive import current_candles, current_closes
+from tickbars.operators.archive import arrange_by_symbol, current_candles, current_closes
 from tickbars.operators.bars import within_day
-from tickbars.operators.series import bar_series, with_neighbours, with_previous, with_row_number
+from tickbars.operators.series import Series, with_neighbours, with_previous, with_row_number
 from tickbars.operators.smoothing import Average, with_exponential_averages
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
@@ -23,7 +23,9 @@ PATTERNS = {
 }
 
 
-def bands(closes: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
+def bands(
+    closes: DataFrame, series: Series, length: int = 20, deviations: float = 2.0
+) -> DataFrame:
     """The moving mean of ``length`` closes, bands around it, and a ``breakout`` flag.
 
     The flag is 1 above all ``length`` preceding closes, -1 below them all, and else 0.
@@ -46,7 +48,7 @@ def bands(closes: DataFrame, length: int = 20, deviations: float = 2.0) -> DataF
             }
         )
 
-    return with_neighbours(closes, bar_series("symbol"), measure, before=length).selectExpr(
+    return with_neighbours(closes, series, measure, before=length).selectExpr(
         *("symbol", "moment", "close"),
         f"mean AS mean_{length}",
         "mean + reach AS upper_band",
@@ -56,12 +58,10 @@ def bands(closes: DataFrame, length: int = 20, deviations: float = 2.0) -> DataF
 
 
 def recursive_indicators(
-    closes: DataFrame, spans: tuple[int, ...] = (12, 26), rsi_length: int = 14
+    closes: DataFrame, series: Series, spans: tuple[int, ...] = (12, 26), rsi_length: int = 14
 ) -> DataFrame:
     """Exponential averages ``ema_<span>`` of the closes, and Wilder's relative strength ``rsi``."""
-    series = bar_series("symbol")
-    lagged = materialize(with_previous(closes, series, previous="close"))
-    numbered = with_row_number(lagged, series, "position")
+    numbered = _numbered(closes, series, previous="close")
     emas = {f"ema_{span}": Average("close", 2 / (span + 1)) for span in spans}
     moves = {
         "gain": Average("greatest(close - previous, 0)", 1 / rsi_length, start=2),
@@ -73,17 +73,15 @@ def recursive_indicators(
     return smoothed.selectExpr("symbol", "moment", *emas, rsi)
 
 
-def heikin_ashi(candles: DataFrame) -> DataFrame:
+def heikin_ashi(candles: DataFrame, series: Series) -> DataFrame:
     """Averaged candles, which show a trend with less noise.
 
     Each closes at the mean of the four real prices, and opens half way between the averaged open
     and close before it. That makes the opens an exponential average of the preceding closes.
     """
-    series = bar_series("symbol")
     averaged = candles.selectExpr("*", "(open + high + low + close) / 4 AS mean")
-    lagged = materialize(with_previous(averaged, series, mean_before="mean"))
+    numbered = _numbered(averaged, series, mean_before="mean")
     opens = {"opening": Average("coalesce(mean_before, (open + close) / 2)", rate=0.5)}
-    numbered = with_row_number(lagged, series, "position")
     return with_exponential_averages(numbered, ["symbol"], "position", opens).selectExpr(
         *("symbol", "moment", "opening AS open"),
         "greatest(high, opening, mean) AS high",
@@ -120,19 +118,30 @@ def pattern_outcomes(candles: DataFrame, horizon: int = 3) -> DataFrame:
 
 def candle_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """A moving average, volatility bands and breakout flags for every stored candle series."""
-    return bands(current_closes(load(spark, data_dir, "candle_archive")))
+    archive, series = arrange_by_symbol(load(spark, data_dir, "candle_archive"))
+    return bands(current_closes(archive), series)
 
 
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages and relative strength over every full candle series."""
-    return recursive_indicators(current_closes(load(spark, data_dir, "candle_archive")))
+    archive, series = arrange_by_symbol(load(spark, data_dir, "candle_archive"))
+    return recursive_indicators(current_closes(archive), series)
 
 
 def heikin_ashi_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored series redrawn as Heikin-Ashi candles, which smooth out noise to show trends."""
-    return heikin_ashi(current_candles(load(spark, data_dir, "candle_archive")))
+    archive, series = arrange_by_symbol(load(spark, data_dir, "candle_archive"))
+    return heikin_ashi(current_candles(archive), series)
 
 
 def candle_pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the classic candle shapes occur, and what prices did afterwards."""
     return pattern_outcomes(current_candles(load(spark, data_dir, "candle_archive")))
+
+
+def _numbered(rows: DataFrame, series: Series, **previous: str) -> DataFrame:
+    """Add each row's ``position`` in its series, and values of the row before it."""
+    lagged = with_previous(rows, series, **previous)
+    if series.segment is not None:
+        lagged = materialize(lagged)
+    return with_row_number(lagged, series, "position")

@@ -7,43 +7,43 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import simple_return
 from tickbars.functions.statistics import pearson, slope
-from tickbars.operators.archive import current_closes, daily_returns
-from tickbars.operators.series import Running, bar_series, with_previous, with_running
+from tickbars.operators.archive import arrange_by_symbol, current_closes, daily_returns
+from tickbars.operators.series import Running, Series, with_previous, with_running
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
 
-def worst_drawdowns(closes: DataFrame) -> DataFrame:
+def worst_drawdowns(closes: DataFrame, series: Series) -> DataFrame:
     """Each symbol's deepest fall from a peak, and when it began, bottomed out and was made good.
 
     Of equal peaks and equal falls the earliest counts. Without a fall the moments are null.
     """
-    closes = materialize(closes)
     earliest_highest = F.expr("struct(close AS price, -moment AS earliness)")
-    peaked = with_running(closes, bar_series("symbol"), peak=Running(F.max, earliest_highest))
-    fall = "struct((peak.price - close) / peak.price AS depth, -moment AS earliness, peak)"
-    worst = materialize(
-        peaked.groupBy("symbol")
-        .agg(F.expr(f"max({fall}) AS fall"))
-        .selectExpr(
-            "symbol",
-            "fall.depth AS max_drawdown",
-            "IF(fall.depth > 0, -fall.peak.earliness, NULL) AS peak_moment",
-            "IF(fall.depth > 0, -fall.earliness, NULL) AS trough_moment",
-            "fall.peak.price AS peak",
+    latest_highest = F.expr("struct(close, moment)")
+    peaks = {"peak": Running(F.max, earliest_highest), "left": Running(F.max, latest_highest)}
+    # An excursion runs from a visit to the peak up to and including the next one, if that comes.
+    excursions = (
+        with_running(closes, series, include_own=False, **peaks)
+        .selectExpr("*", "greatest(0D, (peak.price - close) / peak.price) AS depth")
+        .groupBy("symbol", "left.moment")
+        .agg(
+            F.expr("max(struct(depth, -moment AS earliness, peak)) AS fall"),
+            F.expr("max(moment) FILTER (WHERE depth = 0) AS ended"),
         )
     )
-    recoveries = (
-        closes.join(worst, "symbol")
-        .where("moment > trough_moment AND close >= peak")
-        .groupBy("symbol")
-        .agg(F.expr("min(moment) AS recovery_moment"))
+    worst = excursions.groupBy("symbol").agg(F.expr("max(struct(fall, ended)) AS worst"))
+    return worst.select("symbol", "worst.fall.*", "worst.ended").selectExpr(
+        "symbol",
+        "depth AS max_drawdown",
+        "IF(depth > 0, -peak.earliness, NULL) AS peak_moment",
+        "IF(depth > 0, -earliness, NULL) AS trough_moment",
+        "IF(depth > 0, ended, NULL) AS recovery_moment",
     )
-    return worst.join(recoveries, "symbol", "left").drop("peak")
 
 
 def return_tails(
     closes: DataFrame,
+    series: Series,
     percents: Sequence[int] = (1, 5),
     min_returns: int = 100,
     accuracy: int = 2_000,
@@ -52,7 +52,7 @@ def return_tails(
 
     The value at risk is an observed return whose rank is off by at most ``n_returns / accuracy``.
     """
-    lagged = with_previous(closes, bar_series("symbol"), previous="close").dropna()
+    lagged = with_previous(closes, series, previous="close").dropna()
     returns = materialize(lagged.select("symbol", simple_return("close", "previous").alias("r")))
     quantiles = F.percentile_approx("r", [percent / 100 for percent in percents], accuracy)
     thresholds = (
@@ -94,12 +94,14 @@ def betas(returns: DataFrame, min_days: int = 10) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived symbol's worst fall from a peak, and whether the price recovered."""
-    return worst_drawdowns(current_closes(load(spark, data_dir, "candle_archive")))
+    archive, series = arrange_by_symbol(load(spark, data_dir, "candle_archive"))
+    return worst_drawdowns(current_closes(archive), series)
 
 
 def return_tails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's 1% and 5% value at risk and expected shortfall, from its candle returns."""
-    return return_tails(current_closes(load(spark, data_dir, "candle_archive")))
+    archive, series = arrange_by_symbol(load(spark, data_dir, "candle_archive"))
+    return return_tails(current_closes(archive), series)
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.bars import OHLC, summarize_ticks, with_open_close
 from tickbars.operators.range_bars import cut_range_bars
-from tickbars.operators.series import Running, Series, with_even_segments, with_running
+from tickbars.operators.series import Running, Series, even_cuts, with_running, with_segments
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, valid_ticks
 from tickbars.sources.tables import load
 
@@ -19,7 +19,7 @@ def cut_volume_bars(ticks: DataFrame, lots_per_bar: int = 500) -> DataFrame:
     order = (*TICK_ORDER, "volume")
     ticks = ticks.where("volume > 0")
     deals = ticks.select("symbol", *order).distinct()
-    deals = with_even_segments(deals, order, like=ticks)
+    deals = with_segments(deals, even_cuts(ticks, order))
     so_far = Running(F.sum, F.col("volume"))
     totalled = with_running(deals, Series(["symbol"], order), so_far=so_far)
     bar_no = F.expr(f"(so_far - volume) div {lots_per_bar} AS bar_no")

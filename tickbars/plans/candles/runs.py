@@ -1,13 +1,17 @@
 """Many candle runs, each with its own symbols, dates, hours and width, from one scan."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, partial_candles, with_open_close
+from tickbars.functions import moments
+from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, candles, widen
 from tickbars.operators.ticks import valid_ticks
 from tickbars.plans.candles.jobs import STANDARD_SCOPE
 from tickbars.plans.runs import Run, RunsOutcome, accept_runs
@@ -51,16 +55,20 @@ def _objection(options: Mapping[str, Any]) -> str | None:
 
 
 def _candles_per_run(ticks: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Aggregate the ticks once, into bars that no run's widths or hours cut, and hand those out."""
+    covers = [run.scope.dates() & run.scope.hours() & run.scope.whole_symbols() for run in runs]
     claims = [
         F.when(
-            run.scope.dates() & run.scope.hours() & run.scope.whole_symbols(),
+            covered,
             F.struct(
                 F.lit(run.name).alias("run_name"),
                 F.lit(run.options["width_ms"]).cast("bigint").alias("width_ms"),
             ),
         )
-        for run in runs
+        for run, covered in zip(runs, covers, strict=True)
     ]
-    claimed = ticks.withColumn("run", F.explode(F.array(*claims))).where("run IS NOT NULL")
-    parts = partial_candles(claimed.select("*", "run.*"), "width_ms", by=("symbol", "run_name"))
-    return with_open_close(parts).select("run_name", "symbol", "moment", *OHLC)
+    base_ms = math.gcd(moments.MINUTE_MS, *(run.options["width_ms"] for run in runs))
+    base = candles(ticks.where(reduce(or_, covers)), [base_ms])
+    claimed = base.withColumn("run", F.explode(F.array(*claims))).where("run IS NOT NULL")
+    bars = widen(claimed.select("symbol", "moment", *OHLC, "run.*"), by=("run_name", "symbol"))
+    return bars.drop("width_ms")

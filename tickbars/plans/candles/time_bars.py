@@ -11,7 +11,8 @@ from tickbars.operators.bars import (
     OHLC,
     candles,
     close_bars,
-    summarize_ticks,
+    merge_candles,
+    partial_candles,
     with_open_close,
 )
 from tickbars.operators.pairs import shift_bars
@@ -44,7 +45,9 @@ def volume_candles(ticks: DataFrame, widths_ms: Sequence[int] = CHART_WIDTHS_MS)
 def candles_by_session(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """One candle per symbol and calendar session in which it traded."""
     keys = ("session_id", "symbol", "trade_date", "session_name")
-    parts = summarize_ticks(in_sessions(ticks, sessions), keys)
+    # Sessions begin and end on whole minutes, so only minutes need to meet the calendar.
+    minutes = in_sessions(partial_candles(ticks, moments.MINUTE_MS), sessions)
+    parts = merge_candles(minutes.drop("moment", "time_from", "time_to"), keys)
     return with_open_close(parts).select(*keys, *OHLC, "n_ticks")
 
 

@@ -1,61 +1,13 @@
 """Covariances for risk work: on a filled grid of bars, and straight from the ticks."""
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.covariance import grid_covariances
-from tickbars.operators.series import Series, with_previous, with_slices
+from tickbars.operators.overlap import overlap_covariances
 from tickbars.operators.ticks import positive_ticks
-from tickbars.operators.tiles import PAIR, Columns, Tile, materialize_in_blocks, pack, reduce_tiles
-from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
-PRICES_PER_SLICE = 500_000
-SYMBOLS_PER_BLOCK = 256
-
-
-def overlap_covariances(
-    ticks: DataFrame, instruments: DataFrame, prices_per_slice: int = PRICES_PER_SLICE
-) -> DataFrame:
-    """The Hayashi-Yoshida covariance and correlation per day of the pairs within each sector.
-
-    It adds the products of two symbols' tick-to-tick log returns wherever their intervals
-    overlap, and so needs no common bars. The partner's intervals that overlap a given one are
-    consecutive, so their returns add up to one log ratio, found by binary search.
-
-    A sector's day is cut into slices of similar size. An interval joins every slice that it
-    touches, and two intervals meet in the slice in which the later of them starts.
-    """
-    sector_day = ["sector", "trade_date"]
-    prices = close_bars(ticks, [1]).join(instruments.select("symbol", "sector").dropna(), "symbol")
-    sliced = with_slices(materialize(prices), sector_day, ["moment", "symbol"], prices_per_slice)
-    series = Series(["symbol", "trade_date"], ["moment"], F.col("slice"))
-    intervals = with_previous(sliced, series, start="moment", open="close", first_slice="slice")
-    intervals, n_blocks = materialize_in_blocks(intervals.dropna(subset="start"), SYMBOLS_PER_BLOCK)
-
-    touching = intervals.selectExpr(
-        *sector_day,
-        *("symbol", "start", "moment", "open", "close", "first_slice"),
-        "explode(sequence(first_slice, slice)) AS slice",
-    )
-    by = [*sector_day, "slice"]
-    pairs = (
-        reduce_tiles(pack(touching, by), by, n_blocks, _tile_overlaps, "products double")
-        .groupBy(*PAIR, "trade_date")
-        .agg(F.sum("products").alias("covariance"))
-    )
-    squares = F.expr("sum(pow(ln(close / open), 2)) AS squares")
-    own = intervals.groupBy("symbol", "trade_date").agg(squares)
-    for leg in "12":
-        spreads = own.selectExpr(f"symbol sec{leg}", "trade_date", f"sqrt(squares) spread{leg}")
-        pairs = pairs.join(spreads, [f"sec{leg}", "trade_date"])
-    corr = "try_divide(covariance, spread1 * spread2) AS corr"
-    return pairs.selectExpr(*PAIR, "trade_date", "covariance", corr)
-
 
 def covariance_matrix_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete covariance matrix of five-minute returns on one grid, fit for portfolio risk."""
@@ -67,24 +19,3 @@ def overlap_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily co-movement within each sector from unsynchronised ticks, without the bias of bars."""
     ticks = positive_ticks(load(spark, data_dir, "ticks"))
     return overlap_covariances(ticks, load(spark, data_dir, "instruments"))
-
-
-def _tile_overlaps(tile: Tile) -> Iterator[Columns]:
-    symbol = tile.symbol
-    start, end, opens, closes = map(tile.column, ("start", "moment", "open", "close"))
-    began_earlier = tile.column("first_slice") < tile.key("slice").as_py()
-    returns = np.log(closes / opens)
-    bounds = np.searchsorted(symbol, np.arange(tile.n_symbols + 1))
-
-    for sec2, owned in enumerate(tile.owned_pairs().T):
-        own, theirs = slice(bounds[sec2], bounds[sec2 + 1]), np.flatnonzero(owned[symbol])
-        first = np.searchsorted(end[own], start[theirs], side="right")
-        stop = np.searchsorted(start[own], end[theirs], side="left")
-        # Two intervals that both began before this slice have met already.
-        first = np.maximum(first, began_earlier[theirs] & began_earlier[own][0])
-        overlaps = first < stop
-        theirs, first, last = theirs[overlaps], first[overlaps], stop[overlaps] - 1
-        products = returns[theirs] * np.log(closes[own][last] / opens[own][first])
-        sec1, starts = np.unique(symbol[theirs], return_index=True)
-        totals = np.add.reduceat(products, starts)
-        yield {"sec1": sec1, "sec2": np.full(len(sec1), sec2), "products": totals}

@@ -46,20 +46,21 @@ def upsert_deal_files(store: Store, input_path: str) -> DataFrame:
                      WHEN old.symbol = symbol AND old.moment = moment AND old.price = price
                      THEN 'confirmed' ELSE 'updated' END"""
     with store.commit() as change:
-        stored = change.read(DEALS).select("deal_id", F.struct("*").alias("old"))
+        before = change.read(DEALS)
+        stored = before.select("deal_id", F.struct("*").alias("old"))
         merged = materialize(
             landed.join(stored, "deal_id", "left").withColumns(
                 {"status": F.expr(status), "notice": F.col("old.notice")}
             )
         )
-        changed = merged.where("status != 'confirmed'")
-        moved_from = changed.select("old.trade_date").dropna()
-        _rewrite(change, changed.select(*landed.columns), also=moved_from)
-    return (
-        store.read(DEALS)
-        .join(merged.select("deal_id", "status"), "deal_id", "left")
-        .selectExpr("deal_id", "symbol", "moment", "price", "coalesce(status, 'kept') AS status")
-    )
+        # Few lines repeat a stored deal. Kept apart, they can be joined without moving the table.
+        repeated = materialize(merged.where("old IS NOT NULL"))
+        outdated = repeated.where("status = 'updated'").select("deal_id", "old.trade_date")
+        _rewrite(change, outdated, merged.where("status != 'confirmed'").select(*landed.columns))
+
+    kept = before.join(repeated, "deal_id", "left_anti").withColumn("status", F.lit("kept"))
+    columns = ("deal_id", "symbol", "moment", "price", "status")
+    return merged.select(*columns).union(kept.select(*columns))
 
 
 def apply_corrections(store: Store, corrections: DataFrame) -> None:
@@ -71,7 +72,8 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
         notices = latest_notices(corrections).withColumnRenamed("notice", "arrived")
         named = materialize(change.read(DEALS).join(notices, "deal_id"))
         superseding = named.where("notice IS NULL OR notice.correction_id < arrived.correction_id")
-        _rewrite(change, superseding.withColumn("notice", F.col("arrived")).drop("arrived"))
+        noticed = superseding.withColumn("notice", F.col("arrived")).drop("arrived")
+        _rewrite(change, outdated=noticed, current=noticed)
 
         has_known_kind = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
         reason = F.when(~has_known_kind, "unknown_kind").when(F.isnull("found"), "unknown_deal")
@@ -116,9 +118,8 @@ def _latest_versions(ticks: DataFrame, *recency: str) -> DataFrame:
     )
 
 
-def _rewrite(change: Change, deals: DataFrame, also: DataFrame | None = None) -> None:
-    """Upsert the deals; ``also`` lists further dates on which their old rows may lie."""
-    dates = deals.select("trade_date")
-    if touched := dates_in(dates if also is None else dates.union(also)):
-        others = change.read(DEALS, touched).join(deals, "deal_id", "left_anti")
-        change.replace(DEALS, others.unionByName(deals), by="trade_date", dates=touched)
+def _rewrite(change: Change, outdated: DataFrame, current: DataFrame) -> None:
+    """Remove the outdated rows and add the current ones. Only dates that lose a row are read."""
+    dates = dates_in(outdated)
+    others = change.read(DEALS, dates).join(outdated, "deal_id", "left_anti")
+    change.replace(DEALS, others.unionByName(current), by="trade_date", dates=dates)

@@ -20,32 +20,38 @@ def daily_quality(feed: DataFrame, instruments: DataFrame, sessions: DataFrame)
 
     All counts but ``n_invalid`` cover valid rows only, and a row may be in several.
     """
-    hours = sessions.groupBy(moments.day_number("trade_date").alias("day")).agg(
-        F.expr("collect_set(struct(time_from, time_to)) AS hours")
-    )
-    rows = (
-        checked_feed(feed)
-        .withColumns({"day": moments.day_of(), "hhmm": moments.hhmm_of()})
-        .join(instruments, "symbol", "left")
-        .join(hours, "day", "left")
-    )
     steps = "try_divide(price, price_step)"
     faults = {
         "n_late": delay_us() > LATE_AFTER_US,
         "n_unlisted": F.isnull("underlying"),
-        "n_expired": F.col("day") > moments.day_number("expiry_date"),
+        "n_expired": moments.day_of() > F.col("last_day"),
         "n_off_step": is_finite("price_step", steps)
         & F.expr(f"price_step > 0 AND abs({steps} - rint({steps})) > 0.001"),
-        "n_off_session": F.expr(
-            "hours IS NULL OR NOT exists(hours, s -> s.time_from <= hhmm AND hhmm < s.time_to)"
-        ),
     }
     is_valid = F.isnull("problem")
     received_date = F.col("received_at").cast("date").alias("received_date")
-    counts = rows.groupBy(received_date).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(problem) AS n_invalid"),
-        *(F.count_if(F.when(is_valid, fault)).alias(name) for name, fault in faults.items()),
+    minute = F.when(is_valid, moments.bar_start(moments.MINUTE_MS)).alias("moment")
+    listed = instruments.withColumn("last_day", moments.day_number("expiry_date"))
+    minutes = (
+        checked_feed(feed)
+        .join(listed, "symbol", "left")
+        .groupBy(received_date, minute)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(problem) AS n_invalid"),
+            *(F.count_if(F.when(is_valid, fault)).alias(name) for name, fault in faults.items()),
+        )
+    )
+    hours = sessions.groupBy(moments.day_number("trade_date").alias("day")).agg(
+        F.expr("collect_set(struct(time_from, time_to)) AS hours")
+    )
+    in_session = "exists(hours, s -> s.time_from <= hhmm AND hhmm < s.time_to)"
+    counts = (
+        minutes.withColumns({"day": moments.day_of(), "hhmm": moments.hhmm_of()})
+        .join(hours, "day", "left")
+        .withColumn("n_off_session", F.expr(f"IF({in_session}, 0, n_rows - n_invalid)"))
+        .groupBy("received_date")
+        .agg(*(F.sum(n).alias(n) for n in ("n_rows", "n_invalid", *faults, "n_off_session")))
     )
     # Every valid row is a repeat, except one per deal on the day that the deal first arrived.
     first_arrivals = (
@@ -58,7 +64,7 @@ def daily_quality(feed: DataFrame, instruments: DataFrame, sessions: DataFrame)
     )
     repeats = "n_rows - n_invalid - coalesce(n_first, 0) AS n_repeats"
     return counts.join(first_arrivals, "received_date", "left").selectExpr(
-        "received_date", "n_rows", "n_invalid", repeats, *faults
+        "received_date", "n_rows", "n_invalid", repeats, *faults, "n_off_session"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.series import with_even_segments
+from tickbars.operators.series import even_cuts, with_segments
 from tickbars.operators.ticks import TICK_ORDER, valid_ticks
 from tickbars.sources.scratch import materialize, scratch_folder
 from tickbars.sources.tables import load
@@ -40,7 +40,7 @@ def deal_contexts(ticks: DataFrame) -> DataFrame:
     deals = ticks.groupBy("symbol", *TICK_ORDER).agg(F.expr(label))
     in_segment = Window.partitionBy("segment", "symbol").orderBy(*TICK_ORDER)
     local = materialize(
-        with_even_segments(deals, TICK_ORDER, like=ticks)
+        with_segments(deals, even_cuts(ticks, TICK_ORDER))
         .withColumn("ms", moments.epoch_ms())
         .withColumns(_surroundings(in_segment))
         .withColumn("rule", _latest(F.expr("nullif(step, 0)"), in_segment))

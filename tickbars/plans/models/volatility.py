@@ -20,6 +20,9 @@ HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 22}
 # The weights are drawn towards a plain mean of the horizons, which matters only on scant data.
 PENALTY = 10.0
 
+# In judging a symbol's day, the market counts for as much as this many of its own returns.
+MARKET_WEIGHT = 10
+
 
 def volatility_history(closes: DataFrame) -> DataFrame:
     """Each day's ``actual`` volatility, the ``previous`` one, and the means of earlier logs.
@@ -62,24 +65,25 @@ def forecast_volatility(history: DataFrame, model_path: str) -> DataFrame:
 def label_regimes(closes: DataFrame) -> DataFrame:
     """Label every symbol's days ``calm`` or ``stressed``, with the probability of stress.
 
-    A day is described by how far the symbol's log volatility lies above its own usual level, and
-    by the mean of that over the market. One hidden Markov model is learned from all symbols.
-    Regimes persist, so a single noisy day does not flip the label, and a day without movement is
-    labelled from the market and from its neighbours. Labels use later days too: they describe
-    history and are no forecast.
+    A day's ``stress`` is how far log volatility lies above its usual level: the symbol's own
+    excess, blended with the market's mean excess the more the fewer returns the day has. One
+    hidden Markov model is learned from all symbols. Regimes persist, so a single noisy day does
+    not flip the label. Labels use later days too: they describe history and are no forecast.
     """
     level = F.when(F.col("volatility") > 0, F.ln("volatility"))
     excess = level - F.avg(level).over(Window.partitionBy("symbol"))
     days = materialize(daily_volatility(closes).withColumn("excess", excess))
-    market = days.groupBy("trade_date").agg(F.expr("avg(excess) AS market_excess"))
-    described = days.join(market, "trade_date").withColumn("year", F.year("trade_date"))
+    market = days.groupBy("trade_date").agg(F.expr("avg(excess) AS market"))
+    own_part = f"coalesce(excess - market, 0) * n_returns / (n_returns + {MARKET_WEIGHT})"
+    described = days.join(market, "trade_date").withColumns(
+        {"stress": F.expr(f"market + {own_part}"), "year": F.year("trade_date")}
+    )
 
     # Each year is a series of its own, so that no history is too long for a task.
-    features = ["excess", "market_excess"]
-    series = {"keys": ["symbol", "year"], "order": "trade_date", "features": features}
+    series = {"keys": ["symbol", "year"], "order": "trade_date", "features": ["stress"]}
     model = fit_two_states(described, **series)
     return with_state_probabilities(described, model, **series).selectExpr(
-        *("symbol", "trade_date", "n_returns", "volatility"),
+        *("symbol", "trade_date", "n_returns", "volatility", "stress"),
         "p_high AS p_stressed",
         "IF(p_high > 0.5, 'stressed', 'calm') AS regime",
     )

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.columns import evaluated_once
-from tickbars.operators.series import Running, Series, as_of, with_even_segments, with_neighbours
+from tickbars.operators.series import (
+    Running,
+    Series,
+    as_of,
+    even_cuts,
+    with_neighbours,
+    with_segments,
+)
 from tickbars.operators.ticks import TICK_ORDER, in_sessions, timed_ticks, valid_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
@@ -24,7 +31,7 @@ def price_spikes(
         return rows.withColumns({name: F.lag("price", n).over(window) for name, n in steps.items()})
 
     deals = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("day", moments.day_of())
-    deals = with_even_segments(deals, TICK_ORDER, like=ticks)
+    deals = with_segments(deals, even_cuts(ticks, TICK_ORDER))
     # A falling sort puts the missing neighbours last.
     neighbours = evaluated_once(
         near=F.sort_array(F.array(*steps), asc=False),

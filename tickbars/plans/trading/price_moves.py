@@ -48,8 +48,8 @@ def markouts(
     """The takers' volume-weighted gain, in basis points, some seconds after their deals.
 
     The later price is the symbol's last that day at or before the horizon. The ticks are first
-    reduced to milliseconds, so the clock bounds a segment of a day. Each segment also borrows
-    the rows that lie within the longest horizon after its end.
+    reduced to one row per millisecond and price, and each day is cut into segments. A segment
+    also borrows the rows that lie within the longest horizon after its end.
     """
     size_class = """CASE WHEN volume > 0 AND direction IN ('B', 'S') THEN
                         CASE WHEN volume < 10 THEN 'small'
@@ -57,10 +57,9 @@ def markouts(
                     END AS size_class"""
     instants = summarize_ticks(
         ticks,
-        ["moment", "symbol", F.expr(size_class)],
+        ["moment", "symbol", "price", F.expr(size_class)],
         volume=F.sum(F.abs(signed_volume())),
         flow=F.sum(signed_volume()),
-        flow_per_price=F.sum(signed_volume() / F.col("price")),
     ).withColumns({"day": moments.day_of(), "ms": moments.time_ms()})
 
     horizons_ms = dict(zip(horizons_s, seconds_to_ms(horizons_s), strict=True))
@@ -72,7 +71,7 @@ def markouts(
         for s, ms in horizons_ms.items()
     }
     by_horizon = ", ".join(f"struct({s} AS horizon, after_{s}.price AS later)" for s in horizons_ms)
-    gain = f"{BASIS_POINTS} * sum(later * flow_per_price - flow) / sum(volume) AS mean_markout"
+    gain = f"{BASIS_POINTS} * sum(flow * (later - price) / price) / sum(volume) AS mean_markout"
     return (
         instants.selectExpr("*", f"explode(sequence({earliest}, {own})) AS segment")
         .withColumns(later)

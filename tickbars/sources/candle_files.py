@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tickbars.operators.bars import OHLC
 from tickbars.session import shuffle_tasks
 
-# Java's formatter rounds the shortest decimal form half away from zero: 0.15 is written 0.2.
-CANDLE_LINE = "%s,%017d,%.1f,%.1f,%.1f,%.1f"
-
 _CLOSE_BARS = "symbol string, width_ms bigint, moment bigint, close double"
 _EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -24,6 +21,18 @@ def folder_name(text: str) -> Column:
     )
 
 
+def price_text(price: str) -> Column:
+    """A price with one decimal. Halves of its shortest decimal form go away from zero.
+
+    So 0.15 is written 0.2. A cast gives the same text as the formatter for all ordinary prices,
+    several times faster.
+    """
+    return F.expr(
+        f"""IF({price} BETWEEN 0.1 AND 1e15, string(CAST({price} AS DECIMAL(18, 1))),
+               format_string('%.1f', {price}))"""
+    )
+
+
 def write_candles(
     candles: DataFrame,
     path: str,
@@ -41,7 +50,7 @@ def write_candles(
     lines = ordered.repartitionByRange(shuffle_tasks(candles.sparkSession), *keys).select(
         *(folder_name(name).alias(name) for name in by),
         "_order",
-        F.format_string(CANDLE_LINE, "symbol", "moment", *OHLC).alias("line"),
+        F.concat_ws(",", "symbol", F.lpad("moment", 17, "0"), *map(price_text, OHLC)).alias("line"),
     )
     lines.sortWithinPartitions(*keys).drop("_order").write.mode(mode).partitionBy(*by).text(path)
 

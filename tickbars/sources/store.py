@@ -88,7 +88,7 @@ class Change(Snapshot):
         by: str | None = None,
         dates: Collection[date] | None = None,
     ) -> None:
-        """Put the rows in place of a whole table, or in place of the given dates only."""
+        """Add the rows in place of the whole table's, or of those of the given dates only."""
         before = [] if dates is None else self._folders(table)
         kept = [folder for folder in before if _folder_date(folder) not in dates]
         self._put(table, rows, kept + self._write(table, rows, by, rebalance=True))

@@ -20,7 +20,7 @@ ARRIVALS = "deal_arrivals"
 PENDING = "pending_notices"
 MATCHES = "matched_notices"
 
-_NOTICE = ("correction_id", "deal_id", "kind")
+_NOTICE = ("correction_id", "deal_id", "kind", "issue_date")
 _HOUR_US = moments.HOUR_MS * 1000
 _SEGMENT_US = 100_000
 _BEFORE_START_US = -(1 << 62)
@@ -51,24 +51,25 @@ class CorrectionMatches(FoldingJob):
 
         issued_us = moments.timestamp_us("issued_at")
         notices = batch.where("correction_id IS NOT NULL").select(
-            *_NOTICE,
+            *("correction_id", "deal_id", "kind"),
             (issued_us - self.hours_before * _HOUR_US).alias("from_us"),
             (issued_us + self.hours_after * _HOUR_US).alias("to_us"),
             F.col("issued_at").cast("date").alias("issue_date"),
         )
-        if change.has(MATCHES):
-            notices = notices.join(change.read(MATCHES), "correction_id", "left_anti")
         notices = change.plus_stored(PENDING, notices).distinct()
         notices, issue_dates = materialize_dated(notices, "issue_date")
 
         reach = timedelta(hours=max(self.hours_before, self.hours_after), days=1)
         near = [d for d in change.dates(ARRIVALS) if any(abs(d - i) < reach for i in issue_dates)]
         is_due = F.col("to_us") < _advance_clock(change, batch)
-        change.append(MATCHES, _match(notices.where(is_due), change.read(ARRIVALS, near)))
+        matched = _match(notices.where(is_due), change.read(ARRIVALS, near))
+        if change.has(MATCHES):
+            matched = matched.join(change.read(MATCHES, issue_dates), "correction_id", "left_anti")
+        change.append(MATCHES, matched, by="issue_date")
         change.replace(PENDING, notices.where(~is_due))
 
     def result(self) -> DataFrame:
-        return self.store.read(MATCHES)
+        return self.store.read(MATCHES).drop("issue_date")
 
 
 def both_streams(feed: DataFrame, corrections: DataFrame) -> DataFrame:

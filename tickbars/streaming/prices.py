@@ -10,7 +10,7 @@ from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import is_finite, simple_return
 from tickbars.operators.bars import FIVE_MINUTES_MS, merge_candles, partial_candles
 from tickbars.operators.ordering import top_per_group
-from tickbars.operators.series import Running, Series, with_even_segments, with_running
+from tickbars.operators.series import Running, Series, even_cuts, with_running, with_segments
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, timed_ticks, valid_ticks
 from tickbars.sources.store import Change, materialize_dated
 from tickbars.streaming.replay import replay_ticks
@@ -105,7 +105,7 @@ class JumpAlerts(FoldingJob):
         # The greatest of these is the latest deal, in the first of its copies to arrive.
         freshness = F.expr("struct(moment, deal_id, -at_us AS earliness, -price AS lowness, price)")
         by_arrival = Series(["symbol"], ["at_us", *TICK_ORDER])
-        arrivals = with_even_segments(ticks.distinct(), by_arrival.order, like=ticks)
+        arrivals = with_segments(ticks.distinct(), even_cuts(ticks, by_arrival.order))
         alerts = (
             with_running(arrivals, by_arrival, include_own=False, before=Running(F.max, freshness))
             .where("(moment, deal_id) > (before.moment, before.deal_id)")
