@@ -15,7 +15,7 @@ NAN, INF = math.nan, math.inf
 
 # "HOT" has over a third of the ticks. The last two sort differently as UTF-8 and as UTF-16.
 LISTED = {"HOT": 8, "HOT2": 2, "hot": 2, "FLAT": 1, "ZERO": 2, "Ａx": 1, "\U0001d400x": 1}
-UNLISTED = ["", " pad ", "a/b=c%41", "_x", "#1", 'q"t', "back\\", "null", "L" * 300]
+UNLISTED = ["", " pad ", "a/b=c%41", "_x", "#1", 'q"t', "back\\", "null", "nul\0", "..", "L" * 300]
 NOT_FOR_FILES = ["com,ma", "line\nfeed"]
 
 DAYS = [date(2019, 11, 29), date(2019, 12, 2), date(2019, 12, 13), date(2019, 12, 16)]
@@ -120,6 +120,8 @@ def _ticks(rng: random.Random) -> list[tuple]:
     for deal_id in (None, -(2**63), 2**63 - 1):
         for price in (None, NAN, INF, -INF, 100.25):
             add("HOT", _moment(noon), deal_id, price, noon)
+    for ms in range(6):
+        add("OLD", f"0001010100000000{ms}", len(rows), 100.0 + 3 * ms, datetime.min)
     add(None, _moment(noon), 5, 1.0, noon)
     return rows + rng.sample(rows, 80) + [rows[10]] * 200
 

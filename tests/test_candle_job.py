@@ -44,7 +44,8 @@ def deal_file(tmp_path):
 def run(spark, deal_file, tmp_path):
     def written_lines(**options) -> list[str]:
         options.setdefault("scope", STANDARD_SCOPE)
-        run_candle_job(spark, str(deal_file), str(tmp_path / "out"), **options)
+        returned = run_candle_job(spark, str(deal_file), str(tmp_path / "out"), **options)
+        assert rows_of(returned) == rows_of(read_candles(spark, str(tmp_path / "out")))
         return lines_in(tmp_path / "out")
 
     return written_lines
@@ -129,7 +130,7 @@ def test_close_bars_are_exported_in_time_order(spark, tmp_path):
     bars = spark.range(500).selectExpr(
         "string(id % 7) AS symbol", "1L AS width_ms", "id * 37 % 500 AS moment", "id / 3 AS close"
     )
-    with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_close_bars(bars, str(tmp_path / "out"))
     assert len(data_files(tmp_path / "out")) > 1
     assert [int(line.split(",")[2]) for line in lines_in(tmp_path / "out")] == list(range(500))

@@ -58,7 +58,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, landing):
     sizes = {"a b+c%.csv": 500, "small.csv": 3}
     for name, size in sizes.items():
         (landing / name).write_text("".join(f"line {n}\n" for n in range(1, size + 1)))
-    with configured(spark, "spark.sql.files.maxPartitionBytes", "700"):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         numbered = rows_of(read_numbered_lines(spark, str(landing)))
     assert numbered == [(f, n, f"line {n}") for f in sizes for n in range(1, sizes[f] + 1)]
 

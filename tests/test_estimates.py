@@ -72,7 +72,7 @@ def test_frequent_words(spark, data_dir):
     texts = sql_frame(data_dir, "SELECT text FROM documents WHERE text IS NOT NULL").text
     counts = Counter(word for text in texts for word in re.findall("[^ \r\n]+", text))
     total = counts.total()
-    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         rows = rows_of(queries.frequent_words_approx(spark, data_dir))
     assert {row[0] for row in rows} >= {word for word, n in counts.items() if n >= total / 1000}
     for word, estimate, total_words in rows:

@@ -37,7 +37,7 @@ def rows(spark, times):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_real_moments_are_ticks(spark, ansi):
     texts = [("A", text) for text in EDGE_MOMENTS + BAD_MOMENTS]
-    with configured(spark, "spark.sql.ansi.enabled", ansi):
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         ticks = timed_ticks(frame_of(spark, texts, "symbol string, moment string"))
         assert rows_of(ticks.select("moment")) == sorted((int(text),) for text in EDGE_MOMENTS)
 

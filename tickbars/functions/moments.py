@@ -12,6 +12,9 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
+# The digits ``HHmmssSSS`` of the column ``moment``.
+TIME_OF_DAY = "moment % 1000000000"
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 

@@ -121,7 +121,7 @@ def with_previous_close(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> D
 
 def pooled_candles(ticks: DataFrame, width_ms: int) -> DataFrame:
     """Candles that pool the same time of day over all days, dated by their earliest tick."""
-    slot = moments.bar_start(width_ms, "moment % 1000000000").alias("slot")
+    slot = moments.bar_start(width_ms, moments.TIME_OF_DAY).alias("slot")
     pooled = summarize_ticks(ticks, ["symbol", slot]).drop("slot")
     dated = pooled.withColumn("moment", moments.bar_start(width_ms, "first_tick.moment"))
     return with_open_close(dated)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.functions.moments import TIME_OF_DAY
 from tickbars.operators.bars import FIVE_MINUTES_MS, candles, pooled_candles
 from tickbars.operators.ticks import MAIN_SESSION, Scope
-from tickbars.sources.candle_files import read_candles, write_candles
+from tickbars.sources.candle_files import write_candles
 from tickbars.sources.deal_files import read_ticks
 from tickbars.sources.exports import export_deal_files
 from tickbars.sources.files import require_absent
@@ -32,10 +33,8 @@ def run_candle_job(
     ticks = read_ticks(spark, input_path, strict)
     ticks = ticks.where(scope.dates() & scope.hours() & scope.whole_symbols())
     if pool_days:
-        write_candles(pooled_candles(ticks, width_ms), output_path, order="moment % 1000000000")
-    else:
-        write_candles(candles(ticks, [width_ms]), output_path)
-    return read_candles(spark, output_path)
+        return write_candles(pooled_candles(ticks, width_ms), output_path, order=TIME_OF_DAY)
+    return write_candles(candles(ticks, [width_ms]), output_path)
 
 
 def candle_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tickbars.plans.candles.jobs import STANDARD_SCOPE
 from tickbars.plans.runs import Run, RunsOutcome, accept_runs
 from tickbars.sources.candle_files import write_candles
 from tickbars.sources.files import Files
-from tickbars.sources.scratch import materialize, scratch_folder
+from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.tables import load
 
 DEFAULTS = {**asdict(STANDARD_SCOPE), "securities": ".*", "width_ms": FIVE_MINUTES_MS}
@@ -34,12 +34,11 @@ def run_candle_settings(ticks: DataFrame, settings: DataFrame, output_path: str)
     passes, refused = accept_runs(settings, DEFAULTS, output_path, _objection)
     written = spark.createDataFrame([], _SCHEMA).limit(0)
     for runs in passes:
-        bars = materialize(_candles_per_run(ticks, runs))
-        write_candles(bars, output_path, by=("run_name", "symbol"), mode="append")
+        bars = _candles_per_run(ticks, runs)
+        rows = write_candles(bars, output_path, by=("run_name", "symbol"), mode="append")
         for run in runs:
             Files(spark, output_path).make_folder(run.folder)
-        as_written = (F.round(name, 1).alias(name) for name in OHLC)
-        written = written.unionByName(bars.select("run_name", "symbol", "moment", *as_written))
+        written = written.unionByName(rows)
     return RunsOutcome(written, refused)
 
 

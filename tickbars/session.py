@@ -1,10 +1,12 @@
 """The Spark session and its settings."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def get_session(app_name: str = "tickbars") -> SparkSession:
     """The running session, or a new one configured by ``spark-submit``."""
@@ -13,15 +15,17 @@ def get_session(app_name: str = "tickbars") -> SparkSession:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the cluster wants a shuffle spread."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_TASKS_SETTING))
 
 
 @contextmanager
-def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a setting for the duration of a block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the duration of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.bars import OHLC
 from tickbars.session import shuffle_tasks
+from tickbars.sources.scratch import materialize
 
 _CLOSE_BARS = "symbol string, width_ms bigint, moment bigint, close double"
 _EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -39,20 +40,22 @@ def write_candles(
     order: str = "moment",
     by: Sequence[str] = ("symbol",),
     mode: str = "errorifexists",
-) -> None:
-    """Write headerless candle lines, with one decimal, to ``symbol=<name>`` folders.
+) -> DataFrame:
+    """Write headerless candle lines to ``symbol=<name>`` folders; return the rounded candles.
 
     Each file is sorted by the expression ``order``, and so are a folder's files by name. A
     symbol with many candles is spread over several tasks and files; no file is empty.
     """
     keys = [*by, "_order"]
-    ordered = candles.select(*by, "moment", *OHLC, F.expr(order).alias("_order"))
+    candles = materialize(candles.select(*by, "moment", *OHLC))
+    ordered = candles.withColumn("_order", F.expr(order))
     lines = ordered.repartitionByRange(shuffle_tasks(candles.sparkSession), *keys).select(
         *(folder_name(name).alias(name) for name in by),
         "_order",
         F.concat_ws(",", "symbol", F.lpad("moment", 17, "0"), *map(price_text, OHLC)).alias("line"),
     )
     lines.sortWithinPartitions(*keys).drop("_order").write.mode(mode).partitionBy(*by).text(path)
+    return candles.withColumns({name: price_text(name).cast("double") for name in OHLC})
 
 
 def read_candles(spark: SparkSession, path: str) -> DataFrame:

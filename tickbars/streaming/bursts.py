@@ -1,18 +1,16 @@
 """Bursts of rapid trading in the live feed."""
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickbars.functions import moments
 from tickbars.operators.ticks import checked_feed, delay_us
-from tickbars.session import configured
 from tickbars.streaming.clock import arrival_time, moment_time
 from tickbars.streaming.replay import replay_ticks
-from tickbars.streaming.runner import StreamJob
+from tickbars.streaming.runner import StreamJob, state_per_core
 
 BURSTS = "bursts"
 
@@ -33,6 +31,10 @@ class TradeBursts(StreamJob):
 
     waits_for_clock = True
 
+    def settings(self) -> dict[str, str]:
+        # Each task joins its own ticks into runs first, so a busy symbol is shuffled as few rows.
+        return state_per_core(self.store.spark) | {_MERGE_BEFORE_SHUFFLE: "true"}
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         is_prompt = F.abs(delay_us()) <= self.max_delay_ms * 1000
         rows = checked_feed(stream).withColumn("counts", F.when(F.isnull("problem"), is_prompt))
@@ -56,11 +58,6 @@ class TradeBursts(StreamJob):
         )
         return {BURSTS: self.append_to(BURSTS, bursts)}
 
-    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        # Each task joins its own ticks into runs first, so a busy symbol is shuffled as few rows.
-        with configured(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-            return super().start(stream, **trigger)
-
     def result(self) -> DataFrame:
         return self.appended(BURSTS)
 

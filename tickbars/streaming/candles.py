@@ -17,7 +17,7 @@ from tickbars.sources.store import Change, Store, scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.clock import END_OF_TIME, arrival_time, moment_time
 from tickbars.streaming.replay import DELIVERIES, Replay, play, replay_ticks
-from tickbars.streaming.runner import CATCH_UP, FoldingJob, StreamJob
+from tickbars.streaming.runner import CATCH_UP, FoldingJob, StreamJob, state_per_core
 
 QUARANTINE = "quarantine"
 LATE_TICKS = "late_ticks"
@@ -53,6 +53,9 @@ class FinalCandles(StreamJob):
 
     waits_for_clock = True
 
+    def settings(self) -> dict[str, str]:
+        return state_per_core(self.store.spark)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         candles = _finished(final_bars(stream, self.width_ms, self.grace_ms))
         rows = _with_deadline(stream, self.width_ms, self.grace_ms)

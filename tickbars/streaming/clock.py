@@ -12,6 +12,9 @@ from tickbars.functions import moments
 # Later than the deadline of any moment, whose year has four digits.
 END_OF_TIME = "TIMESTAMP_NTZ '+20000-01-01 00:00:00'"
 
+# Watermarks begin in 1970 and drop anything older, so their times run 2,000 years ahead.
+_AHEAD_MS = 730_485 * moments.DAY_MS
+
 
 def with_end_of_feed(feed: DataFrame) -> DataFrame:
     """Follow the last rows of a feed with a heartbeat that releases everything still held back."""
@@ -20,13 +23,13 @@ def with_end_of_feed(feed: DataFrame) -> DataFrame:
 
 
 def arrival_time(timestamp: str = "received_at") -> Column:
-    """A time of arrival as watermarks need it: an instant, which must lie after 1970.
+    """A time of arrival as the instant that watermarks need.
 
     The exchange's wall clock is read as UTC, so the session's time zone has no effect.
     """
-    return F.timestamp_micros(moments.timestamp_us(timestamp))
+    return F.timestamp_micros(moments.timestamp_us(timestamp) + _AHEAD_MS * 1000)
 
 
 def moment_time(moment: str = "moment", plus_ms: int = 0) -> Column:
     """A moment on the same axis as :func:`arrival_time`."""
-    return F.timestamp_millis(moments.epoch_ms(moment) + plus_ms)
+    return F.timestamp_millis(moments.epoch_ms(moment) + (_AHEAD_MS + plus_ms))

@@ -15,7 +15,7 @@ from tickbars.sources.scratch import materialize_counted
 from tickbars.sources.store import Change
 from tickbars.streaming.candles import final_bars
 from tickbars.streaming.replay import replay_ticks
-from tickbars.streaming.runner import FoldingJob
+from tickbars.streaming.runner import FoldingJob, state_per_core
 
 CORRELATIONS = "pair_correlations"
 
@@ -35,6 +35,9 @@ class PairCorrelations(FoldingJob):
 
     waits_for_clock = True
 
+    def settings(self) -> dict[str, str]:
+        return state_per_core(self.store.spark)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         bars = with_open_close(final_bars(stream, self.width_ms, self.grace_ms))
         return super().writers(bars.select("symbol", "moment", "close"))

@@ -21,6 +21,9 @@ PERIODS = "vwap_periods"
 ALERTS = "jump_alerts"
 LAST_FRESH = "last_fresh_ticks"
 
+# A period may begin minutes before the calendar does; it is filed under this date.
+_FIRST_DATE = "DATE '0001-01-01'"
+
 
 class PriceBoard(FoldingJob):
     """One row per symbol: its last deal by deal time, that day's range, and the previous close.
@@ -77,7 +80,7 @@ class SlidingVwap(FoldingJob):
             steps.withColumn("back", each_of(range(self.n_steps), "BIGINT"))
             .withColumn("start", moments.epoch_ms() - F.col("back") * self.step_ms)
             .withColumn("moment", moments.moment_from_epoch_ms("start"))
-            .withColumn("trade_date", moments.date_of())
+            .withColumn("trade_date", F.greatest(moments.date_of(), F.expr(_FIRST_DATE)))
             .drop("back", "start")
         )
         periods = change.plus_stored(PERIODS, arrived, dates)

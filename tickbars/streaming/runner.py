@@ -4,14 +4,27 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickbars.session import SHUFFLE_TASKS_SETTING, configured, shuffle_tasks
 from tickbars.sources.store import Change, Store
 
 # The trigger that processes whatever has arrived and then stops.
 CATCH_UP = {"availableNow": True}
 
+# Room to grow, should the cluster still be small when a stream first starts.
+MIN_ASSUMED_CORES = 16
+
+
+def state_per_core(spark: SparkSession) -> dict[str, str]:
+    """Settings that split a query's state into no more partitions than there are cores.
+
+    Spark never merges these partitions, and each one writes files in every batch.
+    """
+    n_cores = max(spark.sparkContext.defaultParallelism, MIN_ASSUMED_CORES)
+    return {SHUFFLE_TASKS_SETTING: str(min(shuffle_tasks(spark), n_cores))}
+
 
 @dataclass
 class StreamJob(ABC):
@@ -30,12 +43,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def settings(self) -> dict[str, str]:
+        """Spark settings for the job's queries alone."""
+        return {}
+
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume, with a trigger such as ``processingTime="10 seconds"``."""
         queries = []
         for name, writer in self.writers(stream).items():
             writer = writer.option("checkpointLocation", f"{self.store.path}/_checkpoints/{name}")
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+            with configured(stream.sparkSession, self.settings()):
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
     def catch_up(self, stream: DataFrame) -> None:

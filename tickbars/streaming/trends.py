@@ -15,7 +15,7 @@ from tickbars.sources.store import scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.candles import FinalCandles
 from tickbars.streaming.replay import replay_feed
-from tickbars.streaming.runner import StreamJob
+from tickbars.streaming.runner import StreamJob, state_per_core
 
 SIGNALS = "trend_signals"
 
@@ -35,6 +35,9 @@ class TrendSignals(StreamJob):
     spans: tuple[int, int] = (12, 26)
     margin: float = 1e-4
 
+    def settings(self) -> dict[str, str]:
+        return state_per_core(self.store.spark)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         follow = partial(_follow_trend, spans=self.spans, margin=self.margin)
         signals = (
