@@ -65,6 +65,18 @@ def test_a_bar_from_before_the_hours_can_be_shifted_in(spark):
     assert [row[:4] for row in found if row not in EXPECTED] == [("AAH1", "BBH1", 1, 4)]
 
 
+def test_the_last_bar_of_the_hours_keeps_its_ticks_after_them(spark):
+    # Seven-minute bars start at 10:02, 10:09 and 10:16; the last one runs until 10:23.
+    closes = {"A": {1002: 1, 1009: 2, 1016: 8, 1022: 1}, "B": {1002: 1, 1009: 2, 1016: 1}}
+    ticks = [
+        (symbol, 20110111000000000 + hhmm * 100_000, 1, float(price))
+        for symbol, prices in closes.items()
+        for hhmm, price in prices.items()
+    ]
+    found = lagged_correlations(ticks_of(spark, ticks), Scope(time_to=1017), [420], [0])
+    assert rows_of(found) == [("A", "B", 420, 0, 2, pytest.approx(1.0))]
+
+
 def test_a_close_of_zero_drops_the_next_return_of_both_legs(spark):
     found = correlations(spark, market(PRICES | {"AAH1": [100, 110, 0, 120, 108, 135]}), [0])
     assert found[0][:4] == ("AAH1", "BBH1", 0, 3)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tickbars.functions import moments
 from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import simple_return
+from tickbars.operators.bars import close_bars
 from tickbars.operators.matching import Matches, SpannedBars
+from tickbars.operators.ticks import Scope
 from tickbars.operators.tiles import Columns
 from tickbars.session import shuffle_tasks
 from tickbars.sources.scratch import materialize
@@ -28,6 +30,14 @@ def both_signs(shifts: Iterable[int]) -> list[int]:
     return sorted({sign * shift for shift in shifts for sign in (1, -1)})
 
 
+def bars_to_shift(
+    ticks: DataFrame, scope: Scope, widths_ms: Sequence[int], shifts: Sequence[int]
+) -> DataFrame:
+    """The close bars that the shifts can move into the scope, whose pattern matches as a prefix."""
+    needed = scope.dates() & scope.near_hours(widths_ms, shifts) & scope.symbol_starts()
+    return close_bars(ticks.where(needed), widths_ms)
+
+
 def shift_bars(bars: DataFrame, shifts: Iterable[int]) -> DataFrame:
     """Each bar once per ``shift``, moved later by that many widths.
 

@@ -4,6 +4,8 @@ The feed holds each moment as text. Ticks hold it as a number; their other colum
 feed's. Within a symbol they are ordered by :data:`TICK_ORDER`.
 """
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +46,12 @@ class Scope:
     def hours(self) -> Column:
         return moments.in_hours(self.time_from, self.time_to)
 
+    def near_hours(self, widths_ms: Iterable[int], shifts: Iterable[int]) -> Column:
+        """True for every tick whose bar one of the shifts may move into the hours."""
+        reach_ms = max(widths_ms, default=0) * (max(map(abs, shifts), default=0) + 1)
+        reach = math.ceil(reach_ms / moments.MINUTE_MS)
+        return moments.in_hours(_moved(self.time_from, -reach), _moved(self.time_to, reach))
+
 
 MAIN_SESSION = Scope(time_from=1000, time_to=1800)
 LONG_SESSION = Scope(time_from=1000, time_to=2000)
@@ -159,6 +167,13 @@ def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return rows.join(sessions, same_day & (hhmm >= sessions.time_from) & (hhmm < sessions.time_to))
 
 
+def _moved(hhmm: int, minutes: int) -> int:
+    """A time of day moved by some minutes, but not out of the day."""
+    since_midnight = hhmm // 100 * 60 + min(hhmm % 100, 60) + minutes
+    hour, minute = divmod(max(0, min(since_midnight, 24 * 60)), 60)
+    return 100 * hour + minute
+
+
 def _with_numeric_moment(feed: DataFrame) -> DataFrame:
     renamed = feed.withColumnRenamed("moment", "moment_text")
     return renamed.select("*", evaluated_once(moment=F.expr("try_cast(moment_text AS BIGINT)")))

@@ -15,7 +15,7 @@ from tickbars.operators.bars import (
     partial_candles,
     with_open_close,
 )
-from tickbars.operators.pairs import shift_bars
+from tickbars.operators.pairs import bars_to_shift, shift_bars
 from tickbars.operators.ticks import MAIN_SESSION, in_sessions, valid_ticks, without_resends
 from tickbars.sources.candle_files import read_close_bars, write_close_bars
 from tickbars.sources.scratch import materialize, scratch_folder
@@ -23,6 +23,7 @@ from tickbars.sources.tables import load
 
 FINE_WIDTHS_MS = (1_000, 5_000, 10_000)
 CHART_WIDTHS_MS = (60_000, 300_000, 3_600_000)
+GRID_SHIFTS = range(-5, 6)
 
 
 def volume_candles(ticks: DataFrame, widths_ms: Sequence[int] = CHART_WIDTHS_MS) -> DataFrame:
@@ -92,8 +93,9 @@ def close_bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shifted_bar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close bars moved by up to five widths either way, where they land in the main session."""
-    bars = close_bars(valid_ticks(load(spark, data_dir, "ticks")), FINE_WIDTHS_MS)
-    moved = shift_bars(bars, range(-5, 6)).where(MAIN_SESSION.hours())
+    ticks = valid_ticks(load(spark, data_dir, "ticks"))
+    bars = bars_to_shift(ticks, MAIN_SESSION, FINE_WIDTHS_MS, GRID_SHIFTS)
+    moved = shift_bars(bars, GRID_SHIFTS).where(MAIN_SESSION.hours())
     return moved.select("symbol", "width_ms", "shift", "moment", "close")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.operators.bars import close_bars, seconds_to_ms, width_in_seconds
 from tickbars.operators.ordering import with_position
 from tickbars.operators.pair_sums import correlate_pairs
-from tickbars.operators.pairs import both_signs, pair_returns
+from tickbars.operators.pairs import bars_to_shift, both_signs, pair_returns
 from tickbars.operators.ticks import LONG_SESSION, MAIN_SESSION, Scope, valid_ticks
 from tickbars.sources.deal_files import read_ticks
 from tickbars.sources.exports import export_deal_files
@@ -35,7 +35,7 @@ def lagged_correlations(
     pattern matches the start of a symbol. Its hours apply to the start of ``sec1``'s bar, so a
     bar of ``sec2`` from outside them can be shifted in. ``corr`` is null where undefined.
     """
-    bars = close_bars(ticks.where(scope.dates() & scope.symbol_starts()), seconds_to_ms(widths_s))
+    bars = bars_to_shift(ticks, scope, seconds_to_ms(widths_s), shifts)
     groups = correlate_pairs(bars, both_signs(shifts), scope.hours()).where("n_returns > 0")
     return groups.select("sec1", "sec2", width_in_seconds(), "shift", "n_returns", "corr")
 
@@ -102,7 +102,7 @@ def write_pair_returns(
     shifts: Sequence[int] = (0, 1),
 ) -> DataFrame:
     """Write every pair's matched closes and returns as a Parquet table, and return that table."""
-    bars = close_bars(ticks.where(scope.dates() & scope.symbol_starts()), [width_ms])
+    bars = bars_to_shift(ticks, scope, [width_ms], shifts)
     returns = pair_returns(bars, both_signs(shifts), scope.hours()).drop("width_ms")
     returns.write.parquet(path)
     return ticks.sparkSession.read.schema(returns.schema).parquet(path)

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.bars import close_bars
 from tickbars.operators.ordering import with_least_so_far, with_position
 from tickbars.operators.pair_sums import correlate_pairs
-from tickbars.operators.pairs import both_signs
+from tickbars.operators.pairs import bars_to_shift, both_signs
 from tickbars.operators.ticks import MAIN_SESSION, positive_ticks
 from tickbars.operators.tiles import PAIR
 from tickbars.sources.scratch import materialize
@@ -98,7 +97,8 @@ def correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return close_bars(positive_ticks(load(spark, data_dir, "ticks")), [moments.MINUTE_MS])
+    ticks = positive_ticks(load(spark, data_dir, "ticks"))
+    return bars_to_shift(ticks, MAIN_SESSION, [moments.MINUTE_MS], [MAX_SHIFT])
 
 
 def _two_sided_normal_tail(z: Column) -> Column:

@@ -70,8 +70,11 @@ def _correlations_per_run(ticks: DataFrame, runs: Sequence[Run]) -> DataFrame:
         )
         for run in runs
     ]
-    all_widths_ms = sorted(set().union(*widths_ms.values()))
-    bars = close_bars(ticks.where(reduce(or_, covers.values())), all_widths_ms)
+    needed = (
+        run.scope.near_hours(widths_ms[run.name], run.options["shifts"]) & covers[run.name]
+        for run in runs
+    )
+    bars = close_bars(ticks.where(reduce(or_, needed)), sorted(set().union(*widths_ms.values())))
     claimed = bars.withColumn("run", F.explode(F.array(*claims))).where("run IS NOT NULL")
     shifts = {run.name: both_signs(run.options["shifts"]) for run in runs}
     return (

@@ -123,7 +123,7 @@ def stream_file_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_candles_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles as published live, a minute after each ends, without the late ticks."""
-    return replay_ticks(spark, data_dir, FinalCandles)
+    return replay_ticks(spark, data_dir, FinalCandles, columns=["*"])
 
 
 def _with_deadline(feed: DataFrame, width_ms: int, grace_ms: int) -> DataFrame:

@@ -13,7 +13,7 @@ from tickbars.operators.ticks import valid_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.store import Change, materialize_dated, scratch_store
 from tickbars.sources.tables import load
-from tickbars.streaming.replay import DELIVERIES, Replay, play, replay_feed
+from tickbars.streaming.replay import DEAL_COLUMNS, DELIVERIES, Replay, play, replay_feed
 from tickbars.streaming.runner import FoldingJob
 
 ARRIVALS = "deal_arrivals"
@@ -79,7 +79,7 @@ def both_streams(feed: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction notice with the deal that the feed had shown for it, if any."""
-    feed = replay_feed(load(spark, data_dir, "ticks"), ends=True)
+    feed = replay_feed(load(spark, data_dir, "ticks").select(*DEAL_COLUMNS), ends=True)
     corrections = load(spark, data_dir, "tick_corrections")
     issued = moments.timestamp_us("issued_at")
     number = part_number(issued, quantile_cuts(corrections, issued, DELIVERIES))

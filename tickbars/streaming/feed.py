@@ -28,7 +28,9 @@ class UniqueTicks(FoldingJob):
         ticks = distinct.select("deal_id", "symbol", ts, "price", trade_date)
         if change.has(TICKS):
             ticks, dates = materialize_dated(ticks)
-            ticks = ticks.join(change.read(TICKS, dates), ticks.columns, "left_anti")
+            # Looking the batch up in the table first lets a small batch leave the table in place.
+            known = change.read(TICKS, dates).join(ticks, ticks.columns, "left_semi")
+            ticks = ticks.join(known, ticks.columns, "left_anti")
         change.append(TICKS, ticks, by="trade_date")
 
     def result(self) -> DataFrame:
@@ -37,4 +39,4 @@ class UniqueTicks(FoldingJob):
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, append-only tick table that the live feed leaves, without resent rows."""
-    return replay_ticks(spark, data_dir, UniqueTicks)
+    return replay_ticks(spark, data_dir, UniqueTicks, columns=["*"])

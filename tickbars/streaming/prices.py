@@ -13,7 +13,7 @@ from tickbars.operators.ordering import top_per_group
 from tickbars.operators.series import Running, Series, even_cuts, with_running, with_segments
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, timed_ticks, valid_ticks
 from tickbars.sources.store import Change, materialize_dated
-from tickbars.streaming.replay import replay_ticks
+from tickbars.streaming.replay import DEAL_COLUMNS, replay_ticks
 from tickbars.streaming.runner import FoldingJob
 
 BOARD = "price_board"
@@ -132,7 +132,7 @@ def stream_last_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume-weighted price over fifteen minutes, refreshed every five."""
-    return replay_ticks(spark, data_dir, SlidingVwap)
+    return replay_ticks(spark, data_dir, SlidingVwap, columns=[*DEAL_COLUMNS, "volume"])
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ from tickbars.streaming.runner import StreamJob
 
 DELIVERIES = 3
 
+# All that most jobs read of the feed.
+DEAL_COLUMNS = ("symbol", "moment", "deal_id", "price", "received_at")
+
+# Small row groups let many tasks read a delivery that a few wrote.
+_WRITER_OPTIONS = {"parquet.block.size": 2 << 20}
+
 
 class Replay:
     """A landing folder into which a table's rows arrive, in deliveries of rising ``number``.
@@ -37,7 +43,7 @@ class Replay:
 
         numbered = rows.select(*columns, F.lpad(number, 6, "0").alias("delivery"))
         rows = rows.select(*columns)
-        numbered.write.save(self._waiting, file_format, partitionBy="delivery")
+        numbered.write.save(self._waiting, file_format, partitionBy="delivery", **_WRITER_OPTIONS)
         if not self._pending():
             # Even a table without rows is delivered once, so that the job creates its tables.
             rows.write.save(f"{self._waiting}/delivery=0", file_format)
@@ -71,9 +77,12 @@ def play(job: StreamJob, stream: DataFrame, *sources: Replay) -> DataFrame:
 
 
 def replay_ticks(
-    spark: SparkSession, data_dir: str, make_job: Callable[[Store], StreamJob]
+    spark: SparkSession,
+    data_dir: str,
+    make_job: Callable[[Store], StreamJob],
+    columns: Sequence[str] = DEAL_COLUMNS,
 ) -> DataFrame:
     """The result of a new job once the stored feed has been played to it in arrival order."""
     job = make_job(scratch_store(spark))
-    feed = replay_feed(load(spark, data_dir, "ticks"), ends=job.waits_for_clock)
+    feed = replay_feed(load(spark, data_dir, "ticks").select(*columns), ends=job.waits_for_clock)
     return play(job, feed.stream, feed)
