@@ -166,6 +166,7 @@ def _archive(rng: random.Random) -> list[tuple]:
                     time = datetime(2019, 8, 20, 10) + timedelta(days=day, minutes=5 * bar)
                     prices = (opened, max(opened, close), min(opened, close), close)
                     rows.append((symbol, int(_moment(time)), *prices, 1))
+    rows += [("TWIN", *row[1:]) for row in rows if row[0] == "LONG" and rng.random() < 0.3]
     for run_id, (symbol, moment, *prices, _) in enumerate(rng.choices(rows, k=120), start=2):
         prices[rng.randrange(4)] = rng.choice([prices[0], None, NAN, INF, 0.0, -1.0])
         rows.append((symbol, moment, *prices, run_id))

@@ -81,12 +81,12 @@ def test_frequent_words(spark, data_dir):
         assert abs(estimate - counts[word]) <= total / 2000
 
 
-def test_correlated_pairs(spark, sample_dir):
-    returns = sql_frame(sample_dir, "SELECT * FROM ${daily_returns}")
+def test_correlated_pairs(spark, data_dir):
+    returns = sql_frame(data_dir, "SELECT * FROM ${daily_returns}")
     series = returns.pivot(index="trade_date", columns="symbol", values="day_return")
     matrix = series.loc[:, series.count() >= 20].fillna(0).corr()
     wanted = {pair for pair in combinations(matrix, 2) if matrix.loc[pair] >= 0.85}
-    rows = rows_of(queries.correlated_pairs_approx(spark, sample_dir))
+    rows = rows_of(queries.correlated_pairs_approx(spark, data_dir))
     assert len(rows) >= int(0.9 * len(wanted)) > 0
     for sec1, sec2, corr in rows:
         assert (sec1, sec2) in wanted

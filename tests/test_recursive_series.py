@@ -45,7 +45,9 @@ def test_range_bars_of_days_cut_into_segments(spark, odd_dir, looped_range_bars,
     assert_same_table(cut_range_bars(ticks, min_segment=1), looped_range_bars)
 
 
-@pytest.mark.parametrize("name", ["candle_bands", "exponential_indicators", "max_drawdown"])
+@pytest.mark.parametrize(
+    "name", ["candle_bands", "candle_rerun_diff", "exponential_indicators", "max_drawdown"]
+)
 def test_spreading_a_dominant_symbol_changes_nothing(spark, odd_dir, monkeypatch, name):
     whole = getattr(queries, name)(spark, odd_dir)
     monkeypatch.setattr(archive, "SHORT_SERIES", 0)

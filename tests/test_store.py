@@ -2,12 +2,18 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_files, frame_of, rows_of
-from tickbars.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialize_with
+from tickbars.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_with,
+    scratch_folder,
+)
 from tickbars.sources.store import Store
 
 MONDAY, TUESDAY = date(2019, 12, 2), date(2019, 12, 3)
@@ -63,6 +69,12 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert set(written) <= {path.as_uri() for path in data_files(shared)}
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.mark.parametrize("n_rows", [0, 5])
 def test_an_aggregate_is_taken_while_writing(spark, n_rows):
     rows = spark.range(100).distinct().where(f"id < {n_rows}")

@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its options are the arguments of the function that it names."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
-    job, shows_rows = options.pop("job"), options.pop("show")
+    job, shows_rows, web_ui = map(options.pop, ("job", "show", "spark_ui"))
     if job is None:
         for name in queries.__all__:
             print(f"{name}: {getattr(queries, name).__doc__}")
@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tickbars").setLevel(logging.INFO)
     try:
-        rows = job(get_session(), **options)
+        rows = job(get_session(web_ui), **options)
     except (FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if shows_rows:
@@ -51,6 +51,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickbars", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's monitoring page")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: object, purpose: str, *paths: str) -> argparse.ArgumentParser:

@@ -80,10 +80,10 @@ def candles(ticks: DataFrame, widths_ms: Sequence[int], **totals: Column) -> Dat
     """
     base_ms = math.gcd(*_checked(widths_ms))
     base = with_open_close(partial_candles(ticks, base_ms, **totals))
-    base = base.drop("first_tick", "last_tick")
+    values = ("moment", *OHLC, "n_ticks", *totals)
     if set(widths_ms) == {base_ms}:
-        return base.withColumn("width_ms", F.lit(base_ms).cast("bigint"))
-    return roll_up(base, widths_ms)
+        return base.select("symbol", F.lit(base_ms).cast("bigint").alias("width_ms"), *values)
+    return roll_up(base.select("symbol", *values), widths_ms)
 
 
 def close_bars(ticks: DataFrame, widths_ms: Sequence[int]) -> DataFrame:

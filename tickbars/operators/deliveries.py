@@ -7,11 +7,16 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.session import shuffle_tasks
+
 
 def quantile_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
     """The last integer ``value`` of each part but the final one; none without rows."""
     shares = [part / n_parts for part in range(1, n_parts)]
-    return (rows.agg(F.percentile_approx(value, shares, 1000)).first()[0] or []) if shares else []
+    if not shares:
+        return []
+    fewer_tasks = rows.coalesce(shuffle_tasks(rows.sparkSession))
+    return fewer_tasks.agg(F.percentile_approx(value, shares, accuracy=100)).first()[0] or []
 
 
 def part_number(value: Column, cuts: Sequence[int]) -> Column:

@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.numbers import is_finite
-from tickbars.operators.archive import current_candles, has_real_moment, newest_versions
+from tickbars.operators.archive import (
+    arrange_by_symbol,
+    current_candles,
+    has_real_moment,
+    newest_versions,
+)
 from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, roll_up
+from tickbars.operators.series import Series, even_cuts, with_previous, with_segments
 from tickbars.sources.scratch import materialize
 from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
@@ -26,6 +32,7 @@ def compact_archive(store: Store, archive: DataFrame, width_ms: int = FIVE_MINUT
         .when(~is_finite(*OHLC), "bad_price")
         .when(F.expr("least(open, close) < low OR greatest(open, close) > high"), "outside_range")
     )
+    archive, _ = arrange_by_symbol(archive)
     newest = newest_versions(archive, run_id=F.max("run_id"), n_versions=F.count_distinct("run_id"))
     judged = materialize(newest.withColumn("reason", reason))
     sound = judged.where("reason IS NULL").drop("reason")
@@ -37,18 +44,20 @@ def compact_archive(store: Store, archive: DataFrame, width_ms: int = FIVE_MINUT
 def compare_reruns(archive: DataFrame) -> DataFrame:
     """Per run and symbol, how the candles differ from the versions that they replaced.
 
-    Copies are removed first, so a candle's window holds at most one row per run.
+    Copies count once. Where a symbol dominates, even one candle's versions are spread over tasks.
     """
-    prices = F.struct(*(f"{name}_price" for name in OHLC))
-    by_run = Window.partitionBy("symbol", "moment").orderBy("run_id")
+    archive, by_symbol = arrange_by_symbol(archive)
+    versions = archive.distinct().withColumn("new", F.struct(*(f"{name}_price" for name in OHLC)))
+    by_run = Series(["symbol", "moment"], ["run_id"], segment=None)
+    if by_symbol.segment is not None:
+        versions = with_segments(versions, even_cuts(archive, by_run.order))
+        by_run = Series(by_run.keys, by_run.order)
     close_difference = F.when(
         is_finite("new.close_price", "old.close_price"),
         F.expr("abs(new.close_price - old.close_price)"),
     )
     return (
-        archive.distinct()
-        .withColumn("new", prices)
-        .withColumn("old", F.lag("new").over(by_run))
+        with_previous(versions, by_run, old="new")
         .where("old IS NOT NULL")
         .groupBy("run_id", "symbol")
         .agg(

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 
-def get_session(app_name: str = "tickbars") -> SparkSession:
+def get_session(web_ui: bool = False) -> SparkSession:
     """The running session, or a new one configured by ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName("tickbars").config("spark.ui.enabled", web_ui).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
