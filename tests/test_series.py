@@ -91,5 +91,5 @@ def test_total_orders_are_numbered_across_tasks(spark):
     values = random.Random(2).sample(range(1000), 1000)
     rows = frame_of(spark, list(enumerate(map(float, values))), "id bigint, value double")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = with_least_so_far(with_position(rows, [F.desc("value")]), ["id"], "value", "least")
-    assert rows_of(found) == [(n, v, 1000 - v, min(values[: n + 1])) for n, v in enumerate(values)]
+        found = with_least_so_far(with_position(rows, [F.desc("id")]), "value", "least", 30)
+    assert rows_of(found) == [(n, v, 1000 - n, min(values[n:])) for n, v in enumerate(values)]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import assert_same_table, rows_of, run_sql, sql_frame
+from tests.helpers import assert_same_table, frame_of, rows_of, run_sql, sql_frame, ticks_of
 from tickbars.operators.bars import FIVE_MINUTES_MS, partial_candles
 from tickbars.operators.corrections import corrected_ticks, latest_notices
 from tickbars.operators.ticks import valid_ticks
@@ -14,7 +14,7 @@ from tickbars.plans.candles.upkeep import CANDLES, merge_delivery, restate_candl
 from tickbars.plans.correlation.history import HISTORY, extend_history
 from tickbars.plans.feed import deals
 from tickbars.sources.exports import export_deal_files
-from tickbars.sources.tables import load
+from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 
 
@@ -58,6 +58,18 @@ def test_restated_candles_equal_a_full_rebuild(store, ticks, corrections):
     assert store.read(CANDLES).inputFiles() == files
 
 
+def test_a_deleted_candle_returns_when_its_cancellation_is_superseded(spark, store):
+    deal = ticks_of(spark, [("A", 20191202100000000, 7, 1.0)])
+    notices = [(1, 7, "cancel", *[None] * 4), (2, 7, "amend", 2.0, *[None] * 3)]
+    merge_delivery(store, "all", deal)
+    changes = []
+    for so_far in (notices[:1], notices):
+        issued = frame_of(spark, so_far, SCHEMAS["tick_corrections"])
+        restated = restate_candles(store, deal, issued)
+        changes += rows_of(restated.select("change", "old_close", "close"))
+    assert changes == [("deleted", 1.0, None), ("restored", None, 2.0)]
+
+
 def test_history_grows_without_the_ticks_of_earlier_days(odd_dir, store, feed, stop_next_commit):
     extend_history(store, feed, until_day=20191202)
     newer = feed.where("moment >= '20191202'")

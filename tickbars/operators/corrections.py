@@ -20,11 +20,11 @@ def corrected_ticks(ticks: DataFrame) -> DataFrame:
     """Apply each tick's ``notice``, which may be null.
 
     A cancellation drops the tick. An amendment replaces its price if the new one is finite, and
-    its volume if a new one is given.
+    its volume, if it has that column, when a new one is given.
     """
     amends = F.expr("notice.kind = 'amend'")
     new_price = F.when(amends & is_finite("notice.new_price"), F.col("notice.new_price"))
-    new_volume = F.when(amends, F.col("notice.new_volume"))
-    return ticks.where("NOT notice.kind <=> 'cancel'").withColumns(
-        {"price": F.coalesce(new_price, "price"), "volume": F.coalesce(new_volume, "volume")}
-    )
+    amended = {"price": F.coalesce(new_price, "price")}
+    if "volume" in ticks.columns:
+        amended["volume"] = F.coalesce(F.when(amends, F.col("notice.new_volume")), "volume")
+    return ticks.where("NOT notice.kind <=> 'cancel'").withColumns(amended)

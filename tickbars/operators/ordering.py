@@ -22,16 +22,16 @@ def with_position(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
 
 def with_least_so_far(
-    rows: DataFrame, order: Sequence[str | Column], value: str, name: str
+    rows: DataFrame, value: str, name: str, rows_per_range: int = 100_000
 ) -> DataFrame:
-    """Add the running minimum of a double column along a total order of all rows."""
-    ranges = _sorted_ranges(rows, order)
+    """Add the running minimum of a double column along the ``position`` of materialized rows."""
+    ranges = rows.withColumn("_range", F.expr(f"int(position div {rows_per_range})"))
     least = dict(ranges.groupBy("_range").agg(F.min(value)).collect())
     minima = [least.get(index, float("inf")) for index in range(max(least, default=0))]
     earlier = _per_range(list(accumulate(minima, min, initial=float("inf"))), "DOUBLE")
-    within = Window.partitionBy("_range").orderBy("_place")
+    within = Window.partitionBy("_range").orderBy("position")
     running = F.least(earlier, F.min(value).over(within))
-    return ranges.withColumn(name, running).drop("_range", "_place")
+    return ranges.withColumn(name, running).drop("_range")
 
 
 def top_per_group(

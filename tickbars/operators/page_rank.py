@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import materialize_counted, materialize_with
 
 ROWS_PER_BLOCK = 2_000_000
 
@@ -32,8 +32,8 @@ def page_rank(
     for any ``even``. Passes end when the scores change by less than ``tolerance`` in total.
     The edges are read in every pass, so they should be materialized.
     """
-    nodes = materialize(nodes.select("node"))
-    n_blocks = max(1, math.ceil((nodes.count() + edges.count()) / rows_per_block))
+    nodes, n_nodes = materialize_counted(nodes.select("node"))
+    n_blocks = max(1, math.ceil((n_nodes + edges.count()) / rows_per_block))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     links = edges.join(totals, "source").selectExpr(
         "source",
@@ -44,25 +44,28 @@ def page_rank(
     )
     inner, crossing = links.where("source_block = block"), links.where("source_block != block")
 
-    def settle(inflows: DataFrame) -> DataFrame:
+    def settle(inflows: DataFrame) -> tuple[DataFrame, float]:
+        """The scores that the inflows lead to, and what they were divided by to add up to 1."""
         blocks = inflows.selectExpr("*", f"pmod(xxhash64(node), {n_blocks}) AS block")
         schema = nodes.withColumn("score", F.lit(0.0)).schema.toNullable()
         paired = blocks.groupBy("block").cogroup(inner.groupBy("block"))
-        return materialize(paired.applyInArrow(_settle_block, schema))
+        settled, total = materialize_with(
+            paired.applyInArrow(_settle_block, schema), F.expr("coalesce(sum(score), 1)")
+        )
+        return settled.withColumn("score", F.col("score") / total), total
 
-    scores, even = settle(nodes.withColumn("inflow", F.lit(1.0))), 1.0
+    even = 1.0
+    scores, total = settle(nodes.withColumn("inflow", F.lit(even)))
     change = math.inf if n_blocks > 1 else 0.0
-    while True:
-        total = scores.agg(F.sum("score")).first()[0] or 1.0
-        scores, even = scores.withColumn("score", F.col("score") / total), even / total
-        if not change > tolerance:
-            return scores
+    while change > tolerance:
+        even /= total
         flows = crossing.join(scores.toDF("source", "score"), "source")
         inflows = flows.selectExpr("target AS node", "share * score AS inflow")
         inflows = inflows.union(nodes.withColumn("inflow", F.lit(even)))
-        before, scores = scores, settle(inflows.groupBy("node").agg(F.expr("sum(inflow) inflow")))
-        compared = scores.join(before.toDF("node", "before"), "node")
-        change = compared.agg(F.expr("sum(abs(score - before))")).first()[0]
+        before = scores.toDF("node", "before")
+        scores, total = settle(inflows.groupBy("node").agg(F.sum("inflow").alias("inflow")))
+        change = scores.join(before, "node").agg(F.expr("sum(abs(score - before))")).first()[0]
+    return scores
 
 
 def _settle_block(nodes: pa.Table, links: pa.Table) -> pa.Table:

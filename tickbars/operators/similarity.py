@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.operators.tiles import PAIR, Columns, Tile, reduce_tiles
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import materialize, materialize_counted
 
 MIN_BITS = 4
 SERIES_PER_BUCKET = 256
@@ -28,9 +28,10 @@ def similar_pairs(
     Random hyperplanes sort the vectors into buckets, several times over, so that a pair at the
     threshold shares a bucket with probability ``recall``, and a closer pair more often. Each
     bucket is checked exactly by a matrix product that emits only the matches; a crowded bucket
-    is split into tiles. The vectors are read twice.
+    is split into tiles.
     """
-    n_bits = max(MIN_BITS, math.ceil(math.log2(max(1, vectors.count()) / SERIES_PER_BUCKET)))
+    vectors, n_vectors = materialize_counted(vectors.select("symbol", "vector"))
+    n_bits = max(MIN_BITS, math.ceil(math.log2(max(1, n_vectors) / SERIES_PER_BUCKET)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** n_bits
     n_bands = math.ceil(math.log(1 - recall) / math.log1p(-min(same_bucket, recall)))
 
@@ -44,7 +45,7 @@ def similar_pairs(
             yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
     schema = "symbol string, vector array<double>, buckets array<bigint>"
-    hashed = materialize(vectors.select("symbol", "vector").mapInArrow(hash_batches, schema))
+    hashed = materialize(vectors.mapInArrow(hash_batches, schema))
     members = hashed.selectExpr("symbol", "arrays_zip(vector) AS rows", "explode(buckets) bucket")
     sizes = members.groupBy("bucket").count().where(f"count > {series_per_block}")
     n_blocks = F.coalesce(F.ceil(F.col("count") / series_per_block), F.lit(1))

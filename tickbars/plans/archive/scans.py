@@ -11,7 +11,6 @@ from tickbars.operators.archive import current_closes, daily_returns
 from tickbars.operators.ordering import top_per_group
 from tickbars.operators.similarity import similar_pairs
 from tickbars.operators.tiles import pack
-from tickbars.sources.scratch import materialize
 from tickbars.sources.store import materialize_dated
 from tickbars.sources.tables import load
 
@@ -53,7 +52,7 @@ def standardized_series(returns: DataFrame, min_returns: int = 20) -> DataFrame:
 
 def strongly_correlated(returns: DataFrame, min_corr: float = 0.85) -> DataFrame:
     """Nearly all pairs whose daily returns correlate by ``min_corr`` or more, and no others."""
-    pairs = similar_pairs(materialize(standardized_series(returns)), min_corr)
+    pairs = similar_pairs(standardized_series(returns), min_corr)
     return pairs.withColumnRenamed("cosine", "corr")
 
 

@@ -53,7 +53,8 @@ def restate_candles(
     """Rebuild the stored candles that hold a corrected deal, and list those whose prices changed.
 
     ``ticks`` are the uncorrected ticks behind the table and ``corrections`` all notices so far.
-    Afterwards the table equals a full rebuild, so a rerun finds nothing to do.
+    Afterwards the table equals a full rebuild, so a rerun finds nothing to do. A candle is
+    ``updated``, ``deleted``, or ``restored`` if a notice supersedes the one that deleted it.
     """
     notices = latest_notices(corrections)
     barred = ticks.withColumn("bar", moments.bar_start(width_ms))
@@ -67,7 +68,7 @@ def restate_candles(
     with store.commit() as change:
         keys = touched.withColumnRenamed("bar", "moment")
         stored = change.read(CANDLES).join(keys, ["symbol", "moment"], "left_semi")
-        compared = _packed(stored, "old").join(_packed(rebuilt, "new"), _KEY, "left")
+        compared = _packed(stored, "old").join(_packed(rebuilt, "new"), _KEY, "full")
         differing, dates = materialize_dated(compared.where("NOT old <=> new"))
         if dates:
             untouched = change.read(CANDLES, dates).join(differing, _KEY, "left_anti")
@@ -78,7 +79,7 @@ def restate_candles(
     return differing.where(" OR ".join(f"NOT old.{p} <=> new.{p}" for p in prices)).selectExpr(
         "symbol",
         "moment",
-        "IF(new IS NULL, 'deleted', 'updated') AS change",
+        "IF(new IS NULL, 'deleted', IF(old IS NULL, 'restored', 'updated')) AS change",
         *(f"new.{price} AS {name}" for price, name in zip(prices, OHLC, strict=True)),
         "old.last_tick.price AS old_close",
     )

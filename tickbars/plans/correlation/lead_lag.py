@@ -12,7 +12,7 @@ from tickbars.operators.pair_sums import correlate_pairs
 from tickbars.operators.pairs import bars_to_shift, both_signs
 from tickbars.operators.ticks import MAIN_SESSION, positive_ticks
 from tickbars.operators.tiles import PAIR
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import materialize_counted
 from tickbars.sources.tables import load
 
 MAX_SHIFT = 5
@@ -73,10 +73,10 @@ def with_significance(correlations: DataFrame, false_discovery_rate: float = 0.0
     The adjustment ranks all rows and takes a running minimum; both are done in parallel.
     """
     z = F.expr("IF(abs(corr) < 1, atanh(corr) * sqrt(n_returns - 3), double('inf'))")
-    tested = materialize(correlations.withColumn("p_value", _two_sided_normal_tail(z)))
-    ranked = with_position(tested, ["p_value", *PAIR, "shift"])
-    scaled = ranked.selectExpr("*", f"p_value * {tested.count()} / position AS scaled")
-    adjusted = with_least_so_far(scaled, [F.desc("position")], "scaled", "q_value")
+    tested, n_tests = materialize_counted(correlations.withColumn("p_value", _normal_tails(z)))
+    weakest_first = with_position(tested, [F.desc("p_value"), *PAIR, "shift"])
+    scaled = F.expr(f"p_value * {n_tests} / ({n_tests} + 1 - position)")
+    adjusted = with_least_so_far(weakest_first.withColumn("scaled", scaled), "scaled", "q_value")
     significant = f"q_value <= {false_discovery_rate} AS significant"
     return adjusted.selectExpr(*tested.columns, "q_value", significant)
 
@@ -101,8 +101,9 @@ def _minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_to_shift(ticks, MAIN_SESSION, [moments.MINUTE_MS], [MAX_SHIFT])
 
 
-def _two_sided_normal_tail(z: Column) -> Column:
-    # Spark SQL has no error function.
+def _normal_tails(z: Column) -> Column:
+    """The two-sided tail probability, for which Spark SQL lacks the error function."""
+
     @F.pandas_udf("double")
     def erfc(values: pd.Series) -> pd.Series:
         return values.map(math.erfc)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickbars.sources.exports import export_text
 from tickbars.sources.files import require_absent
 from tickbars.sources.reports import to_lines
-from tickbars.sources.scratch import materialize, scratch_folder
+from tickbars.sources.scratch import materialize, materialize_with, scratch_folder
 from tickbars.sources.tables import load
 
 
@@ -48,9 +48,11 @@ def frequent_words(texts: DataFrame, column: str = "text", one_in: int = 1000) -
         yield pa.record_batch([[None], [n_words]], schema=counters.schema)
 
     summaries = texts.select(column).dropna().mapInArrow(summarize, "word string, n bigint")
-    totals = materialize(summaries.groupBy("word").agg(F.sum("n").alias("estimated_count")))
     # The row without a word carries the exact number of words.
-    n_words = sum(row.estimated_count for row in totals.where("word IS NULL").collect())
+    totals, n_words = materialize_with(
+        summaries.groupBy("word").agg(F.sum("n").alias("estimated_count")),
+        F.expr("coalesce(max(IF(word IS NULL, estimated_count, 0)), 0)"),
+    )
     common = totals.dropna().where(F.col("estimated_count") >= 0.75 * n_words / one_in)
     return common.withColumn("total_words", F.lit(n_words).cast("bigint"))
 
