@@ -1,6 +1,8 @@
 """Folder bookkeeping through Hadoop's file system API, so that any path Spark reads will do."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as readers other than Spark need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
         if not self.exists(folder):
@@ -32,6 +38,13 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a folder with a new, random name that is removed when the block ends."""
+        folder = self.make_temporary_folder(parent, prefix)
+        yield folder
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         if self.exists(target):

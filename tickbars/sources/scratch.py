@@ -1,6 +1,8 @@
 """Working storage in the cluster's shared folder, which outlives the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 from tickbars.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PREFIX = "tickbars-"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the Spark application."""
     shared = _shared_folder(spark)
-    return Files(spark, shared).make_temporary_folder(shared, "tickbars-")
+    return Files(spark, shared).make_temporary_folder(shared, _PREFIX)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,9 +26,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Use it where a small result of a large scan feeds several branches of a plan, and to cut
     the lineage of a loop.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize bulky rows for the duration of a block, and then free their space."""
+    shared = _shared_folder(rows.sparkSession)
+    with Files(rows.sparkSession, shared).working_folder(shared, _PREFIX) as folder:
+        yield _stored(rows, folder)
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -40,11 +49,22 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
+def join_side(rows: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Materialize narrow rows for a join: broadcast if they are few, and otherwise shuffled."""
+    stored, count = materialize_counted(rows)
+    return F.broadcast(stored) if count <= broadcast_rows else stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickbars-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=_PREFIX))
     return context.getCheckpointDir()
