@@ -1,11 +1,13 @@
 """Running Python over a table in Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -72,6 +74,21 @@ def annotate(
     return inputs.mapInArrow(extend, schema)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Broadcasts use plain pickle, which would make executors import this package."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by the end of the last."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

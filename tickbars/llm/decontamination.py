@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickbars.llm.batches import annotate, as_lists, whole_text
+from tickbars.llm.batches import annotate, as_lists, share, whole_text
 from tickbars.llm.string_tiling import Tile, greedy_tiles
 from tickbars.llm.words import WordMemo, Words, hash_windows
 from tickbars.sources.scratch import join_side, materialize
@@ -145,7 +145,7 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 def _doc_seeds(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
     """``doc, seed, places`` for the seeds that pass the filter."""
-    shared = docs.sparkSession.sparkContext.broadcast((seed_filter, WordMemo()))
+    shared = share(docs.sparkSession, (seed_filter, WordMemo()))
 
     def scan(texts: pa.Array) -> list:
         blocks, memo = shared.value

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import annotate, whole_text
+from tickbars.llm.batches import annotate, share, whole_text
 from tickbars.llm.linear_svm import N_FEATURES, Features, fit_log_odds, gram_features, plain_words
 from tickbars.operators.ordering import top_per_group
 from tickbars.session import shuffle_tasks
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     learnt no language. Ties go to the first name in alphabetical order. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def predict(texts: pa.Array) -> zip:
         return zip(*map(shared.value.predict, texts.to_pylist()))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import annotate, from_binary, gathered, sum_runs, whole_text
+from tickbars.llm.batches import annotate, from_binary, gathered, share, sum_runs, whole_text
 from tickbars.llm.lm_vocabulary import ENCODED, UNIT_TYPE, Vocabulary, count_words
 from tickbars.llm.recurrent import Network
 from tickbars.sources.scratch import materialize
@@ -47,7 +47,7 @@ def score_documents(
     training = rows.where("NOT held_out")
     counts = materialize(count_words(training))
     vocabulary = Vocabulary.of(counts, training.count(), network.n_units, common_words)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     encoded = annotate(
         rows, whole_text("text"), ENCODED, lambda texts: shared.value.encode(texts), drop=["text"]
     )
@@ -55,8 +55,8 @@ def score_documents(
 
     weights = network.initial_weights(vocabulary.masses)
     for number, rate in enumerate(rates):
-        share = encoded.where(f"NOT held_out AND row % {len(rates)} = {number}")
-        weights = _train(share.select("units"), network, weights, rate)
+        dealt = encoded.where(f"NOT held_out AND row % {len(rates)} = {number}")
+        weights = _train(dealt.select("units"), network, weights, rate)
 
     predicted = _unit_scores(encoded.select("row", "units"), network, weights, vocabulary.masses)
     counted = _count_scores(encoded, counts, vocabulary).join(predicted, "row")
@@ -74,19 +74,19 @@ def score_documents(
     )
 
 
-def _train(share: DataFrame, network: Network, weights: np.ndarray, rate: float) -> np.ndarray:
+def _train(texts: DataFrame, network: Network, weights: np.ndarray, rate: float) -> np.ndarray:
     """The mean of the weights that the tasks reach, each counting by the tokens that it read."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy, n_tokens = weights.copy(), 0
-        for texts in gathered(batches, _STREAM_BYTES):
-            units, _ = from_binary(texts["units"], UNIT_TYPE)
+        for stream in gathered(batches, _STREAM_BYTES):
+            units, _ = from_binary(stream["units"], UNIT_TYPE)
             network.train(copy, units, rate)
             n_tokens += len(units)
         if n_tokens:
             yield pa.record_batch({"weights": [copy], "n_tokens": [float(n_tokens)]})
 
-    copies = share.mapInArrow(train_copy, "weights array<float>, n_tokens double")
+    copies = texts.mapInArrow(train_copy, "weights array<float>, n_tokens double")
     cells = copies.select("n_tokens", F.posexplode("weights").alias("place", "weight"))
     means = cells.groupBy("place").agg(F.expr("sum(weight * n_tokens) / sum(n_tokens)")).toArrow()
     averaged = weights.copy()

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import annotate, as_binary, as_lists, offsets_of, whole_text
+from tickbars.llm.batches import annotate, as_binary, as_lists, offsets_of, share, whole_text
 from tickbars.llm.piece_model import PieceModel
 
 
@@ -30,7 +30,7 @@ def encode_pieces(
     A null or empty text has only its begin and end ids. Texts of any length are encoded whole, in
     linear time. Pieces of equal score merge from the left. Repeated rows stay repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
+    shared = share(docs.sparkSession, PieceModel(model_file))
 
     def encode(texts: pa.Array) -> list:
         model = shared.value
@@ -50,7 +50,7 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids") -> DataFra
     A null or empty array gives the empty text, and null ids are skipped. An id outside the
     vocabulary is an error.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(PieceModel(model_file))
+    shared = share(rows.sparkSession, PieceModel(model_file))
 
     def decode(lists: pa.Array) -> list:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

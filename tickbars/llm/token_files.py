@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import CHUNK_BYTES, as_binary, as_lists, chunks, whole_text
+from tickbars.llm.batches import CHUNK_BYTES, as_binary, as_lists, chunks, share, whole_text
 from tickbars.llm.token_encoder import TokenEncoder
 from tickbars.session import shuffle_tasks
 from tickbars.sources.files import Files, require_absent
@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TokenEncoder) -> No
     require_absent(spark, folder)
     files = Files(spark, folder)
     files.make_folder(folder)
-    uri, shared = files.uri(folder), spark.sparkContext.broadcast(encoder)
+    uri, shared = files.uri(folder), share(spark, encoder)
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
