@@ -1,5 +1,6 @@
 """Learned models: their accuracy on held-out days, and that they recover what was planted."""
 
+import itertools
 import json
 import math
 import random
@@ -14,11 +15,11 @@ from tests.helpers import assert_same_table, frame_of, lines_in, sql_frame
 from tickbars import queries
 from tickbars.functions import moments
 from tickbars.operators.archive import current_closes
-from tickbars.operators.bars import close_bars
-from tickbars.operators.ticks import positive_ticks, valid_ticks
+from tickbars.operators.hidden_markov import fit_two_states, pack_segments, with_state_probabilities
+from tickbars.operators.series import Series
+from tickbars.operators.ticks import valid_ticks
 from tickbars.plans.models import trade_side, volatility
 from tickbars.plans.models.activity_shapes import cluster_profiles, hourly_profiles
-from tickbars.plans.models.factors import common_factors
 from tickbars.plans.models.surveillance import describe_bars, score_bars
 from tickbars.sources.tables import load
 
@@ -130,6 +131,30 @@ def test_regimes_recover_planted_stress_of_the_market_and_of_one_symbol(spark):
     assert {(row.symbol, row.trade_date) for row in labels if row.regime == "stressed"} == stressed
 
 
+def test_new_year_changes_no_probability(spark):
+    def probabilities(first_day: date) -> list[float]:
+        rng, rows, close = random.Random(12), [], 100.0
+        for day, bar in itertools.product(range(30), range(12)):
+            close *= math.exp(rng.gauss(0, 0.002 if 12 <= day < 20 else 0.001))
+            rows.append(("A", bar_moment(first_day + timedelta(days=day), bar), close))
+        labels = volatility.label_regimes(frame_of(spark, rows, CLOSES))
+        return [row.p_stressed for row in labels.orderBy("trade_date").collect()]
+
+    assert probabilities(date(2019, 12, 17)) == pytest.approx(probabilities(date(2019, 6, 1)), abs=1e-9)
+
+
+def test_segments_change_no_probability_and_a_fit_must_converge(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS key", "id AS time", "nullif(sin(id / 5), 0) AS x")
+    whole, cut = (
+        pack_segments(rows, Series(["key"], ["time"], F.expr(f"time div {length}")), ["x"])
+        for length in (100, 7)
+    )
+    model = fit_two_states(cut, n_features=1, tolerance=0.1)
+    assert_same_table(with_state_probabilities(cut, model), with_state_probabilities(whole, model))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_two_states(cut, n_features=1, max_steps=2)
+
+
 def test_regimes_persist_and_stressed_days_are_more_volatile(spark, sample_dir):
     rows = queries.volatility_regimes(spark, sample_dir).toArrow().to_pandas()
     typical = rows.pivot_table("volatility", "symbol", "regime", aggfunc="median").dropna()
@@ -170,8 +195,7 @@ def test_activity_clusters_are_a_repeatable_local_optimum(spark, data_dir, tmp_p
     assert saved.to_numpy() == pytest.approx(centres)
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_factors_are_the_leading_eigenvectors(spark, odd_dir, distributed):
+def test_factors_are_the_leading_eigenvectors(spark, odd_dir):
     bars = sql_frame(
         odd_dir,
         """WITH used AS (SELECT * FROM ${positive_ticks} SEMI JOIN instruments USING (symbol)),
@@ -183,12 +207,7 @@ def test_factors_are_the_leading_eigenvectors(spark, odd_dir, distributed):
     matrix = returns.loc[:, returns.nunique() > 1].corr()
     values = np.linalg.eigvalsh(matrix)[::-1][:3]
 
-    if distributed:
-        half_hours = close_bars(positive_ticks(load(spark, odd_dir, "ticks")), [1_800_000])
-        instruments = load(spark, odd_dir, "instruments")
-        factors = common_factors(half_hours, instruments, max_dense_symbols=9)
-    else:
-        factors = queries.return_factors(spark, odd_dir)
+    factors = queries.return_factors(spark, odd_dir)
     found = factors.toArrow().to_pandas().pivot(index="symbol", columns="factor")
     vectors = found["loading"].to_numpy()
     assert list(found.index) == list(matrix.index)

@@ -59,17 +59,15 @@ def test_the_spanning_tree_is_that_of_kruskals_algorithm(spark, odd_dir):
     assert_same_table(correlation_spanning_tree(spark, odd_dir), links.loc[kept])
 
 
-def test_page_rank_converges_across_blocks(spark):
-    rng, nodes = random.Random(6), [f"n{number}" for number in range(12)]
-    edges = [(a, b, rng.random()) for a in nodes[:8] for b in rng.sample(nodes, 2)]
+def test_page_rank_converges_at_its_default_settings(spark):
+    rng, nodes = random.Random(6), [f"n{number}" for number in range(40)]
+    edges = [(a, b, rng.random()) for a in nodes[:30] for b in rng.sample(nodes, 6)]
     scores = page_rank(
         frame_of(spark, [(node,) for node in nodes], "node string"),
         frame_of(spark, edges, "source string, target string, weight double"),
-        tolerance=1e-3,
-        rows_per_block=15,
     )
     expected = dict(zip(nodes, exact_page_rank(nodes, edges)))
-    assert dict(rows_of(scores)) == pytest.approx(expected, abs=2e-3)
+    assert dict(rows_of(scores)) == pytest.approx(expected, abs=1e-10)
 
 
 def test_leader_scores_solve_the_page_rank_equations(spark, odd_dir):

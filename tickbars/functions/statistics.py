@@ -1,5 +1,7 @@
 """Aggregates that give null, rather than NaN or an error, where they are undefined."""
 
+import math
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,5 +28,19 @@ def slope(y: str, x: str, over: WindowSpec | None = None) -> Column:
     return F.when(varies(x, over), ratio)
 
 
+def normal_tails(z: str) -> Column:
+    """The probability that a standard normal value is further from zero than ``z``.
+
+    Spark SQL lacks the error function. This is the trapezoidal rule for its complement, with the
+    correction of Chiarella and Reichel, and is good to about twelve digits.
+    """
+    x, step = F.least(F.abs(z), F.lit(60.0)) / math.sqrt(2), 0.5
+    nodes = [(k * step) ** 2 for k in range(1, 13)]
+    total = sum((math.exp(-node) / (node + x * x) for node in nodes), 0.5 / (x * x))
+    pole = F.when(x < math.pi / step, -2 / F.expm1(2 * math.pi / step * x)).otherwise(0.0)
+    tails = 2 * step / math.pi * x * F.exp(-x * x) * total + pole
+    return F.when(x < 1e-4, 1 - 2 / math.sqrt(math.pi) * x).otherwise(tails)
+
+
 def _over(aggregate: Column, window: WindowSpec | None) -> Column:
     return aggregate if window is None else aggregate.over(window)

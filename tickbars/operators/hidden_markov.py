@@ -1,7 +1,9 @@
-"""One two-state hidden Markov model, learned from many short series at once.
+"""One two-state hidden Markov model, learned from many series at once.
 
-Each series, such as a symbol's days in a year, is packed into one row. In every step of Baum-Welch
-the tasks reduce their series to a handful of expected counts, which Spark adds up.
+Series are packed in segments of bounded length. Each segment is reduced to a 2 x 2 transfer matrix
+from the state before it to its last state. Smoothing along a series' matrices tells how probable
+the states at both ends of each segment are, which is all that the segment needs of the others.
+So the cuts change no result.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from tickbars.operators.series import Series
 from tickbars.sources.scratch import materialize
 
 MIN_VARIANCE = 1e-6
 
+# No observation counts against a state by more than this, so that no probability underflows.
+_MOST_MISFIT = 300.0
+
 
 @dataclass(frozen=True)
 class TwoStateModel:
@@ -27,109 +33,169 @@ class TwoStateModel:
     variances: np.ndarray
 
 
+def pack_segments(rows: DataFrame, series: Series, features: Sequence[str]) -> DataFrame:
+    """Per segment, its ``rows`` in order and their features as one flat array of ``values``.
+
+    Features should be centred on zero. A null feature counts as unobserved.
+    """
+    row = F.struct(*series.order, *(name for name in rows.columns if name not in series.order))
+    listed = ", ".join(f"coalesce(r.{name}, double('nan'))" for name in features)
+    segments = series.segmented(rows).groupBy(F.struct(*series.keys).alias("series"), "_segment")
+    packed = segments.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    values = f"flatten(transform(rows, r -> array({listed}))) AS values"
+    return materialize(packed.selectExpr("*", values, "monotonically_increasing_id() AS id"))
+
+
 def fit_two_states(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    features: Sequence[str],
-    tolerance: float = 1e-3,
-    max_steps: int = 100,
+    segments: DataFrame, n_features: int, tolerance: float = 1e-4, max_steps: int = 500
 ) -> TwoStateModel:
-    """Learn the model from features centred on zero. A null feature counts as unobserved."""
-    series = materialize(_packed(rows, keys, order, features).select("values"))
-    n = len(features)
+    """Run Baum-Welch until the log-likelihood per observation moves by less than ``tolerance``."""
     model = TwoStateModel(
-        np.array([[0.9, 0.1], [0.1, 0.9]]), np.outer([-0.5, 0.5], np.ones(n)), np.full(n, 0.25)
+        transitions=np.array([[0.9, 0.1], [0.1, 0.9]]),
+        means=np.outer([-0.5, 0.5], np.ones(n_features)),
+        variances=np.full(n_features, 0.25),
     )
+    before = -np.inf
     for _ in range(max_steps):
-        totals = _expected_counts(series, model)
-        switches = totals[:4].reshape(2, 2) + model.transitions
-        weights, sums, squares = totals[4:].reshape(3, 2, n)
+        totals = _expected_counts(segments, model)
+        likelihood, switches = totals[0], totals[1:5].reshape(2, 2) + model.transitions
+        weights, sums, squares = totals[5:].reshape(3, 2, n_features)
+        if abs(likelihood - before) <= tolerance * max(weights.sum(), 1):
+            return model
         means = (sums + model.means) / (weights + 1)
         spread = (squares - 2 * means * sums + weights * means**2).sum(axis=0)
         variances = np.maximum(spread / np.maximum(weights.sum(axis=0), 1), MIN_VARIANCE)
-        moved = np.abs(means - model.means).max()
         model = TwoStateModel(switches / switches.sum(axis=1, keepdims=True), means, variances)
-        if moved < tolerance:
-            break
-    return model
+        before = likelihood
+    raise RuntimeError(f"The hidden Markov model did not converge in {max_steps} steps")
 
 
-def with_state_probabilities(
-    rows: DataFrame, model: TwoStateModel, keys: Sequence[str], order: str, features: Sequence[str]
-) -> DataFrame:
-    """Add ``p_high``, the probability of the high state given the row's whole series."""
+def with_state_probabilities(segments: DataFrame, model: TwoStateModel) -> DataFrame:
+    """The packed rows with ``p_high``, the probability of the high state given the whole series."""
     high = int(model.means.sum(axis=1).argmax())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, present = _padded(batch["values"], len(features))
-            states, _ = _forward_backward(values, present, model)
-            offsets = np.append(0, present.sum(axis=1).cumsum())
-            p_high = pa.ListArray.from_arrays(offsets, states[present][:, high])
+            _, present, switches = _switches_within(batch, model)
+            p_high = _unpadded(switches[..., high].sum(axis=2), present)
             yield pa.record_batch({"rows": batch["rows"], "p_high": p_high})
 
-    series = _packed(rows, keys, order, features)
-    schema = StructType([series.schema["rows"]]).add("p_high", ArrayType(DoubleType()))
-    decoded = series.mapInArrow(decode, schema).selectExpr("inline(arrays_zip(rows, p_high))")
-    return decoded.select("rows.*", "p_high")
+    schema = StructType([segments.schema["rows"]]).add("p_high", ArrayType(DoubleType()))
+    decoded = _with_ends(segments, model).mapInArrow(decode, schema)
+    return decoded.selectExpr("inline(arrays_zip(rows, p_high))").select("rows.*", "p_high")
 
 
-def _packed(rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str]) -> DataFrame:
-    """Per series, its ``rows`` in order and their features as one flat array of ``values``."""
-    row = F.struct(order, *(name for name in rows.columns if name != order))
-    listed = ", ".join(f"coalesce(r.{name}, double('nan'))" for name in features)
-    packed = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    return packed.selectExpr("rows", f"flatten(transform(rows, r -> array({listed}))) AS values")
+def _with_ends(segments: DataFrame, model: TwoStateModel) -> DataFrame:
+    """Add each segment's share of the ``likelihood``, and the probabilities of its ``ends``."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps, log_scales = _steps(*_padded(batch["values"], len(model.variances)), model)
+            product = np.eye(2)
+            for step in steps.swapaxes(0, 1):
+                product = product @ step
+                scales = product.sum(axis=(1, 2))
+                product, log_scales = product / scales[:, None, None], log_scales + np.log(scales)
+            transfers = np.column_stack([log_scales, product.reshape(-1, 4)])
+            yield batch.drop_columns("values").append_column("transfer", pa.array(list(transfers)))
+
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            transfers, present = _padded(batch["transfers"], 5)
+            steps = transfers[..., 1:].reshape(*present.shape, 2, 2)
+            steps = np.where(present[..., None, None], steps, np.eye(2))
+            ahead, log_totals = _filtered(steps, np.full(2, 0.5))
+            ends = _smoothed(steps, ahead, ahead[:, -1])[present].reshape(-1, 4)
+            likelihood = (log_totals + transfers[..., 0])[present]
+            columns = {"id": batch["ids"].flatten(), "ends": list(ends), "likelihood": likelihood}
+            yield pa.record_batch(columns)
+
+    keys = segments.select("series", "_segment", "id")
+    schema = StructType(list(keys.schema)).add("transfer", ArrayType(DoubleType()))
+    chains = (
+        segments.select(*keys.columns, "values")
+        .mapInArrow(reduce, schema)
+        .groupBy("series")
+        .agg(F.expr("sort_array(collect_list(struct(_segment, id, transfer))) AS chain"))
+        .selectExpr("chain.id AS ids", "flatten(chain.transfer) AS transfers")
+    )
+    ends = chains.mapInArrow(relate, "id bigint, ends array<double>, likelihood double")
+    return segments.join(ends, "id")
 
 
-def _expected_counts(series: DataFrame, model: TwoStateModel) -> np.ndarray:
-    """Expected switches, then each state's weight, sum and sum of squares per feature."""
-    n_features = len(model.variances)
+def _expected_counts(segments: DataFrame, model: TwoStateModel) -> np.ndarray:
+    """The log-likelihood, the expected switches, and each state's weight, sum and squares."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, present = _padded(batch["values"], n_features)
-            states, switches = _forward_backward(values, present, model)
+            values, present, switches = _switches_within(batch, model)
             known = np.nan_to_num(values)
             powers = np.stack([~np.isnan(values), known, known**2])
-            counts = np.append(switches, np.einsum("stk,pstf->pkf", states, powers))
-            yield pa.record_batch({"slot": np.arange(len(counts)), "total": counts})
-
-    counted = series.mapInArrow(count, "slot bigint, total double").groupBy("slot").sum("total")
-    totals = np.zeros(4 + 6 * n_features)
+            moments = np.einsum("stk,pstf->pkf", switches.sum(axis=2), powers)
+            parts = batch["likelihood"].to_numpy().sum(), switches[present].sum(axis=0), moments
+            totals = np.concatenate(parts, axis=None)
+            yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+
+    needed = _with_ends(segments, model).select("values", "ends", "likelihood")
+    counted = needed.mapInArrow(count, "slot bigint, total double").groupBy("slot").sum("total")
+    totals = np.zeros(5 + 6 * len(model.variances))
     for slot, total in counted.collect():
         totals[slot] = total
     return totals
 
 
-def _padded(series: pa.ListArray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values by series, time and feature, padded with NaN, and which times are real."""
-    lengths = series.value_lengths().to_numpy() // n_features
-    present = np.arange(lengths.max()) < lengths[:, None]
-    values = np.full((*present.shape, n_features), np.nan)
-    values[present] = series.flatten().to_numpy().reshape(-1, n_features)
-    return values, present
+def _switches_within(batch: pa.RecordBatch, model: TwoStateModel) -> tuple[np.ndarray, ...]:
+    """The padded values, which times are real, and how probable each switch is at each time."""
+    values, present = _padded(batch["values"], len(model.variances))
+    steps, _ = _steps(values, present, model)
+    ends = batch["ends"].flatten().to_numpy().reshape(-1, 2, 2)
+    by_first_state = (
+        _smoothed(steps, _filtered(steps, certain)[0], ends[:, state])
+        for state, certain in enumerate(np.eye(2))
+    )
+    return values, present, sum(by_first_state)
 
 
-def _forward_backward(
+def _steps(
     values: np.ndarray, present: np.ndarray, model: TwoStateModel
 ) -> tuple[np.ndarray, np.ndarray]:
-    """State probabilities by series and time, and the expected number of each kind of switch."""
-
-    def normalized(weights: np.ndarray) -> np.ndarray:
-        return weights / weights.sum(axis=-1, keepdims=True)
-
-    misfit = np.nansum((values[:, :, None] - model.means) ** 2 / model.variances, axis=-1) / 2
-    evidence = np.exp(misfit.min(axis=-1, keepdims=True) - misfit)
-    ahead = normalized(evidence)
-    for time in range(1, values.shape[1]):
-        ahead[:, time] = normalized(ahead[:, time - 1] @ model.transitions * evidence[:, time])
-
-    states, switches = ahead.copy(), np.zeros((2, 2))
-    for time in range(values.shape[1] - 1, 0, -1):
-        update = states[:, time] / (ahead[:, time - 1] @ model.transitions)
-        joint = ahead[:, time - 1, :, None] * model.transitions * update[:, None, :]
-        states[:, time - 1] = normalized(joint.sum(axis=2))
-        switches += joint[present[:, time]].sum(axis=0)
-    return states, switches
+    """The weight of each switch and observation at each time, and the log of their common scale."""
+    deviations = (values[:, :, None] - model.means) ** 2 / model.variances
+    misfit = np.nansum(deviations + np.log(2 * np.pi * model.variances), axis=-1) / 2
+    least = misfit.min(axis=-1, keepdims=True)
+    steps = model.transitions * np.exp(-np.minimum(misfit - least, _MOST_MISFIT))[:, :, None]
+    return np.where(present[..., None, None], steps, np.eye(2)), -least.sum(axis=(1, 2))
+
+
+def _filtered(steps: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State probabilities before the first step and after each, and each step's log weight."""
+    ahead, totals = np.empty((len(steps), steps.shape[1] + 1, 2)), np.empty(steps.shape[:2])
+    ahead[:, 0] = first
+    for time in range(steps.shape[1]):
+        weights = np.einsum("si,sij->sj", ahead[:, time], steps[:, time])
+        totals[:, time] = weights.sum(axis=1)
+        ahead[:, time + 1] = weights / totals[:, time, None]
+    return ahead, np.log(totals)
+
+
+def _smoothed(steps: np.ndarray, ahead: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How probable each switch is at each step, given how probable the last states are."""
+    switches = ahead[:, :-1, :, None] * steps
+    switches /= np.maximum(switches.sum(axis=2, keepdims=True), np.finfo(float).tiny)
+    for time in reversed(range(steps.shape[1])):
+        switches[:, time] *= last[:, None, :]
+        last = switches[:, time].sum(axis=2)
+    return switches
+
+
+def _padded(lists: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values by list, time and place within ``width``, padded with NaN, and the real times."""
+    lengths = lists.value_lengths().to_numpy() // width
+    present = np.arange(lengths.max()) < lengths[:, None]
+    values = np.full((*present.shape, width), np.nan)
+    values[present] = lists.flatten().to_numpy().reshape(-1, width)
+    return values, present
+
+
+def _unpadded(values: np.ndarray, present: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, present.sum(axis=1).cumsum()), values[present])

@@ -1,79 +1,42 @@
-"""Weighted PageRank by block iteration.
-
-A plain iteration costs a shuffle for each of its many steps. Here the nodes are hashed into
-blocks of bounded size, and a task repeats the step inside its block until it settles, holding
-the inflow from other blocks fixed. Only that inflow needs a shuffle, once per pass.
-"""
+"""Weighted PageRank by power iteration. Each step is a join and a sum, and is written out."""
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.sources.scratch import materialize_counted, materialize_with
-
-ROWS_PER_BLOCK = 2_000_000
+from tickbars.sources.scratch import materialize, materialize_with
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """``node, score`` over the edges ``source, target, weight``; the scores add up to 1.
 
-    Restarts, and the scores of nodes that point nowhere, are spread evenly. Both hand every node
-    the same amount, so the scores are proportional to the solution of ``x = even + damping * Px``
-    for any ``even``. Passes end when the scores change by less than ``tolerance`` in total.
-    The edges are read in every pass, so they should be materialized.
+    Restarts, and the scores of nodes that point nowhere, are spread evenly. Steps end when the
+    scores change by less than ``tolerance`` in total. Every step shrinks that change by the factor
+    ``damping`` at least, so they always do end.
     """
-    nodes, n_nodes = materialize_counted(nodes.select("node"))
-    n_blocks = max(1, math.ceil((n_nodes + edges.count()) / rows_per_block))
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    links = edges.join(totals, "source").selectExpr(
-        "source",
-        "target",
-        f"{damping}D * weight / total AS share",
-        f"pmod(xxhash64(target), {n_blocks}) AS block",
-        f"pmod(xxhash64(source), {n_blocks}) AS source_block",
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    links = edges.join(outgoing, "source")
+    links = materialize(links.selectExpr("source AS node", "target", "weight / total AS share"))
+    nodes = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
+    nodes, (n_nodes, n_pointing) = materialize_with(
+        nodes.selectExpr("node", "total IS NOT NULL AS points"),
+        F.expr("struct(greatest(count(*), 1), count_if(points))"),
     )
-    inner, crossing = links.where("source_block = block"), links.where("source_block != block")
-
-    def settle(inflows: DataFrame) -> tuple[DataFrame, float]:
-        """The scores that the inflows lead to, and what they were divided by to add up to 1."""
-        blocks = inflows.selectExpr("*", f"pmod(xxhash64(node), {n_blocks}) AS block")
-        schema = nodes.withColumn("score", F.lit(0.0)).schema.toNullable()
-        paired = blocks.groupBy("block").cogroup(inner.groupBy("block"))
-        settled, total = materialize_with(
-            paired.applyInArrow(_settle_block, schema), F.expr("coalesce(sum(score), 1)")
+    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
+    passed_on, change = n_pointing / n_nodes, math.inf
+    while change and change > tolerance:
+        even = (1 - damping * passed_on) / n_nodes
+        flows = links.join(scores, "node").selectExpr("target AS node", "share * score AS flow")
+        met = scores.select("node", "points", "score").unionByName(flows, allowMissingColumns=True)
+        stepped = met.groupBy("node").agg(
+            F.max("points").alias("points"),
+            F.max("score").alias("before"),
+            (even + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score"),
         )
-        return settled.withColumn("score", F.col("score") / total), total
-
-    even = 1.0
-    scores, total = settle(nodes.withColumn("inflow", F.lit(even)))
-    change = math.inf if n_blocks > 1 else 0.0
-    while change > tolerance:
-        even /= total
-        flows = crossing.join(scores.toDF("source", "score"), "source")
-        inflows = flows.selectExpr("target AS node", "share * score AS inflow")
-        inflows = inflows.union(nodes.withColumn("inflow", F.lit(even)))
-        before = scores.toDF("node", "before")
-        scores, total = settle(inflows.groupBy("node").agg(F.sum("inflow").alias("inflow")))
-        change = scores.join(before, "node").agg(F.expr("sum(abs(score - before))")).first()[0]
-    return scores
-
-
-def _settle_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
-    names, inflow = nodes["node"].combine_chunks(), nodes["inflow"].to_numpy()
-    source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
-    share = links["share"].to_numpy()
-    score, passed_on = inflow.copy(), inflow
-    while passed_on.sum() > np.finfo(float).eps * score.sum():
-        passed_on = np.bincount(target, share * passed_on[source], len(names))
-        score += passed_on
-    return pa.table({"node": names, "score": score})
+        scores, (passed_on, change) = materialize_with(
+            stepped, F.expr("struct(sum(IF(points, score, 0)), sum(abs(score - before)))")
+        )
+    return scores.select("node", "score")

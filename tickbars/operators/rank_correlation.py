@@ -1,7 +1,7 @@
 """Spearman correlation of every pair's returns.
 
 Ranks cannot be merged from pieces of history, so here a tile covers all of it, and blocks shrink
-as history grows. Once a single symbol's history would overfill a block, Spark ranks the returns.
+as history grows. At the least a tile is two symbols' bars, whose number the clock bounds.
 """
 
 import math
@@ -11,12 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import BASIS_POINTS, magnitude_bucket
-from tickbars.functions.statistics import pearson
-from tickbars.operators.matching import match_tile, pack_days
-from tickbars.operators.pairs import pair_returns
-from tickbars.operators.series import Running, Series, with_running
-from tickbars.operators.tiles import PAIR, Columns, Tile, reduce_tiles
+from tickbars.operators.matching import Returns, match_tile, pack_days
+from tickbars.operators.tiles import Columns, Tile, reduce_tiles
 from tickbars.sources.scratch import materialize
 
 CLOSES_PER_BLOCK = 2_000_000
@@ -31,55 +27,37 @@ def rank_correlations(bars: DataFrame, closes_per_block: int = CLOSES_PER_BLOCK)
     days = materialize(pack_days(bars))
     histories = days.groupBy("symbol").agg(F.sum(F.size("rows")).alias("n_bars"))
     n_symbols, longest = histories.agg(F.count("*"), F.max("n_bars")).first()
-    per_block = min(MAX_SYMBOLS_PER_BLOCK, closes_per_block // (longest or 1))
-    if not per_block:
-        return _ranked_by_spark(bars)
+    per_block = max(1, min(MAX_SYMBOLS_PER_BLOCK, closes_per_block // (longest or 1)))
     n_blocks = max(1, math.ceil(n_symbols / per_block))
     schema = "n_returns bigint, corr double, rank_corr double"
     return reduce_tiles(days, ["width_ms"], n_blocks, _tile_ranks, schema)
 
 
-def _ranked_by_spark(bars: DataFrame) -> DataFrame:
-    pair = ["width_ms", *PAIR]
-    returns = ranked = materialize(pair_returns(bars).select(*pair, "r1", "r2"))
-    for leg in ("r1", "r2"):
-        upwards = Series(pair, [leg], magnitude_bucket(f"{leg} * {BASIS_POINTS}", per_e_fold=10))
-        levels = returns.groupBy(*pair, leg).count()
-        counted = with_running(levels, upwards, up_to=Running(F.sum, F.col("count")))
-        ranks = counted.selectExpr(*pair, leg, f"up_to - (count - 1) / 2 AS {leg}_rank")
-        ranked = ranked.join(ranks, [*pair, leg])
-    return (
-        ranked.groupBy(*pair)
-        .agg(
-            F.count("*").alias("n_returns"),
-            pearson("r1", "r2").alias("corr"),
-            pearson("r1_rank", "r2_rank").alias("rank_corr"),
-        )
-        .dropna(subset="rank_corr")
-    )
-
-
 def _tile_ranks(tile: Tile) -> Iterator[Columns]:
     for matches in match_tile(tile, [0]):
         returns = matches.returns()
-        cuts = np.cumsum(returns.sizes)[:-1]
-        legs = zip(np.split(returns.r1, cuts), np.split(returns.r2, cuts), strict=True)
-        corr, rank_corr = np.array([_both_correlations(x, y) for x, y in legs]).T
+        ranks = (_mean_ranks(leg, returns.sizes) for leg in (returns.r1, returns.r2))
+        corr, rank_corr = _pearson(returns, returns.r1, returns.r2), _pearson(returns, *ranks)
         columns = matches.keys | {"n_returns": returns.sizes, "corr": corr, "rank_corr": rank_corr}
         yield {name: values[~np.isnan(rank_corr)] for name, values in columns.items()}
 
 
-def _both_correlations(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    if (x == x[:1]).all() or (y == y[:1]).all():
-        return np.nan, np.nan
-    return _pearson(x - x[0], y - y[0]), _pearson(_mean_ranks(x), _mean_ranks(y))
+def _mean_ranks(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Ranks within consecutive series of the given sizes, each counted from an arbitrary start."""
+    series = np.repeat(np.arange(len(sizes)), sizes)
+    _, level = np.unique(values, return_inverse=True)
+    _, tie, counts = np.unique(series * len(values) + level, return_inverse=True, return_counts=True)
+    return (np.cumsum(counts) - (counts - 1) / 2)[tie]
 
 
-def _mean_ranks(values: np.ndarray) -> np.ndarray:
-    _, level, ties = np.unique(values, return_inverse=True, return_counts=True)
-    return (np.cumsum(ties) - (ties - 1) / 2)[level]
+def _pearson(returns: Returns, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Each series' correlation; NaN where a leg is constant, which centres to exactly zero."""
 
+    def centred(values: np.ndarray) -> np.ndarray:
+        values = values - np.repeat(returns.firsts(values), returns.sizes)
+        means = returns.totals(values) / np.maximum(returns.sizes, 1)
+        return values - np.repeat(means, returns.sizes)
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    x, y = x - x.mean(), y - y.mean()
-    return max(-1.0, min(1.0, (x * y).sum() / np.sqrt((x * x).sum() * (y * y).sum())))
+    x, y = centred(x), centred(y)
+    spread = np.sqrt(returns.totals(x * x) * returns.totals(y * y))
+    return np.clip(returns.totals(x * y) / np.where(spread > 0, spread, np.nan), -1, 1)

@@ -1,12 +1,11 @@
 """Which symbol of a pair moves first, and whether that finding can be trusted."""
 
-import math
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.columns import evaluated_once
+from tickbars.functions.statistics import normal_tails
 from tickbars.operators.ordering import with_least_so_far, with_position
 from tickbars.operators.pair_sums import correlate_pairs
 from tickbars.operators.pairs import bars_to_shift, both_signs
@@ -73,7 +72,8 @@ def with_significance(correlations: DataFrame, false_discovery_rate: float = 0.0
     The adjustment ranks all rows and takes a running minimum; both are done in parallel.
     """
     z = F.expr("IF(abs(corr) < 1, atanh(corr) * sqrt(n_returns - 3), double('inf'))")
-    tested, n_tests = materialize_counted(correlations.withColumn("p_value", _normal_tails(z)))
+    scored = correlations.select("*", evaluated_once(z=z))
+    tested, n_tests = materialize_counted(scored.withColumn("p_value", normal_tails("z")).drop("z"))
     weakest_first = with_position(tested, [F.desc("p_value"), *PAIR, "shift"])
     scaled = F.expr(f"p_value * {n_tests} / ({n_tests} + 1 - position)")
     adjusted = with_least_so_far(weakest_first.withColumn("scaled", scaled), "scaled", "q_value")
@@ -99,13 +99,3 @@ def correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = positive_ticks(load(spark, data_dir, "ticks"))
     return bars_to_shift(ticks, MAIN_SESSION, [moments.MINUTE_MS], [MAX_SHIFT])
-
-
-def _normal_tails(z: Column) -> Column:
-    """The two-sided tail probability, for which Spark SQL lacks the error function."""
-
-    @F.pandas_udf("double")
-    def erfc(values: pd.Series) -> pd.Series:
-        return values.map(math.erfc)
-
-    return erfc(F.abs(z) / math.sqrt(2))

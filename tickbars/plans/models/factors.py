@@ -2,55 +2,50 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.bars import close_bars
 from tickbars.operators.covariance import grid_covariances
+from tickbars.operators.ordering import with_position
 from tickbars.operators.ticks import positive_ticks
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import materialize_counted
 from tickbars.sources.tables import load
 
-# Up to this many symbols the correlation matrix, of at most 8 MB, is decomposed directly.
-MAX_DENSE_SYMBOLS = 1_000
-
-_SCHEMA = pa.schema(
-    {
-        "factor": pa.int32(),
-        "symbol": pa.string(),
-        **dict.fromkeys(("loading", "eigenvalue", "explained_share"), pa.float64()),
-    }
-)
+_SCHEMA = "factor int, symbol string, loading double, eigenvalue double, explained_share double"
 
 
-def common_factors(
-    bars: DataFrame,
-    instruments: DataFrame,
-    n_factors: int = 3,
-    max_dense_symbols: int = MAX_DENSE_SYMBOLS,
-) -> DataFrame:
+def common_factors(bars: DataFrame, instruments: DataFrame, n_factors: int = 3) -> DataFrame:
     """The leading eigenvectors of the correlation matrix of the listed symbols' returns.
 
     Symbols whose price never changes are left out. Each factor's largest loading is positive.
-    The contract list bounds the size of the result, however many ticks there are.
+    The matrix is positive semi-definite, so Spark's singular value decomposition of its rows gives
+    the eigenpairs. Only the ``n_factors`` vectors come back from it.
     """
     listed = bars.join(instruments, "symbol", "left_semi")
-    matrix = materialize(grid_covariances(listed).select("sec1", "sec2", "corr").dropna())
-    symbols = sorted(row.sec1 for row in matrix.where("sec1 = sec2").collect())
-    spark, size = bars.sparkSession, len(symbols)
-
-    if size <= max_dense_symbols:
-        values, vectors = _dense_eigenpairs(matrix, symbols)
-    else:
-        values, vectors = _distributed_eigenpairs(matrix, symbols, min(n_factors, size))
-    rows = []
-    for factor, value in enumerate(values[:n_factors].tolist()):
-        vector = vectors[:, factor]
-        loadings = (vector * np.sign(vector[np.abs(vector).argmax()])).tolist()
-        shared = {"factor": factor + 1, "eigenvalue": value, "explained_share": value / size}
-        rows += [{"symbol": s, "loading": x, **shared} for s, x in zip(symbols, loadings)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
+    rows, size = materialize_counted(_matrix_rows(grid_covariances(listed)))
+    if not size:
+        return bars.sparkSession.createDataFrame([], _SCHEMA)
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("row").alias("row")))
+    decomposition = RowMatrix(vectors, size, size).computeSVD(min(n_factors, size), rCond=0.0)
+
+    loadings = decomposition.V.toArray()
+    loadings = loadings * np.sign(np.take_along_axis(loadings, abs(loadings).argmax(0)[None], 0))
+    place, factor = np.indices(loadings.shape).reshape(2, -1)
+    factors = {
+        "position": place + 1,
+        "factor": (factor + 1).astype(np.int32),
+        "loading": loadings.ravel(),
+        "eigenvalue": decomposition.s.toArray()[factor],
+    }
+    symbols = with_position(rows.select("symbol"), ["symbol"])
+    return symbols.join(bars.sparkSession.createDataFrame(pa.table(factors)), "position").selectExpr(
+        "factor", "symbol", "loading", "eigenvalue", f"eigenvalue / {size} AS explained_share"
+    )
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,22 +54,10 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_factors(bars, load(spark, data_dir, "instruments"))
 
 
-def _dense_eigenpairs(matrix: DataFrame, symbols: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    index = {symbol: number for number, symbol in enumerate(symbols)}
-    upper = np.zeros((len(symbols), len(symbols)))
-    for sec1, sec2, corr in matrix.collect():
-        upper[index[sec1], index[sec2]] = corr
-    values, vectors = np.linalg.eigh(upper, UPLO="U")
-    return values[::-1], vectors[:, ::-1]
-
-
-def _distributed_eigenpairs(
-    matrix: DataFrame, symbols: list[str], count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix is positive semi-definite, so its singular pairs are its eigenpairs."""
-    index = matrix.sparkSession.createDataFrame(enumerate(symbols), "number bigint, symbol string")
-    upper = matrix.join(index.toDF("i", "sec1"), "sec1").join(index.toDF("j", "sec2"), "sec2")
-    entries = upper.select("i", "j", "corr").union(upper.where("i != j").select("j", "i", "corr"))
-    rows = CoordinateMatrix(entries.rdd.map(tuple), len(symbols), len(symbols)).toRowMatrix()
-    decomposition = rows.computeSVD(count)
-    return decomposition.s.toArray(), decomposition.V.toArray()
+def _matrix_rows(pairs: DataFrame) -> DataFrame:
+    """Each ``symbol`` with its ``row`` of correlations, in the order of the symbols."""
+    upper = pairs.select("sec1", "sec2", "corr").dropna()
+    ways = "array(struct(sec1 AS symbol, sec2 AS other), struct(sec2 AS symbol, sec1 AS other))"
+    entries = upper.selectExpr(f"inline(array_distinct({ways}))", "corr")
+    row = F.expr("sort_array(collect_list(struct(other, corr))).corr AS row")
+    return entries.groupBy("symbol").agg(row)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.archive import current_closes
-from tickbars.operators.hidden_markov import fit_two_states, with_state_probabilities
+from tickbars.operators.hidden_markov import fit_two_states, pack_segments, with_state_probabilities
 from tickbars.operators.linear import linear_combination, second_moments
+from tickbars.operators.series import Series
 from tickbars.operators.volatility import daily_volatility
 from tickbars.sources.scratch import materialize, scratch_folder
 from tickbars.sources.tables import load
@@ -75,14 +76,11 @@ def label_regimes(closes: DataFrame) -> DataFrame:
     days = materialize(daily_volatility(closes).withColumn("excess", excess))
     market = days.groupBy("trade_date").agg(F.expr("avg(excess) AS market"))
     own_part = f"coalesce(excess - market, 0) * n_returns / (n_returns + {MARKET_WEIGHT})"
-    described = days.join(market, "trade_date").withColumns(
-        {"stress": F.expr(f"market + {own_part}"), "year": F.year("trade_date")}
-    )
+    described = days.join(market, "trade_date").selectExpr("*", f"market + {own_part} AS stress")
 
-    # Each year is a series of its own, so that no history is too long for a task.
-    series = {"keys": ["symbol", "year"], "order": "trade_date", "features": ["stress"]}
-    model = fit_two_states(described, **series)
-    return with_state_probabilities(described, model, **series).selectExpr(
+    in_years = Series(["symbol"], ["trade_date"], segment=F.year("trade_date"))
+    segments = pack_segments(described, in_years, ["stress"])
+    return with_state_probabilities(segments, fit_two_states(segments, n_features=1)).selectExpr(
         *("symbol", "trade_date", "n_returns", "volatility", "stress"),
         "p_high AS p_stressed",
         "IF(p_high > 0.5, 'stressed', 'calm') AS regime",
