@@ -27,16 +27,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """Sample tables that are large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(tmp_path_factory, samples) -> str:
     """The smallest sample tables, mixed with a made-up market full of awkward rows."""
     folder = tmp_path_factory.mktemp("odd_market")
-    write_odd_market(folder, Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    write_odd_market(folder, samples / "sf0.001")
     return str(folder)
 
 

@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickbars.sources.tables import SCHEMAS
 from tickbars.specs import expand
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(expand(sql)))
 
 
@@ -39,6 +37,11 @@ def ticks_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return frame_of(spark, rows, "symbol string, moment bigint, deal_id bigint, price double")
 
 
+def as_feed(ticks: DataFrame) -> DataFrame:
+    """Ticks with their moments as text, as the feed has them."""
+    return ticks.withColumn("moment", ticks.moment.cast("string"))
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

@@ -1,6 +1,9 @@
 """Helpers that shape how expressions are evaluated."""
 
 from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +23,25 @@ def each_of(values: Iterable[int], data_type: str) -> Column:
     """Repeat each row once per distinct value: a fan-out that needs no join."""
     listed = ", ".join(str(int(value)) for value in sorted(set(values)))
     return F.expr(f"explode(CAST(array({listed}) AS ARRAY<{data_type}>))")
+
+
+def place_in_task() -> Column:
+    """Each row's number in its partition, from 0: the lowest 33 bits of Spark's rising id."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def covering_ranges(values: Iterable[int], at_most: int = 32) -> list[tuple[int, int]]:
+    """The first and last value of ranges that hold all values and leave out the widest gaps.
+
+    A few ranges make a filter that Parquet can check against its statistics.
+    """
+    ordered = sorted(set(values))
+    gaps = [(low, high) for low, high in pairwise(ordered) if high - low > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: at_most - 1])
+    bounds = [*ordered[:1], *(bound for gap in widest for bound in gap), *ordered[-1:]]
+    return list(zip(bounds[::2], bounds[1::2], strict=True))

@@ -77,6 +77,11 @@ def timestamp_us(timestamp: str) -> Column:
     return F.expr(f"(({timestamp}) - {_EPOCH}) div INTERVAL '0.000001' SECOND")
 
 
+def timestamp_from_us(us: str) -> Column:
+    """The inverse of :func:`timestamp_us`."""
+    return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * ({us})")
+
+
 def day_number(date: str) -> Column:
     """A date as the number ``yyyyMMdd``."""
     return F.expr(_day_number(date))

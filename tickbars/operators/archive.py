@@ -54,14 +54,18 @@ def current_closes(archive: DataFrame) -> DataFrame:
     return closes.where(is_finite("close")).where("close > 0")
 
 
+def daily_closes(closes: DataFrame) -> DataFrame:
+    """``symbol, trade_date, close`` for every day on which a symbol has candles."""
+    days = closes.groupBy("symbol", moments.date_of().alias("trade_date"))
+    return days.agg(F.expr("max_by(close, moment) AS close"))
+
+
 def daily_returns(closes: DataFrame) -> DataFrame:
     """``symbol, trade_date, close, day_return`` against the symbol's preceding day with candles."""
-    days = closes.groupBy("symbol", moments.date_of().alias("trade_date")).agg(
-        F.expr("max_by(close, moment) AS close")
-    )
     previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
     return (
-        days.withColumn("previous", previous)
+        daily_closes(closes)
+        .withColumn("previous", previous)
         .dropna(subset="previous")
         .withColumn("day_return", simple_return("close", "previous"))
         .drop("previous")

@@ -136,8 +136,13 @@ def width_in_seconds() -> Column:
     return F.expr(f"int(width_ms div {moments.SECOND_MS}) AS width")
 
 
+def merges_of(columns: Sequence[str]) -> list[str]:
+    """The SQL aggregates that merge these columns of candles."""
+    return [f"{_MERGES.get(name, f'sum({name})')} AS {name}" for name in columns]
+
+
 def _merged(columns: Sequence[str]) -> list[Column]:
-    return [F.expr(_MERGES.get(name, f"sum({name})")).alias(name) for name in columns]
+    return list(map(F.expr, merges_of(columns)))
 
 
 def _checked(widths_ms: Sequence[int]) -> Sequence[int]:

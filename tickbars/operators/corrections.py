@@ -9,11 +9,11 @@ KINDS = ("cancel", "amend")
 NOTICE_TYPE = "struct<correction_id: bigint, kind: string, new_price: double, new_volume: bigint>"
 
 
-def latest_notices(corrections: DataFrame) -> DataFrame:
-    """``deal_id`` and its ``notice``: the highest-numbered correction of a known kind."""
+def latest_notices(corrections: DataFrame, *by: str) -> DataFrame:
+    """Per ``deal_id`` and ``by``, the ``notice``: the highest-numbered correction of a known kind."""
     notice = F.struct("correction_id", "kind", "new_price", "new_volume")
     effective = corrections.where(F.col("kind").isin(*KINDS))
-    return effective.groupBy("deal_id").agg(F.max(notice).alias("notice"))
+    return effective.groupBy("deal_id", *by).agg(F.max(notice).alias("notice"))
 
 
 def corrected_ticks(ticks: DataFrame) -> DataFrame:

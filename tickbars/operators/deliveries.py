@@ -1,27 +1,22 @@
 """Divide a table into a few deliveries of similar size, for jobs that take one at a time."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.session import shuffle_tasks
-
 
 def quantile_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
     """The last integer ``value`` of each part but the final one; none without rows."""
     shares = [part / n_parts for part in range(1, n_parts)]
     if not shares:
         return []
-    fewer_tasks = rows.coalesce(shuffle_tasks(rows.sparkSession))
-    return fewer_tasks.agg(F.percentile_approx(value, shares, accuracy=100)).first()[0] or []
+    return rows.agg(F.percentile_approx(value, shares, accuracy=32 * n_parts)).first()[0] or []
 
 
 def part_number(value: Column, cuts: Sequence[int]) -> Column:
     """The part, from 0, to which the cuts assign a value. Equal values share a part."""
-    return reduce(add, ((value > cut).cast("int") for cut in cuts), F.lit(0))
+    return F.size(F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: value > cut))
 
 
 def file_delivery(n_parts: int) -> Column:

@@ -6,11 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbars.functions.columns import place_in_task
 from tickbars.sources.scratch import materialize
 
-# monotonically_increasing_id() numbers the rows of a partition in its lowest 33 bits.
-_ROWS_PER_PARTITION = 1 << 33
-
 
 def with_position(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Number all rows 1, 2, ... as ``position``. The order must have no ties."""
@@ -51,9 +49,8 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     The bounds of the ranges come from a sample, so the result is stored to keep them fixed.
     There are at most ``spark.sql.shuffle.partitions`` ranges.
     """
-    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    located = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
-    return materialize(located)
+    located = {"_range": F.spark_partition_id(), "_place": place_in_task()}
+    return materialize(rows.orderBy(*order).withColumns(located))
 
 
 def _per_range(values: Sequence[float], data_type: str) -> Column:

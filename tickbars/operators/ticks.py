@@ -5,14 +5,15 @@ feed's. Within a symbol they are ordered by :data:`TICK_ORDER`.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.functions.columns import evaluated_once
+from tickbars.functions.columns import any_of, covering_ranges, evaluated_once
 from tickbars.functions.numbers import is_finite
 from tickbars.functions.patterns import matches_start, matches_whole
 
@@ -43,6 +44,10 @@ class Scope:
     def dates(self) -> Column:
         return moments.in_dates(self.date_from, self.date_to)
 
+    def feed_dates(self) -> Column:
+        """Like :meth:`dates`, for the feed's undecoded moments, so that it reaches the scan."""
+        return is_dated(self.date_from, self.date_to)
+
     def hours(self) -> Column:
         return moments.in_hours(self.time_from, self.time_to)
 
@@ -125,16 +130,28 @@ def as_ticks(
     )
 
 
-def feed_between(feed: DataFrame, date_from: int | None, date_to: int | None) -> DataFrame:
-    """The feed rows dated in ``[date_from, date_to)``.
+def is_dated(date_from: int | None, date_to: int | None) -> Column:
+    """True for the feed rows dated in ``[date_from, date_to)``; None is open.
 
     Comparing the undecoded text lets Parquet skip the files and row groups of other days.
     """
-    if date_from is not None:
-        feed = feed.where(f"moment >= '{date_from:08d}'")
-    if date_to is not None:
-        feed = feed.where(f"moment < '{date_to:08d}'")
-    return feed
+    bounds = [
+        f"moment {comparison} '{min(max(day, 0), 99_999_999):08d}'"
+        for comparison, day in ((">=", date_from), ("<", date_to))
+        if day is not None
+    ]
+    return F.expr(" AND ".join(bounds) or "true")
+
+
+def feed_between(feed: DataFrame, date_from: int | None, date_to: int | None) -> DataFrame:
+    """The feed rows dated in ``[date_from, date_to)``."""
+    return feed.where(is_dated(date_from, date_to))
+
+
+def feed_around(feed: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The feed rows of a few ranges of days that cover the given dates."""
+    days = (day.year * 10_000 + day.month * 100 + day.day for day in dates)
+    return feed.where(any_of(is_dated(first, last + 1) for first, last in covering_ranges(days)))
 
 
 def delay_us() -> Column:
@@ -160,6 +177,19 @@ def without_resends(ticks: DataFrame) -> DataFrame:
     return ticks.drop("received_at").distinct()
 
 
+def latest_versions(
+    ticks: DataFrame, *others: str, recency: Sequence[str] = ("received_at",)
+) -> DataFrame:
+    """Each deal once, as ``deal_id, moment, price, symbol`` and the ``others`` of its latest row.
+
+    A deal that is sent again may have another price, time or symbol. Among rows of equal
+    ``recency`` the values themselves decide, in that order.
+    """
+    values = ("moment", "price", "symbol", *others)
+    latest = ticks.groupBy("deal_id").agg(F.max(F.struct(*recency, *values)).alias("latest"))
+    return latest.select("deal_id", *(f"latest.{name}" for name in values))
+
+
 def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each row once for every calendar session that holds its moment, with that session."""
     hhmm = moments.hhmm_of()

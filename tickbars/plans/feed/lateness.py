@@ -9,7 +9,6 @@ from tickbars.functions import moments
 from tickbars.functions.columns import each_of
 from tickbars.operators.bars import partial_candles
 from tickbars.operators.ticks import delay_us, timed_ticks, valid_ticks
-from tickbars.session import shuffle_tasks
 from tickbars.sources.tables import load
 
 GRACES_S = (0, 1, 10, 60, 600, 3600)
@@ -26,8 +25,6 @@ def delay_quantiles(
     delays = ticks.withColumn("us", delay_us()).selectExpr(
         "symbol", "(us - pmod(us, 1000)) div 1000 AS delay"
     )
-    # Every task sends a summary per symbol, so their number must not grow with the input's files.
-    delays = delays.coalesce(shuffle_tasks(ticks.sparkSession))
     summaries = delays.rollup("symbol").agg(
         F.count("*").alias("n_ticks"),
         F.lit(list(permilles)).alias("permille"),

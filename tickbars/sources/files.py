@@ -13,6 +13,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -21,6 +22,9 @@ class Files:
         """The path with its scheme and authority, as readers other than Spark need it."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
+    def parent(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).getParent().toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
         if not self.exists(folder):
@@ -31,9 +35,21 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def new_path(self, parent: str, prefix: str) -> str:
+        """An unused path with a random name, for a folder that may be discarded later."""
+        path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove what this object named or published, or a folder in it. Leave all else alone."""
+        if path in self._own or path.rpartition("/")[0] in self._own:
+            self._system.delete(self._path(path), True)
+            self._own.discard(path)
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a new, random name that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+        folder = self.new_path(parent, prefix)
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
@@ -42,8 +58,10 @@ class Files:
     def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Create a folder with a new, random name that is removed when the block ends."""
         folder = self.make_temporary_folder(parent, prefix)
-        yield folder
-        self._system.delete(self._path(folder), True)
+        try:
+            yield folder
+        finally:
+            self.discard(folder)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
@@ -68,6 +86,7 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
+        self._own.add(path)
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:

@@ -13,6 +13,9 @@ from tickbars.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PREFIX = "tickbars-"
 
+# So many narrow rows, some tens of megabytes, may be broadcast.
+BROADCAST_ROWS = 1_000_000
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the Spark application."""
@@ -49,7 +52,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
-def join_side(rows: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def join_side(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialize narrow rows for a join: broadcast if they are few, and otherwise shuffled."""
     stored, count = materialize_counted(rows)
     return F.broadcast(stored) if count <= broadcast_rows else stored
