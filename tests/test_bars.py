@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import plan_of, rows_of, ticks_of
+from tests.helpers import frame_of, plan_of, rows_of, ticks_of
 from tickbars.operators.bars import (
     OHLC,
     candles,
@@ -15,7 +16,9 @@ from tickbars.operators.bars import (
     with_open_close,
 )
 from tickbars.operators.ticks import feed_between, positive_ticks
-from tickbars.sources.tables import load
+from tickbars.plans.candles.runs import run_candle_settings
+from tickbars.plans.correlation.runs import run_correlation_settings
+from tickbars.sources.tables import SCHEMAS, load
 
 # Few distinct values, so that times, deal numbers and whole ticks tie.
 TICKS = st.lists(
@@ -77,3 +80,18 @@ def test_bars_read_four_columns_once_and_aggregate_before_the_shuffle(spark, sam
     assert "GreaterThanOrEqual(moment,20191202)" in plan
     assert "GreaterThan(price,0.0)" in plan
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "options"),
+    [
+        (run_candle_settings, "candle_settings", [None]),
+        (run_correlation_settings, "correlation_settings", [[60], [0]]),
+    ],
+)
+def test_runs_read_only_their_dates(spark, sample_dir, tmp_path, written_frames, job, table, options):
+    settings = [(str(day), None, day, day + 1, None, None, *options) for day in (20191202, 20191216)]
+    job(load(spark, sample_dir, "ticks"), frame_of(spark, settings, SCHEMAS[table]), str(tmp_path))
+    (pushed,) = (line for line in plan_of(written_frames[0]).splitlines() if "PushedFilters" in line)
+    for day in (20191202, 20191216):
+        assert f"And(GreaterThanOrEqual(moment,{day}),LessThan(moment,{day + 1}))" in pushed

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import data_files, frame_of, lines_in, rows_of
+from tests.helpers import as_feed, data_files, frame_of, lines_in, rows_of
 from tickbars.operators.bars import OHLC
 from tickbars.plans.candles.jobs import STANDARD_SCOPE, run_candle_job
 from tickbars.plans.candles.runs import run_candle_settings
@@ -146,7 +146,7 @@ def test_a_refused_run_does_not_stop_the_others(spark, deal_file, tmp_path):
         ("no_width", None, None, None, None, None, 0),
     ]
     outcome = run_candle_settings(
-        read_ticks(spark, str(deal_file)),
+        as_feed(read_ticks(spark, str(deal_file))),
         frame_of(spark, settings, SCHEMAS["candle_settings"]),
         str(output),
     )

@@ -3,18 +3,16 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.columns import any_of
 from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, candles, widen
-from tickbars.operators.ticks import valid_ticks
 from tickbars.plans.candles.jobs import STANDARD_SCOPE
-from tickbars.plans.runs import Run, RunsOutcome, accept_runs
+from tickbars.plans.runs import Run, RunsOutcome, accept_runs, ticks_for
 from tickbars.sources.candle_files import write_candles
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import scratch_folder
@@ -28,13 +26,13 @@ _SCHEMA = (
 )
 
 
-def run_candle_settings(ticks: DataFrame, settings: DataFrame, output_path: str) -> RunsOutcome:
+def run_candle_settings(feed: DataFrame, settings: DataFrame, output_path: str) -> RunsOutcome:
     """Write each run's candle files to ``<output_path>/run_name=<run>/symbol=<symbol>``."""
-    spark = ticks.sparkSession
+    spark = feed.sparkSession
     passes, refused = accept_runs(settings, DEFAULTS, output_path, _objection)
     written = spark.createDataFrame([], _SCHEMA).limit(0)
     for runs in passes:
-        bars = _candles_per_run(ticks, runs)
+        bars = _candles_per_run(ticks_for(runs, feed), runs)
         rows = write_candles(bars, output_path, by=("run_name", "symbol"), mode="append")
         for run in runs:
             Files(spark, output_path).make_folder(run.folder)
@@ -44,9 +42,9 @@ def run_candle_settings(ticks: DataFrame, settings: DataFrame, output_path: str)
 
 def candle_runs_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles of every run in ``candle_settings``, as written to the run's own folder."""
-    ticks = valid_ticks(load(spark, data_dir, "ticks"))
+    feed = load(spark, data_dir, "ticks")
     settings = load(spark, data_dir, "candle_settings")
-    return run_candle_settings(ticks, settings, scratch_folder(spark)).rows
+    return run_candle_settings(feed, settings, scratch_folder(spark)).rows
 
 
 def _objection(options: Mapping[str, Any]) -> str | None:
@@ -67,7 +65,7 @@ def _candles_per_run(ticks: DataFrame, runs: Sequence[Run]) -> DataFrame:
         for run, covered in zip(runs, covers, strict=True)
     ]
     base_ms = math.gcd(moments.MINUTE_MS, *(run.options["width_ms"] for run in runs))
-    base = candles(ticks.where(reduce(or_, covers)), [base_ms])
+    base = candles(ticks.where(any_of(covers)), [base_ms])
     claimed = base.withColumn("run", F.explode(F.array(*claims))).where("run IS NOT NULL")
     bars = widen(claimed.select("symbol", "moment", *OHLC, "run.*"), by=("run_name", "symbol"))
     return bars.drop("width_ms")

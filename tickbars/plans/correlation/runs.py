@@ -2,19 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions.columns import any_of
 from tickbars.operators.bars import close_bars, seconds_to_ms, width_in_seconds
 from tickbars.operators.pair_sums import correlate_pairs
 from tickbars.operators.pairs import both_signs
-from tickbars.operators.ticks import MAIN_SESSION, valid_ticks
+from tickbars.operators.ticks import MAIN_SESSION
 from tickbars.plans.correlation.jobs import SHIFTS, WIDTHS_S
-from tickbars.plans.runs import Run, RunsOutcome, accept_runs
+from tickbars.plans.runs import Run, RunsOutcome, accept_runs, ticks_for
 from tickbars.sources.candle_files import folder_name
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import materialize, scratch_folder
@@ -28,14 +27,14 @@ _SCHEMA = (
 
 
 def run_correlation_settings(
-    ticks: DataFrame, settings: DataFrame, output_path: str
+    feed: DataFrame, settings: DataFrame, output_path: str
 ) -> RunsOutcome:
     """Write each run's signed correlations as Parquet to ``<output_path>/run_name=<run>``."""
-    spark = ticks.sparkSession
+    spark = feed.sparkSession
     passes, refused = accept_runs(settings, DEFAULTS, output_path, _objection)
     written = spark.createDataFrame([], _SCHEMA).limit(0)
     for runs in passes:
-        rows = materialize(_correlations_per_run(ticks, runs))
+        rows = materialize(_correlations_per_run(ticks_for(runs, feed), runs))
         in_folders = rows.withColumn("run_name", folder_name("run_name"))
         in_folders.write.mode("append").partitionBy("run_name").parquet(output_path)
         for run in runs:
@@ -46,9 +45,9 @@ def run_correlation_settings(
 
 def correlation_runs_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of every run in ``correlation_settings``, with signed shift and size."""
-    ticks = valid_ticks(load(spark, data_dir, "ticks"))
+    feed = load(spark, data_dir, "ticks")
     settings = load(spark, data_dir, "correlation_settings")
-    return run_correlation_settings(ticks, settings, scratch_folder(spark)).rows
+    return run_correlation_settings(feed, settings, scratch_folder(spark)).rows
 
 
 def _objection(options: Mapping[str, Any]) -> str | None:
@@ -74,7 +73,7 @@ def _correlations_per_run(ticks: DataFrame, runs: Sequence[Run]) -> DataFrame:
         run.scope.near_hours(widths_ms[run.name], run.options["shifts"]) & covers[run.name]
         for run in runs
     )
-    bars = close_bars(ticks.where(reduce(or_, needed)), sorted(set().union(*widths_ms.values())))
+    bars = close_bars(ticks.where(any_of(needed)), sorted(set().union(*widths_ms.values())))
     claimed = bars.withColumn("run", F.explode(F.array(*claims))).where("run IS NOT NULL")
     shifts = {run.name: both_signs(run.options["shifts"]) for run in runs}
     return (

@@ -1,14 +1,15 @@
 """Stored run settings: fill in defaults, and refuse a bad run without stopping the others."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tickbars.functions.columns import any_of
 from tickbars.functions.patterns import pattern_error
-from tickbars.operators.ticks import Scope
+from tickbars.operators.ticks import Scope, valid_ticks
 from tickbars.sources.candle_files import folder_name
 from tickbars.sources.files import Files
 
@@ -66,6 +67,11 @@ def accept_runs(
     return [accepted[start : start + RUNS_PER_PASS] for start in starts], refused
 
 
+def ticks_for(runs: Sequence[Run], feed: DataFrame) -> DataFrame:
+    """The valid ticks of the dates that any of the runs covers. No other dates are read."""
+    return valid_ticks(feed.where(any_of(run.scope.feed_dates() for run in runs)))
+
+
 def _pattern_objection(securities: str | None) -> str | None:
     error = None if securities is None else pattern_error(securities)
     return error and f"invalid symbol pattern ({error})"
