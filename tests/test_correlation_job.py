@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import data_files, frame_of, lines_in, rows_of, ticks_of
+from tests.helpers import as_feed, data_files, frame_of, lines_in, plan_of, rows_of, ticks_of
 from tickbars.operators.ticks import Scope
 from tickbars.plans.correlation.jobs import (
     lagged_correlations,
@@ -11,6 +11,8 @@ from tickbars.plans.correlation.jobs import (
     run_ranking_job,
 )
 from tickbars.plans.correlation.runs import run_correlation_settings
+from tickbars.session import configured
+from tickbars.sources.reports import SortedFiles
 from tickbars.sources.tables import SCHEMAS
 
 # Prices by second from 10:00. BBH1 follows AAH1 a second later, CCH1 is flat and DDH1 has gaps.
@@ -136,7 +138,7 @@ def test_each_run_has_its_own_folder_which_is_never_overwritten(spark, tmp_path)
         ("null_width", None, None, None, None, None, [1, None], None),
     ]
     schema = SCHEMAS["correlation_settings"]
-    arguments = ticks_of(spark, market()), frame_of(spark, settings, schema)
+    arguments = as_feed(ticks_of(spark, market())), frame_of(spark, settings, schema)
     assert list(run_correlation_settings(*arguments, str(tmp_path)).refused) == ["null_width"]
     assert pq.read_table(tmp_path / "run_name=lags").num_rows == 6
     assert pq.read_table(tmp_path / "run_name=same_bar").num_rows == 3
@@ -144,3 +146,17 @@ def test_each_run_has_its_own_folder_which_is_never_overwritten(spark, tmp_path)
     files = data_files(tmp_path)
     assert len(run_correlation_settings(*arguments, str(tmp_path)).refused) == 3
     assert data_files(tmp_path) == files
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_sorted_files_of_any_size_are_copied_in_order_without_a_sort(spark, tmp_path, single_file):
+    rows = spark.range(3000).selectExpr("id * 7 % 3000 AS n", "repeat(sha1(string(id)), n div 300)")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "9000"}
+    with configured(spark, settings):
+        written = SortedFiles(rows, ["n"], str(tmp_path / "sorted"))
+        copy = written.in_order(single_file).selectExpr("string(n)")
+        copy.write.text(str(tmp_path / "copy"))
+    assert len(data_files(tmp_path / "sorted")) > 1 and "Sort" not in plan_of(copy)
+    assert (len(data_files(tmp_path / "copy")) == 1) == single_file
+    assert lines_in(tmp_path / "copy") == list(map(str, range(3000)))
+    assert written.numbered().where("position != n + 1").isEmpty()

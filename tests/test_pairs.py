@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, run_sql, ticks_of
+from tests.helpers import assert_same_table, plan_of, run_sql, ticks_of
 from tickbars.functions import moments
 from tickbars.functions.numbers import simple_return
 from tickbars.functions.statistics import pearson
@@ -16,7 +16,7 @@ from tickbars.operators.bars import FIVE_MINUTES_MS, close_bars
 from tickbars.operators.covariance import grid_covariances
 from tickbars.operators.overlap import overlap_covariances
 from tickbars.operators.pair_sums import correlate_pairs
-from tickbars.operators.pairs import ALIGNMENT, align_pairs, pair_returns
+from tickbars.operators.pairs import ALIGNMENT, align_pairs, store_pair_returns
 from tickbars.operators.rank_correlation import rank_correlations
 from tickbars.operators.ticks import positive_ticks
 from tickbars.sources.scratch import materialize
@@ -73,8 +73,17 @@ def odd_ticks(spark, odd_dir):
     return positive_ticks(load(spark, odd_dir, "ticks"))
 
 
-def test_pair_returns_equal_those_of_a_join(bars, anchors, joined_returns, tiling):
-    assert_same_table(pair_returns(bars, SHIFTS, anchors), joined_returns, atol=0)
+def test_pair_returns_equal_those_of_a_join(bars, anchors, joined_returns, tiling, tmp_path):
+    for width_ms in (moments.HOUR_MS, 7 * moments.HOUR_MS):
+        own, path = F.col("width_ms") == width_ms, str(tmp_path / str(width_ms))
+        stored = store_pair_returns(bars.where(own), path, SHIFTS, anchors)
+        assert_same_table(stored, joined_returns.where(own).drop("width_ms"), atol=0)
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_pair_returns_match_each_tile_once(bars, tmp_path, written_frames):
+    store_pair_returns(bars.where(f"width_ms = {moments.HOUR_MS}"), str(tmp_path / "returns"))
+    assert sum("FlatMapGroupsInArrow" in plan_of(frame) for frame in written_frames) == 1
 
 
 def test_pair_sums_equal_aggregates_of_a_join(bars, anchors, joined_returns, tiling):

@@ -17,12 +17,16 @@ from tickbars.operators.bars import close_bars
 from tickbars.operators.matching import Matches, SpannedBars
 from tickbars.operators.ticks import Scope
 from tickbars.operators.tiles import Columns
-from tickbars.session import shuffle_tasks
+from tickbars.session import configured, shuffle_tasks
+from tickbars.sources.files import Files, require_absent
 from tickbars.sources.scratch import materialize
 
 ALIGNMENT = ("sec1", "sec2", "width_ms", "shift")
 
-_MATCH_SCHEMA = "moment bigint, p1 double, p2 double"
+_RETURN_SCHEMA = "moment bigint, p1 double, p2 double, r1 double, r2 double, is_edge boolean"
+
+# With a writer open for each of its two folders, a task need not sort its rows by folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def both_signs(shifts: Iterable[int]) -> list[int]:
@@ -78,27 +82,44 @@ def align_pairs(
     return matches.select(*ALIGNMENT, "moment", "p1", "p2")
 
 
-def pair_returns(
-    bars: DataFrame, shifts: Sequence[int] = (0,), anchors: Column | None = None
+def store_pair_returns(
+    bars: DataFrame, path: str, shifts: Sequence[int] = (0,), anchors: Column | None = None
 ) -> DataFrame:
-    """The rows of :func:`align_pairs`, with returns ``r1`` and ``r2`` since the preceding match.
+    """Write the matches of bars of one width with their returns ``r1`` and ``r2``, and read them.
+
+    Returns run since the preceding match, across gaps and nights. A series' first match has none,
+    and neither has a match after a close of zero in either leg; those rows are left out.
 
-    Returns span gaps and nights. A series' first match has none, and neither has a match after
-    a close of zero in either leg; those rows are left out. The rows come straight out of the
-    tiles and are never shuffled, except the one per series that opens a span.
+    Each tile is matched once, and writes its returns without a shuffle. Beside them it writes the
+    edges of each series, from which the one return per series that opens a span is added.
     """
+    spark, series = bars.sparkSession, ("sec1", "sec2", "shift")
+    require_absent(spark, path)
     spans = SpannedBars(bars, anchors, carry=["moment"])
-    inner = spans.reduce(shifts, _inner_returns, f"{_MATCH_SCHEMA}, r1 double, r2 double")
-    edges = spans.reduce(shifts, _edges, f"{_MATCH_SCHEMA}, last1 double, last2 double")
-
-    in_time = Window.partitionBy(*ALIGNMENT).orderBy("span")
-    opening = (
-        edges.withColumns({f"before{leg}": F.lag(f"last{leg}").over(in_time) for leg in "12"})
-        .where("before1 != 0 AND before2 != 0")
-        .withColumns({f"r{leg}": simple_return(f"p{leg}", f"before{leg}") for leg in "12"})
-    )
-    columns = (*ALIGNMENT, "moment", "p1", "p2", "r1", "r2")
-    return inner.select(*columns).union(opening.select(*columns))
+    rows = spans.reduce(shifts, _returns_and_edges, _RETURN_SCHEMA).drop("width_ms", "span")
+    reader = spark.read.schema(rows.drop("is_edge").schema)
+    files = Files(spark, path)
+    with files.working_folder(files.parent(path), "_returns-") as folder:
+        returns, edges = (f"{folder}/rows/is_edge={value}" for value in ("false", "true"))
+        with configured(spark, _UNSORTED_WRITES):
+            rows.write.partitionBy("is_edge").parquet(f"{folder}/rows")
+        files.make_folder(edges)
+        in_time = Window.partitionBy(*series).orderBy("moment")
+        opening = (
+            reader.parquet(edges)
+            .withColumns({f"r{leg}": F.lag(f"r{leg}").over(in_time) for leg in "12"})
+            .where("r1 != 0 AND r2 != 0")
+            .withColumns({f"r{leg}": simple_return(f"p{leg}", f"r{leg}") for leg in "12"})
+        )
+        opening.write.mode("append").parquet(returns)
+        files.move(returns, path)
+    return reader.parquet(path)
+
+
+def _returns_and_edges(matches: Matches) -> Columns:
+    inner, edges = _inner_returns(matches), _edges(matches)
+    is_edge = np.repeat([False, True], [len(inner["moment"]), len(edges["moment"])])
+    return {name: np.concatenate([inner[name], edges[name]]) for name in inner} | {"is_edge": is_edge}
 
 
 def _inner_returns(matches: Matches) -> Columns:
@@ -108,8 +129,9 @@ def _inner_returns(matches: Matches) -> Columns:
 
 
 def _edges(matches: Matches) -> Columns:
+    """Each series' first match, with the closes of its last in the place of the returns."""
     last1, last2 = matches.closes(matches.ends)
-    return matches.keys | _described(matches, matches.starts) | {"last1": last1, "last2": last2}
+    return matches.keys | _described(matches, matches.starts) | {"r1": last1, "r2": last2}
 
 
 def _described(matches: Matches, at: np.ndarray) -> Columns:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators.bars import close_bars, seconds_to_ms, width_in_seconds
-from tickbars.operators.ordering import with_position
 from tickbars.operators.pair_sums import correlate_pairs
-from tickbars.operators.pairs import bars_to_shift, both_signs, pair_returns
+from tickbars.operators.pairs import bars_to_shift, both_signs, store_pair_returns
 from tickbars.operators.ticks import LONG_SESSION, MAIN_SESSION, Scope, valid_ticks
 from tickbars.sources.deal_files import read_ticks
 from tickbars.sources.exports import export_deal_files
 from tickbars.sources.files import require_absent
-from tickbars.sources.reports import write_report
+from tickbars.sources.reports import SortedFiles, to_lines
 from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.tables import load
 
@@ -56,7 +55,8 @@ def run_correlation_job(
 
     Shifts are reported without their sign, so a non-zero one can appear twice, the weaker
     correlation first. ``keep_undefined`` keeps flat and thin groups, with a null correlation.
-    Neither output may exist.
+    The report is sorted once, in parallel. With ``single_file`` one task then copies it into one
+    file of each kind; otherwise the files follow each other by name. Neither output may exist.
     """
     require_absent(spark, text_path, parquet_path)
     groups = lagged_correlations(read_ticks(spark, input_path, strict), scope, widths_s, shifts)
@@ -64,7 +64,12 @@ def run_correlation_job(
     if not keep_undefined:
         report = report.dropna(subset="corr")
     order = ["sec1", "sec2", F.desc("width"), "shift", F.abs("corr"), "corr"]
-    return write_report(report, order, text_path, parquet_path, single_file)
+    sorted_path = f"{scratch_folder(spark)}/report" if single_file else parquet_path
+    written = SortedFiles(report, order, sorted_path)
+    if single_file:
+        written.in_order(single_file).write.parquet(parquet_path)
+    to_lines(written.in_order(single_file), " ").write.text(text_path)
+    return spark.read.schema(report.schema).parquet(parquet_path)
 
 
 def run_ranking_job(
@@ -79,7 +84,8 @@ def run_ranking_job(
 ) -> DataFrame:
     """Write ``sec1 sec2 width_ms corr`` by falling strength of same-bar correlation.
 
-    Here the scope's hours select ticks. Returns the rows with their ``position``.
+    Here the scope's hours select ticks, and ``single_file`` applies to the text alone. Returns the
+    rows with their ``position``.
     """
     require_absent(spark, text_path, parquet_path)
     ticks = read_ticks(spark, input_path, strict)
@@ -88,10 +94,9 @@ def run_ranking_job(
     report = pairs.select("sec1", "sec2", "width_ms", "corr")
     # Differences beyond ten decimals are arithmetic noise and should not decide the order.
     order = [F.round(F.abs("corr"), 10).desc(), "sec1", "sec2", "width_ms"]
-    written = write_report(report, order, text_path, parquet_path, single_file)
-    if single_file:
-        return written.selectExpr("_metadata.row_index + 1 AS position", *report.columns)
-    return with_position(written, order).select("position", *report.columns)
+    written = SortedFiles(report, order, parquet_path)
+    to_lines(written.in_order(single_file), " ").write.text(text_path)
+    return written.numbered()
 
 
 def write_pair_returns(
@@ -103,9 +108,7 @@ def write_pair_returns(
 ) -> DataFrame:
     """Write every pair's matched closes and returns as a Parquet table, and return that table."""
     bars = bars_to_shift(ticks, scope, [width_ms], shifts)
-    returns = pair_returns(bars, both_signs(shifts), scope.hours()).drop("width_ms")
-    returns.write.parquet(path)
-    return ticks.sparkSession.read.schema(returns.schema).parquet(path)
+    return store_pair_returns(bars, path, both_signs(shifts), scope.hours())
 
 
 def lagged_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:

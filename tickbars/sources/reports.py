@@ -1,10 +1,13 @@
 """Reports as delimited text and as Parquet."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.sources.files import Files
+
 NULL_TEXT = "None"
 
 
@@ -14,26 +17,33 @@ def to_lines(rows: DataFrame, separator: str) -> DataFrame:
     return rows.select(F.concat_ws(separator, *fields).alias("line"))
 
 
-def write_report(
-    rows: DataFrame,
-    order: Sequence[str | Column],
-    text_path: str,
-    parquet_path: str,
-    single_file: bool = True,
-) -> DataFrame:
-    """Write the rows in order, as Parquet and as space-separated text; return what was written.
-
-    The rows are computed once, in parallel. With ``single_file`` the finished report, whose size
-    does not depend on the number of ticks, is then gathered into one file of each kind. Without
-    it, the files of a folder follow each other in name order.
-    """
-
-    def arranged(report: DataFrame) -> DataFrame:
-        if single_file:
-            return report.repartition(1).sortWithinPartitions(*order)
-        return report.orderBy(*order)
-
-    arranged(rows).write.parquet(parquet_path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(parquet_path)
-    to_lines(arranged(written), " ").write.text(text_path)
-    return written
+class SortedFiles:
+    """Rows that are sorted once, in parallel, into Parquet files whose names give their order."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str | Column], path: str):
+        rows.orderBy(*order).write.parquet(path)
+        self._path, self._files = path, Files(rows.sparkSession, path)
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        self.rows = self._reader.parquet(path)
+
+    def in_order(self, single_file: bool) -> DataFrame:
+        """The rows laid out so that writing them keeps their order, as one file or as many.
+
+        One scan of all files would take them by size, so each file is read by itself.
+        """
+        first, *others = map(self._reader.parquet, self._paths())
+        ordered = reduce(type(first).union, others, first)
+        return ordered.coalesce(1) if single_file else ordered
+
+    def numbered(self) -> DataFrame:
+        """The rows after their ``position``, from 1: the rows of earlier files, plus their own."""
+        file, before, starts = F.col("_metadata.file_name"), 0, []
+        for name, count in sorted(self.rows.groupBy(file).count().collect()):
+            starts += [F.lit(name), F.lit(before)]
+            before += count
+        start = F.create_map(*starts).cast("map<string, bigint>")[file]
+        return self.rows.select((start + F.col("_metadata.row_index") + 1).alias("position"), "*")
+
+    def _paths(self) -> list[str]:
+        names = self._files.names(self._path)
+        return [f"{self._path}/{name}" for name in names if name.startswith("part-")]
