@@ -6,10 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.helpers import frame_of, rows_of
+from tests.helpers import frame_of, plan_of, rows_of
 from tickbars.plans.feed.ingest import QUARANTINE, TICKS, run_audit, run_ingest
 from tickbars.session import configured
 from tickbars.sources.deal_files import FIELDS, parse_lines, read_numbered_lines, read_ticks
+from tickbars.sources.exports import export_text
 
 HEADER = "#SYMBOL,SYSTEM,MOMENT,ID_DEAL,PRICE_DEAL,VOLUME,OPEN_POS,DIRECTION"
 GOOD = "AAH1,F,20110111100000000,1,10.5,2,30,B"
@@ -90,3 +91,20 @@ def test_no_file_is_loaded_twice_and_no_line_is_lost(spark, landing, store, stop
         ("a.csv", 1, HEADER, "header"),
         ("b.csv", 1, BAD, "bad_price"),
     ]
+
+
+def test_loaded_files_stay_closed_and_lines_are_parsed_once(spark, landing, store, written_frames):
+    (landing / "a.csv.gz").write_bytes(gzip.compress(GOOD.encode()))
+    run_ingest(spark, str(landing), store.path)
+    (landing / "a.csv.gz").write_bytes(b"deliberately corrupted, so that opening it would fail")
+    (landing / "b [1]+{%}.csv").write_text(GOOD)
+    written_frames.clear()
+    for _ in range(2):
+        assert run_ingest(spark, str(landing), store.path).count() == 2
+    assert sum("split(" in plan_of(frame) for frame in written_frames) == 1
+
+
+@pytest.mark.parametrize("lines", [["\ufeffA", "A"], ["A", "\ufeffA"], [None, "\ufeff\ufeff"]])
+def test_an_exported_line_reads_the_same_wherever_it_stands(spark, lines):
+    rows = frame_of(spark, [(line,) for line in lines], "line string").coalesce(1)
+    assert rows_of(spark.read.text(export_text(rows, "line"))) == rows_of(rows.dropna())

@@ -14,7 +14,7 @@ from tickbars.sources.scratch import (
     materialize_with,
     scratch_folder,
 )
-from tickbars.sources.store import Store
+from tickbars.sources.store import KEPT_VERSIONS, Store
 
 MONDAY, TUESDAY = date(2019, 12, 2), date(2019, 12, 3)
 
@@ -62,6 +62,23 @@ def test_a_second_writer_cannot_overwrite_the_first(spark, store):
     assert store.snapshot().marks == {"writer": "quick"}
 
 
+def test_thirty_small_commits_leave_few_folders_and_only_own_ones_go(spark, store, days):
+    with Store(spark, store.path).commit() as change:
+        change.replace("state", days((-1, MONDAY)))
+    from_an_earlier_run = data_files(Path(store.path))
+    for number in range(30):
+        with store.commit() as change:
+            rows = days((number, MONDAY), (1, TUESDAY))
+            change.upsert("sums", rows, "trade_date", ["trade_date"], ["int(sum(value)) AS value"])
+            change.replace("state", rows)
+
+    assert rows_of(store.read("sums")) == [(30, TUESDAY), (435, MONDAY)]
+    assert len(list(Path(store.path, "sums").iterdir())) == 3 + 6
+    assert len(list(Path(store.path, "state").iterdir())) == 1 + KEPT_VERSIONS
+    assert len(list(Path(store.path).glob("_manifests/*.json"))) == 1 + KEPT_VERSIONS
+    assert all(path.exists() for path in from_an_earlier_run)
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     written = materialize(spark.range(3)).inputFiles()

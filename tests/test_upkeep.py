@@ -1,22 +1,41 @@
 """Jobs that maintain tables can be stopped, repeated and fed in any order."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 import pytest
-
-from tests.helpers import assert_same_table, frame_of, rows_of, run_sql, sql_frame, ticks_of
+from pyspark.sql import functions as F
+
+from tests.helpers import (
+    as_feed,
+    assert_same_table,
+    frame_of,
+    plan_of,
+    rows_of,
+    run_sql,
+    sql_frame,
+    ticks_of,
+)
 from tickbars.operators.bars import FIVE_MINUTES_MS, partial_candles
 from tickbars.operators.corrections import corrected_ticks, latest_notices
+from tickbars.operators.joins import Lookup
 from tickbars.operators.ticks import valid_ticks
 from tickbars.plans.archive import maintenance
+from tickbars.plans.candles import upkeep
 from tickbars.plans.candles.daily import SUMMARY, publish_summary
 from tickbars.plans.candles.upkeep import CANDLES, merge_delivery, restate_candles
-from tickbars.plans.correlation.history import HISTORY, extend_history
+from tickbars.plans.correlation.history import HISTORY, LATE_TICKS, extend_history
 from tickbars.plans.feed import deals
+from tickbars.session import configured
 from tickbars.sources.exports import export_deal_files
 from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 
+ONLY_HINTED_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 @pytest.fixture(scope="module")
 def feed(spark, odd_dir):
@@ -45,16 +64,18 @@ def test_deliveries_count_once_whenever_the_job_stops(store, ticks, stop_next_co
     assert rows_of(store.read(CANDLES).select(*expected.columns)) == rows_of(expected)
 
 
-def test_restated_candles_equal_a_full_rebuild(store, ticks, corrections):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_restated_candles_equal_a_full_rebuild(store, feed, ticks, corrections, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(upkeep, "Lookup", partial(Lookup, broadcast_rows=broadcast_rows))
     merge_delivery(store, "all", ticks)
-    restate_candles(store, ticks, corrections.where("correction_id < -150"))
-    restate_candles(store, ticks, corrections)
+    restate_candles(store, feed, corrections.where("correction_id < -150"))
+    restate_candles(store, feed, corrections)
     corrected = corrected_ticks(ticks.join(latest_notices(corrections), "deal_id", "left"))
     expected = partial_candles(corrected, FIVE_MINUTES_MS)
     assert rows_of(store.read(CANDLES).select(*expected.columns)) == rows_of(expected)
 
     files = store.read(CANDLES).inputFiles()
-    assert restate_candles(store, ticks, corrections).isEmpty()
+    assert restate_candles(store, feed, corrections).isEmpty()
     assert store.read(CANDLES).inputFiles() == files
 
 
@@ -65,7 +86,7 @@ def test_a_deleted_candle_returns_when_its_cancellation_is_superseded(spark, sto
     changes = []
     for so_far in (notices[:1], notices):
         issued = frame_of(spark, so_far, SCHEMAS["tick_corrections"])
-        restated = restate_candles(store, deal, issued)
+        restated = restate_candles(store, as_feed(deal), issued)
         changes += rows_of(restated.select("change", "old_close", "close"))
     assert changes == [("deleted", 1.0, None), ("restored", None, 2.0)]
 
@@ -135,3 +156,39 @@ def test_compaction_keeps_or_quarantines_every_candle_and_can_be_rerun(spark, od
     assert_same_table(keys, run_sql(odd_dir, "SELECT DISTINCT symbol, moment FROM candle_archive"))
     reasons = {row.reason for row in unsound.collect()}
     assert reasons == {"bad_moment", "off_grid", "bad_price", "outside_range"}
+
+
+def feed_row(deal_id: int, moment: str, received_on: int) -> tuple:
+    return "A", "F", moment, deal_id, 5.0, 1, 1, "B", datetime(2019, 12, received_on, 23)
+
+
+def test_a_tick_that_comes_after_its_day_was_added_is_reported_once(spark, store):
+    rows = [feed_row(1, "20191202100000000", 2), feed_row(2, "20191202110000000", 3)]
+    for so_far in (rows[:1], rows, rows):
+        extend_history(store, frame_of(spark, [*so_far, ("B", *rows[0][1:])], SCHEMAS["ticks"]))
+    assert rows_of(store.read(LATE_TICKS).select("deal_id")) == [(2,)]
+
+
+def test_a_small_delivery_wakes_its_notices_and_leaves_the_table_in_place(
+    spark, store, tmp_path, written_frames
+):
+    stored = frame_of(spark, [feed_row(1, "20191202100000000", 2)], SCHEMAS["ticks"])
+    deals.store_deals(store, valid_ticks(stored))
+    notices = [(1, 2, "amend", 7.0, *[None] * 3), (2, 3, "cancel", *[None] * 4)]
+    deals.apply_corrections(store, frame_of(spark, notices, SCHEMAS["tick_corrections"]))
+    (tmp_path / "deals.csv").write_text("A,F,20191203100000000,2,6.0\n")
+    written_frames.clear()
+    with configured(spark, ONLY_HINTED_BROADCASTS):
+        deals.upsert_deal_files(store, str(tmp_path / "deals.csv"))
+        reading = [plan for plan in map(plan_of, written_frames) if "store/deals/" in plan]
+    assert reading and not any("hashpartitioning" in plan for plan in reading)
+    assert rows_of(deals.current_deals(store).select("deal_id", "price")) == [(1, 5.0), (2, 7.0)]
+    assert rows_of(store.read(deals.SET_ASIDE).select("deal_id")) == [(3,)]
+
+
+def test_one_key_of_a_large_lookup_is_spread_over_tasks(spark):
+    hot = spark.range(0, 800, numPartitions=16).selectExpr("id div 1000 AS key")
+    lookup = Lookup(spark.range(3).toDF("key"), ["key"], broadcast_rows=0)
+    with configured(spark, ONLY_HINTED_BROADCASTS):
+        tasks = lookup.join(hot, "left_semi").select(F.spark_partition_id()).collect()
+    assert len(tasks) == 800 and len(set(tasks)) > 4

@@ -7,16 +7,16 @@ from tickbars.functions import moments
 from tickbars.operators.bars import (
     FIVE_MINUTES_MS,
     OHLC,
-    merge_candles,
+    merges_of,
     partial_candles,
     with_open_close,
 )
 from tickbars.operators.corrections import corrected_ticks, latest_notices
 from tickbars.operators.deliveries import file_delivery
-from tickbars.operators.ticks import valid_ticks
+from tickbars.operators.joins import Lookup
+from tickbars.operators.ticks import feed_around, valid_ticks
 from tickbars.sources.deal_files import line_ticks
-from tickbars.sources.scratch import materialize
-from tickbars.sources.store import Change, Store, materialize_dated, scratch_store
+from tickbars.sources.store import Change, Store, dates_in, materialize_dated, scratch_store
 from tickbars.sources.tables import load
 
 CANDLES = "candles"
@@ -25,15 +25,14 @@ FILE_DELIVERIES = 2
 _KEY = ["symbol", "moment", "trade_date"]
 
 
+def upsert_candles(change: Change, table: str, parts: DataFrame) -> None:
+    """Merge dated partial candles into a table, at a cost that follows their number alone."""
+    change.upsert(table, parts, "trade_date", _KEY, merges_of(parts.drop(*_KEY).columns))
+
+
 def merge_ticks(change: Change, ticks: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> None:
-    """Merge the ticks' partial candles into the table, rewriting only the dates they touch."""
-    arrived = _dated_candles(ticks, width_ms)
-    if not change.has(CANDLES):
-        change.append(CANDLES, arrived, by="trade_date")
-        return
-    arrived, dates = materialize_dated(arrived)
-    merged = merge_candles(change.plus_stored(CANDLES, arrived, dates), _KEY)
-    change.replace(CANDLES, merged, by="trade_date", dates=dates)
+    """Merge the ticks' partial candles into the candle table."""
+    upsert_candles(change, CANDLES, _dated_candles(ticks, width_ms))
 
 
 def merge_delivery(
@@ -48,26 +47,27 @@ def merge_delivery(
 
 
 def restate_candles(
-    store: Store, ticks: DataFrame, corrections: DataFrame, width_ms: int = FIVE_MINUTES_MS
+    store: Store, feed: DataFrame, corrections: DataFrame, width_ms: int = FIVE_MINUTES_MS
 ) -> DataFrame:
     """Rebuild the stored candles that hold a corrected deal, and list those whose prices changed.
 
-    ``ticks`` are the uncorrected ticks behind the table and ``corrections`` all notices so far.
+    ``feed`` holds the uncorrected ticks behind the table and ``corrections`` all notices so far.
     Afterwards the table equals a full rebuild, so a rerun finds nothing to do. A candle is
     ``updated``, ``deleted``, or ``restored`` if a notice supersedes the one that deleted it.
+
+    One narrow scan finds the bars of the noticed deals. Only their dates are read again, from the
+    feed and from the table.
     """
-    notices = latest_notices(corrections)
-    barred = ticks.withColumn("bar", moments.bar_start(width_ms))
-    touched = materialize(
-        barred.join(notices, "deal_id", "left_semi").select("symbol", "bar").distinct()
-    )
-    their_ticks = barred.join(touched, ["symbol", "bar"], "left_semi")
-    corrected = corrected_ticks(their_ticks.join(notices, "deal_id", "left"))
-    rebuilt = _dated_candles(corrected, width_ms)
+    notices = Lookup(latest_notices(corrections), ["deal_id"])
+    bar = moments.bar_start(width_ms).alias("bar")
+    noticed = notices.join(valid_ticks(feed), "left_semi")
+    touched = Lookup(noticed.select("symbol", bar).distinct(), ["symbol", "bar"])
+    days = dates_in(touched.rows.select(moments.date_of("bar").alias("trade_date")))
+    their_ticks = touched.join(valid_ticks(feed_around(feed, days)).select("*", bar), "left_semi")
+    rebuilt = _dated_candles(corrected_ticks(notices.join(their_ticks, "left")), width_ms)
 
     with store.commit() as change:
-        keys = touched.withColumnRenamed("bar", "moment")
-        stored = change.read(CANDLES).join(keys, ["symbol", "moment"], "left_semi")
+        stored = touched.join(change.read(CANDLES, days).select("*", bar), "left_semi")
         compared = _packed(stored, "old").join(_packed(rebuilt, "new"), _KEY, "full")
         differing, dates = materialize_dated(compared.where("NOT old <=> new"))
         if dates:
@@ -108,9 +108,9 @@ def candles_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def candles_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published five-minute candles that cancellations and amendments change or delete."""
     store = scratch_store(spark)
-    ticks = valid_ticks(load(spark, data_dir, "ticks"))
-    merge_delivery(store, "stored ticks", ticks)
-    return restate_candles(store, ticks, load(spark, data_dir, "tick_corrections"))
+    feed = load(spark, data_dir, "ticks")
+    merge_delivery(store, "stored ticks", valid_ticks(feed))
+    return restate_candles(store, feed, load(spark, data_dir, "tick_corrections"))
 
 
 def _dated_candles(ticks: DataFrame, width_ms: int) -> DataFrame:

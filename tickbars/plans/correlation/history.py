@@ -10,11 +10,12 @@ from tickbars.operators.pair_sums import running_sums, span_sums, with_correlati
 from tickbars.operators.ticks import LONG_SESSION, feed_between, positive_ticks, valid_ticks
 from tickbars.operators.tiles import PAIR
 from tickbars.sources.scratch import materialize
-from tickbars.sources.store import Store, scratch_store
+from tickbars.sources.store import Change, Store, scratch_store
 from tickbars.sources.tables import load
 
 HISTORY = "correlation_history"
 STATE = "pair_sums"
+LATE_TICKS = "late_ticks"
 
 
 def extend_history(
@@ -25,9 +26,11 @@ def extend_history(
     Covers the feed up to, but not including, ``until_day`` (``yyyyMMdd``); those days must be
     complete. Earlier days enter only through the saved pair sums. History, sums and progress
     are committed together, so a stopped or repeated call never counts a day twice.
+    Ticks that arrive after their day was added cannot enter the sums, and go to ``LATE_TICKS``.
     """
     with store.commit() as change:
         next_day = change.marks.get("next_day", 0)
+        _report_late_ticks(change, feed, next_day)
         ticks = valid_ticks(feed_between(feed, next_day, until_day)).where(LONG_SESSION.hours())
         days = change.plus_stored(STATE, _daily_sums(close_bars(ticks, [width_ms])))
         flags = {
@@ -80,6 +83,15 @@ def daily_correlation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_correlations(close_bars(ticks, [FIVE_MINUTES_MS]))
 
 
+def _report_late_ticks(change: Change, feed: DataFrame, next_day: int) -> None:
+    """Keep the ticks of finished days that were received after everything seen by earlier calls."""
+    if seen := change.marks.get("received_until"):
+        feed = feed.where(f"received_at > TIMESTAMP_NTZ '{seen}'")
+    late = valid_ticks(feed_between(feed, None, next_day)).where(LONG_SESSION.hours())
+    change.append(LATE_TICKS, late)
+    change.marks["received_until"] = feed.selectExpr("string(max(received_at))").first()[0] or seen
+
+
 def _daily_sums(bars: DataFrame) -> DataFrame:
     """Pair sums per day. Spans consist of whole days, so a day has exactly one."""
     return span_sums(bars, by=["trade_date"])

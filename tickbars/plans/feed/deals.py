@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.corrections import KINDS, NOTICE_TYPE, corrected_ticks, latest_notices
-from tickbars.operators.ticks import valid_ticks
+from tickbars.operators.ticks import latest_versions, valid_ticks
 from tickbars.sources.deal_files import line_ticks, read_placed_lines
 from tickbars.sources.exports import export_deal_files
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import join_side, materialize
 from tickbars.sources.store import Change, Store, dates_in, scratch_store
 from tickbars.sources.tables import load
 
@@ -39,26 +39,27 @@ def upsert_deal_files(store: Store, input_path: str) -> DataFrame:
 
     Returns every deal with its ``status``: ``kept``, ``inserted``, ``confirmed`` (the files agree
     in symbol, moment and price) or ``updated``. Merging the same files again changes no deal.
+    Notices that were set aside for an unknown deal come into force when it is inserted.
     """
     lines = read_placed_lines(store.spark, input_path)
-    landed = _latest_versions(line_ticks(lines), "file_name", "place")
+    landed = materialize(_latest_versions(line_ticks(lines), "file_name", "place"))
     status = """CASE WHEN old IS NULL THEN 'inserted'
                      WHEN old.symbol = symbol AND old.moment = moment AND old.price = price
                      THEN 'confirmed' ELSE 'updated' END"""
     with store.commit() as change:
         before = change.read(DEALS)
-        stored = before.select("deal_id", F.struct("*").alias("old"))
-        merged = materialize(
-            landed.join(stored, "deal_id", "left").withColumns(
-                {"status": F.expr(status), "notice": F.col("old.notice")}
-            )
+        # The table is searched for the landed ids first, so a small delivery does not move it.
+        repeated = materialize(before.join(join_side(landed.select("deal_id")), "deal_id", "semi"))
+        stored = repeated.select("deal_id", F.struct("*").alias("old"))
+        merged = landed.join(stored, "deal_id", "left").withColumns(
+            {"status": F.expr(status), "notice": F.col("old.notice")}
         )
-        # Few lines repeat a stored deal. Kept apart, they can be joined without moving the table.
-        repeated = materialize(merged.where("old IS NOT NULL"))
-        outdated = repeated.where("status = 'updated'").select("deal_id", "old.trade_date")
+        merged = _with_waiting_notices(change, merged)
+        outdated = materialize(merged.where("status = 'updated'").select("deal_id", "old.trade_date"))
         _rewrite(change, outdated, merged.where("status != 'confirmed'").select(*landed.columns))
 
-    kept = before.join(repeated, "deal_id", "left_anti").withColumn("status", F.lit("kept"))
+    kept = before.join(join_side(repeated.select("deal_id")), "deal_id", "left_anti")
+    kept = kept.withColumn("status", F.lit("kept"))
     columns = ("deal_id", "symbol", "moment", "price", "status")
     return merged.select(*columns).union(kept.select(*columns))
 
@@ -108,16 +109,24 @@ def _stored_feed(spark: SparkSession, data_dir: str) -> Store:
 
 
 def _latest_versions(ticks: DataFrame, *recency: str) -> DataFrame:
-    """Each deal's greatest row by ``recency``; the values themselves break ties."""
-    values = ("moment", "price", "symbol", "volume")
-    return (
-        ticks.groupBy("deal_id")
-        .agg(F.max(F.struct(*recency, *values)).alias("latest"))
-        .select("deal_id", *(f"latest.{name}" for name in values))
-        .withColumns({"notice": F.lit(None).cast(NOTICE_TYPE), "trade_date": moments.date_of()})
+    """Each deal's latest version as a row of the table, without a notice."""
+    return latest_versions(ticks, "volume", recency=recency).withColumns(
+        {"notice": F.lit(None).cast(NOTICE_TYPE), "trade_date": moments.date_of()}
     )
 
 
+def _with_waiting_notices(change: Change, deals: DataFrame) -> DataFrame:
+    """Give the deals the notices that were set aside for them, and take those off that table."""
+    if not change.has(SET_ASIDE):
+        return deals
+    aside = change.read(SET_ASIDE)
+    waiting = aside.where("set_aside_for = 'unknown_deal'")
+    others = aside.where("set_aside_for != 'unknown_deal'")
+    change.replace(SET_ASIDE, others.unionByName(waiting.join(deals, "deal_id", "left_anti")))
+    noticed = deals.join(latest_notices(waiting).toDF("deal_id", "waited"), "deal_id", "left")
+    return noticed.withColumn("notice", F.coalesce("notice", "waited")).drop("waited")
+
+
 def _rewrite(change: Change, outdated: DataFrame, current: DataFrame) -> None:
     """Remove the outdated rows and add the current ones. Only dates that lose a row are read."""
     dates = dates_in(outdated)

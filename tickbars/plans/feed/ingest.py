@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.sources.deal_files import TOLERATED, parse_lines, read_numbered_lines
-from tickbars.sources.store import Store, scratch_store
+from tickbars.sources.deal_files import TOLERATED, list_files, parse_lines, read_numbered_lines
+from tickbars.sources.scratch import materialized
+from tickbars.sources.store import Change, Store, scratch_store
 from tickbars.sources.tables import load
 
 TICKS = "ticks"
@@ -25,16 +26,9 @@ def ingest_lines(store: Store, lines: DataFrame, strict: bool = False) -> None:
         if change.has(LOADED_FILES):
             lines = lines.join(change.read(LOADED_FILES), "file_name", "left_anti")
         parsed = parse_lines(lines, strict)
-        rejected = parsed.where("verdict != 'ok'").withColumnRenamed("verdict", "reason")
-        ticks = parsed.where("verdict = 'ok'").select(
-            *("file_name", "line_no", "symbol", "trade_system"),
-            moments.timestamp_of().alias("ts"),
-            *("deal_id", "price", "volume", "open_pos", "direction"),
-            moments.date_of().alias("trade_date"),
-        )
-        change.append(QUARANTINE, rejected.select("file_name", "line_no", "line_text", "reason"))
-        change.append(TICKS, ticks, by="trade_date")
-        change.append(LOADED_FILES, lines.select("file_name").distinct())
+        rejected_text = F.expr("IF(verdict = 'ok', NULL, line_text)")
+        with materialized(parsed.withColumn("line_text", rejected_text)) as stored:
+            _append_parsed(change, stored)
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -51,9 +45,16 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 def run_ingest(
     spark: SparkSession, input_path: str, store_path: str, strict: bool = False
 ) -> DataFrame:
-    """Load the new files of a folder into the store at ``store_path``; return its tick table."""
-    store = Store(spark, store_path)
-    ingest_lines(store, read_numbered_lines(spark, input_path), strict)
+    """Load the new files of a folder into the store at ``store_path``; return its tick table.
+
+    Files that were loaded before are listed, but not opened.
+    """
+    store, paths = Store(spark, store_path), [input_path]
+    if store.snapshot().has(LOADED_FILES):
+        loaded = {row.file_name for row in store.read(LOADED_FILES).collect()}
+        paths = [path for name, path in list_files(spark, input_path) if name not in loaded]
+    if paths:
+        ingest_lines(store, read_numbered_lines(spark, paths), strict)
     return store.read(TICKS)
 
 
@@ -73,3 +74,16 @@ def tick_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with the lines of each landed file."""
     return audit_lines(load(spark, data_dir, "tick_lines"))
+
+
+def _append_parsed(change: Change, parsed: DataFrame) -> None:
+    rejected = parsed.where("verdict != 'ok'").withColumnRenamed("verdict", "reason")
+    ticks = parsed.where("verdict = 'ok'").select(
+        *("file_name", "line_no", "symbol", "trade_system"),
+        moments.timestamp_of().alias("ts"),
+        *("deal_id", "price", "volume", "open_pos", "direction"),
+        moments.date_of().alias("trade_date"),
+    )
+    change.append(QUARANTINE, rejected.select("file_name", "line_no", "line_text", "reason"))
+    change.append(TICKS, ticks, by="trade_date")
+    change.append(LOADED_FILES, parsed.select("file_name").distinct())

@@ -4,6 +4,9 @@ Every comma separates; nothing is quoted or trimmed. Only the symbol, moment, de
 price can reject a line.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +68,13 @@ def read_ticks(spark: SparkSession, path: str, strict: bool = False) -> DataFram
     return line_ticks(spark.read.text(path).selectExpr("value AS line_text"), strict)
 
 
-def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The name of each file that reading ``path`` would open, and a path that reads only it."""
+    paths = map(unquote, spark.read.text(path).inputFiles())
+    return [(own.rpartition("/")[2], re.sub(r"[][{}*?\\]", r"\\\g<0>", own)) for own in paths]
+
+
+def read_placed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name, place, line_text``, where ``place`` sorts the lines of a file in order."""
     return spark.read.text(path).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
@@ -74,7 +83,7 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name, line_no, line_text`` of text files. A large file is still read in parallel."""
     by_file = Series(["file_name"], ["place"], F.col("place.block"))
     numbered = with_row_number(read_placed_lines(spark, path), by_file, "line_no")

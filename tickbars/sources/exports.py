@@ -1,7 +1,9 @@
 """Turn stored lines and texts back into folders of text files, for the jobs that read files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickbars.functions.columns import place_in_task
 from tickbars.session import shuffle_tasks
 from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.tables import load
@@ -9,11 +11,25 @@ from tickbars.sources.tables import load
 # Part files carry a five-digit number, so the names of this many sort in the order written.
 _MAX_ORDERED_FILES = 100_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def write_lines(rows: DataFrame, column: str, path: str) -> None:
+    """Write each non-null value, followed by a line feed, so that it is read back unchanged.
+
+    Readers take U+FEFF at the start of a file for a byte order mark and drop it. A value that
+    starts with one and happens to open a file therefore gets a real mark in front.
+    """
+    values = rows.select(column).dropna().withColumn("_opens_file", place_in_task() == 0)
+    needs_mark = F.col("_opens_file") & F.col(column).startswith(_BYTE_ORDER_MARK)
+    marked = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), column)).otherwise(F.col(column))
+    values.select(marked).write.option("maxRecordsPerFile", 0).text(path)
+
 
 def export_text(rows: DataFrame, column: str) -> str:
-    """Write each non-null value, followed by a line feed, to a new folder and return its path."""
+    """Write the values as the lines of files in a new folder, and return its path."""
     path = f"{scratch_folder(rows.sparkSession)}/files"
-    rows.select(column).dropna().write.text(path)
+    write_lines(rows, column, path)
     return path
 
 

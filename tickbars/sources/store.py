@@ -8,13 +8,17 @@ each table together with the job's progress::
     <path>/_manifests/<version>.json
 
 Until the manifest appears, readers see the earlier tables. Only the dates that changed are
-rewritten, and nothing is ever overwritten or deleted. A store has one writer at a time.
+rewritten, and nothing is overwritten. A store has one writer at a time.
+
+Frequent commits do not pile up. Every ``MERGED_AT_ONCE`` folders of a date are merged into one, and
+a running job removes the folders that it wrote itself once the latest versions no longer name them.
 """
 
 import copy
 import json
-import uuid
-from collections.abc import Collection, Iterator
+import re
+from collections import Counter, deque
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
@@ -26,6 +30,9 @@ from pyspark.sql.types import StructType
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import materialize_with, scratch_folder
 
+MERGED_AT_ONCE = 8
+KEPT_VERSIONS = 3
+
 
 class Snapshot:
     """The tables and progress marks of a store at one version."""
@@ -48,14 +55,8 @@ class Snapshot:
 
     def read(self, table: str, dates: Collection[date] | None = None) -> DataFrame:
         """A table's rows, optionally only those of some dates."""
-        entry = self._manifest["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        base = f"{self._store.path}/{table}"
-        wanted = [f for f in entry["folders"] if dates is None or _folder_date(f) in dates]
-        if not wanted:
-            return self._store.spark.createDataFrame([], schema).limit(0)
-        reader = self._store.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in wanted)).select(*schema.names)
+        folders = self._manifest["tables"][table]["folders"]
+        return self._read(table, [f for f in folders if dates is None or _folder_date(f) in dates])
 
     def plus_stored(
         self, table: str, rows: DataFrame, dates: Collection[date] | None = None
@@ -68,18 +69,52 @@ class Snapshot:
     def _folders(self, table: str) -> list[str]:
         return self._manifest["tables"][table]["folders"] if self.has(table) else []
 
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        entry, base = self._manifest["tables"][table], f"{self._store.path}/{table}"
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return self._store.spark.createDataFrame([], schema).limit(0)
+        reader = self._store.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        if "keys" in entry and len(folders) > len(set(map(_partition, folders))):
+            rows = rows.groupBy(*entry["keys"]).agg(*map(F.expr, entry["merges"]))
+        return rows.select(*schema.names)
+
 
 class Change(Snapshot):
     """The next version of a store while it is being written. Reads see earlier writes."""
 
     def append(
-        self, table: str, rows: DataFrame, by: str | None = None, rebalance: bool = True
+        self,
+        table: str,
+        rows: DataFrame,
+        by: str | None = None,
+        rebalance: bool = True,
+        order: Sequence[str] = (),
     ) -> None:
         """Add rows to a table; ``by`` names the date column by which it is laid out.
 
-        Rows that come grouped by date already need no ``rebalance``, which saves a shuffle.
+        Rows that come grouped by date already need no ``rebalance``, which saves a shuffle. The
+        files of a date are sorted by ``order``, so that a filter on it skips most of their pages.
+        """
+        added = self._write(table, rows, by, rebalance, order)
+        self._put(table, rows, self._folders(table) + added)
+        while crowded := _crowded(self._folders(table)):
+            together = self._read(table, crowded)
+            together = together if by else together.hint("rebalance")
+            merged = self._write(table, together, by, order=order, tier=_tier(crowded[0]) + 1)
+            self._put(table, rows, [f for f in self._folders(table) if f not in crowded] + merged)
+
+    def upsert(
+        self, table: str, rows: DataFrame, by: str, keys: Sequence[str], merges: Sequence[str]
+    ) -> None:
+        """Insert rows, or combine them with those of equal ``keys`` by the SQL aggregates ``merges``.
+
+        No stored row is read now: equal keys are combined whenever their folders are read together.
         """
-        self._put(table, rows, self._folders(table) + self._write(table, rows, by, rebalance))
+        entry = self._manifest["tables"].setdefault(table, {"folders": []})
+        entry.update(keys=list(keys), merges=list(merges))
+        self.append(table, rows, by)
 
     def replace(
         self,
@@ -91,22 +126,38 @@ class Change(Snapshot):
         """Add the rows in place of the whole table's, or of those of the given dates only."""
         before = [] if dates is None else self._folders(table)
         kept = [folder for folder in before if _folder_date(folder) not in dates]
-        self._put(table, rows, kept + self._write(table, rows, by, rebalance=True))
+        self._put(table, rows, kept + self._write(table, rows, by))
+
+    def retire(self, table: str, before: date) -> None:
+        """Take the rows of earlier dates out of a table."""
+        kept = [folder for folder in self._folders(table) if _folder_date(folder) >= before]
+        self._manifest["tables"][table]["folders"] = kept
 
     def _put(self, table: str, rows: DataFrame, folders: list[str]) -> None:
-        schema = rows.schema.toNullable().jsonValue()
-        self._manifest["tables"][table] = {"schema": schema, "folders": folders}
+        entry = self._manifest["tables"].setdefault(table, {})
+        entry.update(schema=rows.schema.toNullable().jsonValue(), folders=folders)
 
-    def _write(self, table: str, rows: DataFrame, by: str | None, rebalance: bool) -> list[str]:
-        commit = f"commit=v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
-        target = f"{self._store.path}/{table}/{commit}"
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: str | None,
+        rebalance: bool = True,
+        order: Sequence[str] = (),
+        tier: int = 0,
+    ) -> list[str]:
+        files, prefix = self._store.files, f"commit=v{self._manifest['version']}-t{tier}-"
+        target = files.new_path(f"{self._store.path}/{table}", prefix)
         if by is None:
             rows.write.parquet(target)
-            return [commit]
-        # Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks.
-        (rows.hint("rebalance", by) if rebalance else rows).write.partitionBy(by).parquet(target)
-        names = self._store.files.names(target)
-        return [f"{commit}/{name}" for name in names if name.startswith(f"{by}=")]
+            paths = {target}
+        else:
+            # Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks.
+            rows = rows.hint("rebalance", by) if rebalance else rows
+            rows.sortWithinPartitions(by, *order).write.partitionBy(by).parquet(target)
+            paths = {f"{target}/{name}" for name in files.names(target) if name.startswith(f"{by}=")}
+        self._store.written[target] = paths
+        return sorted(path.removeprefix(f"{self._store.path}/{table}/") for path in paths)
 
 
 class Store:
@@ -116,12 +167,11 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = Files(spark, path)
-        published = self.files.names(f"{self.path}/_manifests")
-        versions = (int(name.removesuffix(".json")) for name in published if name.endswith(".json"))
-        self._version = max(versions, default=0)
+        self.written: dict[str, set[str]] = {}
+        self._recent: deque[dict[str, Any]] = deque(maxlen=KEPT_VERSIONS - 1)
 
     def snapshot(self) -> Snapshot:
-        """The current version. It stays readable, unchanged, after later commits."""
+        """The current version. It stays readable while it is among the ``KEPT_VERSIONS`` latest."""
         return Snapshot(self, self._latest_manifest())
 
     def read(self, table: str) -> DataFrame:
@@ -135,14 +185,35 @@ class Store:
         after = {**copy.deepcopy(before), "version": before["version"] + 1}
         yield Change(self, after)
         if (after["tables"], after["marks"]) != (before["tables"], before["marks"]):
+            if self._latest_version() != before["version"]:
+                raise FileExistsError(f"Another writer has changed {self.path}")
             self.files.publish_text(self._manifest_path(after["version"]), json.dumps(after))
+            self._recent.append(before)
+            self._expire([*self._recent, after])
+
+    def _expire(self, kept: list[dict[str, Any]]) -> None:
+        """Remove what this object wrote and none of the kept manifests names."""
+        named = {
+            f"{self.path}/{table}/{folder}"
+            for manifest in kept
+            for table, entry in manifest["tables"].items()
+            for folder in entry["folders"]
+        }
+        for commit, paths in self.written.items():
+            for path in paths - named if paths & named else [commit]:
+                self.files.discard(path)
+        self.written = {c: paths & named for c, paths in self.written.items() if paths & named}
+        self.files.discard(self._manifest_path(kept[-1]["version"] - KEPT_VERSIONS))
+
+    def _latest_version(self) -> int:
+        published = self.files.names(f"{self.path}/_manifests")
+        versions = (int(name.removesuffix(".json")) for name in published if name.endswith(".json"))
+        return max(versions, default=0)
 
     def _latest_manifest(self) -> dict[str, Any]:
-        while self.files.exists(self._manifest_path(self._version + 1)):
-            self._version += 1
-        if not self._version:
+        if not (version := self._latest_version()):
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(self.files.read_text(self._manifest_path(self._version)))
+        return json.loads(self.files.read_text(self._manifest_path(version)))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:012d}.json"
@@ -166,3 +237,20 @@ def dates_in(rows: DataFrame, column: str = "trade_date") -> set[date]:
 
 def _folder_date(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _tier(folder: str) -> int:
+    """How many times a folder's rows have been merged."""
+    return int(found[1]) if (found := re.search(r"-t(\d+)-", folder)) else 0
+
+
+def _crowded(folders: list[str]) -> list[str]:
+    """The folders of the lowest tier that has enough of them in some partition to be merged."""
+    sizes = Counter((_tier(folder), _partition(folder)) for folder in folders)
+    crowded = [f for f in folders if sizes[_tier(f), _partition(f)] >= MERGED_AT_ONCE]
+    lowest = min(map(_tier, crowded), default=0)
+    return [folder for folder in crowded if _tier(folder) == lowest]
