@@ -6,20 +6,24 @@ The ready-made stream queries, which restart after every delivery, are compared
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, frame_of, rows_of, run_sql, sql_frame
+from tests.helpers import assert_same_table, frame_of, plan_of, rows_of, run_sql, sql_frame
 from tickbars.queries import stream_trend_signals
+from tickbars.sources.store import Store
 from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 from tickbars.streaming import candles
 from tickbars.streaming.bursts import TradeBursts
-from tickbars.streaming.corrections import CorrectionMatches, both_streams
+from tickbars.streaming.clock import with_end_of_feed
+from tickbars.streaming.corrections import ARRIVALS, CorrectionMatches, both_streams
 from tickbars.streaming.correlation import PairCorrelations
 from tickbars.streaming.feed import QUARANTINE, UniqueTicks
 from tickbars.streaming.prices import JumpAlerts, PriceBoard, SlidingVwap
-from tickbars.streaming.replay import replay_feed
+from tickbars.streaming.replay import play, replay_feed, replay_rows
 
 TEN = datetime(2019, 12, 2, 10)
 
@@ -144,6 +148,60 @@ def test_a_notice_waits_for_its_deal_and_is_written_once(spark, tmp_path, store,
     ]
 
 
+@pytest.mark.parametrize("cut", [2, 3])
+def test_a_deal_alerts_once_wherever_the_batches_are_cut(store, feed, cut):
+    rows = [tick(1, 1, 100.0, 10), tick(3, 5, 105.0, 30), tick(2, 5, 100.5, 20), heartbeat(6)]
+    for batch in (rows[:cut], rows[cut:], [tick(3, 7, 105.0, 30), heartbeat(8)]):
+        feed.add(*batch)
+        JumpAlerts(store).catch_up(feed.stream)
+    assert rows_of(JumpAlerts(store).result().drop("move")) == [("A", moment(3), 30, 105.0, 100.5)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name"),
+    [
+        (candles.FinalCandles, "stream_candles_with_cutoff"),
+        (JumpAlerts, "stream_price_jump_alerts"),
+        (PairCorrelations, "stream_pair_correlation"),
+        (TradeBursts, "stream_trade_bursts"),
+    ],
+)
+def test_batches_may_split_one_time_of_arrival(spark, tmp_path, store, job_type, name):
+    rows = [("AB"[n % 2], *tick(n, n // 60 * 60 + 60, 50.0 + n * n % 7, n)[1:]) for n in range(300)]
+    pq.write_table(frame_of(spark, rows, SCHEMAS["ticks"]).toArrow(), tmp_path / "ticks.parquet")
+    # Of the deals 120 to 179, which arrive together, the later ones go first.
+    number = F.expr("IF(deal_id < 120 OR deal_id BETWEEN 150 AND 179, 0, 1)")
+    replay = replay_rows(with_end_of_feed(load(spark, str(tmp_path), "ticks")), number)
+    expected = run_sql(str(tmp_path), spec(name))
+    assert expected.num_rows > 0
+    assert_same_table(play(job_type(store), replay.stream, replay), expected)
+
+
+def test_a_batch_does_not_read_the_whole_stored_day(spark, tmp_path, feed, written_frames):
+    unique, vwap = UniqueTicks(Store(spark, f"{tmp_path}/a")), SlidingVwap(Store(spark, f"{tmp_path}/b"))
+    for seconds in (0, 3600):
+        feed.add(tick(seconds, seconds))
+        unique.catch_up(feed.stream)
+        vwap.catch_up(feed.stream)
+    plans = "".join(map(plan_of, written_frames))
+    assert f"GreaterThanOrEqual(moment,{moment(3600)}), LessThan(moment,{moment(3660)})" in plans
+    assert vwap.store.path not in plans
+
+
+def test_ticks_are_retired_once_no_notice_can_reach_them(spark, tmp_path, store, feed):
+    notices, later = Source(spark, tmp_path / "notices", "tick_corrections"), 20 * 86_400
+    job, stream = CorrectionMatches(store), both_streams(feed.stream, notices.stream)
+    feed.add(tick(0, 0), tick(later, later, deal_id=2), heartbeat(2 * later))
+    job.catch_up(stream)
+    assert store.snapshot().dates(ARRIVALS) == [TEN.date(), at(later).date()]
+
+    for number, deal_id, issued in ((1, 2, later), (2, 1, 0)):
+        notices.add((number, deal_id, "cancel", None, None, at(issued), None))
+        job.catch_up(stream)
+    assert store.snapshot().dates(ARRIVALS) == [at(later).date()]
+    assert rows_of(job.result().select("correction_id", "n_matches")) == [(1, 1), (2, None)]
+
+
 def test_trend_signals_equal_a_loop_over_the_published_candles(spark, odd_dir):
     bars = sql_frame(
         odd_dir,

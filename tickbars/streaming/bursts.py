@@ -10,7 +10,7 @@ from tickbars.functions import moments
 from tickbars.operators.ticks import checked_feed, delay_us
 from tickbars.streaming.clock import arrival_time, moment_time
 from tickbars.streaming.replay import replay_ticks
-from tickbars.streaming.runner import StreamJob, state_per_core
+from tickbars.streaming.runner import StreamJob
 
 BURSTS = "bursts"
 
@@ -33,19 +33,22 @@ class TradeBursts(StreamJob):
 
     def settings(self) -> dict[str, str]:
         # Each task joins its own ticks into runs first, so a busy symbol is shuffled as few rows.
-        return state_per_core(self.store.spark) | {_MERGE_BEFORE_SHUFFLE: "true"}
+        return {_MERGE_BEFORE_SHUFFLE: "true"}
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         is_prompt = F.abs(delay_us()) <= self.max_delay_ms * 1000
         rows = checked_feed(stream).withColumn("counts", F.when(F.isnull("problem"), is_prompt))
         # The other rows are emptied rather than dropped, so that they still move the watermark.
+        # Each second of them is a lane of its own, which spreads them over the tasks.
+        lane = F.when(F.col("counts"), 0).otherwise(F.unix_seconds(arrival_time())).alias("lane")
         timed = rows.select(
             F.when(F.col("counts"), moment_time()).otherwise(arrival_time()).alias("time"),
+            lane,
             *(F.expr(f"IF(counts, {name}, NULL) {name}") for name in ("symbol", "moment", "price")),
         )
         bursts = (
             timed.withWatermark("time", f"{2 * self.max_delay_ms + 1} milliseconds")
-            .groupBy("symbol", F.session_window("time", f"{self.gap_ms} milliseconds"))
+            .groupBy("symbol", "lane", F.session_window("time", f"{self.gap_ms} milliseconds"))
             .agg(
                 F.min("moment").alias("first_moment"),
                 F.max("moment").alias("last_moment"),
@@ -54,7 +57,7 @@ class TradeBursts(StreamJob):
                 F.min("price").alias("low"),
             )
             .where(F.col("n_ticks") >= max(1, self.min_ticks))
-            .drop("session_window")
+            .drop("lane", "session_window")
         )
         return {BURSTS: self.append_to(BURSTS, bursts)}
 

@@ -9,15 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickbars.functions import moments
 from tickbars.functions.columns import evaluated_once
 from tickbars.operators.bars import FIVE_MINUTES_MS, OHLC, partial_candles, with_open_close
-from tickbars.operators.deliveries import file_delivery
 from tickbars.operators.ticks import MAIN_SESSION, Scope, checked_feed
 from tickbars.plans.candles.upkeep import CANDLES, merge_ticks
+from tickbars.session import shuffle_tasks
 from tickbars.sources.deal_files import parse_lines
 from tickbars.sources.store import Change, Store, scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.clock import END_OF_TIME, arrival_time, moment_time
-from tickbars.streaming.replay import DELIVERIES, Replay, play, replay_ticks
-from tickbars.streaming.runner import CATCH_UP, FoldingJob, StreamJob, state_per_core
+from tickbars.streaming.replay import play, replay_lines, replay_ticks
+from tickbars.streaming.runner import BATCH_BYTES_PER_TASK, CATCH_UP, FoldingJob, StreamJob
 
 QUARANTINE = "quarantine"
 LATE_TICKS = "late_ticks"
@@ -53,9 +53,6 @@ class FinalCandles(StreamJob):
 
     waits_for_clock = True
 
-    def settings(self) -> dict[str, str]:
-        return state_per_core(self.store.spark)
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         candles = _finished(final_bars(stream, self.width_ms, self.grace_ms))
         rows = _with_deadline(stream, self.width_ms, self.grace_ms)
@@ -109,15 +106,15 @@ def watch_deal_files(
     With ``every_s``, keep looking for new files at that interval until the job is stopped.
     """
     job = FileCandles(Store(spark, store_path), width_ms, scope)
-    lines = spark.readStream.text(input_path)
+    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_tasks(spark)
+    lines = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(input_path)
     job.run(lines, **({"processingTime": f"{every_s} seconds"} if every_s else CATCH_UP))
     return job.result()
 
 
 def stream_file_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute candle table once all deal files have arrived in a watched folder."""
-    lines = load(spark, data_dir, "tick_lines").withColumnRenamed("line_text", "value")
-    files = Replay(lines, file_delivery(DELIVERIES), "text", columns=["value"])
+    files = replay_lines(load(spark, data_dir, "tick_lines"))
     return play(FileCandles(scratch_store(spark)), files.stream, files)
 
 

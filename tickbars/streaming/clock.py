@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.sources.store import Change
 
 # Later than the deadline of any moment, whose year has four digits.
 END_OF_TIME = "TIMESTAMP_NTZ '+20000-01-01 00:00:00'"
 
+# Earlier than any timestamp, in microseconds.
+START_OF_TIME_US = -(1 << 62)
+
 # Watermarks begin in 1970 and drop anything older, so their times run 2,000 years ahead.
 _AHEAD_MS = 730_485 * moments.DAY_MS
 
@@ -22,6 +26,15 @@ def with_end_of_feed(feed: DataFrame) -> DataFrame:
     return feed.unionByName(heartbeat, allowMissingColumns=True)
 
 
+def advance_clocks(change: Change, batch: DataFrame, *times: str) -> list[int]:
+    """Move each column's saved clock on to its latest value in the batch; in microseconds."""
+    saved = [F.lit(change.marks.get(f"{time}_us", START_OF_TIME_US)) for time in times]
+    latest = [moments.timestamp_us(f"max({time})") for time in times]
+    clocks = batch.agg(*map(F.greatest, saved, latest)).first()
+    change.marks.update({f"{time}_us": clock for time, clock in zip(times, clocks, strict=True)})
+    return list(clocks)
+
+
 def arrival_time(timestamp: str = "received_at") -> Column:
     """A time of arrival as the instant that watermarks need.
 

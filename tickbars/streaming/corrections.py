@@ -1,19 +1,19 @@
 """Match the stream of correction notices to the stream of deals."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.deliveries import part_number, quantile_cuts
 from tickbars.operators.series import Running, as_of
 from tickbars.operators.ticks import valid_ticks
 from tickbars.sources.scratch import materialize
 from tickbars.sources.store import Change, materialize_dated, scratch_store
 from tickbars.sources.tables import load
-from tickbars.streaming.replay import DEAL_COLUMNS, DELIVERIES, Replay, play, replay_feed
+from tickbars.streaming.clock import START_OF_TIME_US, advance_clocks
+from tickbars.streaming.replay import DEAL_COLUMNS, play, replay_feed
 from tickbars.streaming.runner import FoldingJob
 
 ARRIVALS = "deal_arrivals"
@@ -22,8 +22,9 @@ MATCHES = "matched_notices"
 
 _NOTICE = ("correction_id", "deal_id", "kind", "issue_date")
 _HOUR_US = moments.HOUR_MS * 1000
+_DAY_US = moments.DAY_MS * 1000
 _SEGMENT_US = 100_000
-_BEFORE_START_US = -(1 << 62)
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass
@@ -32,12 +33,16 @@ class CorrectionMatches(FoldingJob):
 
     Reads :func:`both_streams`, with the ticks in arrival order. A notice waits until the feed's
     clock has passed the end of its period, and is then written once, matched or not. Notices may
-    run ahead of the feed or lag it. A day of ticks waits in a Parquet table rather than in the
-    state of a stream-to-stream join, since only about one in a hundred is ever asked for.
+    run ahead of the feed or lag it. Ticks wait in a Parquet table rather than in the state of a
+    stream-to-stream join, since only about one in a hundred is ever asked for.
+
+    Days of ticks that no notice can reach any more are retired, allowing for notices that come
+    ``days_late`` after later ones. One that is later still is written with a null ``n_matches``.
     """
 
     hours_before: int = 24
     hours_after: int = 1
+    days_late: int = 7
 
     waits_for_clock = True
 
@@ -61,16 +66,27 @@ class CorrectionMatches(FoldingJob):
 
         reach = timedelta(hours=max(self.hours_before, self.hours_after), days=1)
         near = [d for d in change.dates(ARRIVALS) if any(abs(d - i) < reach for i in issue_dates)]
-        is_due = F.col("to_us") < _advance_clock(change, batch)
-        matched = _match(notices.where(is_due), change.read(ARRIVALS, near))
+        feed_us, notices_us = advance_clocks(change, batch, "received_at", "issued_at")
+        is_due = F.col("to_us") < feed_us
+        is_in_reach = F.col("from_us") >= change.marks.get("kept_from_us", START_OF_TIME_US)
+        due = notices.where(is_due).withColumn("is_in_reach", is_in_reach)
+        matched = _match(due, change.read(ARRIVALS, near))
         if change.has(MATCHES):
             matched = matched.join(change.read(MATCHES, issue_dates), "correction_id", "left_anti")
         change.append(MATCHES, matched, by="issue_date")
         change.replace(PENDING, notices.where(~is_due))
+        self._retire_arrivals(change, min(feed_us, notices_us))
 
     def result(self) -> DataFrame:
         return self.store.read(MATCHES).drop("issue_date")
 
+    def _retire_arrivals(self, change: Change, clock_us: int) -> None:
+        hours = self.hours_before + self.hours_after + 24 * self.days_late
+        day = (clock_us - hours * _HOUR_US) // _DAY_US
+        if (date.min - _EPOCH).days <= day <= (date.max - _EPOCH).days:
+            change.retire(ARRIVALS, before=_EPOCH + timedelta(days=day))
+            change.marks["kept_from_us"] = day * _DAY_US
+
 
 def both_streams(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """One stream of ticks and notices, in which each has nulls for the other's columns."""
@@ -80,22 +96,11 @@ def both_streams(feed: DataFrame, corrections: DataFrame) -> DataFrame:
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction notice with the deal that the feed had shown for it, if any."""
     feed = replay_feed(load(spark, data_dir, "ticks").select(*DEAL_COLUMNS), ends=True)
-    corrections = load(spark, data_dir, "tick_corrections")
-    issued = moments.timestamp_us("issued_at")
-    number = part_number(issued, quantile_cuts(corrections, issued, DELIVERIES))
-    notices = Replay(corrections, number)
+    notices = replay_feed(load(spark, data_dir, "tick_corrections"), ends=False, time="issued_at")
     job = CorrectionMatches(scratch_store(spark))
     return play(job, both_streams(feed.stream, notices.stream), feed, notices)
 
 
-def _advance_clock(change: Change, batch: DataFrame) -> int:
-    """Move the saved clock on to the latest ``received_at`` in the batch, and return it."""
-    before = F.lit(change.marks.get("clock_us", _BEFORE_START_US))
-    latest = batch.agg(F.greatest(before, moments.timestamp_us("max(received_at)")))
-    change.marks["clock_us"] = latest.first()[0]
-    return change.marks["clock_us"]
-
-
 def _match(notices: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Count the arrivals in each notice's period, and find the last, by looking up both its ends.
 
@@ -109,7 +114,7 @@ def _match(notices: DataFrame, arrivals: DataFrame) -> DataFrame:
     ends = """inline(array(struct(from_us - 1 AS at_us, -1 AS sign),
                            struct(to_us AS at_us, 1 AS sign)))"""
     looked_up = as_of(
-        probes=notices.selectExpr(*_NOTICE, ends),
+        probes=notices.selectExpr(*_NOTICE, "is_in_reach", ends),
         facts=materialize(instants),
         keys=["deal_id"],
         time="at_us",
@@ -118,9 +123,9 @@ def _match(notices: DataFrame, arrivals: DataFrame) -> DataFrame:
         latest=Running(F.max, F.col("tick")),
     )
     return (
-        looked_up.groupBy(*_NOTICE)
+        looked_up.groupBy(*_NOTICE, "is_in_reach")
         .agg(
-            F.expr("coalesce(sum(sign * n_so_far), 0) AS n_matches"),
+            F.expr("IF(is_in_reach, coalesce(sum(sign * n_so_far), 0), NULL) AS n_matches"),
             F.expr("max(latest) AS tick"),
         )
         .withColumn("tick", F.expr("IF(n_matches > 0, tick, NULL)"))

@@ -1,42 +1,60 @@
 """Turn the live feed into a clean tick table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.columns import any_of, covering_ranges
 from tickbars.operators.ticks import checked_feed, valid_ticks
-from tickbars.sources.store import Change, materialize_dated
+from tickbars.sources.scratch import materialize_with
+from tickbars.sources.store import Change
 from tickbars.streaming.replay import replay_ticks
 from tickbars.streaming.runner import FoldingJob
 
 TICKS = "ticks"
 QUARANTINE = "quarantine"
 
+_IDENTITY = ["deal_id", "symbol", "moment", "price"]
+
+# Dividing a moment by this leaves the digits ``yyyyMMddHHmm``.
+_MINUTE = 100_000
+
 
 class UniqueTicks(FoldingJob):
     """Appends each distinct tick once, however far apart its copies arrive.
 
-    Copies share their deal date, so a batch is checked only against the dates that it touches,
-    and the table itself is all the state there is.
+    The table itself is all the state there is. Copies share their deal time and the files are
+    sorted by it, so a batch is checked only against the stored minutes around its own.
     """
 
     def fold(self, batch: DataFrame, change: Change) -> None:
         invalid = checked_feed(batch).where("problem IS NOT NULL").drop("moment")
         change.append(QUARANTINE, invalid.withColumnRenamed("problem", "reason"))
 
-        distinct = valid_ticks(batch).select("deal_id", "symbol", "moment", "price").distinct()
-        ts, trade_date = moments.timestamp_of().alias("ts"), moments.date_of().alias("trade_date")
-        ticks = distinct.select("deal_id", "symbol", ts, "price", trade_date)
+        ticks = valid_ticks(batch).select(*_IDENTITY).distinct()
         if change.has(TICKS):
-            ticks, dates = materialize_dated(ticks)
+            ticks, minutes = materialize_with(ticks, F.expr(f"collect_set(moment div {_MINUTE})"))
             # Looking the batch up in the table first lets a small batch leave the table in place.
-            known = change.read(TICKS, dates).join(ticks, ticks.columns, "left_semi")
-            ticks = ticks.join(known, ticks.columns, "left_anti")
-        change.append(TICKS, ticks, by="trade_date")
+            known = _stored_around(change, minutes).join(ticks, _IDENTITY, "left_semi")
+            ticks = ticks.join(known, _IDENTITY, "left_anti")
+        dated = ticks.withColumns({"ts": moments.timestamp_of(), "trade_date": moments.date_of()})
+        change.append(TICKS, dated, by="trade_date", order=["moment"])
 
     def result(self) -> DataFrame:
-        return self.store.read(TICKS)
+        return self.store.read(TICKS).select("deal_id", "symbol", "ts", "price", "trade_date")
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, append-only tick table that the live feed leaves, without resent rows."""
     return replay_ticks(spark, data_dir, UniqueTicks, columns=["*"])
+
+
+def _stored_around(change: Change, minutes: list[int]) -> DataFrame:
+    dates = {date(m // 10**8, m // 10**6 % 100, m // 10**4 % 100) for m in minutes}
+    near = (
+        F.expr(f"moment >= {first * _MINUTE} AND moment < {(last + 1) * _MINUTE}")
+        for first, last in covering_ranges(minutes)
+    )
+    return change.read(TICKS, dates).where(any_of(near))

@@ -12,14 +12,17 @@ from tickbars.operators.bars import FIVE_MINUTES_MS, merge_candles, partial_cand
 from tickbars.operators.ordering import top_per_group
 from tickbars.operators.series import Running, Series, even_cuts, with_running, with_segments
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, timed_ticks, valid_ticks
-from tickbars.sources.store import Change, materialize_dated
+from tickbars.plans.candles.upkeep import upsert_candles
+from tickbars.sources.scratch import materialize
+from tickbars.sources.store import Change
+from tickbars.streaming.clock import START_OF_TIME_US, advance_clocks
 from tickbars.streaming.replay import DEAL_COLUMNS, replay_ticks
 from tickbars.streaming.runner import FoldingJob
 
 BOARD = "price_board"
 PERIODS = "vwap_periods"
 ALERTS = "jump_alerts"
-LAST_FRESH = "last_fresh_ticks"
+CARRIED = "carried_ticks"
 
 # A period may begin minutes before the calendar does; it is filed under this date.
 _FIRST_DATE = "DATE '0001-01-01'"
@@ -76,16 +79,14 @@ class SlidingVwap(FoldingJob):
             F.expr("sum(volume) AS volume"),
             F.expr("sum(price * volume) AS value"),
         )
-        arrived, dates = materialize_dated(
+        arrived = (
             steps.withColumn("back", each_of(range(self.n_steps), "BIGINT"))
             .withColumn("start", moments.epoch_ms() - F.col("back") * self.step_ms)
             .withColumn("moment", moments.moment_from_epoch_ms("start"))
             .withColumn("trade_date", F.greatest(moments.date_of(), F.expr(_FIRST_DATE)))
             .drop("back", "start")
         )
-        periods = change.plus_stored(PERIODS, arrived, dates)
-        merged = merge_candles(periods, ["symbol", "moment", "trade_date"])
-        change.replace(PERIODS, merged, by="trade_date", dates=dates)
+        upsert_candles(change, PERIODS, merge_candles(arrived, ["symbol", "moment", "trade_date"]))
 
     def result(self) -> DataFrame:
         periods = self.store.read(PERIODS)
@@ -98,13 +99,22 @@ class JumpAlerts(FoldingJob):
 
     A tick is fresh if it is later, by moment and deal number, than all that arrived before it.
     The preceding fresh tick is therefore a running maximum, which is found in parallel.
+
+    Two kinds of ticks are carried to the next batch. Those of the newest time of arrival wait,
+    since more may follow that sort before them. And each symbol's last fresh tick is dated back to
+    the start of time, where nothing precedes it, so that it cannot alert again.
     """
 
     threshold: float = 0.01
 
+    waits_for_clock = True
+
     def fold(self, batch: DataFrame, change: Change) -> None:
         ticks = positive_ticks(batch).withColumn("at_us", moments.timestamp_us("received_at"))
-        ticks = change.plus_stored(LAST_FRESH, ticks.select("symbol", "at_us", *TICK_ORDER))
+        known = materialize(change.plus_stored(CARRIED, ticks.select("symbol", "at_us", *TICK_ORDER)))
+        (clock_us,) = advance_clocks(change, batch, "received_at")
+        is_due = F.col("at_us") < clock_us
+        ticks = known.where(is_due)
         # The greatest of these is the latest deal, in the first of its copies to arrive.
         freshness = F.expr("struct(moment, deal_id, -at_us AS earliness, -price AS lowness, price)")
         by_arrival = Series(["symbol"], ["at_us", *TICK_ORDER])
@@ -118,8 +128,9 @@ class JumpAlerts(FoldingJob):
         )
         change.append(ALERTS, alerts)
         latest = ticks.groupBy("symbol").agg(F.max(freshness).alias("tick"))
-        state = latest.selectExpr("symbol", "-tick.earliness AS at_us", "tick.*")
-        change.replace(LAST_FRESH, state.select(*ticks.columns))
+        seeds = latest.select("symbol", F.lit(START_OF_TIME_US).alias("at_us"), "tick.*")
+        waiting = known.where(~is_due).distinct()
+        change.replace(CARRIED, waiting.unionByName(seeds.select(*known.columns)))
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)

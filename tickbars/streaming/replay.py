@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
-from tickbars.operators.deliveries import part_number, quantile_cuts
+from tickbars.operators.deliveries import file_delivery, part_number, quantile_cuts
+from tickbars.session import shuffle_tasks
+from tickbars.sources.exports import write_lines
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.store import Store, scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.clock import with_end_of_feed
-from tickbars.streaming.runner import StreamJob
+from tickbars.streaming.runner import BATCH_BYTES_PER_TASK, BATCH_ROWS_PER_TASK, StreamJob
 
-DELIVERIES = 3
+LEAST_DELIVERIES = 3
 
 # All that most jobs read of the feed.
 DEAL_COLUMNS = ("symbol", "moment", "deal_id", "price", "received_at")
@@ -24,49 +26,59 @@ _WRITER_OPTIONS = {"parquet.block.size": 2 << 20}
 
 
 class Replay:
-    """A landing folder into which a table's rows arrive, in deliveries of rising ``number``.
+    """A landing folder into which rows like those of ``sample`` arrive, delivery by delivery.
 
-    A delivery consists of as many files as tasks wrote it. ``stream`` watches the folder.
+    Deliveries wait as folders ``delivery=<number>`` in ``waiting``. ``stream`` watches them land.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        number: Column,
-        file_format: str = "parquet",
-        columns: Sequence[str] = ("*",),
-    ):
-        spark = rows.sparkSession
+    def __init__(self, sample: DataFrame, file_format: str, **options: int):
+        spark = sample.sparkSession
         folder = scratch_folder(spark)
         self._files = Files(spark, folder)
-        self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
-
-        numbered = rows.select(*columns, F.lpad(number, 6, "0").alias("delivery"))
-        rows = rows.select(*columns)
-        numbered.write.save(self._waiting, file_format, partitionBy="delivery", **_WRITER_OPTIONS)
-        if not self._pending():
-            # Even a table without rows is delivered once, so that the job creates its tables.
-            rows.write.save(f"{self._waiting}/delivery=0", file_format)
+        self.waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
         self._files.make_folder(self._landing)
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.load(self._landing, file_format)
+        reader = spark.readStream.schema(sample.schema).option("recursiveFileLookup", True)
+        self.stream = reader.load(self._landing, file_format, **options)
 
     def deliver(self) -> bool:
         """Let the next delivery arrive; false if none is left."""
-        pending = self._pending()
+        pending = self.pending()
         if pending:
-            self._files.move(f"{self._waiting}/{pending[0]}", f"{self._landing}/{pending[0]}")
+            self._files.move(f"{self.waiting}/{pending[0]}", f"{self._landing}/{pending[0]}")
         return bool(pending)
 
-    def _pending(self) -> list[str]:
-        return [name for name in self._files.names(self._waiting) if name.startswith("delivery=")]
+    def pending(self) -> list[str]:
+        return [name for name in self._files.names(self.waiting) if name.startswith("delivery=")]
 
 
-def replay_feed(feed: DataFrame, ends: bool, n_deliveries: int = DELIVERIES) -> Replay:
+def replay_rows(rows: DataFrame, number: Column) -> Replay:
+    """Rows in deliveries of rising ``number``, each of as many files as tasks wrote it."""
+    replay = Replay(rows, "parquet")
+    numbered = rows.withColumn("delivery", F.lpad(number, 6, "0"))
+    numbered.write.options(**_WRITER_OPTIONS).partitionBy("delivery").parquet(replay.waiting)
+    if not replay.pending():
+        # Even a table without rows is delivered once, so that the job creates its tables.
+        rows.write.parquet(f"{replay.waiting}/delivery=0")
+    return replay
+
+
+def replay_feed(
+    feed: DataFrame, ends: bool, n_deliveries: int | None = None, time: str = "received_at"
+) -> Replay:
     """A stored feed in arrival order. If it ``ends``, its last delivery says so."""
-    arrival = moments.timestamp_us("received_at")
-    number = part_number(arrival, quantile_cuts(feed, arrival, n_deliveries))
-    return Replay(with_end_of_feed(feed) if ends else feed, number)
+    arrival = moments.timestamp_us(time)
+    number = part_number(arrival, quantile_cuts(feed, arrival, n_deliveries or _deliveries(feed)))
+    return replay_rows(with_end_of_feed(feed) if ends else feed, number)
+
+
+def replay_lines(lines: DataFrame) -> Replay:
+    """Stored ``file_name, line_text`` as text files. The lines of one file arrive together."""
+    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_tasks(lines.sparkSession)
+    replay = Replay(lines.selectExpr("line_text AS value"), "text", maxBytesPerTrigger=batch_bytes)
+    for number in range(LEAST_DELIVERIES):
+        delivered = lines.where(file_delivery(LEAST_DELIVERIES) == number)
+        write_lines(delivered, "line_text", f"{replay.waiting}/delivery={number}")
+    return replay
 
 
 def play(job: StreamJob, stream: DataFrame, *sources: Replay) -> DataFrame:
@@ -86,3 +98,9 @@ def replay_ticks(
     job = make_job(scratch_store(spark))
     feed = replay_feed(load(spark, data_dir, "ticks").select(*columns), ends=job.waits_for_clock)
     return play(job, feed.stream, feed)
+
+
+def _deliveries(rows: DataFrame) -> int:
+    """Enough deliveries to bound each batch. Cutting one by its files would lose arrival order."""
+    batch_rows = BATCH_ROWS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    return max(LEAST_DELIVERIES, -(-rows.count() // batch_rows))

@@ -4,26 +4,18 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickbars.session import SHUFFLE_TASKS_SETTING, configured, shuffle_tasks
+from tickbars.session import configured
 from tickbars.sources.store import Change, Store
 
 # The trigger that processes whatever has arrived and then stops.
 CATCH_UP = {"availableNow": True}
 
-# Room to grow, should the cluster still be small when a stream first starts.
-MIN_ASSUMED_CORES = 16
-
-
-def state_per_core(spark: SparkSession) -> dict[str, str]:
-    """Settings that split a query's state into no more partitions than there are cores.
-
-    Spark never merges these partitions, and each one writes files in every batch.
-    """
-    n_cores = max(spark.sparkContext.defaultParallelism, MIN_ASSUMED_CORES)
-    return {SHUFFLE_TASKS_SETTING: str(min(shuffle_tasks(spark), n_cores))}
+# A batch is kept to about this many bytes of files, or rows, for each shuffle task.
+BATCH_BYTES_PER_TASK = 256 << 20
+BATCH_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass
