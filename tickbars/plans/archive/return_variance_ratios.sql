@@ -8,6 +8,8 @@ WITH numbered AS (
     GROUP BY ALL
 )
 SELECT symbol, many.span, many.n_returns,
-       many.mean_square / nullif(many.span * one.mean_square, 0) AS ratio
+       many.mean_square / nullif(many.span * one.mean_square, 0) AS ratio,
+       (ratio - 1) * sqrt(1.5 * many.span * many.n_returns / (2 * many.span - 1) / (many.span - 1))
+           AS z_score
 FROM squares many JOIN squares one USING (symbol)
 WHERE many.span > 1 AND one.span = 1

@@ -37,6 +37,7 @@ def variance_ratios(closes: DataFrame, spans: Sequence[int] = (2, 4, 8)) -> Data
 
     A random walk has a ratio of 1; less means that moves tend to reverse, more that they go on.
     Returns overlap and stay within a day. The ratio is null for a price that never moves.
+    ``z_score`` is Lo and MacKinlay's statistic, standard normal for a walk of constant variance.
     """
     spans = sorted(set(spans) - {1})
     returns = {
@@ -48,6 +49,7 @@ def variance_ratios(closes: DataFrame, spans: Sequence[int] = (2, 4, 8)) -> Data
                    try_divide(avg(pow(r_{span}, 2)), {span} * avg(pow(r_1, 2))) AS ratio)"""
         for span in spans
     )
+    variance = "2 * (2 * span - 1) * (span - 1) / (3 * span * n_returns)"
     return (
         closes.withColumn("trade_date", moments.date_of())
         .withColumns(returns)
@@ -55,6 +57,7 @@ def variance_ratios(closes: DataFrame, spans: Sequence[int] = (2, 4, 8)) -> Data
         .agg(F.expr(f"array({ratios}) AS ratios"))
         .selectExpr("symbol", "inline(ratios)")
         .where("n_returns > 0")
+        .selectExpr("*", f"(ratio - 1) / sqrt({variance}) AS z_score")
     )
 
 

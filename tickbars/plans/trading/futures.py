@@ -8,17 +8,17 @@ from tickbars.operators.bars import (
     FIVE_MINUTES_MS,
     close_bars,
     partial_candles,
-    summarize_ticks,
     with_open_close,
     with_previous_close,
     within_day,
 )
+from tickbars.operators.misprints import sound_minutes
 from tickbars.operators.ticks import (
     in_sessions,
     last_open_positions,
+    latest_versions,
     positive_ticks,
     valid_ticks,
-    without_resends,
 )
 from tickbars.sources.tables import load
 
@@ -29,16 +29,22 @@ def settle_sessions(ticks: DataFrame, sessions: DataFrame, closing_minutes: int
     """A ``settlement`` price per symbol and session, which one last deal cannot set by itself.
 
     It is the volume-weighted price of the session's closing minutes or, where nothing traded
-    then, the session's last price; ``method`` says which. A resent tick counts once.
+    then, the session's last price; ``method`` says which. A deal counts once, in its latest
+    version, and misprints not at all.
     """
+    deals = latest_versions(ticks, "volume").where("volume > 0")
+    minutes = sound_minutes(deals, volume=F.sum("volume"), value=F.expr("sum(price * volume)"))
     closing_from_ms = moments.hhmm_ms("time_to") - closing_minutes * moments.MINUTE_MS
-    closing_lots = F.when(moments.time_ms() >= closing_from_ms, F.col("volume")).otherwise(0)
+    is_closing = moments.time_ms() >= closing_from_ms
     keys = ("session_id", "symbol", "trade_date", "session_name")
-    parts = summarize_ticks(
-        in_sessions(without_resends(ticks.where("volume > 0")), sessions),
-        keys,
-        closing_volume=F.sum(closing_lots),
-        closing_value=F.sum(closing_lots * F.col("price")),
+    parts = (
+        in_sessions(minutes, sessions)
+        .groupBy(*keys)
+        .agg(
+            F.max("last_tick").alias("last_tick"),
+            F.sum(F.when(is_closing, F.col("volume")).otherwise(0)).alias("closing_volume"),
+            F.sum(F.when(is_closing, F.col("value"))).alias("closing_value"),
+        )
     )
     return parts.selectExpr(
         *keys,

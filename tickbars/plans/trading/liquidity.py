@@ -5,31 +5,36 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.functions.numbers import BASIS_POINTS
-from tickbars.operators.bars import candles, with_previous_close, within_day
-from tickbars.operators.ticks import TICK_ORDER, positive_ticks
+from tickbars.operators.bars import with_open_close, with_previous_close, within_day
+from tickbars.operators.misprints import sound_minutes
+from tickbars.operators.ticks import latest_versions, valid_ticks
 from tickbars.sources.tables import load
 
 
-def liquidity(
-    ticks: DataFrame, width_ms: int = moments.MINUTE_MS, min_returns: int = 10
-) -> DataFrame:
-    """Two measures of each symbol's daily liquidity, from the log returns of its bars.
+def liquidity(ticks: DataFrame, min_returns: int = 10, widest_range: float = 1.25) -> DataFrame:
+    """Two measures of each symbol's daily liquidity, from the log returns of its minutes.
 
     ``spread_bp`` is the spread that would explain how often returns reverse (Roll's estimator);
-    it is 0 if they do not. ``move_bp_per_lot`` is a bar's mean absolute return per lot traded
-    (Amihud's ratio).
+    it is 0 if they do not. ``move_bp_per_lot`` is a minute's mean absolute return per lot traded
+    (Amihud's ratio). A deal counts once, in its latest version, and misprints not at all.
+
+    Log returns mean nothing for a price near zero, such as a spread's. So both measures are null
+    on a day whose high is over ``widest_range`` times its low, or whose low is not positive.
     """
-    bars = candles(ticks.where("volume > 0"), [width_ms], volume=F.sum("volume"))
+    deals = latest_versions(ticks, "volume").where("volume > 0")
+    bars = with_open_close(sound_minutes(deals, volume=F.sum("volume")))
+    is_measurable = F.expr(f"min(low) > 0 AND max(high) <= {widest_range}D * min(low)")
+    spread = F.expr("2 * sqrt(greatest(0, -avg(r * r_before)))")
     return (
         with_previous_close(bars)
-        .withColumn("r", F.expr(f"{BASIS_POINTS} * ln(close / previous)"))
+        .withColumn("r", F.expr(f"{BASIS_POINTS} * ln(try_divide(close, previous))"))
         .withColumn("r_before", F.lag("r").over(within_day("symbol")))
         .groupBy("symbol", "trade_date")
         .agg(
-            F.expr("count(r) AS n_returns"),
+            F.expr("count(previous) AS n_returns"),
             F.expr("sum(volume) AS volume"),
-            F.expr("2 * sqrt(greatest(0, -avg(r * r_before))) AS spread_bp"),
-            F.expr("avg(abs(r) / volume) AS move_bp_per_lot"),
+            F.when(is_measurable, spread).alias("spread_bp"),
+            F.when(is_measurable, F.expr("avg(abs(r) / volume)")).alias("move_bp_per_lot"),
         )
         .where(f"n_returns >= {min_returns}")
     )
@@ -39,13 +44,12 @@ def sweeps(ticks: DataFrame, min_levels: int = 2) -> DataFrame:
     """The orders that were filled at several prices, and their slippage from the best one.
 
     The deals of one symbol, millisecond and taking side are read as the fills of one order.
-    A repeated deal counts once.
+    A deal counts once, in its latest version, and only with a positive price and volume.
     """
     order = ["symbol", "moment", "direction"]
-    fills = ticks.where("volume > 0 AND direction IN ('B', 'S')")
+    deals = latest_versions(ticks, "volume", "direction")
     levels = (
-        fills.select("symbol", *TICK_ORDER, "direction", "volume")
-        .distinct()
+        deals.where("price > 0 AND volume > 0 AND direction IN ('B', 'S')")
         .groupBy(*order, "price")
         .agg(F.expr("count(*) AS n_fills"), F.expr("sum(volume) AS volume"))
     )
@@ -66,9 +70,9 @@ def sweeps(ticks: DataFrame, min_levels: int = 2) -> DataFrame:
 
 def daily_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's implied spread and price move per lot, day by day."""
-    return liquidity(positive_ticks(load(spark, data_dir, "ticks")))
+    return liquidity(valid_ticks(load(spark, data_dir, "ticks")))
 
 
 def sweep_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggressive orders that took several price levels at once, rebuilt from their fills."""
-    return sweeps(positive_ticks(load(spark, data_dir, "ticks")))
+    return sweeps(valid_ticks(load(spark, data_dir, "ticks")))

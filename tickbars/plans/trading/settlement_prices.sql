@@ -1,6 +1,6 @@
 WITH used AS (
     SELECT *, ms // 60000 >= time_to // 100 * 60 + time_to % 100 - 15 AS is_closing
-    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM ${valid_ticks} WHERE volume > 0)
+    FROM ${sound_deals}
     JOIN trading_sessions USING (trade_date)
     WHERE hour(ts) * 100 + minute(ts) BETWEEN time_from AND time_to - 1
 )

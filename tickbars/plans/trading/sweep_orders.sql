@@ -1,8 +1,8 @@
 WITH fills AS (
-    SELECT DISTINCT symbol, moment, deal_id, price, direction, volume AS lots,
+    SELECT symbol, moment, deal_id, price, direction, volume AS lots,
            if(direction = 'B', price, -price) AS cost
-    FROM ${positive_ticks}
-    WHERE volume > 0 AND direction IN ('B', 'S')
+    FROM ${latest_deals}
+    WHERE price > 0 AND volume > 0 AND direction IN ('B', 'S')
 )
 SELECT symbol, moment, direction, count(*) AS n_fills, count(DISTINCT price) AS n_levels,
        sum(lots)::BIGINT AS volume, arg_min(price, cost) AS best_price,
