@@ -44,6 +44,20 @@ def test_correlate(deals, tmp_path):
     assert [line[:7] for line in lines_in(tmp_path / "text")] == ["A B 1 1"] * 2
 
 
+def test_closes(deals, tmp_path):
+    options = ("--securities", "A", "--time-from", 930, "--widths", 2, "--shifts", 1)
+    run("closes", deals, tmp_path / "csv", "--text", tmp_path / "text", *options)
+    assert lines_in(tmp_path / "csv") == lines_in(tmp_path / "text")
+    assert lines_in(tmp_path / "csv") == [
+        "A,20110111092958000,2000,-1,2.0",
+        "A,20110111093000000,2000,-1,4.0",
+        "A,20110111093002000,2000,1,2.0",
+        "A,20110111093004000,2000,1,4.0",
+    ]
+    with pytest.raises(SystemExit):
+        run("closes", deals, tmp_path / "other", "--text", tmp_path / "text")
+
+
 def test_watch_takes_up_new_files_only(deals, store):
     run("watch", deals, store.path, "--time-from", 930)
     (deals / "second.csv").write_text("A,F,20110111093000000,-1,9\nnot a deal\n")

@@ -11,8 +11,10 @@ from tickbars.sources.tables import SCHEMAS
 REPRESENTATIVES = [
     "activity_shape_clusters",
     "candle_job",
+    "candle_version_history",
     "candles_restated",
     "close_bars_export",
+    "close_bars_job",
     "correlated_pairs_approx",
     "correlation_incremental_update",
     "correlation_ranking_job",
@@ -21,7 +23,13 @@ REPRESENTATIVES = [
     "correlation_spanning_tree",
     "frequent_words_approx",
     "lead_lag_leader_scores",
+    "minimum_variance_portfolio",
+    "momentum_portfolio_backtest",
+    "negotiated_deal_review",
+    "nightly_close_job",
+    "pair_returns_table",
     "return_factors",
+    "similar_day_search",
     "stream_candles_with_cutoff",
     "stream_tick_dedup",
     "trade_side_classifier",

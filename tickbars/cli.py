@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbars import queries
 from tickbars.operators.bars import FIVE_MINUTES_MS
 from tickbars.operators.ticks import LONG_SESSION, MAIN_SESSION, Scope
+from tickbars.plans.candles.close_bars import run_close_bars_job
 from tickbars.plans.candles.jobs import run_candle_job
 from tickbars.plans.correlation import jobs as correlation
 from tickbars.plans.feed.ingest import run_audit, run_ingest
@@ -76,9 +77,14 @@ def _parser() -> argparse.ArgumentParser:
     ranking = command("rank", correlation.run_ranking_job, "rank pairs by correlation", *paths)
     _add_report_options(ranking, LONG_SESSION, correlation.RANKING_WIDTHS_S)
 
+    closes = command("closes", run_close_bars_job, "export close bars", "input_path", "output_path")
+    _add_bar_options(closes, LONG_SESSION, correlation.RANKING_WIDTHS_S)
+    closes.add_argument("--shifts", type=_integers, default=(0,), help="in bars")
+    closes.add_argument("--text", dest="text_path", metavar="PATH", help="also write one file")
+
     paths = ("input_path", "store_path")
     ingest = command("ingest", run_ingest, "load new deal files into a tick table", *paths)
-    for reader in (candles, lagged, ranking, ingest):
+    for reader in (candles, lagged, ranking, closes, ingest):
         reader.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
     audit = command("audit", run_audit, "print what is wrong with deal files", "input_path")
@@ -113,11 +119,15 @@ def _add_tick_options(parser: argparse.ArgumentParser, hours: Scope, matched: st
     parser.add_argument("--time-to", type=int, metavar="HHMM", default=hours.time_to)
 
 
+def _add_bar_options(parser: argparse.ArgumentParser, hours: Scope, widths_s: Sequence[int]) -> None:
+    _add_tick_options(parser, hours, "the start of symbols")
+    parser.add_argument("--widths", dest="widths_s", type=_integers, default=widths_s)
+
+
 def _add_report_options(
     parser: argparse.ArgumentParser, hours: Scope, widths_s: Sequence[int]
 ) -> None:
-    _add_tick_options(parser, hours, "the start of symbols")
-    parser.add_argument("--widths", dest="widths_s", type=_integers, default=widths_s)
+    _add_bar_options(parser, hours, widths_s)
     parser.add_argument(
         "--many-files", dest="single_file", action="store_false", help="write in parallel"
     )

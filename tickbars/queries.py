@@ -11,10 +11,16 @@ from tickbars.plans.archive.maintenance import (
     candle_rerun_diff,
     candles_rollup,
 )
+from tickbars.plans.archive.portfolios import (
+    minimum_variance_portfolio,
+    momentum_portfolio_backtest,
+)
 from tickbars.plans.archive.risk import market_beta, max_drawdown, return_tails_approx
 from tickbars.plans.archive.scans import correlated_pairs_approx, daily_top_movers
+from tickbars.plans.archive.similar_days import similar_day_search
 from tickbars.plans.archive.volatility import range_volatility, return_variance_ratios
 from tickbars.plans.candles.activity_bars import range_bars, volume_bars
+from tickbars.plans.candles.close_bars import close_bars_job
 from tickbars.plans.candles.daily import continuous_contracts, daily_market_summary
 from tickbars.plans.candles.jobs import candle_job, candle_job_pooled_days
 from tickbars.plans.candles.runs import candle_runs_from_settings
@@ -27,6 +33,7 @@ from tickbars.plans.candles.time_bars import (
     shifted_bar_grid,
 )
 from tickbars.plans.candles.upkeep import candles_incremental_merge, candles_restated
+from tickbars.plans.candles.versions import candle_version_history
 from tickbars.plans.correlation.covariance import covariance_matrix_filled, overlap_correlation
 from tickbars.plans.correlation.diagnostics import pair_bar_coverage, pair_semicorrelations
 from tickbars.plans.correlation.history import (
@@ -67,6 +74,7 @@ from tickbars.plans.feed.deals import tick_corrections_merge, tick_store_upsert
 from tickbars.plans.feed.ingest import tick_file_audit, tick_file_ingest
 from tickbars.plans.feed.lateness import candle_cutoff_tradeoff, feed_delay_quantiles_approx
 from tickbars.plans.feed.monitoring import distinct_deals_approx, tick_feed_quality
+from tickbars.plans.feed.nightly_close import nightly_close_job
 from tickbars.plans.feed.preview import tick_table_preview
 from tickbars.plans.models.activity_shapes import activity_shape_clusters
 from tickbars.plans.models.factors import return_factors
@@ -78,6 +86,7 @@ from tickbars.plans.text.words import frequent_words_approx, word_count_job
 from tickbars.plans.trading.futures import futures_curve, open_position_flows, settlement_prices
 from tickbars.plans.trading.irregularities import price_spike_ticks, trading_silences
 from tickbars.plans.trading.liquidity import daily_liquidity, sweep_orders
+from tickbars.plans.trading.negotiated import negotiated_deal_review
 from tickbars.plans.trading.price_moves import (
     order_flow_impact,
     realized_volatility,
@@ -96,100 +105,4 @@ from tickbars.streaming.prices import (
 )
 from tickbars.streaming.trends import stream_trend_signals
 
-__all__ = [
-    "activity_shape_clusters",
-    "calendar_spread_signals",
-    "candle_archive_compact",
-    "candle_bands",
-    "candle_cutoff_tradeoff",
-    "candle_job",
-    "candle_job_pooled_days",
-    "candle_pattern_outcomes",
-    "candle_rerun_diff",
-    "candle_runs_from_settings",
-    "candles_gap_filled",
-    "candles_incremental_merge",
-    "candles_restated",
-    "candles_rollup",
-    "candles_with_volume",
-    "close_bars_export",
-    "continuous_contracts",
-    "correlated_pairs_approx",
-    "correlation_by_width",
-    "correlation_clusters",
-    "correlation_incremental_update",
-    "correlation_ranking_job",
-    "correlation_runs_from_settings",
-    "correlation_significance",
-    "correlation_spanning_tree",
-    "covariance_matrix_filled",
-    "daily_correlation_changes",
-    "daily_liquidity",
-    "daily_market_summary",
-    "daily_top_movers",
-    "distinct_deals_approx",
-    "exponential_indicators",
-    "feed_delay_quantiles_approx",
-    "frequent_words_approx",
-    "futures_curve",
-    "heikin_ashi_candles",
-    "intraday_volume_curve",
-    "lagged_correlation_job",
-    "lagged_correlation_keep_undefined",
-    "lead_lag_best_shift",
-    "lead_lag_holdout",
-    "lead_lag_leader_scores",
-    "lead_lag_return_model",
-    "market_beta",
-    "max_drawdown",
-    "open_position_flows",
-    "order_flow_impact",
-    "overlap_correlation",
-    "pair_bar_coverage",
-    "pair_mean_reversion",
-    "pair_returns_table",
-    "pair_semicorrelations",
-    "price_spike_ticks",
-    "range_bars",
-    "range_volatility",
-    "rank_correlation",
-    "realized_volatility",
-    "return_autocorrelation",
-    "return_factors",
-    "return_tails_approx",
-    "return_variance_ratios",
-    "rolling_pair_correlation",
-    "sector_index_bars",
-    "session_candles",
-    "settlement_prices",
-    "shifted_bar_grid",
-    "signed_lagged_correlation",
-    "spread_signal_backtest",
-    "stream_candles_with_cutoff",
-    "stream_correction_match",
-    "stream_file_candles",
-    "stream_last_prices",
-    "stream_pair_correlation",
-    "stream_price_jump_alerts",
-    "stream_sliding_vwap",
-    "stream_tick_dedup",
-    "stream_trade_bursts",
-    "stream_trend_signals",
-    "sweep_orders",
-    "tick_corrections_merge",
-    "tick_feed_quality",
-    "tick_file_audit",
-    "tick_file_ingest",
-    "tick_store_upsert",
-    "tick_table_preview",
-    "top_correlated_partners",
-    "trade_markouts",
-    "trade_side_classifier",
-    "trading_silences",
-    "unusual_trading_scores",
-    "volatility_forecast",
-    "volatility_regimes",
-    "volume_at_price",
-    "volume_bars",
-    "word_count_job",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))
