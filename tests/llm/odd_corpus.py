@@ -33,7 +33,7 @@ ODD_TEXTS = [
     "TWO SPACED WORDS",
     "ÉCOLE Straße İstanbul ΟΔΟΣ e\u0301 \u0301 ﬁn ǅ",
     "no\u00a0break\u2003spaces\x1c\x85here\u2028too",
-    "漢字とかな 🙂🏳️‍🌈 \U00013000 \ufffd \ufeff\x00",
+    "漢字とかな 🙂🏳️‍🌈 \U00013000 \ufffd \ufeff\x00 \x01 a\x01",
     "▁marks▁▁ <s> </s> <unk> <0x41> <|endoftext|> it's 'll",
     "a" + " " * 53 + "b\r\n\r\nc;\r",
     "x" * 5_000,
@@ -77,7 +77,7 @@ def write_odd_corpus(folder: Path, samples: Path) -> None:
             sample[3],
             sample[4] | {"text": sample[9]["text"]},
         ],
-        "benchmark": [{}, {"item_id": -1, "text": ""}, {"item_id": -2, "text": "word"}, {"text": leak}],
+        "benchmark": [{"text": leak}, *({"item_id": -1, "text": t} for t in (None, "", "word"))],
         "embeddings": [{}, {"embedding": vector}, {"vec_id": 1_000, "embedding": vector}],
         "pages": [
             {},

@@ -75,8 +75,9 @@ def test_reordered_and_restyled_passages_are_caught(spark):
 
 
 def test_every_quoted_item_of_an_odd_corpus_is_found(spark, corpus_dir, corpus):
-    items = [row.text for row in read_table(spark, corpus_dir, "benchmark").where("item_id >= 0").collect()]
-    quoting = [row["doc_id"] for row in corpus if any(item in (row["text"] or "") for item in items)]
+    items = read_table(spark, corpus_dir, "benchmark").where("item_id >= 0").collect()
+    texts = [(row["doc_id"], row["text"] or "") for row in corpus]
+    quoting = [doc_id for doc_id, text in texts if any(item.text in text for item in items)]
     rows = contaminated_documents(spark, corpus_dir).collect()
     assert len(rows) == len(corpus)
     assert sorted(row.doc_id for row in rows if row.contaminated) == sorted(quoting) != []

@@ -45,9 +45,11 @@ def test_crowds_chains_and_copies_are_counted_once_across_shards(spark):
     centre, other, *chain = unit(rng.normal(size=(3, 24)))
     for _ in range(20):
         chain.append(turned(rng, chain[-1], 0.93))
-    crowd = [turned(rng, np.tile(centre, (n, 1)), c) for n, c in ((300, 0.999), (60, 0.95), (40, 0.901))]
-    vectors = np.concatenate([*crowd, chain, [other] * 50, [centre] * 5, rng.normal(size=(200, 24))])
-    found, n_links, groups = found_and_true(spark, rng.permutation(vectors), cell_size=30, recall=1 - 1e-8)
+    rings = {0.999: 300, 0.95: 60, 0.901: 40}
+    crowd = [turned(rng, np.tile(centre, (size, 1)), cosine) for cosine, size in rings.items()]
+    parts = [*crowd, chain, [other] * 50, [centre] * 5, rng.normal(size=(200, 24))]
+    vectors = rng.permutation(np.concatenate(parts))
+    found, n_links, groups = found_and_true(spark, vectors, cell_size=30, recall=1 - 1e-8)
     assert found.n_links.tolist() == n_links.tolist()
     assert found.component_id.tolist() == groups.tolist()
     assert (found.kept == (found.vec_id == groups)).all()

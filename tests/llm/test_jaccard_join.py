@@ -23,7 +23,7 @@ def all_pairs(texts: list[str], width: int, percent: int) -> list[tuple]:
     ]
     groups = list(range(len(sets)))
     for a, b in combinations(groups, 2):
-        if groups[a] != groups[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
     return [(number, len(own), groups[number]) for number, own in enumerate(sets)]
@@ -74,7 +74,8 @@ def test_the_search_finds_the_sets_on_enough_lists(indexed, more):
 
 def test_components_follow_long_chains_over_many_tasks(spark):
     chain = random.Random(5).sample(range(-200, 200), 400)
-    links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(900, 950)), (7, 7), (None, 1)]
+    star = [(999, spoke) for spoke in range(900, 950)]
+    links = [*zip(chain, chain[1:]), *star, (7, 7), (None, 1)]
     expected = dict.fromkeys(range(-199, 200), -200) | dict.fromkeys([*range(901, 950), 999], 900)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert dict(rows_of(least_reachable(frame_of(spark, links, "a long, b long")))) == expected

@@ -27,6 +27,8 @@ GPL = """This program is free software; you can redistribute it and/or modify it
 the GNU {}General Public License as published by the Free Software Foundation; either version {}
 of the License, or (at your option) any later version."""
 
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."
+
 NOTICES = {
     "Released under the MIT License.": ["MIT"],
     "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
@@ -45,7 +47,7 @@ CASES = {
     GPL.format("", 2): ["GPL-2.0-or-later"],
     GPL.format("Lesser ", 2.1): ["LGPL-2.1-or-later"],
     "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
-    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+    MPL: ["MPL-2.0"],
     "no full stop\nLICENCED? no\nReleased under the MIT Licence": ["MIT"],
     "Published under a Creative Commons Attribution-ShareAlike 4.0 licence!": ["CC-BY-SA-4.0"],
     "This file is not licensed under the MIT License.": [],

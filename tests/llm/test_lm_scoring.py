@@ -61,7 +61,7 @@ def counted_scores(corpus: list[dict], is_held_out) -> pd.DataFrame:
 def test_the_state_carries_across_windows_but_not_across_texts():
     rng = np.random.default_rng(0)
     lengths = [0, 0, 3_000, 1, *rng.integers(0, 9, 300)]
-    units = np.concatenate([[*rng.integers(1, SMALL.n_units, n), END] for n in lengths]).astype("u2")
+    units = np.concatenate([[*rng.integers(1, SMALL.n_units, n), END] for n in lengths])
     flat = random_weights(rng) / 2
     assert SMALL.log_probabilities(flat, units) == pytest.approx(plain_logs(flat, units))
 
@@ -94,7 +94,8 @@ def test_counts_beyond_the_broadcast_or_without_training(spark, corpus_dir, corp
     found = score_documents(docs, held_out, SMALL, rates=(), common_words=20).toArrow()
     expected = counted_scores(corpus, lambda doc_id: doc_id >= least_held_out)
     assert_same_table(found.select(expected.columns), expected)
-    untrained = found["base_score"] if least_held_out > 0 else np.log10(0.5) * np.array(found["n_tokens"])
+    uniform = np.log10(0.5) * np.array(found["n_tokens"])
+    untrained = found["base_score"] if least_held_out > 0 else uniform
     assert np.allclose(found["score"], untrained, rtol=1e-3)
 
 

@@ -1,4 +1,4 @@
-"""Secret scanning. Every key, token and password here is made up for the tests and opens nothing."""
+"""Secret scanning. Every key, token and password here is made up for the tests."""
 
 import base64
 import re
@@ -16,8 +16,9 @@ from tickbars.llm.key_formats import private_key_kind
 from tickbars.llm.queries import document_secrets
 from tickbars.llm.secret_scan import find_secrets, mask_secrets, scan_secrets
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", ASSIGNMENT, 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
@@ -57,13 +58,14 @@ def web_token(header: bytes, signature: bytes) -> str:
 
 
 ALGORITHM = der(0x06, b"\x2b\x65\x70")
+OPENSSH_HEADER = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa_key": der(0x30, der(0x02, b"\0"), *[der(0x02, b"made up!" * 5)] * 8),
     "dsa_key": der(0x30, der(0x02, b"\0"), *[der(0x02, b"made up!" * 5)] * 5),
     "ec_key": der(0x30, der(0x02, b"\1"), der(0x04, b"made up!" * 4), der(0xA0, ALGORITHM)),
     "pkcs8_key": der(0x30, der(0x02, b"\0"), der(0x30, ALGORITHM), der(0x04, b"made up!" * 4)),
     "encrypted_key": der(0x30, der(0x30, ALGORITHM, der(0x30)), der(0x04, b"made up!" * 6)),
-    "openssh_key": b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(b"a", b"b"),
+    "openssh_key": OPENSSH_HEADER + fields(b"a", b"b"),
 }
 TOKEN = web_token(b'{"alg":"HS256"}', b"made up!" * 4)
 
@@ -72,7 +74,8 @@ def test_keys_are_confirmed_in_every_wrapping(spark):
     cases = [("jwt", TOKEN)]
     for kind, key in KEYS.items():
         block = armoured(key)
-        forms = (block, block.replace("\n", "\\n"), encoded(key), key.hex().upper(), encoded(block.encode()))
+        escaped = block.replace("\n", "\\n")
+        forms = (block, escaped, encoded(key), key.hex().upper(), encoded(block.encode()))
         cases += [(kind, form) for form in forms]
     scanned = scan_secrets(docs_of(spark, [f"🙂 ({form}) end" for _, form in cases]))
     expected = [[(kind, 3, 3 + len(form)), *plain_spans(f"   {form}")] for kind, form in cases]

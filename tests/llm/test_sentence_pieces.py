@@ -42,8 +42,8 @@ def test_any_text_is_encoded_like_the_library(library, model, texts):
 
 
 def test_pieces_run_together_and_tied_scores_merge_like_the_library(library, model):
-    rng = np.random.default_rng(0)
-    texts = ["".join(library.id_to_piece(ids)) for ids in rng.integers(259, 32_000, (4_000, 4)).tolist()]
+    drawn = np.random.default_rng(0).integers(259, 32_000, (4_000, 4)).tolist()
+    texts = ["".join(library.id_to_piece(ids)) for ids in drawn]
     texts += [sign * length + end for sign in " -a" for length in range(70) for end in ("", "the")]
     assert encoded(model, texts) == library.encode(texts)
 

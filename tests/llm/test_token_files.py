@@ -40,7 +40,8 @@ def test_every_document_follows_the_one_before_across_shards(spark, corpus_dir,
 @pytest.mark.parametrize(("end_id", "dtype"), [(50_256, "<u2"), (3_000_000_000, "<u4")])
 def test_the_files_are_flat_and_can_be_mapped(spark, tmp_path, end_id, dtype):
     folder, name = tmp_path / "token files", "byte_bpe_50k.json"
-    encoder, expected = TokenEncoder(tokenizer_file(name), end_id), library_ids(name, ODD_TEXTS, end_id)
+    encoder = TokenEncoder(tokenizer_file(name), end_id)
+    expected = library_ids(name, ODD_TEXTS, end_id)
     with configured(spark, MANY_SHARDS):
         write_token_files(docs_of(spark, ODD_TEXTS), str(folder), encoder)
     (folder / "shard-000000-lost.tokens").write_bytes(b"left by a failed task")

@@ -39,10 +39,9 @@ class CollisionIndex:
         same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
         n_tables = math.ceil(math.log(loss) / math.log1p(-same_cell)) if same_cell < 1 else 1
 
-        hit = math.erf(_WINDOW / math.sqrt(2))
-        chances = [math.comb(n_lines, k) * hit**k * (1 - hit) ** (n_lines - k) for k in range(n_lines)]
-        least = int(np.searchsorted(np.cumsum(chances), loss, "right"))
-        return cls(cell_bits, n_tables, n_lines, _WINDOW * math.sqrt(2 - 2 * threshold), least, seed)
+        half_width = _WINDOW * math.sqrt(2 - 2 * threshold)
+        least = _binomial_quantile(n_lines, math.erf(_WINDOW / math.sqrt(2)), loss)
+        return cls(cell_bits, n_tables, n_lines, half_width, least, seed)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Each vector's cell in each table."""
@@ -59,8 +58,8 @@ class CollisionIndex:
         for centres, positions in zip(lines @ queries.T, lines @ indexed.T):
             order = np.argsort(positions)
             ranks[order] = np.arange(len(order))
-            first = positions[order].searchsorted(centres - self.half_width).astype(rank_type)
-            last = positions[order].searchsorted(centres + self.half_width, "right").astype(rank_type)
+            windows = centres[:, None] + [-self.half_width, self.half_width]
+            first, last = positions[order].searchsorted(windows).astype(rank_type).T
             # Unsigned ranks before the window wrap around to beyond its end.
             counts += (ranks - first[:, None] < (last - first)[:, None]).view(np.uint8)
         return counts >= self.least_collisions
@@ -83,3 +82,9 @@ def cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         some = slice(start, start + step)
         found[some] = np.einsum("ij,ij->i", units[a[some]], units[b[some]])
     return found
+
+
+def _binomial_quantile(n: int, chance: float, share: float) -> int:
+    """The most successes that ``n`` trials fall short of with probability ``share`` at most."""
+    exactly = [math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n)]
+    return int(np.searchsorted(np.cumsum(exactly), share, "right"))

@@ -22,7 +22,7 @@ from tickbars.llm.words import WordMemo, Words, hash_windows
 from tickbars.sources.scratch import join_side, materialize
 
 # Kana and Han characters are tokens by themselves, since those scripts have no spaces.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _FILTER_BITS = 20
 _SEEDS = "seeds array<struct<seed: long, place: long>>"
@@ -189,7 +189,8 @@ def _block(seeds: np.ndarray) -> np.ndarray:
 
 
 def _bits(seeds: np.ndarray) -> np.ndarray:
-    return np.bitwise_or.reduce([np.uint64(1) << (seeds >> shift & 63) for shift in (8, 14, 20, 26)])
+    chosen = [np.uint64(1) << (seeds >> shift & 63) for shift in (8, 14, 20, 26)]
+    return np.bitwise_or.reduce(chosen)
 
 
 def _tiling(width: int) -> Column:

@@ -35,7 +35,7 @@ def jaccard_components(
     in lower case; a shorter text is one shingle. Two documents link if the intersection of their
     sets is at least ``threshold`` of the union, ties included. ``component_id`` is the smallest id
     that links lead to. No link is missed; shingles are compared by their 64-bit hashes.
-    A task searches about ``shard_weight`` shingles at a time.
+    A task searches about twice ``shard_weight`` shingles at a time.
 
     A null or wordless text has no shingles and links with nothing. So does a row without an id,
     whose component is null. Rows that share an id are one node, with the links of all their texts.
@@ -109,8 +109,10 @@ def _block_members(suspects: DataFrame, similarity: Fraction, shard_weight: int)
         ranks = ranks.agg(F.count("*").alias("n"), F.min("least").alias("least"))
         onwards = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("block"))
         part, whole = similarity.as_integer_ratio()
-        joining = ranks.withColumn("reach", F.sum("n").over(onwards)).where(
-            f"reach * {whole} >= size * {part} AND reach * {whole + part} >= (size + least) * {part}"
+        joining = (
+            ranks.withColumn("reach", F.sum("n").over(onwards))
+            .where(f"reach * {whole} >= size * {part}")
+            .where(f"reach * {whole + part} >= (size + least) * {part}")
         )
         home = F.min("block").over(Window.partitionBy("set_id")).alias("home")
         members = materialize(joining.select("block", "set_id", "doc_id", "size", home).distinct())

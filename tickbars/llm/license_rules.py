@@ -84,14 +84,14 @@ SENTENCES = {
     **{f"grant:{name}": GRANT + pattern + _ANY for name, pattern in _NAMES.items()},
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy"
     " of this software" + _ANY,
-    "mit_notice": "the above copyright notice and this permission notice .*shall be included" + _ANY,
+    "mit_notice": "the above copyright notice and this permission notice .*be included" + _ANY,
     "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any"
     " purpose with or without fee is hereby granted" + _ANY,
     "bsd_permission": "redistribution and use in source and binary forms with or without"
     " modification are permitted" + _ANY,
     "bsd_source": "redistributions of source code must retain" + _ANY,
     "bsd_binary": "redistributions in binary form must reproduce" + _ANY,
-    "bsd_advertising": "all advertising materials mentioning features or use of this software" + _ANY,
+    "bsd_advertising": "all advertising materials mentioning features or use" + _ANY,
     "bsd_endorsement": "(?:neither )?the names? .* be used to endorse or promote products" + _ANY,
     "unencumbered": "this is free and unencumbered software released into the public domain",
     "public_domain": "this .{0,40}(?:is|been)(?: hereby)?(?: placed| released| dedicated)?"

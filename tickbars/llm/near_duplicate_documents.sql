@@ -1,7 +1,9 @@
 WITH RECURSIVE docs AS ${document_words}, shingles AS (
-    SELECT DISTINCT doc, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM (SELECT doc, words, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM docs)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w,
+                                   lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+    FROM (SELECT doc, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM docs)
+    WINDOW w AS (PARTITION BY doc ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= n
 ), sizes AS (
     SELECT doc, doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc) GROUP BY ALL
 ), overlaps_of_pairs AS (
@@ -18,4 +20,5 @@ WITH RECURSIVE docs AS ${document_words}, shingles AS (
     SELECT doc_id, target FROM reached JOIN links ON source = other
 )
 SELECT doc_id, size AS n_shingles, component_id
-FROM sizes LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+FROM sizes
+LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL) USING (doc_id)

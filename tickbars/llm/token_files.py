@@ -4,7 +4,7 @@ A folder holds shards in ascending ``doc_id`` order. Each shard is three files o
 integers without headers:
 
 - ``<name>.tokens``: the ids, unsigned, 16 bits wide if the vocabulary allows and otherwise 32;
-- ``<name>.offsets``: where each document starts in the shard, then the shard's end, unsigned 64 bits;
+- ``<name>.offsets``: each document's start in the shard, then the shard's end, unsigned 64 bits;
 - ``<name>.docs``: each ``doc_id``, signed 64 bits.
 
 The Parquet table ``manifest`` lists the shards with their ``base``, the number of ids in all shards
@@ -28,7 +28,7 @@ from tickbars.llm.token_encoder import TokenEncoder
 from tickbars.session import shuffle_tasks
 from tickbars.sources.files import Files, require_absent
 
-_SHARD = "shard int, name string, n_docs long, n_tokens long"
+_SHARD = "shard long, name string, n_docs long, n_tokens long"
 _SUFFIXES = ("tokens", "offsets", "docs")
 
 
@@ -124,24 +124,24 @@ def _write_shard(
             offsets.write((bounds[1:] + n_tokens).astype("<u8"))
             docs.write(part["doc_id"].drop_null().to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + part.num_rows, n_tokens + len(ids)
-    shard = pa.array([number], pa.int32())
-    yield pa.record_batch({"shard": shard, "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+    report = {"shard": number, "name": name, "n_docs": n_docs, "n_tokens": n_tokens}
+    yield pa.RecordBatch.from_pylist([report])
 
 
 def _read_shard(shard: TokenShard, base: int, packed: bool) -> Iterator[pa.RecordBatch]:
     _, firsts, sizes = np.unique(
         shard.offsets[:-1] * 4 // CHUNK_BYTES, return_index=True, return_counts=True
     )
+    by_document, dtype = (as_binary, "<u4") if packed else (as_lists, "i8")
     for first, size in zip(firsts, sizes):
         offsets = shard.offsets[first : first + size + 1]
         named = pa.array(shard.doc_ids[first : first + size])
         ids, bounds = shard.ids(offsets[0], offsets[-1]), offsets - offsets[0]
-        stored = as_binary(ids.astype("<u4"), bounds) if packed else as_lists(ids.astype("i8"), bounds)
         yield pa.record_batch(
             {
                 "doc_id": pa.concat_arrays([named, pa.nulls(size - len(named), pa.int64())]),
                 "start": offsets[:-1] + base,
                 "n_tokens": np.diff(offsets),
-                "ids": stored,
+                "ids": by_document(ids.astype(dtype), bounds),
             }
         )
