@@ -1,5 +1,6 @@
 """Properties of candles that hold for any ticks."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -89,9 +90,10 @@ def test_bars_read_four_columns_once_and_aggregate_before_the_shuffle(spark, sam
         (run_correlation_settings, "correlation_settings", [[60], [0]]),
     ],
 )
-def test_runs_read_only_their_dates(spark, sample_dir, tmp_path, written_frames, job, table, options):
-    settings = [(str(day), None, day, day + 1, None, None, *options) for day in (20191202, 20191216)]
-    job(load(spark, sample_dir, "ticks"), frame_of(spark, settings, SCHEMAS[table]), str(tmp_path))
-    (pushed,) = (line for line in plan_of(written_frames[0]).splitlines() if "PushedFilters" in line)
-    for day in (20191202, 20191216):
+def test_runs_read_only_their_dates(spark, odd_dir, tmp_path, written_frames, job, table, options):
+    days = (20191202, 20191216)
+    settings = [(str(day), None, day, day + 1, None, None, *options) for day in days]
+    job(load(spark, odd_dir, "ticks"), frame_of(spark, settings, SCHEMAS[table]), str(tmp_path))
+    (pushed,) = re.findall("PushedFilters.*", plan_of(written_frames[0]))
+    for day in days:
         assert f"And(GreaterThanOrEqual(moment,{day}),LessThan(moment,{day + 1}))" in pushed

@@ -49,7 +49,8 @@ def test_one_busy_bar_that_spans_many_segments(spark, tmp_path):
     tables = {
         "ticks": [tick(draw(80), draw(40), draw(300)) for _ in range(120)],
         "tick_corrections": [
-            notice(n, draw(80), float(draw(60)) if n % 3 else None, n + draw(50)) for n in range(500)
+            notice(n, draw(80), float(draw(60)) if n % 3 else None, n + draw(50))
+            for n in range(500)
         ],
     }
     for name, rows in tables.items():

@@ -140,7 +140,8 @@ def test_new_year_changes_no_probability(spark):
         labels = volatility.label_regimes(frame_of(spark, rows, CLOSES))
         return [row.p_stressed for row in labels.orderBy("trade_date").collect()]
 
-    assert probabilities(date(2019, 12, 17)) == pytest.approx(probabilities(date(2019, 6, 1)), abs=1e-9)
+    in_summer = probabilities(date(2019, 6, 1))
+    assert probabilities(date(2019, 12, 17)) == pytest.approx(in_summer, abs=1e-9)
 
 
 def test_segments_change_no_probability_and_a_fit_must_converge(spark):

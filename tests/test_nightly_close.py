@@ -11,6 +11,7 @@ from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 
 MONDAY, TUESDAY = date(2019, 12, 2), date(2019, 12, 3)
+NIGHT = datetime(2019, 12, 4)
 
 
 def test_deliveries_in_reverse_and_again(spark, odd_dir, store):
@@ -21,23 +22,26 @@ def test_deliveries_in_reverse_and_again(spark, odd_dir, store):
     prices = books.close(feed, corrections=corrections)
     assert_same_table(prices, run_sql(odd_dir, spec("nightly_close_job")))
 
-    files = [store.read(table).inputFiles() for table in (LEDGER, PRICES, QUARANTINE, WAITING)]
+    def files() -> list[list[str]]:
+        return [store.read(table).inputFiles() for table in (LEDGER, PRICES, QUARANTINE, WAITING)]
+
+    before = files()
     books.close(feed, deal_files, corrections)
-    assert [store.read(table).inputFiles() for table in (LEDGER, PRICES, QUARANTINE, WAITING)] == files
+    assert files() == before
 
 
-def test_a_waiting_notice_restates_one_day_when_its_deal_lands(spark, store, tmp_path, stop_next_commit):
+def test_a_waiting_notice_applies_when_its_deal_lands(spark, store, tmp_path, stop_next_commit):
     def table(name: str, *rows: tuple):
         return frame_of(spark, list(rows), SCHEMAS[name])
 
     def tick(symbol: str, day_and_time: str, deal_id: int) -> tuple:
-        return symbol, "F", f"201912{day_and_time}00000", deal_id, 5.0, 1, 1, "B", datetime(2019, 12, 4)
+        return symbol, "F", f"201912{day_and_time}00000", deal_id, 5.0, 1, 1, "B", NIGHT
 
     listed = table("instruments", ("A", "OIL", None, MONDAY, 1.0, 1))
     books = Books(store, listed, table("trading_sessions", (1, MONDAY, "day", 1000, 1800)))
     deals = [("A", "021000"), ("A", "021800"), ("A", "031000"), ("B", "021000"), ("", "021000")]
     feed = table("ticks", *(tick(*deal, number) for number, deal in enumerate(deals)))
-    notice = table("tick_corrections", (1, 9, "amend", 7.0, None, datetime(2019, 12, 4), None))
+    notice = table("tick_corrections", (1, 9, "amend", 7.0, None, NIGHT, None))
     before = books.close(feed, corrections=notice)
     assert rows_of(store.read(LEDGER).select("deal_id", "status", "held_for")) == [
         (0, "official", None),
@@ -55,4 +59,5 @@ def test_a_waiting_notice_restates_one_day_when_its_deal_lands(spark, store, tmp
     assert rows_of(after)[0] == ("A", MONDAY, 0, 1, 2, 5.0, 7.0, 5.0, 7.0)
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
     assert str(TUESDAY) in untouched and store.read(WAITING).isEmpty()
-    assert rows_of(store.read(QUARANTINE).drop("record")) == [("deals.csv", "short"), ("feed", "no_symbol")]
+    quarantined = rows_of(store.read(QUARANTINE).drop("record"))
+    assert quarantined == [("deals.csv", "short"), ("feed", "no_symbol")]

@@ -178,7 +178,8 @@ def test_batches_may_split_one_time_of_arrival(spark, tmp_path, store, job_type,
 
 
 def test_a_batch_does_not_read_the_whole_stored_day(spark, tmp_path, feed, written_frames):
-    unique, vwap = UniqueTicks(Store(spark, f"{tmp_path}/a")), SlidingVwap(Store(spark, f"{tmp_path}/b"))
+    unique = UniqueTicks(Store(spark, f"{tmp_path}/unique"))
+    vwap = SlidingVwap(Store(spark, f"{tmp_path}/vwap"))
     for seconds in (0, 3600):
         feed.add(tick(seconds, seconds))
         unique.catch_up(feed.stream)

@@ -65,7 +65,9 @@ def test_deliveries_count_once_whenever_the_job_stops(store, ticks, stop_next_co
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_restated_candles_equal_a_full_rebuild(store, feed, ticks, corrections, monkeypatch, broadcast_rows):
+def test_restated_candles_equal_a_full_rebuild(
+    store, feed, ticks, corrections, monkeypatch, broadcast_rows
+):
     monkeypatch.setattr(upkeep, "Lookup", partial(Lookup, broadcast_rows=broadcast_rows))
     merge_delivery(store, "all", ticks)
     restate_candles(store, feed, corrections.where("correction_id < -150"))

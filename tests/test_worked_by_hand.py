@@ -44,9 +44,9 @@ def ticks(spark):
 
 
 def test_a_deal_resent_at_another_price_is_no_sweep(ticks):
-    fills = deal(1, 0, 100, lots=3), deal(2, 0, 104), deal(2, 0, 104, delay=1), deal(3, 0, 99, side="S")
-    resent = deal(4, 5, 100), deal(4, 5, 101, delay=9)
-    assert rows_of(sweeps(ticks(*fills, *resent))) == [
+    fills = deal(1, 0, 100, lots=3), deal(2, 0, 104), deal(2, 0, 104, delay=1)
+    sale, resent = deal(3, 0, 99, side="S"), (deal(4, 5, 100), deal(4, 5, 101, delay=9))
+    assert rows_of(sweeps(ticks(*fills, sale, *resent))) == [
         ("A", moment(0), "B", 2, 2, 4, 100.0, 104.0, 101.0, 100.0)
     ]
 
@@ -62,8 +62,9 @@ def test_a_deal_resent_at_another_price_is_no_sweep(ticks):
 )
 def test_no_misprint_or_resend_moves_a_settlement(spark, ticks, planted):
     sessions = frame_of(spark, [(1, DAY, "morning", 1000, 1100)], SCHEMAS["trading_sessions"])
-    deals = deal(1, 2699, 90), deal(2, 2700, 100, lots=3), deal(3, 3300, 104), deal(4, 0, 7, symbol="B")
-    assert rows_of(settle_sessions(ticks(*deals, *planted), sessions)) == [
+    deals = deal(1, 2699, 90), deal(2, 2700, 100, lots=3), deal(3, 3300, 104)
+    early = deal(4, 0, 7, symbol="B")
+    assert rows_of(settle_sessions(ticks(*deals, early, *planted), sessions)) == [
         (1, "A", DAY, "morning", 101.0, "closing_vwap", 4, 104.0),
         (1, "B", DAY, "morning", 7.0, "last_price", 0, 7.0),
     ]
@@ -83,7 +84,8 @@ def test_the_curve_orders_unexpired_contracts_by_expiry(spark, ticks):
     listed = [(name, "OIL", None, DAY + timedelta(days=n), 1.0, 1) for name, n in days_left.items()]
     deals = (deal(1, 0, price, symbol=name) for name, price in zip(days_left, (102, 100, 50)))
     closes = close_bars(ticks(*deals), [86_400_000])
-    assert rows_of(expiry_curves(closes, frame_of(spark, listed, SCHEMAS["instruments"]))) == roughly(
+    curve = expiry_curves(closes, frame_of(spark, listed, SCHEMAS["instruments"]))
+    assert rows_of(curve) == roughly(
         [("OIL", DAY, 1, "NEAR", 10, 100.0, None), ("OIL", DAY, 2, "FAR", 83, 102.0, 5 * log(1.02))]
     )
 

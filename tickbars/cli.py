@@ -119,7 +119,9 @@ def _add_tick_options(parser: argparse.ArgumentParser, hours: Scope, matched: st
     parser.add_argument("--time-to", type=int, metavar="HHMM", default=hours.time_to)
 
 
-def _add_bar_options(parser: argparse.ArgumentParser, hours: Scope, widths_s: Sequence[int]) -> None:
+def _add_bar_options(
+    parser: argparse.ArgumentParser, hours: Scope, widths_s: Sequence[int]
+) -> None:
     _add_tick_options(parser, hours, "the start of symbols")
     parser.add_argument("--widths", dest="widths_s", type=_integers, default=widths_s)
 

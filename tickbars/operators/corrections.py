@@ -10,7 +10,7 @@ NOTICE_TYPE = "struct<correction_id: bigint, kind: string, new_price: double, ne
 
 
 def latest_notices(corrections: DataFrame, *by: str) -> DataFrame:
-    """Per ``deal_id`` and ``by``, the ``notice``: the highest-numbered correction of a known kind."""
+    """Per ``deal_id`` and ``by``, the highest-numbered ``notice`` of a known kind."""
     notice = F.struct("correction_id", "kind", "new_price", "new_volume")
     effective = corrections.where(F.col("kind").isin(*KINDS))
     return effective.groupBy("deal_id", *by).agg(F.max(notice).alias("notice"))

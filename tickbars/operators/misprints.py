@@ -15,12 +15,13 @@ def sound_minutes(deals: DataFrame, **totals: Column) -> DataFrame:
     """One-minute partial candles, with any additive ``totals``, of the plausibly priced deals.
 
     A minute's level is the median of its close and of ``REACH`` closes on either side, from any
-    day. A price is misprinted if it is off that level by a factor of over three, and also by over six
-    times the closes' median deviation. A level of zero or less, as spreads have, rules nothing out.
+    day. A price is misprinted if it is off that level by a factor of over three, and also by over
+    six times the closes' median deviation. A level of zero or less rules nothing out.
     """
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("near", F.collect_list("close").over(window.rowsBetween(-REACH, REACH)))
+        around = window.rowsBetween(-REACH, REACH)
+        return rows.withColumn("near", F.collect_list("close").over(around))
 
     by_price = materialize(partial_candles(deals, moments.MINUTE_MS, ("symbol", "price"), **totals))
     closes = by_price.groupBy("symbol", "moment").agg(F.expr("max(last_tick).price AS close"))

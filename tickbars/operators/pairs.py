@@ -119,7 +119,8 @@ def store_pair_returns(
 def _returns_and_edges(matches: Matches) -> Columns:
     inner, edges = _inner_returns(matches), _edges(matches)
     is_edge = np.repeat([False, True], [len(inner["moment"]), len(edges["moment"])])
-    return {name: np.concatenate([inner[name], edges[name]]) for name in inner} | {"is_edge": is_edge}
+    both = {name: np.concatenate([inner[name], edges[name]]) for name in inner}
+    return both | {"is_edge": is_edge}
 
 
 def _inner_returns(matches: Matches) -> Columns:

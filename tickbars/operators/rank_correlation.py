@@ -46,7 +46,8 @@ def _mean_ranks(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Ranks within consecutive series of the given sizes, each counted from an arbitrary start."""
     series = np.repeat(np.arange(len(sizes)), sizes)
     _, level = np.unique(values, return_inverse=True)
-    _, tie, counts = np.unique(series * len(values) + level, return_inverse=True, return_counts=True)
+    keys = series * len(values) + level
+    _, tie, counts = np.unique(keys, return_inverse=True, return_counts=True)
     return (np.cumsum(counts) - (counts - 1) / 2)[tie]
 
 

@@ -9,7 +9,8 @@ WITH deals AS (
 ), neighbours AS (
     SELECT a.symbol, a.minute, b.close,
            quantile_disc(b.close, 0.5) OVER (PARTITION BY a.symbol, a.minute) AS level
-    FROM closes a JOIN closes b ON a.symbol = b.symbol AND b.place BETWEEN a.place - 5 AND a.place + 5
+    FROM closes a
+    JOIN closes b ON a.symbol = b.symbol AND b.place BETWEEN a.place - 5 AND a.place + 5
 ), levels AS (
     SELECT symbol, minute, level, quantile_disc(abs(close - level), 0.5) AS deviation
     FROM neighbours

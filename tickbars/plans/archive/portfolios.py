@@ -30,7 +30,8 @@ def momentum_portfolios(closes: DataFrame, look_back: int = 5, n_groups: int = 5
         return F.last("close").over(own_days.rangeBetween(Window.unboundedPreceding, n))
 
     scored = materialize(
-        days.withColumns({"ratio": F.col("close") / price_after(-look_back), "next": price_after(1)})
+        days.withColumn("ratio", F.col("close") / price_after(-look_back))
+        .withColumn("next", price_after(1))
         .where(f"ratio IS NOT NULL AND day < {n_days - 1}")
         .withColumn("next_return", simple_return("next", "close"))
     )
@@ -53,7 +54,9 @@ def momentum_portfolios(closes: DataFrame, look_back: int = 5, n_groups: int = 5
     )
 
 
-def least_risk_weights(closes: DataFrame, min_returns: int = 20, shrinkage: float = 0.5) -> DataFrame:
+def least_risk_weights(
+    closes: DataFrame, min_returns: int = 20, shrinkage: float = 0.5
+) -> DataFrame:
     """The fully invested portfolio of least variance, without short positions.
 
     Daily returns are 0 on days without one, and the covariances between different symbols are

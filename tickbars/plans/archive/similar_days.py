@@ -14,6 +14,8 @@ from tickbars.sources.scratch import materialize, materialize_counted
 from tickbars.sources.tables import load
 
 HOURS = range(11, 19)
+
+# The centres are broadcast; this many take 4 MB. Beyond that the cells grow instead.
 MAX_CELLS = 65_536
 
 _PRODUCTS_AT_ONCE = 1 << 21
@@ -29,9 +31,13 @@ def day_shapes(closes: DataFrame, min_candles: int = 8) -> DataFrame:
     before = [F.max_by("close", F.when(hhmm < hour * 100, F.col("moment"))) for hour in HOURS]
     return (
         closes.groupBy("symbol", F.unix_date(moments.date_of()).alias("day"))
-        .agg(F.count("*").alias("n"), F.expr("min_by(close, moment) first"), F.array(before).alias("at"))
-        .where(f"n >= {min_candles}")
-        .withColumn("path", F.expr("transform(at, close -> coalesce(ln(close / first), 0))"))
+        .agg(
+            F.expr("count(*) AS n_candles"),
+            F.expr("min_by(close, moment) AS first"),
+            F.array(before).alias("hourly"),
+        )
+        .where(f"n_candles >= {min_candles}")
+        .withColumn("path", F.expr("transform(hourly, close -> coalesce(ln(close / first), 0))"))
         .withColumn("length", F.expr("sqrt(aggregate(path, 0D, (total, x) -> total + x * x))"))
         .where("length > 0 AND length < double('inf')")
         .selectExpr("symbol", "day", "transform(path, x -> x / length) AS shape")
@@ -45,24 +51,24 @@ def nearest_earlier(
 
     The search is approximate. Shapes are filed under the nearest of some centres, one per
     ``cell_size`` shapes and chosen by hash. A search reads the ``n_probes`` nearest cells that
-    hold anything earlier. Equal shapes are searched for once a day, and only the earliest are filed.
+    hold anything earlier. Of equal shapes only the earliest are filed, and each day searches once.
     """
-    shapes = materialize(shapes)
+    spark, shapes = shapes.sparkSession, materialize(shapes)
     filed = top_per_group(shapes, ["shape"], ["day", "symbol"], n_matches)
     filed, n_filed = materialize_counted(filed)
     drawn = filed.where("position = 1").orderBy(F.xxhash64("shape"))
     centres = _matrix(drawn.limit(min(n_filed // cell_size + 1, MAX_CELLS)).toArrow()["shape"])
-    first_days = np.full(len(centres), np.iinfo(np.int32).min)
-    filed = materialize(filed.select("symbol", "day", "shape", _cells(shapes, centres, first_days, 1)))
-    first_days = np.full(len(centres), np.iinfo(np.int32).max)
+    own_cell = _cells(spark, centres, first_days=np.full(len(centres), -np.inf), count=1)
+    filed = materialize(filed.select("symbol", "day", "shape", own_cell))
+    first_days = np.full(len(centres), np.inf)
     for cell, day in filed.groupBy("cell").agg(F.min("day")).collect():
         first_days[cell] = day
 
     searches = shapes.select("day", "shape").distinct()
     searches = materialize(searches.withColumn("search", F.monotonically_increasing_id()))
-    probes = searches.select("*", _cells(shapes, centres, first_days, max(n_probes, n_matches)))
+    probes = searches.select("*", _cells(spark, centres, first_days, max(n_probes, n_matches)))
     cells = probes.unionByName(filed, allowMissingColumns=True)
-    cells = cells.repartition(shuffle_tasks(shapes.sparkSession), "cell").groupBy("cell")
+    cells = cells.repartition(shuffle_tasks(spark), "cell").groupBy("cell")
     found = cells.applyInArrow(lambda cell: _search_cell(cell, n_matches), _MATCH)
     best = top_per_group(found, ["search"], ["distance", "match_day", "match_symbol"], n_matches)
     return shapes.join(searches.join(best, "search"), ["day", "shape"]).selectExpr(
@@ -76,9 +82,9 @@ def similar_day_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_earlier(day_shapes(current_closes(load(spark, data_dir, "candle_archive"))))
 
 
-def _cells(shapes: DataFrame, centres: np.ndarray, first_days: np.ndarray, count: int) -> Column:
+def _cells(spark: SparkSession, centres: np.ndarray, first_days: np.ndarray, count: int) -> Column:
     """A row for each of the nearest cells whose first day is before the shape's."""
-    shared = shapes.sparkSession.sparkContext.broadcast((centres, first_days))
+    shared = spark.sparkContext.broadcast((centres, first_days))
 
     @F.arrow_udf("array<bigint>")
     def nearest(shape: pa.Array, day: pa.Array) -> pa.Array:
@@ -91,7 +97,8 @@ def _cells(shapes: DataFrame, centres: np.ndarray, first_days: np.ndarray, count
 def _search_cell(cell: pa.Table, count: int) -> pa.Table:
     searches, filed = cell.filter(cell["search"].is_valid()), cell.filter(cell["search"].is_null())
     asked, held = _matrix(searches["shape"]), _matrix(filed["shape"])
-    rows, matches = _nearest(asked, searches["day"].to_numpy(), held, filed["day"].to_numpy(), count)
+    days, held_days = searches["day"].to_numpy(), filed["day"].to_numpy()
+    rows, matches = _nearest(asked, days, held, held_days, count)
     return pa.table(
         {
             "search": searches["search"].take(rows),

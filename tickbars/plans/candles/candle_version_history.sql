@@ -17,7 +17,8 @@ WITH used AS (
 ), candles AS (
     SELECT symbol, bar, known_from,
            {'open': first(standing ORDER BY moment, deal_id, standing), 'high': max(standing),
-            'low': min(standing), 'close': last(standing ORDER BY moment, deal_id, standing)} AS prices
+            'low': min(standing),
+            'close': last(standing ORDER BY moment, deal_id, standing)} AS prices
     FROM (SELECT *, if(isfinite(notice.price), notice.price, price) AS standing FROM known
           WHERE notice.kind IS DISTINCT FROM 'cancel')
     GROUP BY symbol, bar, known_from

@@ -55,8 +55,9 @@ def upsert_deal_files(store: Store, input_path: str) -> DataFrame:
             {"status": F.expr(status), "notice": F.col("old.notice")}
         )
         merged = _with_waiting_notices(change, merged)
-        outdated = materialize(merged.where("status = 'updated'").select("deal_id", "old.trade_date"))
-        _rewrite(change, outdated, merged.where("status != 'confirmed'").select(*landed.columns))
+        outdated = merged.where("status = 'updated'").select("deal_id", "old.trade_date")
+        current = merged.where("status != 'confirmed'").select(*landed.columns)
+        _rewrite(change, join_side(outdated), current)
 
     kept = before.join(join_side(repeated.select("deal_id")), "deal_id", "left_anti")
     kept = kept.withColumn("status", F.lit("kept"))

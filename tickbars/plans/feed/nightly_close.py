@@ -59,7 +59,8 @@ class Books:
             if feed is not None:
                 delivered.append(_feed_facts(change, feed))
             if input_path is not None:
-                delivered.append(_file_facts(change, read_placed_lines(self.store.spark, input_path)))
+                lines = read_placed_lines(self.store.spark, input_path)
+                delivered.append(_file_facts(change, lines))
             if corrections is not None:
                 delivered.append(_facts(latest_notices(corrections), notice="notice"))
             if not delivered:

@@ -23,7 +23,8 @@ SELECT symbol, trade_date, count(*) FILTER (is_cancelled) AS n_cancelled,
        count(*) FILTER (NOT is_cancelled AND NOT is_official) AS n_held,
        count(*) FILTER (is_official) AS n_official,
        first(amended_price ORDER BY ts, deal_id) FILTER (is_official) AS open,
-       max(amended_price) FILTER (is_official) AS high, min(amended_price) FILTER (is_official) AS low,
+       max(amended_price) FILTER (is_official) AS high,
+       min(amended_price) FILTER (is_official) AS low,
        last(amended_price ORDER BY ts, deal_id) FILTER (is_official) AS close
 FROM deals
 GROUP BY symbol, trade_date

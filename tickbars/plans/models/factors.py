@@ -43,7 +43,8 @@ def common_factors(bars: DataFrame, instruments: DataFrame, n_factors: int = 3)
         "eigenvalue": decomposition.s.toArray()[factor],
     }
     symbols = with_position(rows.select("symbol"), ["symbol"])
-    return symbols.join(bars.sparkSession.createDataFrame(pa.table(factors)), "position").selectExpr(
+    numbered = bars.sparkSession.createDataFrame(pa.table(factors))
+    return symbols.join(numbered, "position").selectExpr(
         "factor", "symbol", "loading", "eigenvalue", f"eigenvalue / {size} AS explained_share"
     )
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions import moments
 from tickbars.functions.numbers import BASIS_POINTS
 from tickbars.operators.bars import with_open_close, with_previous_close, within_day
 from tickbars.operators.misprints import sound_minutes

@@ -22,8 +22,8 @@ def review_negotiated(
 
     Its market is the symbol's order-book deals up to ``reach_ms`` before or after it. The band's
     ends are the lowest prices at or below which the two ``percents`` of those traded. The verdict
-    is ``below``, ``inside`` or ``above``, or ``unchecked`` without a market. Every deal counts once,
-    in its latest version.
+    is ``below``, ``inside`` or ``above``, or ``unchecked`` without a market. Every deal counts
+    once, in its latest version.
 
     Deals are never paired. The market is counted per millisecond and price, and cut into stretches
     of time, within which all bands are selected together in logarithmic time each.

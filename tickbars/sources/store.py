@@ -108,7 +108,7 @@ class Change(Snapshot):
     def upsert(
         self, table: str, rows: DataFrame, by: str, keys: Sequence[str], merges: Sequence[str]
     ) -> None:
-        """Insert rows, or combine them with those of equal ``keys`` by the SQL aggregates ``merges``.
+        """Insert rows, or combine them with those of equal ``keys`` by the aggregates ``merges``.
 
         No stored row is read now: equal keys are combined whenever their folders are read together.
         """
@@ -155,7 +155,7 @@ class Change(Snapshot):
             # Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks.
             rows = rows.hint("rebalance", by) if rebalance else rows
             rows.sortWithinPartitions(by, *order).write.partitionBy(by).parquet(target)
-            paths = {f"{target}/{name}" for name in files.names(target) if name.startswith(f"{by}=")}
+            paths = {f"{target}/{name}" for name in files.names(target) if f"{by}=" in name}
         self._store.written[target] = paths
         return sorted(path.removeprefix(f"{self._store.path}/{table}/") for path in paths)
 

@@ -111,7 +111,8 @@ class JumpAlerts(FoldingJob):
 
     def fold(self, batch: DataFrame, change: Change) -> None:
         ticks = positive_ticks(batch).withColumn("at_us", moments.timestamp_us("received_at"))
-        known = materialize(change.plus_stored(CARRIED, ticks.select("symbol", "at_us", *TICK_ORDER)))
+        ticks = ticks.select("symbol", "at_us", *TICK_ORDER)
+        known = materialize(change.plus_stored(CARRIED, ticks))
         (clock_us,) = advance_clocks(change, batch, "received_at")
         is_due = F.col("at_us") < clock_us
         ticks = known.where(is_due)
