@@ -104,7 +104,7 @@ def _block_members(suspects: DataFrame, similarity: Fraction, shard_weight: int)
         F.count("*").alias("length"), F.min("set_id").alias("block"), F.min("size").alias("least")
     )
     with materialized(lists.where("length > 1")) as shared:
-        ranks = postings.join(shared.hint("shuffle_hash"), "shingle")
+        ranks = postings.join(shared, "shingle")
         ranks = ranks.groupBy("set_id", "doc_id", "size", "length", "block")
         ranks = ranks.agg(F.count("*").alias("n"), F.min("least").alias("least"))
         onwards = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("block"))

@@ -113,7 +113,7 @@ def _unit_scores(
 def _count_scores(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_known`` and ``mass_log``, the sum of log10 of each token's count plus one."""
     rare = encoded.select("row", F.explode("rare_words").alias("word"))
-    seen = rare.join(counts.hint("shuffle_hash"), "word").groupBy("row")
+    seen = rare.join(counts, "word").groupBy("row")
     seen = seen.agg(F.count("*").alias("n_seen"), F.expr("sum(log10(count + 1)) AS rare_log"))
     n_unseen = F.col("n_rare") - F.coalesce("n_seen", F.lit(0)) + int(not vocabulary.n_texts)
     words_log = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
