@@ -1,17 +1,19 @@
 """Token ids from a file of the tokenizers library."""
 
 import os
-import struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickbars.llm.batches import from_binary
-from tickbars.llm.words import WordMemo, Words
+from tickbars.llm.words import WordMemo, Words, join_runs
 
 _PROBE = " Two  words,\tthen\r\nit's a new line: 12 3 "
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 256
+
+# A control character, which as a word of its own marks where other words end.
+_SEPARATOR = "\x01"
 
 
 class TokenEncoder:
@@ -27,7 +29,8 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._memo = WordMemo() if by_words else None
-        self.dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self.dtype = "<u2" if largest_id < 1 << 16 else "<u4"
         if by_words and not self._ignores_white_space():
             raise ValueError(f"{tokenizer_file} encodes white space, so it cannot go word by word")
 
@@ -37,21 +40,29 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._memo:
             words = Words.split(texts)
-            ids, offsets = words.replace(self._memo.look_up(words.distinct, self._packed), self.dtype)
+            packed = self._memo.look_up(words.distinct, self._encode_words)
+            ids, offsets = words.replace(packed, self.dtype)
         else:
-            ids, offsets = from_binary(pa.array(self._packed(texts.to_pylist())), self.dtype)
+            ids, offsets = join_runs(list(map(self._ids, texts.to_pylist())))
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        code, packed = np.dtype(self.dtype).char, []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [struct.pack(f"<{len(encoding)}{code}", *encoding.ids) for encoding in encodings]
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words per call, or one by one where the separator's id does not part them."""
+        separator, packed = self._ids(_SEPARATOR), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids = self._ids(f" {_SEPARATOR} ".join([*some, ""]))
+            ends = np.flatnonzero(ids == separator).tolist() if len(separator) == 1 else []
+            if len(ends) == len(some):
+                packed += [ids[before + 1 : end].tobytes() for before, end in pairwise([-1, *ends])]
+            else:
+                packed += [self._ids(word).tobytes() for word in some]
         return packed
 
     def _ignores_white_space(self) -> bool:
-        def ids(text: str) -> list[int]:
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-        return ids(_PROBE) == [number for word in _PROBE.split() for number in ids(word)]
+        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
+        return np.array_equal(self._ids(_PROBE), by_word)
