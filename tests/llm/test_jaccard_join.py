@@ -12,20 +12,30 @@ from tests.helpers import frame_of, rows_of
 from tests.llm.odd_corpus import docs_of, made_up_words, words_of
 from tickbars.llm.components import least_reachable
 from tickbars.llm.divide_skip import InvertedIndex
-from tickbars.llm.jaccard_join import jaccard_components
+from tickbars.llm.jaccard_join import jaccard_components, jaccard_pairs
 from tickbars.session import configured
 
 
-def all_pairs(texts: list[str], width: int, percent: int) -> list[tuple]:
-    sets = [
+def sets_of(texts: list[str], width: int) -> list[set]:
+    return [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))}
         for words in map(words_of, texts)
     ]
-    groups = list(range(len(sets)))
-    for a, b in combinations(groups, 2):
-        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((groups[a], groups[b]))
-            groups = [low if group == high else group for group in groups]
+
+
+def all_links(sets: list[set], percent: int) -> list[tuple]:
+    return [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+
+
+def all_pairs(texts: list[str], width: int, percent: int) -> list[tuple]:
+    sets = sets_of(texts, width)
+    groups = np.arange(len(sets))
+    for a, b, _ in all_links(sets, percent):
+        groups[groups == max(groups[a], groups[b])] = min(groups[a], groups[b])
     return [(number, len(own), groups[number]) for number, own in enumerate(sets)]
 
 
@@ -58,6 +68,15 @@ def test_no_link_is_missed_or_invented(spark, width, percent, shard_weight):
     assert rows_of(found) == all_pairs(texts, width, percent)
 
 
+def test_every_link_between_distinct_sets_is_listed_once(spark):
+    texts = borderline_texts()
+    sets = sets_of(texts, 5)
+    firsts = [sets.index(own) for own in sets]
+    members, pairs = jaccard_pairs(docs_of(spark, [*texts, None]), shard_weight=40_000)
+    assert rows_of(members) == list(enumerate([*firsts, None]))
+    assert rows_of(pairs) == [link for link in all_links(sets, 75) if set(link[:2]) <= set(firsts)]
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(
     st.lists(st.tuples(st.sets(st.integers(0, 12), min_size=1), st.integers(1, 7)), min_size=1),
@@ -69,7 +88,8 @@ def test_the_search_finds_the_sets_on_enough_lists(indexed, more):
     index = InvertedIndex([np.array(sorted(own)) for own in sets])
     lists = index.lists_of(np.array(sorted(query)))
     found = index.search(lists, np.array(needed), bytearray([1] * len(sets)))
-    assert list(found) == [i for i, own in enumerate(sets) if len(own & query) >= needed[i]]
+    overlaps = [len(own & query) for own in sets]
+    assert list(found) == [(i, count) for i, count in enumerate(overlaps) if count >= needed[i]]
 
 
 def test_components_follow_long_chains_over_many_tasks(spark):

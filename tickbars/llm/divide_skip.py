@@ -35,8 +35,10 @@ class InvertedIndex:
         lists = lists[self._lengths[lists] >= least_length]
         return lists[np.argsort(self._lengths[lists], kind="stable")]
 
-    def search(self, lists: np.ndarray, needed: np.ndarray, wanted: bytearray) -> Iterator[int]:
-        """The wanted sets ``i`` that occur on at least ``needed[i]`` of the lists.
+    def search(
+        self, lists: np.ndarray, needed: np.ndarray, wanted: bytearray
+    ) -> Iterator[tuple[int, int]]:
+        """The wanted sets ``i`` that occur on at least ``needed[i]`` of the lists, and on how many.
 
         The longest lists are set aside, the rest are merged, and each set that comes up often
         enough there is looked up in the long ones. The caller may clear flags of ``wanted``
@@ -52,8 +54,8 @@ class InvertedIndex:
                 continue
             probes = bases + holder
             found = self._entries.take(self._entries.searchsorted(probes), mode="clip")
-            if count + np.count_nonzero(found == probes) >= needed[holder]:
-                yield holder
+            if (overlap := count + np.count_nonzero(found == probes)) >= needed[holder]:
+                yield holder, overlap
 
     def _merge_skip(
         self, lists: np.ndarray, least: int, wanted: bytearray

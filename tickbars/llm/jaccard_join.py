@@ -9,14 +9,14 @@
 
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickbars.llm.batches import annotate, as_lists, whole_text
 from tickbars.llm.components import least_reachable
-from tickbars.llm.divide_skip import InvertedIndex
+from tickbars.llm.jaccard_tiles import PAIR_SCHEMA, connecting_links, similar_pairs
 from tickbars.llm.shingles import digest_of, shingle_sets, sieve_sets
 from tickbars.llm.words import join_runs
 from tickbars.session import shuffle_tasks
@@ -41,24 +41,47 @@ def jaccard_components(
     whose component is null. Rows that share an id are one node, with the links of all their texts.
     Other input columns are left out.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must lie in (0, 1] and the width be at least 1")
-    similarity = Fraction(threshold).limit_denominator(10_000)
+    similarity = _similarity(width, threshold)
     rows, sets = sieve_sets(docs, width, similarity)
     suspects = materialize(_suspects(docs, sets, width))
     members = _block_members(suspects, similarity, shard_weight)
 
-    roots = least_reachable(_search(_shards(members), suspects, similarity))
+    def connect(tiles: DataFrame) -> DataFrame:
+        return _filled(tiles, suspects).applyInArrow(
+            lambda tile: connecting_links(tile, similarity), "a long, b long"
+        )
+
+    roots = least_reachable(connect(_shards(members)))
     tiles, n_tiled = materialize_counted(_stray_tiles(members, roots, shard_weight))
     copies = rows.join(sets, "digest").selectExpr("doc_id AS a", "first_id AS b")
     links = copies.union(roots)
     if n_tiled:
-        links = links.union(_search(tiles, suspects, similarity))
+        links = links.union(connect(tiles))
 
     grouped = rows.join(least_reachable(links).toDF("doc_id", "root"), "doc_id", "left")
     return grouped.selectExpr("doc_id", "size AS n_shingles", "nvl(root, doc_id) AS component_id")
 
 
+def jaccard_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, shard_weight: int = 500_000
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``jaccard_components``, for when the pairs themselves are wanted.
+
+    Returns the membership ``doc_id, first_id``, which gives each row the smallest id with the same
+    set (null if it has no id or no shingles), and ``doc_id, other_id, jaccard`` for every two such
+    representatives that link. Copies are not expanded, but n near copies do make n(n - 1)/2 links.
+    """
+    similarity = _similarity(width, threshold)
+    rows, sets = sieve_sets(docs, width, similarity)
+    suspects = materialize(_suspects(docs, sets, width))
+    members = _block_members(suspects, similarity, shard_weight).selectExpr("*", "doc_id AS label")
+    pairs = _filled(_crossed(members, members, shard_weight), suspects).applyInArrow(
+        lambda tile: similar_pairs(tile, similarity), from_arrow_schema(PAIR_SCHEMA)
+    )
+    first_id = F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("first_id")
+    return rows.join(sets, "digest", "left").select("doc_id", first_id), pairs.distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep one row of each group of ``jaccard_components``, with all its columns.
 
@@ -75,6 +98,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return docs.limit(0).unionByName(alone).unionByName(chosen.select("row.*"))
 
 
+def _similarity(width: int, threshold: float) -> Fraction:
+    """The threshold as a fraction, so that ties are decided in integers."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("The threshold must lie in (0, 1] and the width be at least 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _suspects(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """``doc_id, size, shingles, set_id`` of each suspect set, from its first document."""
 
@@ -135,7 +165,7 @@ def _shards(members: DataFrame) -> DataFrame:
     return members.withColumn("shard", F.explode(shards)).selectExpr(
         "xxhash64(block, shard) AS tile",
         "set_id",
-        "doc_id AS component",
+        "doc_id AS label",
         "true AS is_indexed",
         "true AS is_probe",
     )
@@ -148,24 +178,28 @@ def _stray_tiles(members: DataFrame, roots: DataFrame, shard_weight: int) -> Dat
     two components has a stray at one end.
     """
     large = members.where("n_shards > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    large = materialize(large.withColumn("component", F.coalesce("root", "doc_id")))
-    largest = large.groupBy("block", "component").count().groupBy("block")
-    largest = join_side(largest.agg(F.max_by("component", "count").alias("largest")))
-    strays = large.join(largest, "block").where("component != largest")
-    counted = join_side(strays.groupBy("block").agg(_n_shards(shard_weight).alias("n_parts")))
+    large = materialize(large.withColumn("label", F.coalesce("root", "doc_id")))
+    largest = large.groupBy("block", "label").count().groupBy("block")
+    largest = join_side(largest.agg(F.max_by("label", "count").alias("largest")))
+    return _crossed(large, large.join(largest, "block").where("label != largest"), shard_weight)
+
+
+def _crossed(members: DataFrame, probes: DataFrame, shard_weight: int) -> DataFrame:
+    """A tile for each shard of a block's members and each part of its probes."""
+    counted = join_side(probes.groupBy("block").agg(_n_shards(shard_weight).alias("n_parts")))
 
     def tiled(rows: DataFrame, shard: Column, part: Column, is_probe: bool) -> DataFrame:
         placed = rows.join(counted, "block").withColumn("shard", shard).withColumn("part", part)
         return placed.selectExpr(
             "xxhash64(block, shard, part) AS tile",
             "set_id",
-            "component",
+            "label",
             f"{not is_probe} AS is_indexed",
             f"{is_probe} AS is_probe",
         )
 
-    indexed = tiled(large, _shard("n_shards", 2), F.explode(_every("n_parts")), False)
-    return indexed.union(tiled(strays, F.explode(_every("n_shards")), _shard("n_parts", 3), True))
+    indexed = tiled(members, _shard("n_shards", 2), F.explode(_every("n_parts")), False)
+    return indexed.union(tiled(probes, F.explode(_every("n_shards")), _shard("n_parts", 3), True))
 
 
 def _n_shards(shard_weight: int) -> Column:
@@ -180,29 +214,7 @@ def _every(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _search(tiles: DataFrame, suspects: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links ``a, b`` that join every two components with a match in some tile."""
+def _filled(tiles: DataFrame, suspects: DataFrame) -> GroupedData:
+    """The tiles with their sets' shingles. They are laborious, so every task gets some."""
     filled = tiles.join(suspects.select("set_id", "size", "shingles"), "set_id")
-    spread = filled.repartition(shuffle_tasks(tiles.sparkSession), "tile").groupBy("tile")
-    return spread.applyInArrow(lambda tile: _search_tile(tile, similarity), "a long, b long")
-
-
-def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    """Hold each probe against the indexed sets before it that it is not yet connected to."""
-    tile = tile.sort_by([("is_indexed", "descending"), ("size", "ascending")])
-    sets, sizes = list(tile["shingles"].to_numpy()), tile["size"].to_numpy()
-    known = tile["component"].to_numpy()
-    labels, n_indexed = known.copy(), np.count_nonzero(tile["is_indexed"])
-    part, whole = similarity.as_integer_ratio()
-    index = InvertedIndex(sets[:n_indexed]) if n_indexed else None
-    for probe in np.flatnonzero(tile["is_probe"]) if index else ():
-        lists = index.lists_of(sets[probe], least_length=2 if probe < n_indexed else 1)
-        others = slice(min(probe, n_indexed))
-        needed = -(-(sizes[others] + sizes[probe]) * part // (whole + part))
-        is_possible = needed <= np.minimum(sizes[others], len(lists))
-        wanted = bytearray(is_possible & (labels[others] != labels[probe]))
-        for match in index.search(lists, needed, wanted) if 1 in wanted else ():
-            low, high = sorted((labels[match], labels[probe]))
-            labels[labels == high] = low
-            np.frombuffer(wanted, bool)[labels[others] == low] = False
-    return pa.table({"a": known, "b": labels}).filter(known != labels)
+    return filled.repartition(shuffle_tasks(tiles.sparkSession), "tile").groupBy("tile")
