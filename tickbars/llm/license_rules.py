@@ -128,5 +128,5 @@ RULES = (
     ("Unlicense", "<unencumbered>"),
     *((name, f"<grant:{name}>") for name in _NAMES),
     ("LicenseRef-Public-Domain", "<public_domain>"),
-    ("LicenseRef-All-Rights-Reserved", r"^[^\[]*<all_rights_reserved>[^\[]*$"),
+    ("LicenseRef-All-Rights-Reserved", r"^(?!.*\[).*<all_rights_reserved>"),
 )

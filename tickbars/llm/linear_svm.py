@@ -1,6 +1,7 @@
 """Linear support vector machines over hashed byte n-grams."""
 
 import re
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,7 @@ import numpy as np
 FEATURE_BITS = 14
 N_FEATURES = 1 << FEATURE_BITS
 _LONGEST_GRAM = 4
+_BYTES_AT_ONCE = 1 << 18
 _EPOCHS = 6
 
 # An odd 32-bit multiplier: 2^32 divided by the golden ratio.
@@ -29,14 +31,11 @@ def plain_words(text: str) -> list[bytes]:
 
 def gram_features(words: list[bytes]) -> Features:
     """The square roots of the shares that the n-grams of one to four bytes have in the words."""
-    data = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
-    grams = [data]
-    for length in range(1, _LONGEST_GRAM):
-        grams.append(grams[-1][:-1] << 8 | data[length:])
-    hashed = np.concatenate(grams) * _MULTIPLIER >> 32 - FEATURE_BITS
-    counts = np.bincount(hashed)
+    data = np.frombuffer(b" %b " % b" ".join(words), np.uint8)
+    pieces = range(0, len(data), _BYTES_AT_ONCE)
+    counts = reduce(np.add, (_gram_counts(data[start:]) for start in pieces))
     places = np.flatnonzero(counts > 0)
-    return Features(places, np.sqrt(counts[places] / len(hashed), dtype=np.float32))
+    return Features(places, np.sqrt(counts[places] / counts[places].sum(), dtype=np.float32))
 
 
 def fit_log_odds(
@@ -53,6 +52,16 @@ def fit_log_odds(
     return weights * _calibration(np.array(margins))
 
 
+def _gram_counts(data: np.ndarray) -> np.ndarray:
+    """The hashed n-grams that start within the first ``_BYTES_AT_ONCE`` bytes."""
+    grams = [data[:_BYTES_AT_ONCE].astype(np.uint32)]
+    for length in range(1, _LONGEST_GRAM):
+        following = data[length : length + _BYTES_AT_ONCE]
+        grams.append(grams[-1][: len(following)] << 8 | following)
+    hashed = np.concatenate(grams) * _MULTIPLIER >> 32 - FEATURE_BITS
+    return np.bincount(hashed, minlength=N_FEATURES)
+
+
 def _fit_machine(examples: list[Features], signs: np.ndarray, cost: float) -> np.ndarray:
     """Minimise the squared hinge loss by coordinate descent on the dual (Hsieh et al., 2008)."""
     weights, duals = np.zeros(N_FEATURES, np.float32), [0.0] * len(examples)
