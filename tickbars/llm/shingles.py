@@ -30,7 +30,7 @@ _SKETCHED = pa.schema(
         "owner": pa.int64(),
         "size": pa.int64(),
         "shared_nearby": pa.int64(),
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "keys": pa.binary(),
         "owners": pa.binary(),
     }
@@ -67,7 +67,7 @@ def sieve_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFr
     than that are kept by any other set. Clashes of the short hashes can only add suspects.
 
     A shingle that repeats within a chunk is known to be shared and leaves the chunk once, however
-    many documents hold it. The others travel packed, twelve bytes each, to the bucket of their hash.
+    many documents hold it. The others travel packed, twelve bytes each, to their hash's bucket.
     """
     share = min(1 - threshold + _SIEVE_MARGIN, Fraction(1))
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
@@ -83,7 +83,8 @@ def sieve_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFr
 
     with materialized(rows.mapInArrow(sketch, from_arrow_schema(_SKETCHED))) as sketched:
         cells = sketched.where("bucket IS NOT NULL").select("bucket", "keys", "owners")
-        replies = cells.groupBy("bucket").applyInArrow(_count_shared, "owner long, shared long")
+        buckets = cells.repartitionById(n_buckets, "bucket").groupBy("bucket")
+        replies = buckets.applyInArrow(_count_shared, "owner long, shared long")
         afar = replies.groupBy("owner").agg(F.sum("shared").alias("shared_afar"))
         members = sketched.where("bucket IS NULL")
         sets = members.where("doc_id IS NOT NULL AND size > 0").groupBy("digest", "owner", "size")
@@ -123,7 +124,7 @@ def _sketch_chunk(
     order = np.argsort(buckets, kind="stable")
     numbers, sizes = np.unique(buckets[order], return_counts=True)
     yield {
-        "bucket": numbers.astype(np.int64),
+        "bucket": numbers.astype(np.int32),
         "keys": as_binary(keys[order].astype(np.uint32), offsets_of(sizes)),
         "owners": as_binary(owners[order], offsets_of(sizes)),
     }
