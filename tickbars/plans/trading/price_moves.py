@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
+from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import BASIS_POINTS
 from tickbars.functions.statistics import pearson, slope
 from tickbars.operators.bars import (
@@ -16,8 +17,10 @@ from tickbars.operators.bars import (
     width_in_seconds,
     with_previous_close,
 )
+from tickbars.operators.series import Running, as_of
 from tickbars.operators.ticks import positive_ticks, signed_volume
 from tickbars.operators.volatility import daily_volatility
+from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import load
 
 
@@ -40,16 +43,12 @@ def flow_impact(
     )
 
 
-def markouts(
-    ticks: DataFrame,
-    horizons_s: Sequence[int] = (1, 10, 300),
-    segment_ms: int = 30 * moments.MINUTE_MS,
-) -> DataFrame:
+def markouts(ticks: DataFrame, horizons_s: Sequence[int] = (1, 10, 300)) -> DataFrame:
     """The takers' volume-weighted gain, in basis points, some seconds after their deals.
 
     The later price is the symbol's last that day at or before the horizon. The ticks are first
-    reduced to one row per millisecond and price, and each day is cut into segments. A segment
-    also borrows the rows that lie within the longest horizon after its end.
+    reduced to one row per millisecond and price, and then looked up minute by minute, so that a
+    burst of trading is spread over many tasks however long the horizons are.
     """
     size_class = """CASE WHEN volume > 0 AND direction IN ('B', 'S') THEN
                         CASE WHEN volume < 10 THEN 'small'
@@ -61,24 +60,21 @@ def markouts(
         volume=F.sum(F.abs(signed_volume())),
         flow=F.sum(signed_volume()),
     ).withColumns({"day": moments.day_of(), "ms": moments.time_ms()})
+    instants = materialize(instants.drop("first_tick", "high", "low"))
 
-    horizons_ms = dict(zip(horizons_s, seconds_to_ms(horizons_s), strict=True))
-    own = f"ms div {segment_ms}"
-    earliest = f"greatest(0, ms - {max(horizons_ms.values())}) div {segment_ms}"
-    in_time = Window.partitionBy("symbol", "day", "segment").orderBy("ms")
-    later = {
-        f"after_{s}": F.max("last_tick").over(in_time.rangeBetween(Window.unboundedPreceding, ms))
-        for s, ms in horizons_ms.items()
-    }
-    by_horizon = ", ".join(f"struct({s} AS horizon, after_{s}.price AS later)" for s in horizons_ms)
-    gain = f"{BASIS_POINTS} * sum(flow * (later - price) / price) / sum(volume) AS mean_markout"
+    takers = (
+        instants.where("size_class IS NOT NULL")
+        .drop("moment", "last_tick")
+        .withColumn("horizon", each_of(horizons_s, "INT"))
+        .withColumn("ms", F.col("ms") + F.col("horizon") * moments.SECOND_MS)
+    )
+    prices = instants.select("symbol", "day", "ms", "last_tick")
+    latest = Running(F.max, F.col("last_tick"))
+    gain = f"{BASIS_POINTS} * sum(flow * (later.price - price) / price) / sum(volume)"
     return (
-        instants.selectExpr("*", f"explode(sequence({earliest}, {own})) AS segment")
-        .withColumns(later)
-        .where(f"segment = {own} AND size_class IS NOT NULL")
-        .selectExpr("*", f"inline(array({by_horizon}))")
+        as_of(takers, prices, ["symbol", "day"], "ms", moments.MINUTE_MS, later=latest)
         .groupBy("symbol", "size_class", "horizon")
-        .agg(F.expr("sum(n_ticks) AS n_trades"), F.expr(gain))
+        .agg(F.expr("sum(n_ticks) AS n_trades"), F.expr(f"{gain} AS mean_markout"))
     )
 
 
