@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_market import write_odd_market
+from tickbars.session import CODE_REUSE
 from tickbars.sources.files import Files
 from tickbars.sources.store import Store
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config(map=CODE_REUSE)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

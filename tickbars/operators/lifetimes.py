@@ -34,6 +34,7 @@ def candles_over_time(lifetimes: DataFrame) -> DataFrame:
         placed = with_segments(lifetimes.withColumn("time", F.col(end)), cuts)
         segment = F.when(F.col(end) < FOREVER, F.col("segment")).otherwise(FOREVER)
         lifetimes = placed.withColumn(f"{end}_segment", segment).drop("time", "segment")
+    lifetimes = materialize(lifetimes)
 
     spans = lifetimes.selectExpr(*_BAR, "since_segment AS since", "until_segment AS until", "tick")
     # The empty stretch marks the segment in which the ticks come, so that it is reported too.

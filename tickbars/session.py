@@ -7,10 +7,18 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
+# Loops and streams run the same plans again and again, so their generated code is worth keeping.
+# Isolation would give every stream a class loader of its own, for which it is compiled anew.
+CODE_REUSE = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(web_ui: bool = False) -> SparkSession:
     """The running session, or a new one configured by ``spark-submit``."""
-    return SparkSession.builder.appName("tickbars").config("spark.ui.enabled", web_ui).getOrCreate()
+    builder = SparkSession.builder.appName("tickbars").config(map=CODE_REUSE)
+    return builder.config("spark.ui.enabled", web_ui).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

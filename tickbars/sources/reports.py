@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.sources.files import Files
+from tickbars.sources.scratch import materialize
 
 NULL_TEXT = "None"
 
@@ -21,7 +22,8 @@ class SortedFiles:
     """Rows that are sorted once, in parallel, into Parquet files whose names give their order."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str | Column], path: str):
-        rows.orderBy(*order).write.parquet(path)
+        # Sorting samples its input first, which would compute the rows twice.
+        materialize(rows).orderBy(*order).write.parquet(path)
         self._path, self._files = path, Files(rows.sparkSession, path)
         self._reader = rows.sparkSession.read.schema(rows.schema)
         self.rows = self._reader.parquet(path)
