@@ -20,10 +20,17 @@ from tickbars.llm.jaccard_tiles import PAIR_SCHEMA, connecting_links, similar_pa
 from tickbars.llm.shingles import digest_of, shingle_sets, sieve_sets
 from tickbars.llm.words import join_runs
 from tickbars.session import shuffle_tasks
-from tickbars.sources.scratch import join_side, materialize, materialize_counted, materialized
+from tickbars.sources.scratch import (
+    join_side,
+    materialize,
+    materialize_counted,
+    materialize_with,
+    materialized,
+)
 
 # What a set weighs in a shard besides its shingles, so that a shard holds few sets even if tiny.
 _SET_WEIGHT = 1_000
+_LEAST_SHARD_WEIGHT = 64 * _SET_WEIGHT
 
 
 def jaccard_components(
@@ -56,7 +63,7 @@ def jaccard_components(
     copies = rows.join(sets, "digest").selectExpr("doc_id AS a", "first_id AS b")
     links = copies.union(roots)
     if n_tiled:
-        links = links.union(connect(tiles))
+        links = links.union(materialize(connect(tiles)))
 
     grouped = rows.join(least_reachable(links).toDF("doc_id", "root"), "doc_id", "left")
     return grouped.selectExpr("doc_id", "size AS n_shingles", "nvl(root, doc_id) AS component_id")
@@ -127,7 +134,8 @@ def _block_members(suspects: DataFrame, similarity: Fraction, shard_weight: int)
     A shingle belongs to the block of the first set that holds it. Order all shingles from rare to
     common. Two sets share no more than what either has from their first shared shingle onwards,
     its reach. So a set joins only the blocks in which its reach can still make a link.
-    A block is left out if all its members also meet in one other block, their home.
+    A block is left out if all its members also meet in one other block, their home. It is cut
+    into shards if it outweighs ``shard_weight``, or one task's share of all blocks.
     """
     postings = suspects.select("set_id", "doc_id", "size", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(
@@ -145,10 +153,12 @@ def _block_members(suspects: DataFrame, similarity: Fraction, shard_weight: int)
             .where(f"reach * {whole + part} >= (size + least) * {part}")
         )
         home = F.min("block").over(Window.partitionBy("set_id")).alias("home")
-        members = materialize(joining.select("block", "set_id", "doc_id", "size", home).distinct())
+        members = joining.select("block", "set_id", "doc_id", "size", home).distinct()
+        members, weight = materialize_with(members, _weight())
 
+    fair_share = (weight or 0) // shuffle_tasks(suspects.sparkSession)
     blocks = members.groupBy("block").agg(
-        _n_shards(shard_weight).alias("n_shards"),
+        _n_shards(min(shard_weight, max(fair_share, _LEAST_SHARD_WEIGHT))).alias("n_shards"),
         F.min_by("set_id", "size").alias("hub"),
         F.expr("count(*) > 1 AND (min(home) != max(home) OR min(home) = block) AS is_needed"),
     )
@@ -163,7 +173,7 @@ def _shards(members: DataFrame) -> DataFrame:
     dealt = F.array_distinct(F.array(_shard("n_shards", 0), _shard("n_shards", 1)))
     shards = F.when(F.col("set_id") == F.col("hub"), _every("n_shards")).otherwise(dealt)
     return members.withColumn("shard", F.explode(shards)).selectExpr(
-        "xxhash64(block, shard) AS tile",
+        "xxhash64(block) div 2 + shard AS tile",
         "set_id",
         "doc_id AS label",
         "true AS is_indexed",
@@ -191,7 +201,7 @@ def _crossed(members: DataFrame, probes: DataFrame, shard_weight: int) -> DataFr
     def tiled(rows: DataFrame, shard: Column, part: Column, is_probe: bool) -> DataFrame:
         placed = rows.join(counted, "block").withColumn("shard", shard).withColumn("part", part)
         return placed.selectExpr(
-            "xxhash64(block, shard, part) AS tile",
+            "xxhash64(block) div 2 + shard * n_parts + part AS tile",
             "set_id",
             "label",
             f"{not is_probe} AS is_indexed",
@@ -202,8 +212,12 @@ def _crossed(members: DataFrame, probes: DataFrame, shard_weight: int) -> DataFr
     return indexed.union(tiled(probes, F.explode(_every("n_shards")), _shard("n_parts", 3), True))
 
 
+def _weight() -> Column:
+    return F.sum(F.col("size") + _SET_WEIGHT)
+
+
 def _n_shards(shard_weight: int) -> Column:
-    return F.least(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / shard_weight), F.count("*"))
+    return F.least(F.ceil(_weight() / shard_weight), F.count("*"))
 
 
 def _shard(count: str, salt: int) -> Column:
@@ -215,6 +229,8 @@ def _every(count: str) -> Column:
 
 
 def _filled(tiles: DataFrame, suspects: DataFrame) -> GroupedData:
-    """The tiles with their sets' shingles. They are laborious, so every task gets some."""
+    """The tiles with their sets' shingles. A block's tiles are dealt to the tasks in turn."""
     filled = tiles.join(suspects.select("set_id", "size", "shingles"), "set_id")
-    return filled.repartition(shuffle_tasks(tiles.sparkSession), "tile").groupBy("tile")
+    n_tasks = shuffle_tasks(tiles.sparkSession)
+    dealt = filled.withColumn("task", F.pmod("tile", F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "tile")
