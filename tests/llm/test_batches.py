@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.odd_corpus import ODD_TEXTS, words_of
-from tickbars.llm.batches import CHUNK_BYTES, annotate, chunks, whole_text
+from tickbars.llm.batches import CHUNK_BYTES, annotate, chunks, map_chunks, whole_text
 from tickbars.llm.words import WordMemo, Words
 
 
@@ -40,3 +40,12 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     docs = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("text"))
     copied = annotate(docs, whole_text("text"), "text string", lambda texts: [texts.to_pylist()])
     assert rows_of(copied) == [("a\ufffdb",)]
+
+
+def test_arrow_batches_are_lowered_unless_the_session_has_its_own_limit(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    map_chunks(session.range(1), iter, "id long")
+    assert session.conf.get(setting) == str(CHUNK_BYTES)
+    session.conf.set(setting, "1g")
+    map_chunks(session.range(1), iter, "id long")
+    assert session.conf.get(setting) == "1g"

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str) -> Column:
@@ -33,6 +34,22 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, size)
 
 
+def map_chunks(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``transform`` over the ``chunks`` of each task.
+
+    Unless the session sets its own limit, this lowers Spark's Arrow batches to the size of a chunk.
+    By default they are sixteen times that, and the JVM and Python each hold them outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    return rows.mapInArrow(lambda batches: transform(chunks(batches)), schema)
+
+
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Join batches until they hold ``size`` bytes."""
     waiting, held = [], 0
@@ -63,15 +80,15 @@ def annotate(
     kept = [field for field in rows.schema if field.name.lower() not in taken]
     schema = StructType([*kept, *fields])
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+    def extend(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in parts:
             *others, values = chunk.columns
             results = [pa.array(column, kind) for column, kind in zip(compute(values), types)]
             yield pa.record_batch([*others, *results], names=schema.names)
 
     columns = [*(F.col(f"`{field.name.replace('`', '``')}`") for field in kept), source]
     inputs = rows.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
-    return inputs.mapInArrow(extend, schema)
+    return map_chunks(inputs, extend, schema)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import as_binary, as_lists, chunks, offsets_of, sum_runs, whole_text
+from tickbars.llm.batches import as_binary, as_lists, map_chunks, offsets_of, sum_runs, whole_text
 from tickbars.llm.recurrent import END
 from tickbars.llm.words import Words
 
@@ -28,12 +28,12 @@ _LONGEST_COMMON_WORD = 64
 def count_words(docs: DataFrame) -> DataFrame:
     """``word, count`` over all texts, with A-Z in lower case."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             words = _words(chunk.column(0))
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
-    counted = docs.select(whole_text("text")).mapInArrow(count, "word string, count long")
+    counted = map_chunks(docs.select(whole_text("text")), count, "word string, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickbars.llm.batches import as_binary, chunks, offsets_of, sum_runs, whole_text
+from tickbars.llm.batches import as_binary, map_chunks, offsets_of, sum_runs, whole_text
 from tickbars.llm.words import Words, hash_windows, join_runs
 from tickbars.sources.scratch import materialize, materialized
 
@@ -74,14 +74,14 @@ def sieve_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFr
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(_LEAST_BUCKETS, n_bytes // _TEXT_BYTES_PER_BUCKET)
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+    def sketch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             sets = shingle_sets(chunk["text"], width)
             for part in _sketch_chunk(chunk["doc_id"], sets, share, n_buckets):
                 tables = [_SKETCHED.empty_table(), pa.table(part)]
                 yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    with materialized(rows.mapInArrow(sketch, from_arrow_schema(_SKETCHED))) as sketched:
+    with materialized(map_chunks(rows, sketch, from_arrow_schema(_SKETCHED))) as sketched:
         cells = sketched.where("bucket IS NOT NULL").select("bucket", "keys", "owners")
         buckets = cells.repartitionById(n_buckets, "bucket").groupBy("bucket")
         replies = buckets.applyInArrow(_count_shared, "owner long, shared long")

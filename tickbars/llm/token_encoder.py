@@ -11,6 +11,7 @@ from tickbars.llm.words import WordMemo, Words, join_runs
 
 _PROBE = " Two  words,\tthen\r\nit's a new line: 12 3 "
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_000_000
 
 # A control character, which as a word of its own marks where other words end.
 _SEPARATOR = "\x01"
@@ -28,7 +29,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._memo = WordMemo() if by_words else None
+        self._memo = WordMemo(_REMEMBERED_WORDS) if by_words else None
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = "<u2" if largest_id < 1 << 16 else "<u4"
         if by_words and not self._ignores_white_space():

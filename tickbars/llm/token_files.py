@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import CHUNK_BYTES, as_binary, as_lists, chunks, share, whole_text
+from tickbars.llm.batches import CHUNK_BYTES, as_binary, as_lists, map_chunks, share, whole_text
 from tickbars.llm.token_encoder import TokenEncoder
 from tickbars.session import shuffle_tasks
 from tickbars.sources.files import Files, require_absent
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TokenEncoder) -> No
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = ordered.mapInArrow(lambda batches: _write_shard(batches, uri, shared.value), _SHARD)
+    written = map_chunks(ordered, lambda parts: _write_shard(parts, uri, shared.value), _SHARD)
 
     shards = sorted(written.collect())
     bases = accumulate((shard.n_tokens for shard in shards), initial=0)
@@ -105,9 +105,8 @@ class TokenShard:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, encoder: TokenEncoder
+    parts: Iterator[pa.RecordBatch], folder_uri: str, encoder: TokenEncoder
 ) -> Iterator[pa.RecordBatch]:
-    parts = chunks(batches)
     if (first := next(parts, None)) is None:
         return
     number = TaskContext.get().partitionId()

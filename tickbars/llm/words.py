@@ -58,7 +58,7 @@ class WordMemo:
 
     LONGEST_WORD = 64
 
-    def __init__(self, capacity: int = 1_000_000):
+    def __init__(self, capacity: int = 300_000):
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
