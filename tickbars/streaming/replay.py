@@ -1,13 +1,14 @@
 """Play stored tables to a streaming job, for backfills and for trying a job on past days."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.deliveries import file_delivery, part_number, quantile_cuts
-from tickbars.session import shuffle_tasks
+from tickbars.session import SHUFFLE_TASKS_SETTING, configured, shuffle_tasks
 from tickbars.sources.exports import write_lines
 from tickbars.sources.files import Files
 from tickbars.sources.scratch import scratch_folder
@@ -24,6 +25,9 @@ DEAL_COLUMNS = ("symbol", "moment", "deal_id", "price", "received_at")
 # Small row groups let many tasks read a delivery that a few wrote.
 _WRITER_OPTIONS = {"parquet.block.size": 2 << 20}
 
+_LEAST_TASKS = 8
+_ROWS_PER_TASK = 100_000
+
 
 class Replay:
     """A landing folder into which rows like those of ``sample`` arrive, delivery by delivery.
@@ -88,6 +92,17 @@ def play(job: StreamJob, stream: DataFrame, *sources: Replay) -> DataFrame:
     return job.result()
 
 
+def sized_for(feed: DataFrame) -> AbstractContextManager:
+    """Within the block, use no more shuffle tasks than a stored feed has work for.
+
+    A stream's state has a partition per task, which Spark never merges and which writes files in
+    every batch. A live stream must leave room to grow, but a replay knows its size.
+    """
+    needed = max(_LEAST_TASKS, feed.count() // _ROWS_PER_TASK)
+    n_tasks = min(needed, shuffle_tasks(feed.sparkSession))
+    return configured(feed.sparkSession, {SHUFFLE_TASKS_SETTING: str(n_tasks)})
+
+
 def replay_ticks(
     spark: SparkSession,
     data_dir: str,
@@ -96,8 +111,10 @@ def replay_ticks(
 ) -> DataFrame:
     """The result of a new job once the stored feed has been played to it in arrival order."""
     job = make_job(scratch_store(spark))
-    feed = replay_feed(load(spark, data_dir, "ticks").select(*columns), ends=job.waits_for_clock)
-    return play(job, feed.stream, feed)
+    stored = load(spark, data_dir, "ticks").select(*columns)
+    feed = replay_feed(stored, ends=job.waits_for_clock)
+    with sized_for(stored):
+        return play(job, feed.stream, feed)
 
 
 def _deliveries(rows: DataFrame) -> int:

@@ -14,7 +14,7 @@ from tickbars.operators.bars import FIVE_MINUTES_MS
 from tickbars.sources.store import scratch_store
 from tickbars.sources.tables import load
 from tickbars.streaming.candles import FinalCandles
-from tickbars.streaming.replay import DEAL_COLUMNS, replay_feed
+from tickbars.streaming.replay import DEAL_COLUMNS, replay_feed, sized_for
 from tickbars.streaming.runner import StreamJob
 
 SIGNALS = "trend_signals"
@@ -50,12 +50,14 @@ class TrendSignals(StreamJob):
 
 def stream_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns of trend signalled live, where two averages of five-minute closes crossed."""
-    feed = replay_feed(load(spark, data_dir, "ticks").select(*DEAL_COLUMNS), ends=True)
+    stored = load(spark, data_dir, "ticks").select(*DEAL_COLUMNS)
+    feed = replay_feed(stored, ends=True)
     candles = FinalCandles(scratch_store(spark), FIVE_MINUTES_MS)
     signals = TrendSignals(scratch_store(spark))
-    while feed.deliver():
-        candles.catch_up(feed.stream)
-        signals.catch_up(candles.published())
+    with sized_for(stored):
+        while feed.deliver():
+            candles.catch_up(feed.stream)
+            signals.catch_up(candles.published())
     return signals.result()
 
 
