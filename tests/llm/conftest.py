@@ -4,6 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.odd_corpus import TABLES, write_odd_corpus
+from tickbars.llm import hot_keys
+
+
+@pytest.fixture
+def early_salting(monkeypatch) -> None:
+    """Let a key count as hot from a few rows on, so that small tables are salted too."""
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 10)
 
 
 @pytest.fixture(scope="session")

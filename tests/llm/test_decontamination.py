@@ -81,3 +81,14 @@ def test_every_quoted_item_of_an_odd_corpus_is_found(spark, corpus_dir, corpus):
     rows = contaminated_documents(spark, corpus_dir).collect()
     assert len(rows) == len(corpus)
     assert sorted(row.doc_id for row in rows if row.contaminated) == sorted(quoting) != []
+
+
+def test_an_item_that_a_third_of_the_documents_hold_is_found_in_each(spark, early_salting):
+    rng = random.Random(9)
+    item = " ".join(made_up_words(rng, 20))
+    texts = [" ".join(made_up_words(rng, 30) + [item] * (n % 3 == 0)) for n in range(150)]
+    benchmark = frame_of(spark, [(7, item)], "item_id long, text string")
+    flagged = flag_contaminated(docs_of(spark, texts).repartition(5), benchmark)
+    assert rows_of(flagged) == [
+        (n, True, 1, 7, 1.0) if n % 3 == 0 else (n, False, 0, None, 0.0) for n in range(150)
+    ]

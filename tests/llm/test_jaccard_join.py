@@ -68,6 +68,12 @@ def test_no_link_is_missed_or_invented(spark, width, percent, shard_weight):
     assert rows_of(found) == all_pairs(texts, width, percent)
 
 
+def test_salting_large_groups_and_common_shingles_changes_no_component(spark, early_salting):
+    texts = borderline_texts()
+    found = jaccard_components(docs_of(spark, texts).repartition(7))
+    assert rows_of(found) == all_pairs(texts, 5, 75)
+
+
 def test_every_link_between_distinct_sets_is_listed_once(spark):
     texts = borderline_texts()
     sets = sets_of(texts, 5)

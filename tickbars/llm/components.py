@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.batches import gathered
+from tickbars.llm.hot_keys import HotKeys
 from tickbars.sources.scratch import materialize_with
 
 _EDGE_BYTES_AT_ONCE = 16 << 20
@@ -56,5 +57,6 @@ def _flattened(links: DataFrame) -> DataFrame:
 
 def _skipped(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    both = edges.join(least, "node").join(least.toDF("parent", "beyond"), "parent", "left")
+    onward = least.toDF("parent", "beyond")
+    both = HotKeys.of(edges, "parent").join(edges.join(least, "node"), onward, "left")
     return both.selectExpr("IF(parent = least, node, least) AS a", "coalesce(beyond, parent) AS b")

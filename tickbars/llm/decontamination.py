@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tickbars.llm.batches import annotate, as_lists, share, whole_text
+from tickbars.llm.hot_keys import HotKeys
 from tickbars.llm.string_tiling import Tile, greedy_tiles
 from tickbars.llm.words import WordMemo, Words, hash_windows
 from tickbars.sources.scratch import join_side, materialize
@@ -49,12 +50,14 @@ def find_overlaps(
     doc_seeds = materialize(_doc_seeds(docs, _seed_filter(item_seeds), least_match))
 
     probes = item_seeds.where("is_probe").select("seed", "item")
-    pairs = doc_seeds.join(probes, "seed").select("doc", "item").distinct()
-    shared = pairs.join(item_seeds, "item").join(doc_seeds, ["doc", "seed"])
+    probed = HotKeys.of(doc_seeds, "seed").join(doc_seeds, probes)
+    pairs = materialize(probed.select("doc", "item").distinct())
+    hot_items = HotKeys.of(pairs, "item")
+    shared = hot_items.join(pairs, item_seeds).join(doc_seeds, ["doc", "seed"])
     shared = shared.groupBy("doc", "item").agg(
         F.collect_list(F.struct("place", "places")).alias("shared")
     )
-    tiled = shared.join(items.drop("seeds"), "item").select(
+    tiled = hot_items.join(shared, items.drop("seeds")).select(
         "doc.*", "item_id", F.size("tokens").alias("size"), _tiling(least_match).alias("tiles")
     )
     coverage = F.expr("aggregate(tiles, 0L, (sum, tile) -> sum + tile.length) / size")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickbars.llm.batches import annotate, as_lists, whole_text
 from tickbars.llm.components import least_reachable
+from tickbars.llm.hot_keys import HotKeys
 from tickbars.llm.jaccard_tiles import PAIR_SCHEMA, connecting_links, similar_pairs
 from tickbars.llm.shingles import digest_of, shingle_sets, sieve_sets
 from tickbars.llm.words import join_runs
@@ -60,8 +61,8 @@ def jaccard_components(
 
     roots = least_reachable(connect(_shards(members)))
     tiles, n_tiled = materialize_counted(_stray_tiles(members, roots, shard_weight))
-    copies = rows.join(sets, "digest").selectExpr("doc_id AS a", "first_id AS b")
-    links = copies.union(roots)
+    copies = HotKeys.of(rows, "digest").join(rows, sets)
+    links = copies.selectExpr("doc_id AS a", "first_id AS b").union(roots)
     if n_tiled:
         links = links.union(materialize(connect(tiles)))
 
@@ -86,7 +87,8 @@ def jaccard_pairs(
         lambda tile: similar_pairs(tile, similarity), from_arrow_schema(PAIR_SCHEMA)
     )
     first_id = F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("first_id")
-    return rows.join(sets, "digest", "left").select("doc_id", first_id), pairs.distinct()
+    copies = HotKeys.of(rows, "digest").join(rows, sets, "left")
+    return copies.select("doc_id", first_id), pairs.distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -142,7 +144,7 @@ def _block_members(suspects: DataFrame, similarity: Fraction, shard_weight: int)
         F.count("*").alias("length"), F.min("set_id").alias("block"), F.min("size").alias("least")
     )
     with materialized(lists.where("length > 1")) as shared:
-        ranks = postings.join(shared, "shingle")
+        ranks = HotKeys(shared.select("shingle", "length")).join(postings, shared)
         ranks = ranks.groupBy("set_id", "doc_id", "size", "length", "block")
         ranks = ranks.agg(F.count("*").alias("n"), F.min("least").alias("least"))
         onwards = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("block"))
@@ -162,7 +164,8 @@ def _block_members(suspects: DataFrame, similarity: Fraction, shard_weight: int)
         F.min_by("set_id", "size").alias("hub"),
         F.expr("count(*) > 1 AND (min(home) != max(home) OR min(home) = block) AS is_needed"),
     )
-    return members.join(join_side(blocks.where("is_needed").drop("is_needed")), "block")
+    needed = join_side(blocks.where("is_needed").drop("is_needed"))
+    return HotKeys.of(members, "block").join(members, needed)
 
 
 def _shards(members: DataFrame) -> DataFrame:
