@@ -67,6 +67,14 @@ def test_unusable_vectors_link_with_nothing(spark):
     ]
 
 
+def test_many_copies_and_nulls_keep_their_own_results(spark, early_salting):
+    kinds = [[0.0, 1.0], [-0.0, 1.0], [0.0, None, 1.0], [None, 1.0], None]
+    rows = frame_of(spark, list(enumerate(kinds * 40)), SCHEMA).repartition(5)
+    assert rows_of(embedding_components(rows)) == [
+        (n, 79, 0, n == 0) if n % 5 < 2 else (n, 0, n, True) for n in range(200)
+    ]
+
+
 def test_a_table_with_clashing_columns(spark, corpus_dir):
     linked = near_duplicate_embeddings(spark, corpus_dir).where("n_links > 0")
     assert rows_of(linked) == [(0, 1, 0, True), (1_000, 1, 0, False)]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickbars.llm.batches import annotate, as_lists
 from tickbars.llm.collision_counting import CollisionIndex, cosines, unit_rows
 from tickbars.llm.components import least_labels, least_reachable
+from tickbars.llm.hot_keys import HotKeys
 from tickbars.session import shuffle_tasks
 from tickbars.sources.scratch import join_side, materialize, materialize_counted
 
@@ -52,8 +53,7 @@ def embedding_components(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    rows = rows.withColumn("embedding", F.when(_is_usable(), F.col("embedding")))
-    distinct = rows.where("embedding IS NOT NULL").groupBy("embedding")
+    distinct = rows.where(_is_usable()).groupBy("embedding")
     distinct, n_points = materialize_counted(
         distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
@@ -65,9 +65,13 @@ def embedding_components(
     found = materialize(_search(_tiles(points, 2 * cell_size), index, threshold))
     balls = points.where(F.col("ball") != _NO_BALL).groupBy("dimension", "ball")
     balls = balls.agg(F.min("first_id").alias("ball_id"), F.sum("copies").alias("in_ball"))
+    points = points.withColumn("digest", _digest()).drop("embedding")
     points = points.join(join_side(balls), ["dimension", "ball"], "left")
     points = points.join(found.groupBy("point").agg(F.sum("n").alias("n_found")), "point", "left")
-    counted = rows.join(points, "embedding", "left").selectExpr(
+    digest = F.when(F.col("vec_id").isNotNull(), _digest())
+    ids = materialize(rows.select("vec_id", digest.alias("digest")))
+    placed = HotKeys.of(ids, "digest").join(ids, points, "left")
+    counted = placed.selectExpr(
         "vec_id",
         "coalesce(ball_id, first_id) AS known_id",
         "coalesce(in_ball, copies, 1) - 1 + coalesce(n_found, 0) AS n_links",
@@ -86,6 +90,12 @@ def _is_usable() -> Column:
     return F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
+def _digest() -> Column:
+    """128 bits that stand for a vector. The hash skips null components, but the size has them."""
+    size = F.size("embedding")
+    return F.array(F.xxhash64(size, "embedding"), F.xxhash64("embedding", size))
+
+
 def _centres(
     points: DataFrame, closeness: float, sample_size: int, least_share: float
 ) -> dict[int, np.ndarray]:
