@@ -40,6 +40,15 @@ def test_pairs_at_the_threshold_reach_the_recall_and_none_below_it_link(spark):
     assert found.n_links.sum() >= 0.96 * n_links.sum()
 
 
+def test_searching_the_tables_in_turns_changes_no_result(spark):
+    rng = np.random.default_rng(2)
+    base = unit(rng.normal(size=(200, 16)))
+    vectors = np.concatenate([base, turned(rng, base, 0.9001)])
+    in_turns, _, _ = found_and_true(spark, vectors, cell_size=50, tables_at_once=2)
+    at_once, _, _ = found_and_true(spark, vectors, cell_size=50, tables_at_once=100)
+    assert in_turns.equals(at_once)
+
+
 def test_crowds_chains_and_copies_are_counted_once_across_shards(spark):
     rng = np.random.default_rng(1)
     centre, other, *chain = unit(rng.normal(size=(3, 24)))

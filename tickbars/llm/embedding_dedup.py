@@ -2,7 +2,8 @@
 
 Counting collisions over a whole table would touch a fixed share of all pairs. So vectors are first
 routed to cells of about constant size, and collisions are counted within each cell. Tasks report
-link counts and a spanning forest, never the pairs.
+link counts and a spanning forest, never the pairs. The more vectors there are, the more tables of
+cells the recall needs, so the tables are searched a few at a time to bound the executors' disk use.
 
 Equal vectors are collapsed beforehand. A large crowd of near copies is recognised as a ball: all
 vectors within half the link angle of one centre. They link with each other by the triangle
@@ -10,6 +11,7 @@ inequality, so they are counted instead of compared.
 """
 
 import math
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -21,11 +23,14 @@ from tickbars.llm.batches import annotate, as_lists
 from tickbars.llm.collision_counting import CollisionIndex, cosines, unit_rows
 from tickbars.llm.components import least_labels, least_reachable
 from tickbars.llm.hot_keys import HotKeys
-from tickbars.session import shuffle_tasks
+from tickbars.session import configured, shuffle_tasks
 from tickbars.sources.scratch import join_side, materialize, materialize_counted
 
 _NO_BALL = -1
 
+# Spark drops the shuffle files of a step as soon as its result is stored.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def embedding_components(
     vectors: DataFrame,
@@ -35,6 +40,7 @@ def embedding_components(
     cell_size: int = 1_024,
     sample_size: int = 2_048,
     seed: int = 0,
+    tables_at_once: int = 3,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
@@ -44,6 +50,7 @@ def embedding_components(
 
     A task compares at most about ``2 * cell_size`` vectors with as many. The centres of balls come
     from ``sample_size`` vectors chosen by hash; they affect the cost, not which pairs may link.
+    About ``tables_at_once`` copies of the vectors are shuffled at a time, which changes no result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. So does a row without an id, whose component is null and which is kept. Vectors of
@@ -52,17 +59,24 @@ def embedding_components(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")
+    if tables_at_once < 1:
+        raise ValueError("At least one table must be searched at a time")
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     distinct = rows.where(_is_usable()).groupBy("embedding")
-    distinct, n_points = materialize_counted(
-        distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    )
+    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    with configured(vectors.sparkSession, _FREE_SHUFFLES):
+        distinct, n_points = materialize_counted(distinct)
     index = CollisionIndex.calibrated(threshold, recall, n_points / cell_size, n_lines, seed)
     closeness = math.cos(math.acos(threshold) / 2) + 1e-9
     centres = _centres(distinct, closeness, sample_size, cell_size / 2 / max(n_points, 1))
     points = materialize(_located(distinct, index, centres, closeness))
 
-    found = materialize(_search(_tiles(points, 2 * cell_size), index, threshold))
+    def search_from(table: int) -> DataFrame:
+        tiles = _tiles(points, range(table, table + tables_at_once), 2 * cell_size)
+        with configured(vectors.sparkSession, _FREE_SHUFFLES):
+            return materialize(_search(tiles, index, threshold))
+
+    found = reduce(DataFrame.union, map(search_from, range(0, index.n_tables, tables_at_once)))
     balls = points.where(F.col("ball") != _NO_BALL).groupBy("dimension", "ball")
     balls = balls.agg(F.min("first_id").alias("ball_id"), F.sum("copies").alias("in_ball"))
     points = points.withColumn("digest", _digest()).drop("embedding")
@@ -139,7 +153,7 @@ def _located(
     return located.withColumn("point", F.monotonically_increasing_id())
 
 
-def _tiles(points: DataFrame, shard_size: int) -> DataFrame:
+def _tiles(points: DataFrame, tables: range, shard_size: int) -> DataFrame:
     """Send each vector to the tiles in which its shard meets another shard of the same cell.
 
     A cell has shards for each ball and for the vectors outside all balls, usually just one.
@@ -147,6 +161,7 @@ def _tiles(points: DataFrame, shard_size: int) -> DataFrame:
     """
     cell = ["dimension", "table", "cell"]
     placed = points.select("*", F.posexplode("cells").alias("table", "cell"))
+    placed = placed.where(F.col("table").between(tables[0], tables[-1]))
     parts = placed.groupBy(*cell, "ball").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
     layout = F.map_from_entries(F.collect_list(F.struct("ball", "n_shards"))).alias("layout")
     placed = placed.join(join_side(parts.groupBy(*cell).agg(layout)), cell)
