@@ -160,8 +160,9 @@ def _tiles(points: DataFrame, tables: range, shard_size: int) -> DataFrame:
     Shards of the same ball do not meet.
     """
     cell = ["dimension", "table", "cell"]
-    placed = points.select("*", F.posexplode("cells").alias("table", "cell"))
-    placed = placed.where(F.col("table").between(tables[0], tables[-1]))
+    cells = F.slice("cells", tables.start + 1, len(tables))
+    placed = points.select("*", F.posexplode(cells).alias("table", "cell"))
+    placed = placed.withColumn("table", F.col("table") + tables.start)
     parts = placed.groupBy(*cell, "ball").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
     layout = F.map_from_entries(F.collect_list(F.struct("ball", "n_shards"))).alias("layout")
     placed = placed.join(join_side(parts.groupBy(*cell).agg(layout)), cell)
