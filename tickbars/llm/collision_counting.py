@@ -50,19 +50,33 @@ class CollisionIndex:
         return signs @ (1 << np.arange(self.cell_bits))
 
     def collides(self, queries: np.ndarray, indexed: np.ndarray) -> np.ndarray:
-        """For each query and indexed vector, whether they collide on enough lines."""
+        """For each query and indexed vector, whether they collide on enough lines.
+
+        The counts are held as one bitset per binary digit, so that an operation serves 64 pairs.
+        They start so high that ``least_collisions`` more set their top digit.
+        """
         lines = self._directions(queries.shape[1], self.n_lines, stream=1).T
-        rank_type = np.min_scalar_type(len(indexed))
-        counts = np.zeros((len(queries), len(indexed)), np.min_scalar_type(self.n_lines))
-        ranks = np.empty(len(indexed), rank_type)
+        top = self.n_lines.bit_length()
+        start = (1 << top) - self.least_collisions
+        zeros = _bitsets(len(queries), len(indexed))
+        digits = [~zeros if start >> place & 1 else zeros.copy() for place in range(top + 1)]
         for centres, positions in zip(lines @ queries.T, lines @ indexed.T):
-            order = np.argsort(positions)
-            ranks[order] = np.arange(len(order))
-            windows = centres[:, None] + [-self.half_width, self.half_width]
-            first, last = positions[order].searchsorted(windows).astype(rank_type).T
-            # Unsigned ranks before the window wrap around to beyond its end.
-            counts += (ranks - first[:, None] < (last - first)[:, None]).view(np.uint8)
-        return counts >= self.least_collisions
+            carry = self._in_windows(centres, positions)
+            for digit in digits:
+                digit ^= carry
+                carry &= ~digit
+        return np.unpackbits(digits[top].view(np.uint8), 1, len(indexed), "little").view(bool)
+
+    def _in_windows(self, centres: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """For each centre, the bitset of the positions within its window on one line."""
+        order = np.argsort(positions)
+        before = _bitsets(len(order) + 1, len(order))
+        before[np.arange(len(order)) + 1, order >> 6] = 1 << (order & 63)
+        np.bitwise_or.accumulate(before, out=before)
+        first, last = positions[order].searchsorted(
+            [centres - self.half_width, centres + self.half_width]
+        )
+        return before.take(last, 0) ^ before.take(first, 0)
 
     def _directions(self, dimension: int, count: int, stream: int) -> np.ndarray:
         return np.random.default_rng([self.seed, stream]).standard_normal((dimension, count))
@@ -84,6 +98,10 @@ def cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return found
 
 
+def _bitsets(count: int, n_bits: int) -> np.ndarray:
+    return np.zeros((count, n_bits // 64 + 1), "<i8")
+
+
 def _binomial_quantile(n: int, chance: float, share: float) -> int:
     """The most successes that ``n`` trials fall short of with probability ``share`` at most."""
     exactly = [math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n)]
