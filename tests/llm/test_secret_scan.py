@@ -52,6 +52,11 @@ def armoured(data: bytes, label: str = "PRIVATE KEY") -> str:
     return f"-----BEGIN {label}-----\n{textwrap.fill(encoded(data), 64)}\n-----END {label}-----"
 
 
+def with_passphrase(cipher_text: bytes, label: str = "RSA PRIVATE KEY") -> str:
+    headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'AB' * 16}\n\n"
+    return armoured(cipher_text, label).replace("\n", headers, 1)
+
+
 def web_token(header: bytes, signature: bytes) -> str:
     parts = (header, b'{"sub":"nobody"}', signature)
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -82,9 +87,34 @@ def test_keys_are_confirmed_in_every_wrapping(spark):
     assert rows_of(scanned.select("doc_id", "secrets")) == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("width", [60, 64, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    "])
+def test_keys_are_confirmed_across_lines_without_armour(width, line_break):
+    for kind, key in KEYS.items():
+        for data in (key, armoured(key).encode()):
+            form = line_break.join(textwrap.wrap(encoded(data), width))
+            for after in ("", "\n", "\nthen more"):
+                assert find_secrets(f"key:\n{form}{after}") == [(kind, 5, 5 + len(form))]
+
+
+def test_keys_under_a_passphrase_are_confirmed_by_their_cipher_blocks():
+    block = with_passphrase(b"made up!" * 20)
+    for form in (block, block.replace("\n", "\\n"), encoded(block.encode())):
+        assert find_secrets(form) == [("encrypted_key", 0, len(form))]
+
+
+def test_a_key_is_found_after_megabytes_of_other_encoded_lines():
+    attachment, key = base64.encodebytes(b"made up!" * 300_000).decode(), armoured(KEYS["ec_key"])
+    text = f"{attachment}\n{key}"
+    assert find_secrets(text) == [("ec_key", len(text) - len(key), len(text))]
+
+
 @pytest.mark.parametrize(
     "text",
     [
+        with_passphrase(b"made up!" * 21),
+        with_passphrase(b""),
+        with_passphrase(b"made up!" * 20, "MESSAGE"),
         armoured(KEYS["rsa_key"][:-1]),
         armoured(KEYS["rsa_key"] + b"\0"),
         armoured(KEYS["openssh_key"] + b"\0"),
@@ -96,7 +126,7 @@ def test_keys_are_confirmed_in_every_wrapping(spark):
         web_token(b'{"alg":["HS256"]}', b"made up!" * 4),
         web_token(b'{"alg":"HS256"', b"made up!" * 4),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_look_alikes_are_not_reported(text):
     assert find_secrets(text) == []

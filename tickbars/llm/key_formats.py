@@ -59,6 +59,11 @@ def private_key_kind(data: bytes) -> str | None:
     return None
 
 
+def fills_blocks(data: bytes, vector: bytes) -> bool:
+    """Whether the bytes are several whole blocks of the cipher that has this initial vector."""
+    return 0 < len(vector) < len(data) and len(data) % len(vector) == 0
+
+
 def is_signed_token(text: str) -> bool:
     """Whether ``header.claims.signature`` is a JSON web token that is really signed."""
     header, claims, signature = map(decode_base64, text.split("."))

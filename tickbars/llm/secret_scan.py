@@ -1,7 +1,7 @@
 """Finding and masking credentials. Encoded candidates count only if their structure parses."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.batches import annotate, whole_text
-from tickbars.llm.key_formats import decode_base64, is_signed_token, private_key_kind
+from tickbars.llm.key_formats import decode_base64, fills_blocks, is_signed_token, private_key_kind
 
 Span = tuple[str, int, int]
+Finder = Callable[[str, int, int], Iterator[Span]]
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]"""
 
@@ -23,8 +24,17 @@ PATTERN_KINDS = {
     "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }
 
+# The headers of a key under a passphrase end with the cipher's initial vector (RFC 1421).
+_CIPHER_HEADERS = (
+    r"[\s\\nr]+Proc-Type: 4,ENCRYPTED"
+    r"[\s\\nr]+DEK-Info: [A-Z0-9-]+,(?P<vector>(?:[0-9A-Fa-f]{16}){1,2})"
+)
 _ARMOURED = re.compile(
-    r"-----BEGIN (?P<label>[A-Z0-9 ]+)-----(?P<body>[A-Za-z0-9+/=\s\\]+)-----END (?P=label)-----"
+    rf"-----BEGIN (?P<label>[A-Z0-9 ]+)-----(?:{_CIPHER_HEADERS})?"
+    r"(?P<body>[A-Za-z0-9+/=\s\\]+)-----END (?P=label)-----"
+)
+_WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/])(?P<lines>(?:[A-Za-z0-9+/]{60,76}\r?\n[ \t]*)+)[A-Za-z0-9+/]*={0,2}"
 )
 _DOTTED = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{8,}\.[\w-]+\.[\w-]{43,}))", re.ASCII)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{43,}={0,2}")
@@ -40,8 +50,10 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     The kinds of ``PATTERN_KINDS`` are the value given to a name such as ``password``, cloud access
     key ids and long hexadecimal strings. The others are confirmed by decoding: ``jwt`` by its
     header and the length of its signature; ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``,
-    ``encrypted_key`` and ``openssh_key`` by their nested lengths, whether armoured, bare base64,
-    hexadecimal, or armoured and then encoded again. Certificates and public keys are no secrets.
+    ``encrypted_key`` and ``openssh_key`` by their nested lengths, whether armoured, bare base64 on
+    one line or many, hexadecimal, or armoured and then encoded again. A key whose armour names a
+    cipher is an ``encrypted_key`` if it fills whole blocks. Certificates and public keys are no
+    secrets.
 
     Spans of different kinds may overlap. They are ordered by start, then by kind as listed here.
     A null or empty text has none, and repeated rows are scanned one by one.
@@ -94,18 +106,36 @@ def _confirmed(text: str) -> Iterator[Span]:
     for match in _DOTTED.finditer(text):
         if is_signed_token(match[1]):
             yield "jwt", *match.span(1)
-    done = 0
-    for kind, start, end in _armoured_keys(text):
-        yield from _bare_keys(text, done, start)
-        yield kind, start, end
-        done = end
-    yield from _bare_keys(text, done, len(text))
+    yield from _in_turn(text, 0, len(text), _armoured_keys, _wrapped_keys, _bare_keys)
+
 
+def _in_turn(text: str, start: int, end: int, *finders: Finder) -> Iterator[Span]:
+    """Let each finder search only the stretches in which those before it found nothing."""
+    if not finders:
+        return
+    for kind, first, last in finders[0](text, start, end):
+        yield from _in_turn(text, start, first, *finders[1:])
+        yield kind, first, last
+        start = last
+    yield from _in_turn(text, start, end, *finders[1:])
 
-def _armoured_keys(text: str) -> Iterator[Span]:
-    for match in _ARMOURED.finditer(text):
-        if kind := private_key_kind(decode_base64(match["body"])):
+
+def _armoured_keys(text: str, start: int, end: int) -> Iterator[Span]:
+    for match in _ARMOURED.finditer(text, start, end):
+        data, vector = decode_base64(match["body"]), bytes.fromhex(match["vector"] or "")
+        if kind := private_key_kind(data):
             yield kind, *match.span()
+        elif match["label"].endswith("PRIVATE KEY") and fills_blocks(data, vector):
+            yield "encrypted_key", *match.span()
+
+
+def _wrapped_keys(text: str, start: int, end: int) -> Iterator[Span]:
+    """What follows the full lines may be the key's last line, or the next word of the text."""
+    for match in _WRAPPED.finditer(text, start, end):
+        for digits in (match["lines"].rstrip(), match[0]):
+            if kind := _decoded_kind(decode_base64(digits)):
+                yield kind, match.start(), match.start() + len(digits)
+                break
 
 
 def _bare_keys(text: str, start: int, end: int) -> Iterator[Span]:
@@ -118,8 +148,8 @@ def _bare_keys(text: str, start: int, end: int) -> Iterator[Span]:
 
 
 def _decoded_kind(data: bytes) -> str | None:
-    wrapped = (kind for kind, _, _ in _armoured_keys(data.decode("latin-1")))
-    return private_key_kind(data) or next(wrapped, None)
+    armoured = (kind for kind, _, _ in _armoured_keys(data.decode("latin-1"), 0, len(data)))
+    return private_key_kind(data) or next(armoured, None)
 
 
 def _outside(text: str, spans: list[Span]) -> list[str]:
