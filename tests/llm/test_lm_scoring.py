@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, plan_of
 from tests.llm.odd_corpus import docs_of, words_of
 from tickbars.llm.lm_scoring import score_documents
 from tickbars.llm.queries import document_likelihoods, read_table
@@ -99,6 +99,16 @@ def test_counts_beyond_the_broadcast_or_without_training(spark, corpus_dir, corp
     assert np.allclose(found["score"], untrained, rtol=1e-3)
 
 
+@pytest.mark.parametrize("word, first_id", [("long" * 20, 0), ("untrained", 60)], ids=range(2))
+def test_a_frequent_word_that_is_not_broadcast_is_salted(spark, early_salting, word, first_id):
+    texts = [f"text {n} {word if first_id <= n < first_id + 30 else ''}" for n in range(90)]
+    found = score_documents(docs_of(spark, texts), F.col("doc_id") >= 60, SMALL, rates=())
+    corpus = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    expected = counted_scores(corpus, lambda doc_id: doc_id >= 60)
+    assert_same_table(found.select(*expected.columns), expected)
+    assert "_salt" in plan_of(found)
+
+
 def test_word_order_is_learnt_by_tasks_that_share_the_work(spark):
     rng = random.Random(2)
     pairs = ["open the door", "close the window", "paint the wall"]

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.batches import annotate, from_binary, gathered, share, sum_runs, whole_text
-from tickbars.llm.lm_vocabulary import ENCODED, UNIT_TYPE, Vocabulary, count_words
+from tickbars.llm.hot_keys import HotKeys
+from tickbars.llm.lm_vocabulary import ENCODED, UNIT_TYPE, Vocabulary, count_words, is_short
 from tickbars.llm.recurrent import Network
 from tickbars.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def score_documents(
 
     The network predicts a token's unit from all of the text before it. Within a unit, words share
     the probability by their counts. The ``common_words`` at most that are frequent are broadcast,
-    and all other counts are joined, so the vocabulary has no limit.
+    and all other counts are joined, with hot words salted, so the vocabulary has no limit.
 
     Training reads each training text once. The texts are dealt into one share per learning rate.
     Every task trains a copy of the weights on its part of a share, and Spark averages the copies.
@@ -112,8 +113,10 @@ def _unit_scores(
 
 def _count_scores(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_known`` and ``mass_log``, the sum of log10 of each token's count plus one."""
-    rare = encoded.select("row", F.explode("rare_words").alias("word"))
-    seen = rare.join(counts, "word").groupBy("row")
+    rare = encoded.select("row", "held_out", F.explode("rare_words").alias("word"))
+    # A short word that is frequent in training is common, so only the other tokens can be hot.
+    hot_words = HotKeys.of(rare.where(F.col("held_out") | ~is_short("word")), "word")
+    seen = hot_words.join(rare, counts).groupBy("row")
     seen = seen.agg(F.count("*").alias("n_seen"), F.expr("sum(log10(count + 1)) AS rare_log"))
     n_unseen = F.col("n_rare") - F.coalesce("n_seen", F.lit(0)) + int(not vocabulary.n_texts)
     words_log = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.batches import as_binary, as_lists, map_chunks, offsets_of, sum_runs, whole_text
@@ -37,6 +37,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def is_short(word: str) -> Column:
+    """Only short words may be common, which bounds the bytes that every task holds."""
+    return F.octet_length(word) <= _LONGEST_COMMON_WORD
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The bounded part of the counts that every task holds.
@@ -57,8 +62,7 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame, n_texts: int, n_units: int, n_common: int) -> "Vocabulary":
         """From materialized word counts of ``n_texts`` texts, each of which adds an end token."""
-        short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        common = _most_frequent(short, n_common)
+        common = _most_frequent(counts.where(is_short("word")), n_common)
         own = common.slice(0, (n_units - _FIRST_WORD) // 2)
         others = counts.where(~F.col("word").isin(own["word"].to_pylist()))
         by_ending = others.groupBy(F.right("word", F.lit(_ENDING)).alias("ending"))
