@@ -13,6 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 << 20
+
+# Work on a chunk takes up to twenty times its size, so a task that also holds a memo takes less.
+SMALL_CHUNK_BYTES = 1 << 20
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -21,14 +25,16 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the last column holds ``CHUNK_BYTES`` at most, plus one row."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the last column holds ``chunk_bytes`` at most, plus one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         values = batch.columns[-1]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        numbers = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // CHUNK_BYTES
+        numbers = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // chunk_bytes
         _, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
             yield batch.slice(start, size)
@@ -38,16 +44,33 @@ def map_chunks(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Run ``transform`` over the ``chunks`` of each task.
 
-    Unless the session sets its own limit, this lowers Spark's Arrow batches to the size of a chunk.
+    Unless the session sets its own limit, this lowers Spark's Arrow batches to ``CHUNK_BYTES``.
     By default they are sixteen times that, and the JVM and Python each hold them outside the heap.
     """
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from transform(chunks(batches, chunk_bytes))
+        _release_memory()
+
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
-    return rows.mapInArrow(lambda batches: transform(chunks(batches)), schema)
+    return rows.mapInArrow(run_task, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its tasks, and Arrow and NumPy do not reuse each other's freed memory, so the
+    peaks of different steps would otherwise add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -69,6 +92,7 @@ def annotate(
     added: str,
     compute: Callable[[pa.Array], Iterable[Sequence]],
     drop: Sequence[str] = (),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns declared in ``added``, which ``compute`` derives from chunks of ``source``.
 
@@ -88,7 +112,7 @@ def annotate(
 
     columns = [*(F.col(f"`{field.name.replace('`', '``')}`") for field in kept), source]
     inputs = rows.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
-    return map_chunks(inputs, extend, schema)
+    return map_chunks(inputs, extend, schema, chunk_bytes)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickbars.llm.batches import annotate, as_lists, share, whole_text
+from tickbars.llm.batches import SMALL_CHUNK_BYTES, annotate, as_lists, share, whole_text
 from tickbars.llm.hot_keys import HotKeys
 from tickbars.llm.string_tiling import Tile, greedy_tiles
 from tickbars.llm.words import WordMemo, Words, hash_windows
@@ -159,7 +159,8 @@ def _doc_seeds(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFram
         places = places[_bits(seeds[places]) & ~held[places] == 0]
         return [_seeds_by_text(seeds, places, offsets, width)]
 
-    scanned = annotate(docs.select(_doc_key(), "text"), whole_text("text"), _SEEDS, scan, ["text"])
+    keyed = docs.select(_doc_key(), "text")
+    scanned = annotate(keyed, whole_text("text"), _SEEDS, scan, ["text"], SMALL_CHUNK_BYTES)
     by_seed = scanned.select("doc", F.inline("seeds")).groupBy("doc", "seed")
     return by_seed.agg(F.collect_set("place").alias("places"))
 

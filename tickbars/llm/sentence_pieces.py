@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import annotate, as_binary, as_lists, offsets_of, share, whole_text
+from tickbars.llm.batches import (
+    SMALL_CHUNK_BYTES,
+    annotate,
+    as_binary,
+    as_lists,
+    offsets_of,
+    share,
+    whole_text,
+)
 from tickbars.llm.piece_model import PieceModel
 
 
@@ -41,7 +49,8 @@ def encode_pieces(
         return [np.diff(offsets), stored, *([model.decode(ids, offsets)] if decoded else [])]
 
     added = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return annotate(docs, whole_text(text), added + (", decoded string" if decoded else ""), encode)
+    added += ", decoded string" if decoded else ""
+    return annotate(docs, whole_text(text), added, encode, chunk_bytes=SMALL_CHUNK_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
