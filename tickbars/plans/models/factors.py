@@ -2,15 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
 from tickbars.operators.bars import close_bars
 from tickbars.operators.covariance import grid_covariances
+from tickbars.operators.eigenpairs import leading_eigenpairs
 from tickbars.operators.ordering import with_position
 from tickbars.operators.ticks import positive_ticks
 from tickbars.sources.scratch import materialize_counted
@@ -23,28 +21,25 @@ def common_factors(bars: DataFrame, instruments: DataFrame, n_factors: int = 3)
     """The leading eigenvectors of the correlation matrix of the listed symbols' returns.
 
     Symbols whose price never changes are left out. Each factor's largest loading is positive.
-    The matrix is positive semi-definite, so Spark's singular value decomposition of its rows gives
-    the eigenpairs. Only the ``n_factors`` vectors come back from it.
+    The matrix stays in Spark at every size.
     """
     listed = bars.join(instruments, "symbol", "left_semi")
     rows, size = materialize_counted(_matrix_rows(grid_covariances(listed)))
     if not size:
         return bars.sparkSession.createDataFrame([], _SCHEMA)
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("row").alias("row")))
-    decomposition = RowMatrix(vectors, size, size).computeSVD(min(n_factors, size), rCond=0.0)
+    rows = with_position(rows, ["symbol"])
+    eigenvalues, loadings = leading_eigenpairs(rows, size, n_factors)
 
-    loadings = decomposition.V.toArray()
     loadings = loadings * np.sign(np.take_along_axis(loadings, abs(loadings).argmax(0)[None], 0))
     place, factor = np.indices(loadings.shape).reshape(2, -1)
     factors = {
         "position": place + 1,
         "factor": (factor + 1).astype(np.int32),
         "loading": loadings.ravel(),
-        "eigenvalue": decomposition.s.toArray()[factor],
+        "eigenvalue": eigenvalues[factor],
     }
-    symbols = with_position(rows.select("symbol"), ["symbol"])
     numbered = bars.sparkSession.createDataFrame(pa.table(factors))
-    return symbols.join(numbered, "position").selectExpr(
+    return rows.join(numbered, "position").selectExpr(
         "factor", "symbol", "loading", "eigenvalue", f"eigenvalue / {size} AS explained_share"
     )
 
