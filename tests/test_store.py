@@ -14,7 +14,7 @@ from tickbars.sources.scratch import (
     materialize_with,
     scratch_folder,
 )
-from tickbars.sources.store import KEPT_VERSIONS, Store
+from tickbars.sources.store import KEPT_VERSIONS, MERGED_AT_ONCE, Store
 
 MONDAY, TUESDAY = date(2019, 12, 2), date(2019, 12, 3)
 
@@ -97,3 +97,13 @@ def test_an_aggregate_is_taken_while_writing(spark, n_rows):
     rows = spark.range(100).distinct().where(f"id < {n_rows}")
     stored, count = materialize_with(rows, F.count("*"))
     assert count == stored.count() == n_rows
+
+
+def test_the_newest_row_of_a_key_wins_before_and_after_folders_are_merged(spark, store):
+    latest = {}
+    for number in range(MERGED_AT_ONCE + 1):
+        key, value = number % 3, None if number % 4 == 3 else -number
+        latest[key] = value
+        with store.commit() as change:
+            change.supersede("t", frame_of(spark, [(key, value)], "key int, value int"), ["key"])
+        assert rows_of(store.read("t").drop("version")) == sorted(latest.items())

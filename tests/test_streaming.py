@@ -22,7 +22,7 @@ from tickbars.streaming.clock import with_end_of_feed
 from tickbars.streaming.corrections import ARRIVALS, CorrectionMatches, both_streams
 from tickbars.streaming.correlation import PairCorrelations
 from tickbars.streaming.feed import QUARANTINE, UniqueTicks
-from tickbars.streaming.prices import JumpAlerts, PriceBoard, SlidingVwap
+from tickbars.streaming.prices import BOARD, JumpAlerts, PriceBoard, SlidingVwap
 from tickbars.streaming.replay import play, replay_feed, replay_rows
 
 TEN = datetime(2019, 12, 2, 10)
@@ -118,6 +118,16 @@ def test_a_late_tick_changes_the_board_but_not_its_last_deal(store, feed):
     assert rows_of(job.result()) == [("A", moment(10), 1, 5.0, 6.0, 6.0, 5.0, 7.0)]
 
 
+def test_the_board_rewrites_only_the_symbols_of_a_batch(store, feed):
+    job = PriceBoard(store)
+    feed.add(tick(10, 10, 5.0), ("B", *tick(10, 10, 7.0)[1:]))
+    job.catch_up(feed.stream)
+    feed.add(tick(20, 20, 6.0))
+    job.catch_up(feed.stream)
+    stored = store.read(BOARD).select("symbol", "price", "version")
+    assert rows_of(stored) == [("A", 6.0, 2), ("B", 7.0, 1)]
+
+
 def test_copies_are_dropped_however_late_and_invalid_rows_are_kept_aside(store, feed):
     job = UniqueTicks(store)
     feed.add(tick(0, 0), tick(0, 0), tick(1, 1, float("nan")))

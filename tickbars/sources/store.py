@@ -106,7 +106,12 @@ class Change(Snapshot):
             self._put(table, rows, [f for f in self._folders(table) if f not in crowded] + merged)
 
     def upsert(
-        self, table: str, rows: DataFrame, by: str, keys: Sequence[str], merges: Sequence[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        by: str | None,
+        keys: Sequence[str],
+        merges: Sequence[str],
     ) -> None:
         """Insert rows, or combine them with those of equal ``keys`` by the aggregates ``merges``.
 
@@ -116,6 +121,12 @@ class Change(Snapshot):
         entry.update(keys=list(keys), merges=list(merges))
         self.append(table, rows, by)
 
+    def supersede(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Upsert rows, each in place of the one with its ``keys``. They gain a ``version``."""
+        rows = rows.withColumn("version", F.lit(self._manifest["version"]).cast("long"))
+        newest = [f"max_by({name}, version) AS {name}" for name in rows.drop(*keys).columns]
+        self.upsert(table, rows, None, keys, newest)
+
     def replace(
         self,
         table: str,

@@ -11,7 +11,7 @@ from tickbars.operators.bars import with_open_close
 from tickbars.operators.pair_sums import merge_sums, span_sums, with_correlation
 from tickbars.operators.ticks import LONG_SESSION
 from tickbars.operators.tiles import PAIR
-from tickbars.sources.scratch import materialize_counted
+from tickbars.sources.scratch import materialize, materialize_counted
 from tickbars.sources.store import Change
 from tickbars.streaming.candles import final_bars
 from tickbars.streaming.replay import replay_ticks
@@ -28,6 +28,7 @@ class PairCorrelations(FoldingJob):
     """Folds finished bars into each pair's running sums, so no earlier tick is read again.
 
     Needs arrival order. A bar is finished ``grace_ms`` after its end; later ticks are ignored.
+    A batch writes only the pairs that share one of its bars.
     """
 
     width_ms: int = 30_000
@@ -46,9 +47,10 @@ class PairCorrelations(FoldingJob):
         labels = {"trade_date": moments.date_of(), "width_ms": F.lit(self.width_ms).cast("bigint")}
         sums = span_sums(bars.withColumns(labels)).drop("width_ms", "shift")
         if change.has(CORRELATIONS):
+            sums = materialize(sums)
             saved = change.read(CORRELATIONS).withColumn("span", F.lit(_SAVED_SPAN))
-            sums = sums.unionByName(saved.select(*sums.columns))
-        change.replace(CORRELATIONS, with_correlation(merge_sums(sums, PAIR)))
+            sums = sums.unionByName(saved.join(sums, [*PAIR], "semi").select(*sums.columns))
+        change.supersede(CORRELATIONS, with_correlation(merge_sums(sums, PAIR)), PAIR)
 
     def result(self) -> DataFrame:
         return self.store.read(CORRELATIONS).select(*PAIR, "n_returns", "corr").dropna()

@@ -32,14 +32,14 @@ class PriceBoard(FoldingJob):
     """One row per symbol: its last deal by deal time, that day's range, and the previous close.
 
     A row also carries the partial candles of the symbol's two latest days, which is all that any
-    late tick can still affect.
+    late tick can still affect. A batch writes only the rows of its own symbols.
     """
 
     def fold(self, batch: DataFrame, change: Change) -> None:
-        days = partial_candles(valid_ticks(batch), moments.DAY_MS)
+        days = materialize(partial_candles(valid_ticks(batch), moments.DAY_MS))
         if change.has(BOARD):
-            saved = change.read(BOARD).selectExpr("symbol", "inline(days)")
-            days = merge_candles(days.unionByName(saved))
+            saved = change.read(BOARD).join(days, "symbol", "semi")
+            days = merge_candles(days.unionByName(saved.selectExpr("symbol", "inline(days)")))
         day = F.struct(*days.drop("symbol").columns)
         board = (
             top_per_group(days, ["symbol"], [F.desc("moment")], 2)
@@ -55,10 +55,10 @@ class PriceBoard(FoldingJob):
                 "days",
             )
         )
-        change.replace(BOARD, board)
+        change.supersede(BOARD, board, ["symbol"])
 
     def result(self) -> DataFrame:
-        return self.store.read(BOARD).drop("days")
+        return self.store.read(BOARD).drop("days", "version")
 
 
 @dataclass
