@@ -24,9 +24,9 @@ PLAIN_PATTERNS = [
 ]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, group: int = 1) -> list[tuple]:
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(group), rank, kind, match.end(1))
         for rank, (kind, pattern, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -153,13 +153,28 @@ def test_patterns_are_leftmost_and_do_not_overlap(spark):
 def test_the_report_of_an_odd_corpus(spark, corpus_dir, corpus):
     expected = Counter()
     for row in corpus:
-        spans = plain_spans(row["text"] or "")
+        spans = plain_spans(row["text"] or "", group=0)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, _, _ in PLAIN_PATTERNS)
         expected[row["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed] += 1
     assert counted(document_secrets(spark, corpus_dir)) == expected
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        ("🙂 PassWord : 'hunter22' token=short", (1, 0, 0), "assign:2:22"),
+        (f'token = "{"ab" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        ("api_key=AKIA" + "1" * 24, (1, 1, 1), "assign:0:36,access:8:36,hex:12:36"),
+        ("0" * 23 + "apikey=madeup", (1, 0, 1), "hex:0:24,assign:23:36"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs_of(spark, [text for text, _, _ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(document_secrets(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+
+
 def test_overlapping_secrets_become_one_mask(spark):
     texts = [f"token={TOKEN} and {'ab' * 20}!", "nothing here", "", None]
     assert rows_of(mask_secrets(docs_of(spark, texts))) == [

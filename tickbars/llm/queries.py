@@ -102,7 +102,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return scan_secrets(_texts(spark, sf_dir)).select(
+    return scan_secrets(_texts(spark, sf_dir), with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -44,7 +44,7 @@ _HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 _ANY_CANDIDATE = "|".join([_ASSIGNMENT, "AKIA", "-----BEGIN ", "[A-Za-z0-9+/_-]{24}"])
 
 
-def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, text: str = "text", with_names: bool = False) -> DataFrame:
     """Add ``secrets``, an array of ``kind, start, end`` in code points, the end excluded.
 
     The kinds of ``PATTERN_KINDS`` are the value given to a name such as ``password``, cloud access
@@ -55,6 +55,8 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     cipher is an ``encrypted_key`` if it fills whole blocks. Certificates and public keys are no
     secrets.
 
+    With ``with_names``, the span of an assignment runs from its name to the end of its value.
+
     Spans of different kinds may overlap. They are ordered by start, then by kind as listed here.
     A null or empty text has none, and repeated rows are scanned one by one.
     """
@@ -62,7 +64,7 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     def scan(texts: pa.Array) -> list[list]:
         spans = [[]] * len(texts)
         for place, value in _suspicious(texts):
-            spans[place] = find_secrets(value)
+            spans[place] = find_secrets(value, with_names)
         return [spans]
 
     added = "secrets array<struct<kind: string, start: int, end: int>>"
@@ -86,10 +88,10 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "<SECRET>") ->
     return annotate(docs, source, f"`{text}` string, n_secrets long", replace)
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, with_names: bool = False) -> list[Span]:
     """All findings in one text, in the order that ``scan_secrets`` describes."""
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if with_names else 1))
         for kind, (pattern, least) in PATTERN_KINDS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
