@@ -4,9 +4,19 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.helpers import assert_same_table, frame_of, rows_of, run_sql
-from tickbars.plans.feed.nightly_close import LEDGER, PRICES, QUARANTINE, WAITING, Books
+from tests.helpers import assert_same_table, frame_of, plan_of, rows_of, run_sql
+from tickbars import session
+from tickbars.plans.feed.nightly_close import (
+    LEDGER,
+    PRICES,
+    QUARANTINE,
+    WAITING,
+    Books,
+    official_prices,
+)
+from tickbars.sources.deal_files import read_placed_lines
 from tickbars.sources.exports import export_deal_files
+from tickbars.sources.scratch import materialize
 from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 
@@ -61,3 +71,63 @@ def test_a_waiting_notice_applies_when_its_deal_lands(spark, store, tmp_path, st
     assert str(TUESDAY) in untouched and store.read(WAITING).isEmpty()
     quarantined = rows_of(store.read(QUARANTINE).drop("record"))
     assert quarantined == [("deals.csv", "short"), ("feed", "no_symbol")]
+
+
+def test_prices_follow_moment_and_deal_id_without_a_sort(spark):
+    moment, lowest, highest = 99991231235959997, -(1 << 63), (1 << 63) - 1
+    deals = [
+        ("A", moment - 1, 0, 9.0, "held"),
+        ("A", moment, highest, 1.0, "official"),
+        ("A", moment, highest - 1, 2.0, "official"),
+        ("A", moment + 1, lowest + 1, 3.0, "official"),
+        ("A", moment + 1, lowest, 4.0, "official"),
+        ("B", moment + 2, 1, 9.0, "cancelled"),
+    ]
+    schema = "symbol string, moment bigint, deal_id bigint, price double, status string"
+    ledger = frame_of(spark, [(*deal, date.max) for deal in deals], f"{schema}, trade_date date")
+    prices = official_prices(ledger)
+    assert rows_of(prices) == [
+        ("A", date.max, 0, 1, 4, 2.0, 4.0, 1.0, 3.0),
+        ("B", date.max, 1, 0, 0, None, None, None, None),
+    ]
+    assert "Sort" not in plan_of(prices)
+
+
+def test_a_busy_day_is_sorted_by_many_small_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(session, "TASK_BYTES", 16 << 10)
+    feed = spark.range(20_000).selectExpr(
+        "'A' AS symbol",
+        "string(20191202100000000 + id) AS moment",
+        "id AS deal_id",
+        "double(id) AS price",
+        f"TIMESTAMP_NTZ '{NIGHT}' AS received_at",
+    )
+    listed = frame_of(spark, [("A", "OIL", None, None, 1.0, 1)], SCHEMAS["instruments"])
+    hours = frame_of(spark, [(1, MONDAY, "day", 1000, 1800)], SCHEMAS["trading_sessions"])
+    n_tasks = session.shuffle_tasks(spark)
+    with session.configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        prices = Books(store, listed, hours).close(materialize(feed))
+    assert rows_of(prices) == [("A", MONDAY, 0, 0, 20_000, 0.0, 19_999.0, 0.0, 19_999.0)]
+    by_file = store.read(LEDGER).selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(n_rows for _, n_rows in by_file.collect()) < 2400
+    assert session.shuffle_tasks(spark) == n_tasks
+
+
+@pytest.mark.parametrize(("own", "used"), [("700", 700), ("2m", 2 << 20), ("1GB", 16 << 20)])
+def test_tasks_are_never_made_larger(spark, own, used):
+    setting, n_tasks = "spark.sql.files.maxPartitionBytes", session.shuffle_tasks(spark)
+    with session.configured(spark, {setting: own}):
+        with session.small_tasks(spark, 0):
+            assert (int(spark.conf.get(setting)), session.shuffle_tasks(spark)) == (used, n_tasks)
+        assert spark.conf.get(setting) == own
+
+
+def test_more_lines_land_in_more_files_and_stay_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    stored = [(f"{number // 50}.csv", number % 50 + 1, str(number)) for number in range(200)]
+    table = frame_of(spark, stored[::-1], SCHEMAS["tick_lines"])
+    table.write.parquet(f"{tmp_path}/tick_lines.parquet")
+    lines = read_placed_lines(spark, export_deal_files(spark, str(tmp_path), in_order=True))
+    assert len(lines.inputFiles()) == 20
+    assert [row[2] for row in sorted(lines.collect())] == [row[2] for row in stored]

@@ -16,6 +16,7 @@ from tickbars.functions.numbers import is_finite
 from tickbars.operators.corrections import NOTICE_TYPE, latest_notices
 from tickbars.operators.joins import Lookup
 from tickbars.operators.ticks import checked_feed
+from tickbars.session import small_tasks
 from tickbars.sources.deal_files import parse_lines, read_placed_lines
 from tickbars.sources.exports import export_deal_files
 from tickbars.sources.scratch import join_side, materialize
@@ -34,6 +35,9 @@ _VERSION_TYPE = (
 )
 _FACTS = ("deal_id", "version", "notice")
 
+# One number that orders like (moment, deal_id). To compare structs, Spark would sort all the deals.
+_DEAL_ORDER = f"CAST(moment AS DECIMAL(17, 0)) * {1 << 64} + deal_id"
+
 
 @dataclass(frozen=True)
 class Books:
@@ -54,12 +58,14 @@ class Books:
         Only the days on which a deal changes are restated. The ledger, the prices and the
         quarantine of invalid rows and lines are published together or not at all.
         """
-        with self.store.commit() as change:
+        spark = self.store.spark
+        lines = None if input_path is None else read_placed_lines(spark, input_path)
+        n_rows = self._rows_with(feed, lines, corrections)
+        with small_tasks(spark, n_rows), self.store.commit() as change:
             delivered = []
             if feed is not None:
                 delivered.append(_feed_facts(change, feed))
-            if input_path is not None:
-                lines = read_placed_lines(self.store.spark, input_path)
+            if lines is not None:
                 delivered.append(_file_facts(change, lines))
             if corrections is not None:
                 delivered.append(_facts(latest_notices(corrections), notice="notice"))
@@ -69,6 +75,12 @@ class Books:
             (self._restate if change.has(LEDGER) else self._open)(change, arrived)
         return self.store.read(PRICES)
 
+    def _rows_with(self, *deliveries: DataFrame | None) -> int:
+        """How many rows the stored facts and these deliveries have together."""
+        books = self.store.snapshot()
+        stored = (books.read(table) for table in (LEDGER, WAITING) if books.has(table))
+        return sum(rows.count() for rows in (*stored, *deliveries) if rows is not None)
+
     def _open(self, change: Change, arrived: DataFrame) -> None:
         arrived = materialize(arrived)
         change.append(WAITING, arrived.where("version IS NULL"))
@@ -79,7 +91,7 @@ class Books:
         arrived = materialize(arrived)
         stored = change.read(LEDGER).select(*_FACTS).union(change.read(WAITING))
         stored = materialize(stored.join(join_side(arrived.select("deal_id")), "deal_id", "semi"))
-        changed = materialize(_greatest(arrived.union(stored)).subtract(stored))
+        changed = materialize(_changed(arrived, stored))
         if changed.isEmpty():
             return
         ids = join_side(changed.select("deal_id"))
@@ -120,14 +132,15 @@ class Books:
 def official_prices(ledger: DataFrame) -> DataFrame:
     """Each symbol's deals of a day counted by status, and the four prices of the official ones."""
     counts = (f"count_if(status = '{s}') AS n_{s}" for s in ("cancelled", "held", "official"))
-    official, tick = "FILTER (WHERE status = 'official')", "struct(moment, deal_id, price)"
+    official = "FILTER (WHERE status = 'official')"
     prices = (
-        f"(min({tick}) {official}).price AS open",
+        f"min_by(price, deal_order) {official} AS open",
         f"max(price) {official} AS high",
         f"min(price) {official} AS low",
-        f"(max({tick}) {official}).price AS close",
+        f"max_by(price, deal_order) {official} AS close",
     )
-    return ledger.groupBy("symbol", "trade_date").agg(*map(F.expr, (*counts, *prices)))
+    deals = ledger.withColumn("deal_order", F.expr(_DEAL_ORDER))
+    return deals.groupBy("symbol", "trade_date").agg(*map(F.expr, (*counts, *prices)))
 
 
 def nightly_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +181,14 @@ def _greatest(facts: DataFrame) -> DataFrame:
     return facts.groupBy("deal_id").agg(F.max("version"), F.max("notice")).toDF(*_FACTS)
 
 
+def _changed(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The greatest facts of each deal for which they are new. Both sides have one row per deal."""
+    both = arrived.join(stored.toDF("deal_id", "old_version", "old_notice"), "deal_id", "left")
+    greatest = {name: F.greatest(name, f"old_{name}") for name in ("version", "notice")}
+    is_known = F.expr("version <=> old_version AND notice <=> old_notice")
+    return both.withColumns(greatest).where(~is_known).select(*_FACTS)
+
+
 def _quarantine(change: Change, invalid: DataFrame) -> None:
     """Keep each distinct ``origin, record, reason`` once."""
     invalid = materialize(invalid.toDF("origin", "record", "reason").distinct())

@@ -1,12 +1,22 @@
 """The Spark session and its settings."""
 
+import math
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
+# Spark sizes tasks by compressed bytes, and deals take about ten times as much once they are sorted.
+TASK_BYTES = 16 << 20
+ROWS_PER_TASK = 500_000
+_TASK_BYTES_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 # Loops and streams run the same plans again and again, so their generated code is worth keeping.
 # Isolation would give every stream a class loader of its own, for which it is compiled anew.
 CODE_REUSE = {
@@ -26,6 +36,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_TASKS_SETTING))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The cluster's ``shuffle_tasks``, or more if each would get over ``ROWS_PER_TASK`` rows."""
+    return max(shuffle_tasks(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def small_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """For a block that sorts ``n_rows`` rows, let more rows make more tasks, not larger ones.
+
+    A session that asks for still smaller tasks keeps them.
+    """
+    sizes = {name: _bytes_in(spark.conf.get(name)) for name in _TASK_BYTES_SETTINGS}
+    settings = {name: str(min(size, TASK_BYTES)) for name, size in sizes.items()}
+    return configured(spark, {**settings, SHUFFLE_TASKS_SETTING: str(tasks_for(spark, n_rows))})
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the duration of a block."""
@@ -37,3 +62,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _bytes_in(size: str) -> int:
+    """The value of a size setting such as ``700``, ``16m`` or ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

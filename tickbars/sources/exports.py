@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import place_in_task
-from tickbars.session import shuffle_tasks
+from tickbars.session import tasks_for
 from tickbars.sources.scratch import scratch_folder
 from tickbars.sources.tables import load
 
@@ -40,7 +40,7 @@ def export_deal_files(spark: SparkSession, data_dir: str, in_order: bool = False
     """
     lines = load(spark, data_dir, "tick_lines")
     if in_order:
-        n_files = min(shuffle_tasks(spark), _MAX_ORDERED_FILES)
+        n_files = min(tasks_for(spark, lines.count()), _MAX_ORDERED_FILES)
         order = ("file_name", "line_no")
         lines = lines.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     return export_text(lines, "line_text")
