@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_table, frame_of, plan_of, rows_of, run_sql
 from tickbars import session
+from tickbars.plans.feed import nightly_close
 from tickbars.plans.feed.nightly_close import (
     LEDGER,
     PRICES,
@@ -24,6 +25,12 @@ MONDAY, TUESDAY = date(2019, 12, 2), date(2019, 12, 3)
 NIGHT = datetime(2019, 12, 4)
 
 
+def books_of_one_symbol(spark, store) -> Books:
+    listed = frame_of(spark, [("A", "OIL", None, None, 1.0, 1)], SCHEMAS["instruments"])
+    hours = frame_of(spark, [(1, MONDAY, "day", 1000, 1800)], SCHEMAS["trading_sessions"])
+    return Books(store, listed, hours)
+
+
 def test_deliveries_in_reverse_and_again(spark, odd_dir, store):
     tables = ("instruments", "trading_sessions", "ticks", "tick_corrections")
     instruments, sessions, feed, corrections = (load(spark, odd_dir, name) for name in tables)
@@ -73,6 +80,56 @@ def test_a_waiting_notice_applies_when_its_deal_lands(spark, store, tmp_path, st
     assert quarantined == [("deals.csv", "short"), ("feed", "no_symbol")]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_odd_rows_restate_alike_in_small_and_large_deliveries(
+    spark, store, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(nightly_close, "BROADCAST_ROWS", broadcast_rows)
+
+    def feed(*deals: tuple):
+        rows = [(symbol, "F", *deal, 1, 1, "B", NIGHT) for symbol, *deal in deals]
+        return frame_of(spark, rows, SCHEMAS["ticks"])
+
+    def notices(*issued: tuple):
+        rows = [(*notice, None, NIGHT, None) for notice in issued]
+        return frame_of(spark, rows, SCHEMAS["tick_corrections"])
+
+    # Made-up deals: one moves to another day and comes twice, and others lack a field.
+    monday, tuesday = "20191202100000000", "20191203100000000"
+    moved, no_id = ("A", tuesday, 1, 6.0), ("A", monday, None, 5.0)
+    books = books_of_one_symbol(spark, store)
+    books.close(feed(("A", monday, 1, 5.0), no_id), corrections=notices((1, 9, "cancel", None)))
+    prices = books.close(feed(moved, moved, no_id, (None, monday, 2, 5.0), ("A", None, 3, 5.0)))
+    assert rows_of(prices) == [("A", TUESDAY, 0, 1, 0, None, None, None, None)]
+
+    books.close(feed(), corrections=notices((2, 9, "amend", 7.0), (3, None, "cancel", None)))
+    assert rows_of(books.close(feed())) == [("A", TUESDAY, 0, 1, 0, None, None, None, None)]
+    waiting = store.read(WAITING).select("deal_id", "notice.correction_id")
+    assert rows_of(waiting) == [(None, 3), (9, 2)]
+    reasons = store.read(QUARANTINE).select("reason")
+    assert rows_of(reasons) == [("bad_moment",), ("no_deal_id",), ("no_symbol",)]
+
+
+def test_a_large_delivery_meets_the_ledger_in_one_join(
+    spark, store, tmp_path, monkeypatch, written_frames
+):
+    monkeypatch.setattr(nightly_close, "BROADCAST_ROWS", 0)
+    books, deal_file = books_of_one_symbol(spark, store), tmp_path / "deals.csv"
+    deal_file.write_text("A,F,20191202110000000,1,6.0\n")
+    books.close(input_path=str(deal_file))
+
+    counted, frame_type = [], type(spark.range(0))
+    count = frame_type.count
+    monkeypatch.setattr(frame_type, "count", lambda rows: counted.append(rows) or count(rows))
+    written_frames.clear()
+    deal_file.write_text("A,F,20191202110000000,1,7.0\nA,F,20191202120000000,2,8.0\n")
+    prices = books.close(input_path=str(deal_file))
+    assert rows_of(prices) == [("A", MONDAY, 0, 0, 2, 7.0, 8.0, 7.0, 8.0)]
+    assert sum("Scan text" in plan_of(rows) for rows in (*counted, *written_frames)) == 1
+    plans = [plan_of(rows) for rows in written_frames if "deal_id" in rows.columns]
+    assert not any("LeftSemi" in plan for plan in plans)
+
+
 def test_prices_follow_moment_and_deal_id_without_a_sort(spark):
     moment, lowest, highest = 99991231235959997, -(1 << 63), (1 << 63) - 1
     deals = [

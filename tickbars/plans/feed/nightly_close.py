@@ -7,8 +7,9 @@ maxima, so deliveries may come in any order and any number of times. A deal with
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
@@ -19,8 +20,8 @@ from tickbars.operators.ticks import checked_feed
 from tickbars.session import small_tasks
 from tickbars.sources.deal_files import parse_lines, read_placed_lines
 from tickbars.sources.exports import export_deal_files
-from tickbars.sources.scratch import join_side, materialize
-from tickbars.sources.store import Change, Store, dates_in, scratch_store
+from tickbars.sources.scratch import BROADCAST_ROWS, join_side, materialize, materialize_counted
+from tickbars.sources.store import Change, Store, dates_in, materialize_dated, scratch_store
 from tickbars.sources.tables import load
 
 LEDGER = "ledger"
@@ -34,11 +35,23 @@ _VERSION_TYPE = (
     " symbol: string>"
 )
 _FACTS = ("deal_id", "version", "notice")
+_INVALID = ("origin", "record", "reason")
+
+# Every version has a moment, and Parquet can skip pages by a field but not by a whole struct.
+_IS_WAITING = "version.moment IS NULL"
 
 # One number that orders like (moment, deal_id). To compare structs, Spark would sort all the deals.
 _DEAL_ORDER = f"CAST(moment AS DECIMAL(17, 0)) * {1 << 64} + deal_id"
 
 
+class _Delivery(NamedTuple):
+    """What ``n_rows`` delivered rows say about deals, and those of them that are invalid."""
+
+    facts: DataFrame
+    n_rows: int
+    invalid: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Books:
     """A store, with the contract list and the calendar against which its deals are checked."""
@@ -59,47 +72,60 @@ class Books:
         quarantine of invalid rows and lines are published together or not at all.
         """
         spark = self.store.spark
-        lines = None if input_path is None else read_placed_lines(spark, input_path)
-        n_rows = self._rows_with(feed, lines, corrections)
-        with small_tasks(spark, n_rows), self.store.commit() as change:
-            delivered = []
+        deliveries = []
+        # Checking needs no shuffle, and counts the rows by which the shuffles below are sized.
+        with small_tasks(spark, 0):
             if feed is not None:
-                delivered.append(_feed_facts(change, feed))
-            if lines is not None:
-                delivered.append(_file_facts(change, lines))
-            if corrections is not None:
-                delivered.append(_facts(latest_notices(corrections), notice="notice"))
-            if not delivered:
-                raise ValueError("Give a feed, a folder of deal files or notices")
-            arrived = _greatest(reduce(lambda a, b: a.union(b), delivered))
-            (self._restate if change.has(LEDGER) else self._open)(change, arrived)
+                deliveries.append(_feed_facts(feed))
+            if input_path is not None:
+                deliveries.append(_file_facts(read_placed_lines(spark, input_path)))
+        if corrections is not None:
+            notices = _facts(latest_notices(corrections), notice="notice")
+            deliveries.append(_Delivery(notices, corrections.count()))
+        if not deliveries:
+            raise ValueError("Give a feed, a folder of deal files or notices")
+
+        n_delivered = sum(delivery.n_rows for delivery in deliveries)
+        with small_tasks(spark, self._rows_with(n_delivered)), self.store.commit() as change:
+            for delivery in deliveries:
+                if delivery.invalid is not None:
+                    _quarantine(change, delivery.invalid)
+            arrived = _greatest(reduce(lambda a, b: a.union(b), (d.facts for d in deliveries)))
+            if change.has(LEDGER):
+                self._restate(change, arrived, n_delivered)
+            else:
+                self._open(change, arrived)
         return self.store.read(PRICES)
 
-    def _rows_with(self, *deliveries: DataFrame | None) -> int:
-        """How many rows the stored facts and these deliveries have together."""
+    def _rows_with(self, n_delivered: int) -> int:
+        """How many rows the stored facts and a night's deliveries have together."""
         books = self.store.snapshot()
         stored = (books.read(table) for table in (LEDGER, WAITING) if books.has(table))
-        return sum(rows.count() for rows in (*stored, *deliveries) if rows is not None)
+        return n_delivered + sum(rows.count() for rows in stored)
 
     def _open(self, change: Change, arrived: DataFrame) -> None:
         arrived = materialize(arrived)
-        change.append(WAITING, arrived.where("version IS NULL"))
+        change.append(WAITING, arrived.where(_IS_WAITING))
         change.append(LEDGER, self._checked(arrived), by="trade_date")
         change.append(PRICES, official_prices(change.read(LEDGER)), by="trade_date")
 
-    def _restate(self, change: Change, arrived: DataFrame) -> None:
-        arrived = materialize(arrived)
+    def _restate(self, change: Change, arrived: DataFrame, n_delivered: int) -> None:
         stored = change.read(LEDGER).select(*_FACTS).union(change.read(WAITING))
-        stored = materialize(stored.join(join_side(arrived.select("deal_id")), "deal_id", "semi"))
-        changed = materialize(_changed(arrived, stored))
-        if changed.isEmpty():
+        if n_delivered <= BROADCAST_ROWS:
+            # Picking out the few deals first saves shuffling the whole ledger.
+            arrived = materialize(arrived)
+            wanted = F.broadcast(arrived.select("deal_id"))
+            stored = materialize(stored.join(wanted, "deal_id", "semi"))
+        changed, days = materialize_dated(_changed(arrived, stored))
+        if not days and changed.isEmpty():
             return
-        ids = join_side(changed.select("deal_id"))
-        waiting = change.read(WAITING).join(ids, "deal_id", "anti")
-        change.replace(WAITING, waiting.union(changed.where("version IS NULL")))
+        # Only a deal that was stored before has a row to take out, perhaps on another day.
+        superseded = materialize(changed.where("was_stored").select("deal_id", "old_date"))
+        days |= dates_in(superseded.dropna(), "old_date")
+        ids, changed = join_side(superseded.select("deal_id")), changed.select(*_FACTS)
 
-        versions = changed.union(stored.join(ids, "deal_id", "semi")).where("version IS NOT NULL")
-        days = dates_in(versions.select(moments.date_of("version.moment").alias("trade_date")))
+        waiting = change.read(WAITING).join(ids, "deal_id", "anti")
+        change.replace(WAITING, waiting.union(changed.where(_IS_WAITING)))
         others = change.read(LEDGER, days).join(ids, "deal_id", "anti")
         change.replace(LEDGER, others.unionByName(self._checked(changed)), "trade_date", days)
         change.replace(PRICES, official_prices(change.read(LEDGER, days)), "trade_date", days)
@@ -152,24 +178,27 @@ def nightly_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.close(input_path=export_deal_files(spark, data_dir, in_order=True))
 
 
-def _feed_facts(change: Change, feed: DataFrame) -> DataFrame:
+def _feed_facts(feed: DataFrame) -> _Delivery:
     problem = F.expr("IF(symbol = '', 'no_symbol', problem)")
     rows = checked_feed(feed).withColumn("problem", problem)
     record = F.to_json(F.struct(*rows.drop("moment", "problem").columns))
-    _quarantine(change, rows.where("problem IS NOT NULL").select(F.lit("feed"), record, "problem"))
+    seen = Observation()
+    invalid = rows.observe(seen, F.count("*").alias("n_rows")).where("problem IS NOT NULL")
+    invalid = materialize(invalid.select(F.lit("feed"), record, "problem").toDF(*_INVALID))
     version = "struct(NULL, received_at, moment, price, symbol)"
-    return _facts(rows.where("problem IS NULL"), version=version)
+    facts = _facts(rows.where("problem IS NULL"), version=version)
+    return _Delivery(facts, seen.get["n_rows"], invalid)
 
 
-def _file_facts(change: Change, lines: DataFrame) -> DataFrame:
-    rejected_text = F.expr("IF(verdict = 'ok', NULL, line_text)")
+def _file_facts(lines: DataFrame) -> _Delivery:
+    rejected_text = F.expr("IF(verdict = 'ok', NULL, line_text) AS record")
     needed = ("file_name", "place", "deal_id", "moment", "price", "symbol", "verdict")
-    parsed = materialize(parse_lines(lines).select(*needed, rejected_text.alias("record")))
-    _quarantine(change, parsed.where("verdict != 'ok'").select("file_name", "record", "verdict"))
+    parsed, n_lines = materialize_counted(parse_lines(lines).select(*needed, rejected_text))
+    invalid = parsed.where("verdict != 'ok'").select("file_name", "record", "verdict")
     last_line = F.expr("max(struct(file_name, place, moment, price, symbol)) AS line")
     deals = parsed.where("verdict = 'ok'").groupBy("deal_id").agg(last_line)
     version = "struct(line.file_name, NULL, line.moment, line.price, line.symbol)"
-    return _facts(deals, version=version)
+    return _Delivery(_facts(deals, version=version), n_lines, invalid.toDF(*_INVALID))
 
 
 def _facts(rows: DataFrame, version: str = "NULL", notice: str = "NULL") -> DataFrame:
@@ -182,19 +211,30 @@ def _greatest(facts: DataFrame) -> DataFrame:
 
 
 def _changed(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The greatest facts of each deal for which they are new. Both sides have one row per deal."""
-    both = arrived.join(stored.toDF("deal_id", "old_version", "old_notice"), "deal_id", "left")
+    """The greatest facts of each deal for which they are new. Both sides have one row per deal.
+
+    Adds the deal's ``trade_date``, whether it ``was_stored``, and its ``old_date`` in the ledger.
+    """
+    old = stored.toDF("deal_id", "old_version", "old_notice").withColumn("was_stored", F.lit(True))
+    both = arrived.join(old, "deal_id", "left")
     greatest = {name: F.greatest(name, f"old_{name}") for name in ("version", "notice")}
     is_known = F.expr("version <=> old_version AND notice <=> old_notice")
-    return both.withColumns(greatest).where(~is_known).select(*_FACTS)
+    changed = both.withColumns(greatest).where(~is_known)
+    return changed.select(
+        *_FACTS,
+        moments.date_of("version.moment").alias("trade_date"),
+        "was_stored",
+        moments.date_of("old_version.moment").alias("old_date"),
+    )
 
 
 def _quarantine(change: Change, invalid: DataFrame) -> None:
     """Keep each distinct ``origin, record, reason`` once."""
-    invalid = materialize(invalid.toDF("origin", "record", "reason").distinct())
+    invalid = invalid.distinct()
     if change.has(QUARANTINE):
+        invalid = materialize(invalid)
         known = change.read(QUARANTINE).join(invalid, invalid.columns, "semi")
-        invalid = materialize(invalid.join(known, invalid.columns, "anti"))
-        if invalid.isEmpty():
+        invalid, n_new = materialize_counted(invalid.join(known, invalid.columns, "anti"))
+        if not n_new:
             return
     change.append(QUARANTINE, invalid)
