@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, frame_of, plan_of, rows_of, run_sql
 from tickbars import session
@@ -17,7 +18,7 @@ from tickbars.plans.feed.nightly_close import (
 )
 from tickbars.sources.deal_files import read_placed_lines
 from tickbars.sources.exports import export_deal_files
-from tickbars.sources.scratch import materialize
+from tickbars.sources.scratch import materialize, materialize_split
 from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 
@@ -130,6 +131,51 @@ def test_a_large_delivery_meets_the_ledger_in_one_join(
     assert not any("LeftSemi" in plan for plan in plans)
 
 
+def test_two_nights_repeat_no_work(spark, odd_dir, store, monkeypatch, written_frames):
+    tables = ("instruments", "trading_sessions", "ticks", "tick_corrections")
+    instruments, sessions, feed, corrections = (load(spark, odd_dir, name) for name in tables)
+    books, deal_files = Books(store, instruments, sessions), export_deal_files(spark, odd_dir, True)
+    books.close(feed, corrections=corrections)
+    (from_feed,) = (r for r in written_frames if "deal_id" in r.columns and "ticks." in plan_of(r))
+    assert "status" in from_feed.columns
+
+    n_stored = store.read(LEDGER).count() + store.read(WAITING).count()
+    with monkeypatch.context() as patched:
+        patched.setattr(type(feed), "count", lambda rows: pytest.fail("The rows were counted"))
+        assert books._rows_with(5) == n_stored + 5
+
+    books.close(input_path=deal_files)
+    plans = list(map(plan_of, written_frames))
+    for table in ("instruments", "trading_sessions"):
+        assert sum(f"{table}.parquet" in plan for plan in plans) == 1
+
+
+def test_the_books_may_open_with_notices_alone(spark, store, tmp_path):
+    # Made-up notices, of which one comes twice and one names no deal.
+    issued = [(1, 9, "amend", 7.0), (1, 9, "amend", 7.0), (2, None, "cancel", None)]
+    rows = [(*notice, None, NIGHT, None) for notice in issued]
+    notices = frame_of(spark, rows, SCHEMAS["tick_corrections"])
+    books = books_of_one_symbol(spark, store)
+    assert books.close(corrections=notices).isEmpty() and store.read(LEDGER).isEmpty()
+    waiting = store.read(WAITING).select("deal_id", "version", "notice.correction_id")
+    assert rows_of(waiting) == [(None, None, 2), (9, None, 1)]
+
+    deal_file = tmp_path / "deals.csv"
+    deal_file.write_text("")
+    assert books.close(input_path=str(deal_file)).isEmpty()
+    deal_file.write_text("A,F,20191202110000000,9,6.0\n" * 2)
+    assert rows_of(books.close(input_path=str(deal_file))) == [("A", MONDAY, 0, 0, 1, *[7.0] * 4)]
+    assert rows_of(store.read(WAITING).select("deal_id")) == [(None,)]
+
+
+def test_split_rows_are_read_from_separate_files(spark):
+    rows = frame_of(spark, [(1,), (None,), (2,), (2,)], "value bigint").coalesce(1)
+    met, others, n_rows = materialize_split(rows, F.expr("value > 1"))
+    assert (rows_of(met), rows_of(others), n_rows) == ([(2,), (2,)], [(None,), (1,)], 4)
+    own, other = (set(part.select(F.input_file_name()).collect()) for part in (met, others))
+    assert own.isdisjoint(other) and "PartitionFilters" in plan_of(others)
+
+
 def test_prices_follow_moment_and_deal_id_without_a_sort(spark):
     moment, lowest, highest = 99991231235959997, -(1 << 63), (1 << 63) - 1
     deals = [

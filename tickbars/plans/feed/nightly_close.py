Stop rereading the deals in nightly_close_job

Symptom: nightly_close_job read 35.7 million rows to close the books on 4.9 million delivered rows.
Evidence: The first night stored all deals and read them back twice, the whole ledger was scanned only to be counted, all parsed lines were scanned to find the few rejected ones, and the contract list and calendar were rebuilt every night.
Fix: Write the first ledger straight from the deliveries and set waiting notices aside in that write, take the ledger's size from the daily prices, store rejected lines apart from valid ones, and build the two lookups once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 1392 s, shuffle 5.47 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 4.51 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 5285 -> 4644 s, shuffle 36.30 -> 30.53 GB, spill 0.00 -> 0.00 GB, read 46.75 -> 26.92 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1530 -> 1299 s, shuffle 5.47 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 4.50 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -6,7 +6,7 @@ maxima, so deliveries may come in any order and any number of times. A deal with
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +20,13 @@ from tickbars.operators.ticks import checked_feed
 from tickbars.session import small_tasks
 from tickbars.sources.deal_files import parse_lines, read_placed_lines
 from tickbars.sources.exports import export_deal_files
-from tickbars.sources.scratch import BROADCAST_ROWS, join_side, materialize, materialize_counted
+from tickbars.sources.scratch import (
+    BROADCAST_ROWS,
+    join_side,
+    materialize,
+    materialize_counted,
+    materialize_split,
+)
 from tickbars.sources.store import Change, Store, dates_in, materialize_dated, scratch_store
 from tickbars.sources.tables import load
 
@@ -54,7 +60,10 @@ class _Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class Books:
-    """A store, with the contract list and the calendar against which its deals are checked."""
+    """A store, with the contract list and the calendar against which its deals are checked.
+
+    The list and the calendar are read once, when the first deals are checked.
+    """
 
     store: Store
     instruments: DataFrame
@@ -100,13 +109,17 @@ class Books:
     def _rows_with(self, n_delivered: int) -> int:
         """How many rows the stored facts and a night's deliveries have together."""
         books = self.store.snapshot()
-        stored = (books.read(table) for table in (LEDGER, WAITING) if books.has(table))
-        return n_delivered + sum(rows.count() for rows in stored)
+        if not books.has(LEDGER):
+            return n_delivered
+        # The daily prices have counted every deal of the ledger already.
+        deals = books.read(PRICES).selectExpr("n_cancelled + n_held + n_official AS n_rows")
+        stored = deals.union(books.read(WAITING).select(F.lit(1)))
+        return n_delivered + (stored.agg(F.sum("n_rows")).first()[0] or 0)
 
     def _open(self, change: Change, arrived: DataFrame) -> None:
-        arrived = materialize(arrived)
-        change.append(WAITING, arrived.where(_IS_WAITING))
-        change.append(LEDGER, self._checked(arrived), by="trade_date")
+        # A deal that has only a notice has no date either.
+        undated = change.create(LEDGER, self._checked(arrived), by="trade_date")
+        change.append(WAITING, undated.select(*_FACTS))
         change.append(PRICES, official_prices(change.read(LEDGER)), by="trade_date")
 
     def _restate(self, change: Change, arrived: DataFrame, n_delivered: int) -> None:
@@ -127,23 +140,31 @@ class Books:
         waiting = change.read(WAITING).join(ids, "deal_id", "anti")
         change.replace(WAITING, waiting.union(changed.where(_IS_WAITING)))
         others = change.read(LEDGER, days).join(ids, "deal_id", "anti")
-        change.replace(LEDGER, others.unionByName(self._checked(changed)), "trade_date", days)
+        restated = self._checked(changed.where("version IS NOT NULL"))
+        change.replace(LEDGER, others.unionByName(restated), "trade_date", days)
         change.replace(PRICES, official_prices(change.read(LEDGER, days)), "trade_date", days)
 
-    def _checked(self, facts: DataFrame) -> DataFrame:
-        """Ledger rows: each deal as it stands, its ``status`` and the reason for a hold."""
+    @cached_property
+    def _listed(self) -> Lookup:
         listed = self.instruments.selectExpr("symbol", "expiry_date", "true AS is_listed")
+        return Lookup(listed, ["symbol"])
+
+    @cached_property
+    def _calendar(self) -> Lookup:
+        # Spark holds a lookup by number in far less memory than one by date.
+        days = self.sessions.groupBy(moments.day_number("trade_date").alias("day"))
         hours = F.collect_list(F.struct("time_from", "time_to")).alias("hours")
-        calendar = self.sessions.groupBy("trade_date").agg(hours)
+        return Lookup(days.agg(hours), ["day"])
+
+    def _checked(self, facts: DataFrame) -> DataFrame:
+        """Ledger rows: each deal as it stands, its ``status`` and the reason for a hold."""
         is_amended = F.expr("notice.kind = 'amend'") & is_finite("notice.new_price")
         price = F.when(is_amended, F.col("notice.new_price")).otherwise(F.col("version.price"))
-        deals = (
-            facts.where("version IS NOT NULL")
-            .select(*_FACTS, "version.symbol", "version.moment", price.alias("price"))
-            .withColumns({"trade_date": moments.date_of(), "hhmm": moments.hhmm_of()})
+        deals = facts.select(*_FACTS, "version.symbol", "version.moment", price.alias("price"))
+        deals = deals.withColumns(
+            {"trade_date": moments.date_of(), "day": moments.day_of(), "hhmm": moments.hhmm_of()}
         )
-        deals = Lookup(listed, ["symbol"]).join(deals, "left")
-        deals = Lookup(calendar, ["trade_date"]).join(deals, "left")
+        deals = self._calendar.join(self._listed.join(deals, "left"), "left")
         held_for = """CASE WHEN notice.kind = 'cancel' THEN NULL
                            WHEN is_listed IS NULL THEN 'unlisted'
                            WHEN trade_date > expiry_date THEN 'expired'
@@ -193,10 +214,11 @@ def _feed_facts(feed: DataFrame) -> _Delivery:
 def _file_facts(lines: DataFrame) -> _Delivery:
     rejected_text = F.expr("IF(verdict = 'ok', NULL, line_text) AS record")
     needed = ("file_name", "place", "deal_id", "moment", "price", "symbol", "verdict")
-    parsed, n_lines = materialize_counted(parse_lines(lines).select(*needed, rejected_text))
-    invalid = parsed.where("verdict != 'ok'").select("file_name", "record", "verdict")
+    parsed = parse_lines(lines).select(*needed, rejected_text)
+    valid, rejected, n_lines = materialize_split(parsed, F.expr("verdict = 'ok'"))
+    invalid = rejected.select("file_name", "record", "verdict")
     last_line = F.expr("max(struct(file_name, place, moment, price, symbol)) AS line")
-    deals = parsed.where("verdict = 'ok'").groupBy("deal_id").agg(last_line)
+    deals = valid.groupBy("deal_id").agg(last_line)
     version = "struct(line.file_name, NULL, line.moment, line.price, line.symbol)"
     return _Delivery(_facts(deals, version=version), n_lines, invalid.toDF(*_INVALID))
 

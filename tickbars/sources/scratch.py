@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.session import configured
 from tickbars.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,6 +17,9 @@ _PREFIX = "tickbars-"
 # So many narrow rows, some tens of megabytes, may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# A task that may open more files than it needs writes them side by side, without sorting its rows.
+_TWO_FILES_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the Spark application."""
@@ -52,6 +56,22 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
+def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame, int]:
+    """Materialize the rows that meet a condition apart from the others, and count them all.
+
+    One pass writes both parts, and reading either of them skips the other's files.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    marked = rows.observe(seen, F.count("*").alias("n_rows"))
+    marked = marked.withColumn("is_met", condition.eqNullSafe(True))
+    path = f"{scratch_folder(spark)}/rows"
+    with configured(spark, _TWO_FILES_AT_ONCE):
+        marked.write.partitionBy("is_met").parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
+    met, others = (stored.where(part).drop("is_met") for part in ("is_met", "NOT is_met"))
+    return met, others, seen.get["n_rows"]
+
+
 def join_side(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialize narrow rows for a join: broadcast if they are few, and otherwise shuffled."""
     stored, count = materialize_counted(rows)

@@ -33,6 +33,9 @@ from tickbars.sources.scratch import materialize_with, scratch_folder
 MERGED_AT_ONCE = 8
 KEPT_VERSIONS = 3
 
+# How Spark names the folder of the rows whose date is null.
+_NO_DATE = "=__HIVE_DEFAULT_PARTITION__"
+
 
 class Snapshot:
     """The tables and progress marks of a store at one version."""
@@ -105,6 +108,15 @@ class Change(Snapshot):
             merged = self._write(table, together, by, order=order, tier=_tier(crowded[0]) + 1)
             self._put(table, rows, [f for f in self._folders(table) if f not in crowded] + merged)
 
+    def create(self, table: str, rows: DataFrame, by: str) -> DataFrame:
+        """Start a table with the rows that have a date in ``by``, and return the others.
+
+        The same write sets those rows aside. They can be read until the change is published.
+        """
+        written = self._write(table, rows, by)
+        self._put(table, rows, [folder for folder in written if not folder.endswith(_NO_DATE)])
+        return self._read(table, [folder for folder in written if folder.endswith(_NO_DATE)])
+
     def upsert(
         self,
         table: str,
