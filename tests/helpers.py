@@ -48,6 +48,14 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_plan_of(frame: DataFrame) -> str:
+    """Compute the rows and return the plan that ran, in which a reused shuffle appears once."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from tests.helpers import assert_same_table, frame_of, rows_of, run_sql
+from tests.helpers import assert_same_table, executed_plan_of, frame_of, rows_of, run_sql
 from tickbars.operators.ticks import valid_ticks
 from tickbars.plans.candles.versions import (
     candle_version_history,
@@ -44,6 +44,33 @@ def test_a_cancelled_candle_is_unknown_until_it_is_restored(spark, tmp_path):
     assert rows_of(candles_known_at(versions, at(50))) == [("A", BAR, 6.0, 9.0, 6.0, 9.0)]
 
 
+def test_each_input_is_read_once_and_the_ticks_are_stored_once(spark, odd_dir, written_frames):
+    candle_version_history(spark, odd_dir)
+    n_scans = [executed_plan_of(rows).count("FileScan") for rows in written_frames]
+    # Ticks and notices give the lifetimes, which feed the two sweeps, whose states give versions.
+    assert n_scans == [2, 2, 1]
+
+
+def test_odd_notices_and_repeated_ticks(spark, tmp_path):
+    # Made-up rows: some come twice, and others lack a deal, a kind or a time.
+    ticks = [tick(1, 5, 10), tick(1, 5, 10), tick(2, 6, 20), (*tick(3, 9, 0)[:-1], None)]
+    notices = [
+        *[notice(1, 1, 7.0, 30)] * 2,
+        notice(2, None, None, 30),
+        (3, 1, None, 99.0, None, at(40), None),
+        (4, 2, "amend", 8.0, None, None, None),
+    ]
+    ticks = valid_ticks(frame_of(spark, ticks, SCHEMAS["ticks"]))
+    notices = frame_of(spark, notices, SCHEMAS["tick_corrections"])
+    versions = write_candle_versions(ticks, notices, str(tmp_path / "versions"))
+    assert [row[2:] for row in rows_of(versions)] == [
+        (at(10), at(20), 5.0, 5.0, 5.0, 5.0),
+        (at(20), at(30), 5.0, 8.0, 5.0, 8.0),
+        (at(30), None, 7.0, 8.0, 7.0, 8.0),
+    ]
+    assert write_candle_versions(ticks.limit(0), notices, str(tmp_path / "none")).isEmpty()
+
+
 def test_one_busy_bar_that_spans_many_segments(spark, tmp_path):
     draw = random.Random(11).randrange
     tables = {

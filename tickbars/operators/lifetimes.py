@@ -34,7 +34,6 @@ def candles_over_time(lifetimes: DataFrame) -> DataFrame:
         placed = with_segments(lifetimes.withColumn("time", F.col(end)), cuts)
         segment = F.when(F.col(end) < FOREVER, F.col("segment")).otherwise(FOREVER)
         lifetimes = placed.withColumn(f"{end}_segment", segment).drop("time", "segment")
-    lifetimes = materialize(lifetimes)
 
     spans = lifetimes.selectExpr(*_BAR, "since_segment AS since", "until_segment AS until", "tick")
     # The empty stretch marks the segment in which the ticks come, so that it is reported too.
@@ -46,12 +45,7 @@ def candles_over_time(lifetimes: DataFrame) -> DataFrame:
         *_BAR, "time", F.lit(ALWAYS), F.lit(FOREVER), F.explode(F.array_distinct(F.array(*_ROLES)))
     )
 
-    is_short = F.col("since_segment") == F.col("until_segment")
-    until = F.when(is_short, F.col("until")).otherwise(FOREVER)
-    coming = lifetimes.select(*_BAR, "since_segment", "since", until, "tick")
-    going = lifetimes.where(~is_short & (F.col("until") < FOREVER))
-    going = going.select(*_BAR, "until_segment", F.lit(ALWAYS), "until", "tick")
-    pieces = coming.union(going).union(seeds).toDF(*_BAR, "segment", "since", "until", "tick")
+    pieces = _end_pieces(lifetimes).union(seeds)
     prices = F.struct(*(F.col(f"{role}.price").alias(role) for role in _ROLES))
     return _sweep(pieces, F.col("segment")).select(
         *_BAR,
@@ -68,6 +62,18 @@ def _deciding(lifetimes: DataFrame) -> DataFrame:
     return grouped.withColumn("tick", F.explode(F.array_distinct("tick")))
 
 
+def _end_pieces(lifetimes: DataFrame) -> DataFrame:
+    """Each tick in the ``segment`` in which it comes, and again if it goes in a later one.
+
+    A piece is open at an end that lies outside its segment.
+    """
+    segments = F.explode(F.array("since_segment", F.nullif("until_segment", "since_segment")))
+    pieces = lifetimes.withColumn("segment", segments).where(F.col("segment") < FOREVER)
+    since = F.when(F.expr("segment = since_segment"), F.col("since")).otherwise(ALWAYS)
+    until = F.when(F.expr("segment = until_segment"), F.col("until")).otherwise(FOREVER)
+    return pieces.select(*_BAR, "segment", since.alias("since"), until.alias("until"), "tick")
+
+
 def _sweep(lifetimes: DataFrame, group: Column) -> DataFrame:
     """The deciding ticks of each bar at each finite end of a lifetime, one ``group`` at a time."""
     tick = lifetimes.schema["tick"].dataType.simpleString()

@@ -73,9 +73,10 @@ def _tick_lifetimes(ticks: DataFrame, corrections: DataFrame, width_ms: int) ->
 
 def _notice_periods(corrections: DataFrame) -> DataFrame:
     """``deal_id, since, until`` and the ``notice`` then in force, which at first is null."""
-    issued = corrections.withColumn("since", moments.timestamp_us("issued_at"))
-    notices = latest_notices(issued, "since")
-    unnoticed = notices.select("deal_id").distinct().withColumn("since", F.lit(ALWAYS))
+    # Each notice also opens its deal's first period, in which it does not apply yet.
+    starts = F.explode(F.array(F.lit(ALWAYS), moments.timestamp_us("issued_at")))
+    periods = latest_notices(corrections.withColumn("since", starts), "since")
+    periods = periods.withColumn("notice", F.expr(f"IF(since = {ALWAYS}, NULL, notice)"))
     in_time = Window.partitionBy("deal_id").orderBy("since")
     in_force = {"notice": F.max("notice").over(in_time), "until": F.lead("since").over(in_time)}
-    return notices.unionByName(unnoticed, allowMissingColumns=True).withColumns(in_force)
+    return periods.withColumns(in_force)
