@@ -13,6 +13,7 @@ from tickbars.operators.series import (
     Series,
     as_of,
     even_cuts,
+    series_totals,
     with_neighbours,
     with_running,
     with_segments,
@@ -63,6 +64,12 @@ def test_running_aggregates_carry_across_segments(rows, whole, include_own):
     assert_same_table(found.drop("segment"), expected)
 
 
+def test_totals_are_where_the_running_aggregates_end(rows):
+    segmented = with_segments(rows, even_cuts(rows, ["time"]))
+    found = series_totals(segmented, Series(["key"], ["time"]), sum=Running(F.sum, F.col("value")))
+    assert rows_of(found) == rows_of(rows.groupBy("key").sum("value"))
+
+
 def test_segments_are_even_where_a_third_of_the_rows_share_a_moment(spark):
     ticks = spark.range(30_000).selectExpr("IF(id % 3 = 0, 777, id * id) AS moment", "id")
     ordered = rows_of(with_segments(ticks, even_cuts(ticks, ["moment", "id"])))

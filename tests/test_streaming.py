@@ -11,18 +11,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, frame_of, plan_of, rows_of, run_sql, sql_frame
+from tests.helpers import (
+    assert_same_table,
+    executed_plan_of,
+    frame_of,
+    plan_of,
+    rows_of,
+    run_sql,
+    sql_frame,
+)
 from tickbars.queries import stream_trend_signals
 from tickbars.sources.store import Store
 from tickbars.sources.tables import SCHEMAS, load
 from tickbars.specs import spec
 from tickbars.streaming import candles
 from tickbars.streaming.bursts import TradeBursts
-from tickbars.streaming.clock import with_end_of_feed
+from tickbars.streaming.clock import START_OF_TIME_US, with_end_of_feed
 from tickbars.streaming.corrections import ARRIVALS, CorrectionMatches, both_streams
 from tickbars.streaming.correlation import PairCorrelations
 from tickbars.streaming.feed import QUARANTINE, UniqueTicks
-from tickbars.streaming.prices import BOARD, JumpAlerts, PriceBoard, SlidingVwap
+from tickbars.streaming.prices import BOARD, CARRIED, JumpAlerts, PriceBoard, SlidingVwap
 from tickbars.streaming.replay import play, replay_feed, replay_rows
 
 TEN = datetime(2019, 12, 2, 10)
@@ -167,6 +175,44 @@ def test_a_deal_alerts_once_wherever_the_batches_are_cut(store, feed, cut):
     assert rows_of(JumpAlerts(store).result().drop("move")) == [("A", moment(3), 30, 105.0, 100.5)]
 
 
+def test_alerts_and_carried_ticks_come_from_one_pass(spark, store, written_frames):
+    rows = [tick(second, second, 100.0 + 2 * second, second) for second in range(5)]
+    batch = frame_of(spark, rows, SCHEMAS["ticks"])
+    n_read = spark.sparkContext.accumulator(0)
+    counted = batch.rdd.map(lambda row: n_read.add(1) or row).toDF(batch.schema)
+    with store.commit() as change:
+        JumpAlerts(store).fold(counted, change)
+    assert n_read.value == len(rows) and store.read(CARRIED).count() == 2
+
+    _, found, *tables = written_frames
+    assert executed_plan_of(found).count("FileScan") == 1
+    assert all(set(table.inputFiles()).isdisjoint(found.inputFiles()) for table in tables)
+
+
+def test_odd_batches_move_the_clock_and_alert_once(store, feed):
+    def carried() -> list[tuple]:
+        is_seed = F.col("at_us") == START_OF_TIME_US
+        return rows_of(store.read(CARRIED).select("symbol", "deal_id", is_seed))
+
+    # Made-up rows: copies, a symbol that only waits, and ticks without a symbol or an arrival.
+    job, jump, unreceived = JumpAlerts(store), tick(2, 2, 110.0, 2), (*tick(9, 9)[:-1], None)
+    feed.add()
+    job.catch_up(feed.stream)
+    feed.add(unreceived)
+    job.catch_up(feed.stream)
+    assert carried() == []
+
+    feed.add(tick(1, 1, 100.0), jump, jump, ("B", *jump[1:]), (None, *jump[1:]), unreceived)
+    job.catch_up(feed.stream)
+    assert rows_of(job.result()) == []
+    assert carried() == [("A", 1, True), ("A", 2, False), ("B", 2, False)]
+
+    feed.add(heartbeat(3))
+    job.catch_up(feed.stream)
+    assert rows_of(job.result()) == [("A", moment(2), 2, 110.0, 100.0, 0.1)]
+    assert carried() == [("A", 2, True), ("B", 2, True)]
+
+
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [

@@ -151,9 +151,7 @@ def with_running(
         return rows.withColumns(values).withColumns(over(series.whole.rowsBetween(*frame)))
 
     valued = series.segmented(rows).withColumns({**values, "_real": F.lit(True)})
-    totals = valued.groupBy("_segment", *series.keys).agg(
-        *(running.aggregate(name).alias(name) for name, running in columns.items())
-    )
+    totals = _segment_totals(rows, series, columns)
     earlier = Window.partitionBy(*series.keys).orderBy("_segment")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     seeds = totals.withColumns({**over(earlier), "_real": F.lit(False)})
@@ -164,6 +162,15 @@ def with_running(
     return seeded.withColumns(over(so_far)).where("_real").drop("_segment", "_real")
 
 
+def series_totals(rows: DataFrame, series: Series, **columns: Running) -> DataFrame:
+    """One row per segmented series, with the values at which its running aggregates end.
+
+    In one plan with :func:`with_running` of the same arguments, this takes no pass over the rows:
+    Spark reuses the shuffle of the segments' totals.
+    """
+    return _segment_totals(rows, series, columns).groupBy(*series.keys).agg(*_aggregates(columns))
+
+
 def with_row_number(rows: DataFrame, series: Series, name: str) -> DataFrame:
     """Number the rows of each series 1, 2, ..."""
     return with_running(rows, series, **{name: Running(F.sum, F.lit(1).cast("bigint"))})
@@ -188,3 +195,13 @@ def as_of(
     series = Series(keys, (time, "_is_probe"), F.expr(f"{time} div {segment_length}"))
     found = with_running(merged, series, **columns).where("_is_probe")
     return found.select(*probes.columns, *columns)
+
+
+def _segment_totals(rows: DataFrame, series: Series, columns: dict[str, Running]) -> DataFrame:
+    values = {name: running.value for name, running in columns.items()}
+    valued = series.segmented(rows).withColumns(values)
+    return valued.groupBy("_segment", *series.keys).agg(*_aggregates(columns))
+
+
+def _aggregates(columns: dict[str, Running]) -> list[Column]:
+    return [running.aggregate(name).alias(name) for name, running in columns.items()]

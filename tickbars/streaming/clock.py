@@ -4,7 +4,7 @@ Every row moves the clock, whether or not it is a tick. A row that holds nothing
 arrival is thus a *heartbeat*, which releases what is due while the market is quiet.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickbars.functions import moments
@@ -26,13 +26,25 @@ def with_end_of_feed(feed: DataFrame) -> DataFrame:
     return feed.unionByName(heartbeat, allowMissingColumns=True)
 
 
-def advance_clocks(change: Change, batch: DataFrame, *times: str) -> list[int]:
-    """Move each column's saved clock on to its latest value in the batch; in microseconds."""
-    saved = [F.lit(change.marks.get(f"{time}_us", START_OF_TIME_US)) for time in times]
-    latest = [moments.timestamp_us(f"max({time})") for time in times]
-    clocks = batch.agg(*map(F.greatest, saved, latest)).first()
-    change.marks.update({f"{time}_us": clock for time, clock in zip(times, clocks, strict=True)})
-    return list(clocks)
+def watch_clocks(batch: DataFrame, *times: str) -> tuple[DataFrame, Observation]:
+    """The batch, and an observation that notes its latest times when the batch is next stored."""
+    seen = Observation()
+    return batch.observe(seen, *map(_latest_us, times)), seen
+
+
+def advance_clocks(change: Change, batch: DataFrame | Observation, *times: str) -> list[int]:
+    """Move each column's saved clock on to its latest value in the batch; in microseconds.
+
+    Given the observation of :func:`watch_clocks`, it need not read the batch again.
+    """
+    is_observed = isinstance(batch, Observation)
+    latest = batch.get if is_observed else batch.agg(*map(_latest_us, times)).first()
+    clocks = {
+        f"{time}_us": max(latest[time], change.marks.get(f"{time}_us", START_OF_TIME_US))
+        for time in times
+    }
+    change.marks.update(clocks)
+    return list(clocks.values())
 
 
 def arrival_time(timestamp: str = "received_at") -> Column:
@@ -46,3 +58,7 @@ def arrival_time(timestamp: str = "received_at") -> Column:
 def moment_time(moment: str = "moment", plus_ms: int = 0) -> Column:
     """A moment on the same axis as :func:`arrival_time`."""
     return F.timestamp_millis(moments.epoch_ms(moment) + (_AHEAD_MS + plus_ms))
+
+
+def _latest_us(time: str) -> Column:
+    return F.coalesce(moments.timestamp_us(f"max({time})"), F.lit(START_OF_TIME_US)).alias(time)

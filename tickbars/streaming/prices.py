@@ -10,12 +10,19 @@ from tickbars.functions.columns import each_of
 from tickbars.functions.numbers import is_finite, simple_return
 from tickbars.operators.bars import FIVE_MINUTES_MS, merge_candles, partial_candles
 from tickbars.operators.ordering import top_per_group
-from tickbars.operators.series import Running, Series, even_cuts, with_running, with_segments
+from tickbars.operators.series import (
+    Running,
+    Series,
+    even_cuts,
+    series_totals,
+    with_running,
+    with_segments,
+)
 from tickbars.operators.ticks import TICK_ORDER, positive_ticks, timed_ticks, valid_ticks
 from tickbars.plans.candles.upkeep import upsert_candles
 from tickbars.sources.scratch import materialize
 from tickbars.sources.store import Change
-from tickbars.streaming.clock import START_OF_TIME_US, advance_clocks
+from tickbars.streaming.clock import START_OF_TIME_US, advance_clocks, watch_clocks
 from tickbars.streaming.replay import DEAL_COLUMNS, replay_ticks
 from tickbars.streaming.runner import FoldingJob
 
@@ -110,28 +117,33 @@ class JumpAlerts(FoldingJob):
     waits_for_clock = True
 
     def fold(self, batch: DataFrame, change: Change) -> None:
+        batch, seen = watch_clocks(batch, "received_at")
         ticks = positive_ticks(batch).withColumn("at_us", moments.timestamp_us("received_at"))
-        ticks = ticks.select("symbol", "at_us", *TICK_ORDER)
+        ticks = ticks.where("at_us IS NOT NULL").select("symbol", "at_us", *TICK_ORDER)
         known = materialize(change.plus_stored(CARRIED, ticks))
-        (clock_us,) = advance_clocks(change, batch, "received_at")
-        is_due = F.col("at_us") < clock_us
-        ticks = known.where(is_due)
+        (clock_us,) = advance_clocks(change, seen, "received_at")
         # The greatest of these is the latest deal, in the first of its copies to arrive.
         freshness = F.expr("struct(moment, deal_id, -at_us AS earliness, -price AS lowness, price)")
+        freshest = Running(F.max, F.when(F.col("is_due"), freshness))
         by_arrival = Series(["symbol"], ["at_us", *TICK_ORDER])
-        arrivals = with_segments(ticks.distinct(), even_cuts(ticks, by_arrival.order))
-        alerts = (
-            with_running(arrivals, by_arrival, include_own=False, before=Running(F.max, freshness))
-            .where("(moment, deal_id) > (before.moment, before.deal_id)")
-            .selectExpr("symbol", *TICK_ORDER, "before.price AS previous_price")
+        arrivals = with_segments(known.distinct(), even_cuts(known, by_arrival.order))
+        arrivals = arrivals.withColumn("is_due", F.col("at_us") < clock_us)
+
+        is_fresh = F.expr("is_due AND (moment, deal_id) > (before.moment, before.deal_id)")
+        alerting_or_waiting = (
+            with_running(arrivals, by_arrival, include_own=False, before=freshest)
+            .withColumn("previous_price", F.when(is_fresh, F.col("before.price")))
             .withColumn("move", simple_return("price", "previous_price"))
-            .where(F.abs("move") > self.threshold)
+            .where((F.abs("move") > self.threshold) | ~F.col("is_due"))
+            .select(*known.columns, "previous_price", "move")
         )
-        change.append(ALERTS, alerts)
-        latest = ticks.groupBy("symbol").agg(F.max(freshness).alias("tick"))
+        latest = series_totals(arrivals, by_arrival, tick=freshest).where("tick IS NOT NULL")
         seeds = latest.select("symbol", F.lit(START_OF_TIME_US).alias("at_us"), "tick.*")
-        waiting = known.where(~is_due).distinct()
-        change.replace(CARRIED, waiting.unionByName(seeds.select(*known.columns)))
+        seeds = seeds.select(*known.columns)
+        # Stored together, the rows of both tables come from one pass over the ticks.
+        found = materialize(alerting_or_waiting.unionByName(seeds, allowMissingColumns=True))
+        change.append(ALERTS, found.where("move IS NOT NULL").drop("at_us"))
+        change.replace(CARRIED, found.where("move IS NULL").select(*known.columns))
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)
